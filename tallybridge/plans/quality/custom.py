@@ -1,0 +1,206 @@
+"""Checks that users bring: as SQL text, as rows of a rules table, or on another schema."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallybridge.functions.rates import pass_rate
+from tallybridge.model import DQ_RULES, MASTER_TABLES, Table, declare
+from tallybridge.operators import rollups
+from tallybridge.operators.checks import (
+    LABEL_SCHEMA,
+    SCORECARD_COLUMNS,
+    SCORECARD_SCHEMA,
+    Check,
+    ExistsIn,
+    InDomain,
+    NotBlank,
+    Positive,
+    Rule,
+    TrimmedLength,
+    Unique,
+    count_failures,
+    score,
+)
+from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.plans.quality.standard import (
+    COMPLETENESS,
+    INTEGRITY,
+    UNIQUENESS,
+    VALIDITY,
+    score_inputs,
+)
+from tallybridge.sources.inputs import Inputs
+
+PLANT_KEY_CHECK = """
+SELECT 'Uniqueness' AS dimension,
+       'MARC (MATNR,WERKS) unique' AS check_name,
+       'MARC' AS table_name,
+       nvl(sum(key_rows), 0) AS total_records,
+       nvl(sum(key_rows), 0) - count(*) AS failed_records
+FROM (SELECT count(*) AS key_rows FROM marc GROUP BY matnr, werks)
+"""
+
+# Rules are configuration and become part of the plan. A table beyond this size is refused.
+MAX_RULES = 10_000
+
+CUSTOMER = declare(
+    "customer", "c_custkey c_name c_acctbal", c_custkey=T.LongType(), c_acctbal=T.DoubleType()
+)
+ORDERS = declare(
+    "orders", "o_orderkey o_custkey o_orderstatus", o_orderkey=T.LongType(), o_custkey=T.LongType()
+)
+LINEITEM = declare(
+    "lineitem",
+    "l_orderkey l_linenumber l_discount",
+    l_orderkey=T.LongType(),
+    l_linenumber=T.IntegerType(),
+    l_discount=T.DoubleType(),
+)
+
+ORDER_CHECKS = tuple(
+    Check(dimension, name, rule.table, rule)
+    for dimension, name, rule in (
+        (COMPLETENESS, "customer.c_name not null", NotBlank("customer", "c_name")),
+        (VALIDITY, "customer.c_acctbal positive", Positive("customer", "c_acctbal")),
+        (VALIDITY, "lineitem.l_discount positive", Positive("lineitem", "l_discount")),
+        (
+            VALIDITY,
+            "orders.o_orderstatus in (F,O,P)",
+            InDomain("orders", "o_orderstatus", ("F", "O", "P")),
+        ),
+        (
+            UNIQUENESS,
+            "lineitem (l_orderkey,l_linenumber) unique",
+            Unique("lineitem", ("l_orderkey", "l_linenumber")),
+        ),
+        (
+            INTEGRITY,
+            "lineitem.l_orderkey exists in orders",
+            ExistsIn("lineitem", ("l_orderkey",), "orders", ("o_orderkey",)),
+        ),
+        (
+            INTEGRITY,
+            "orders.o_custkey exists in customer",
+            ExistsIn("orders", ("o_custkey",), "customer", ("c_custkey",)),
+        ),
+    )
+)
+
+
+class InvalidCheck(ValueError):
+    """A check written as SQL cannot run, or does not return a scorecard row."""
+
+
+def sql_check(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The scorecard rows of a query over the named tables.
+
+    The text becomes a subquery, so a statement that would change something is refused unrun, and
+    the names hide none of the session's own views.
+    """
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    try:
+        rows = spark.sql(f"WITH {named} SELECT * FROM (\n{body}\n)", **tables)
+    except AnalysisException as error:
+        raise InvalidCheck(f"The check is not a valid query: {error}") from error
+
+    expected = T.StructType.fromDDL(SCORECARD_SCHEMA)
+    if _column_kinds(rows.schema) != _column_kinds(expected):
+        raise InvalidCheck(
+            f"A check must return {SCORECARD_SCHEMA}; this one returns {rows.schema.toDDL()}."
+        )
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in expected])
+
+
+def _column_kinds(schema: T.StructType) -> list[tuple[str, str]]:
+    return sorted(
+        (f.name.lower(), "whole" if isinstance(f.dataType, T.IntegralType) else str(f.dataType))
+        for f in schema
+    )
+
+
+def scorecard_with_sql_checks(
+    spark: SparkSession, data_dir: str, sql_checks: Sequence[str] = (PLANT_KEY_CHECK,)
+) -> DataFrame:
+    """Add checks written as SQL to the scorecard, and have every roll-up follow.
+
+    Each query reads the source and target tables by name and returns the five scorecard columns.
+    The default adds the one key that the standard checks leave out, that of the plant data.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
+    added = [sql_check(spark, sql, tables) for sql in sql_checks]
+    return rollups.at_all_levels(union_all([score_inputs(inputs), *added]))
+
+
+def parse_rule(row: Row) -> Rule | None:
+    """The rule that a row of the rules table describes, or None if it cannot run."""
+    columns = tuple((name or "").lower() for name in row.column_names or ())
+    table = _table_with(row.table_name, columns)
+    if table is None or not columns:
+        return None
+    match row.kind, columns:
+        case "not_blank", (column,):
+            return NotBlank(table.name, column)
+        case "in_domain", (column,) if row.allowed_values is not None:
+            allowed = tuple(value for value in row.allowed_values if value is not None)
+            return InDomain(table.name, column, allowed)
+        case "trimmed_length", (column,) if row.char_count is not None:
+            return TrimmedLength(table.name, column, row.char_count)
+        case "unique", _:
+            return Unique(table.name, columns)
+        case "exists_in", _ if parent := _table_with(row.parent_table, columns):
+            return ExistsIn(table.name, columns, parent.name)
+    return None
+
+
+def _table_with(name: str | None, columns: Sequence[str]) -> Table | None:
+    for table in MASTER_TABLES:
+        if table.name == (name or "").lower() and set(columns) <= set(table.text_columns):
+            return table
+    return None
+
+
+def run_rules(rule_rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """One row per rule with its counts, which are null where ``is_valid`` is false."""
+    rows = rule_rows.take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"More than {MAX_RULES} rules; run them in several parts.")
+    parsed = [parse_rule(row) for row in rows]
+    position_of = {rule: n for n, rule in enumerate(dict.fromkeys(filter(None, parsed)))}
+    labels = literal_frame(
+        inputs.spark,
+        [
+            (position_of.get(rule), row.rule_id, row.dimension, row.check_name, row.table_name)
+            for row, rule in zip(rows, parsed)
+        ],
+        f"rule int, rule_id long, {LABEL_SCHEMA}",
+    )
+    tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
+    counts = count_failures(inputs.spark, list(position_of), tables)
+    return labels.join(counts, "rule", "left").select(
+        "rule_id", *SCORECARD_COLUMNS, F.isnotnull("rule").alias("is_valid")
+    )
+
+
+def rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks that users keep in the rules table, flagging those that cannot run.
+
+    A rule has one of the kinds ``not_blank``, ``in_domain`` and ``trimmed_length`` on one text
+    column, or ``unique`` and ``exists_in`` on several. Table and column names ignore case.
+    """
+    inputs = Inputs(spark, data_dir)
+    return run_rules(inputs[DQ_RULES], inputs)
+
+
+def order_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score customers, orders and their line items with the same kinds of check."""
+    inputs = Inputs(spark, data_dir)
+    tables = {table.name: inputs[table] for table in (CUSTOMER, ORDERS, LINEITEM)}
+    return score(ORDER_CHECKS, tables).withColumn("pass_rate_pct", pass_rate())
