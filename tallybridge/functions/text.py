@@ -18,6 +18,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
+def without_spaces(text: Column | str) -> Column:
+    """The text without any spaces or no-break spaces."""
+    return F.replace(F.replace(text, F.lit(" ")), F.lit("\N{NO-BREAK SPACE}"))
+
+
 def plain_key(key: Column | str) -> Column:
     """A key without what loads tend to change: outer spaces, ASCII case and leading zeros."""
     return F.ltrim(F.translate(F.trim(key), ascii_lowercase, ascii_uppercase), F.lit("0"))

@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.joins import lookup_join
+from tallybridge.session import broadcast_limit
 
 WORDS_PER_BLOCK = 8
 # 16 bits for each key, at which about one absent key in a thousand is taken for present.
 KEYS_PER_BLOCK = 32
+# As a row in memory: the words, the number of the block and the null flags.
+BYTES_PER_BLOCK = 8 * (WORDS_PER_BLOCK + 2)
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
@@ -34,8 +37,12 @@ def certainly_absent(rows: DataFrame, keys: Sequence[str], key_filter: DataFrame
     if any_block is None:
         return rows
     hashed = rows.select("*", *_hashes(keys, any_block.blocks))
+    if any_block.blocks * BYTES_PER_BLOCK <= broadcast_limit(rows.sparkSession):
+        probed = hashed.join(F.broadcast(key_filter), "block", "left")
+    else:
+        probed = lookup_join(hashed, key_filter, ["block"])
     unset = " OR ".join(f"(nvl(word_{w}, 0) & {_bit(w)}) = 0" for w in range(WORDS_PER_BLOCK))
-    return lookup_join(hashed, key_filter, ["block"]).where(unset).select(rows.columns)
+    return probed.where(unset).select(rows.columns)
 
 
 def _hashes(keys: Sequence[str], blocks: int) -> tuple[Column, Column]:

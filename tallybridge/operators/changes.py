@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.pairing import rows_without_partner
+from tallybridge.operators.tally import pick_per_key
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -23,27 +24,27 @@ def is_usable(key: str) -> Column:
     return F.isnotnull(key) & F.col("op").isin(INSERT, UPDATE, DELETE).eqNullSafe(True)
 
 
+def rejection(key: str) -> Column:
+    """Why a change cannot be applied; null if it can."""
+    return F.when(F.isnull(key), "no_key").when(~is_usable(key), "unknown_op")
+
+
 def unusable_changes(feed: DataFrame, key: str) -> DataFrame:
-    """The changes that cannot be applied, each with its ``reason``."""
-    reason = F.when(F.isnull(key), "no_key").otherwise("unknown_op")
-    return feed.where(~is_usable(key)).withColumn("reason", reason)
+    """The changes that cannot be applied, once each, with their ``reason``."""
+    return feed.withColumn("reason", rejection(key)).dropna(subset="reason").distinct()
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, which must not tie between different rows.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: Column
+) -> DataFrame:
+    """Each key's last row by ``order``, with any further aggregates of its rows.
 
     An aggregate rather than a window: every task passes on one row per key, and it also works
     on a stream.
     """
-    values = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
-
-
-def latest_changes(feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each key's latest usable change: ``columns``, with ``op`` and the change's place in time."""
-    usable = feed.where(is_usable(key)).select(*columns, "op", *CHANGE_ORDER)
-    return latest_per_key(usable, [key], CHANGE_ORDER)
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    latest = F.max(F.struct(*order, *rest)).alias("latest")
+    return pick_per_key(rows, keys, latest, *figures).select("*", "latest.*").drop("latest")
 
 
 def apply_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
@@ -52,9 +53,9 @@ def apply_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     A key's latest change replaces all its rows by one, or removes them. Rows of other keys stay,
     repeats and null keys included.
     """
-    changed_keys = feed.where(is_usable(key)).select(key).distinct()
-    live = latest_changes(feed, key, table.columns).where(F.col("op") != DELETE)
-    return lookup_join(table, changed_keys, [key], "anti").unionByName(live.select(table.columns))
+    changes = feed.where(is_usable(key)).select(*table.columns, "op", *CHANGE_ORDER)
+    live = latest_per_key(changes, [key], CHANGE_ORDER).where(F.col("op") != DELETE)
+    return rows_without_partner(table, changes, [key]).unionByName(live.select(table.columns))
 
 
 def keep_latest(table: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -65,5 +66,5 @@ def keep_latest(table: DataFrame, versions: DataFrame, key: str, order: Sequence
     """
     is_original = F.isnull(order[0])
     contenders = versions.unionByName(table.where(~is_original))
-    untouched = lookup_join(table.where(is_original), versions.select(key).distinct(), [key], "anti")
+    untouched = rows_without_partner(table.where(is_original), versions, [key])
     return untouched.unionByName(latest_per_key(contenders, [key], order))

@@ -1,163 +1,36 @@
-"""Declarative data-quality checks on any tables, each giving one uniform scorecard row.
+"""Running any mix of data-quality checks in one pass, each giving one uniform scorecard row.
 
-Checks share their work. All row rules on a table are counted in one scan, and all key rules on
-the same key are read off one tally of that key. No rule needs a join, so repeated and hot keys
-cost no more than other rows.
+Rules are arithmetic on row counts per key. Rules that count by the same key share a *tally*, and
+all tallies are taken by a single aggregation: each table is scanned once, and each of its rows is
+entered in the tallies that count that table. There is no join, so repeated and hot keys cost no
+more than other rows.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import add
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.text import is_blank
-from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.operators.frames import literal_frame, quoted, union_all
+from tallybridge.operators.rules import Count, Rule, Term
+from tallybridge.operators.tally import collapse
 
 LABEL_SCHEMA = "dimension string, check_name string, table_name string"
 SCORECARD_SCHEMA = f"{LABEL_SCHEMA}, total_records bigint, failed_records bigint"
-SCORECARD_COLUMNS = ["dimension", "check_name", "table_name", "total_records", "failed_records"]
+LABEL_COLUMNS = ["dimension", "check_name", "table_name"]
+COUNT_COLUMNS = ["total_records", "failed_records"]
+SCORECARD_COLUMNS = LABEL_COLUMNS + COUNT_COLUMNS
 
-
-@dataclass(frozen=True)
-class RowRule(ABC):
-    """A rule that one value decides."""
-
-    table: str
-    column: str
-
-    @abstractmethod
-    def _breaks(self, value: Column) -> Column:
-        """Whether the value breaks the rule; null counts as no."""
-
-    def fails(self) -> Column:
-        """True for the rows that fail, false for all others."""
-        return self._breaks(F.col(self.column)).eqNullSafe(True)
-
-
-@dataclass(frozen=True)
-class NotBlank(RowRule):
-    """Fails null, empty text and text of only spaces."""
-
-    def _breaks(self, value: Column) -> Column:
-        return is_blank(value)
-
-
-@dataclass(frozen=True)
-class Positive(RowRule):
-    """Fails null, NaN and any number not above zero."""
-
-    def _breaks(self, value: Column) -> Column:
-        return value.isNull() | F.isnan(value) | (value <= 0)
-
-
-@dataclass(frozen=True)
-class InDomain(RowRule):
-    """Fails values outside ``allowed``, compared exactly. Null passes: that is NotBlank's job."""
-
-    allowed: tuple[str, ...]
-
-    def _breaks(self, value: Column) -> Column:
-        return value.isNotNull() & ~value.isin(*self.allowed)
-
-
-@dataclass(frozen=True)
-class TrimmedLength(RowRule):
-    """Fails text of any other length once outer spaces are trimmed. Null passes."""
-
-    length: int
-
-    def _breaks(self, value: Column) -> Column:
-        return F.length(F.trim(value)) != self.length
-
-
-class Keys(NamedTuple):
-    """A table's rows counted by ``columns``; with ``filled``, only rows that have that column."""
-
-    table: str
-    columns: tuple[str, ...]
-    filled: str | None = None
-
-
-class Term(NamedTuple):
-    """What one key adds to a rule's two counts, as SQL.
-
-    ``{0}``, ``{1}``, ... stand for the key's row count in each of ``sides``, and ``keyed`` tells
-    whether the key is free of nulls.
-    """
-
-    sides: tuple[Keys, ...]
-    total: str
-    failed: str
-
-
-@dataclass(frozen=True)
-class KeyRule(ABC):
-    """A rule that the number of rows per key decides."""
-
-    table: str
-    columns: tuple[str, ...]
-
-    @abstractmethod
-    def terms(self) -> list[Term]:
-        """The sums over keys that add up to the rule's counts."""
-
-
-@dataclass(frozen=True)
-class Unique(KeyRule):
-    """Fails the rows beyond the first of each key, nulls being equal."""
-
-    def terms(self) -> list[Term]:
-        return [Term((Keys(self.table, self.columns),), "{0}", "greatest({0} - 1, 0)")]
-
-
-@dataclass(frozen=True)
-class ExistsIn(KeyRule):
-    """Fails rows whose key has a null or is in no row of ``parent``.
-
-    The parent's columns have the same names unless ``parent_columns`` gives others.
-    """
-
-    parent: str
-    parent_columns: tuple[str, ...] = ()
-
-    def terms(self) -> list[Term]:
-        parent = Keys(self.parent, self.parent_columns or self.columns)
-        child = Keys(self.table, self.columns)
-        return [Term((parent, child), "{1}", "IF(keyed AND {0} > 0, 0, {1})")]
-
-
-@dataclass(frozen=True)
-class Matches(KeyRule):
-    """Of all pairs of rows with equal keys here and in ``source``, fails those whose ``value``
-    differs. A null value on either side passes.
-
-    The pairs are counted without being formed: those that differ are those with two values, less
-    those with the same value.
-    """
-
-    source: str
-    value: str
-
-    def terms(self) -> list[Term]:
-        tables = (self.source, self.table)
-        rows = tuple(Keys(table, self.columns) for table in tables)
-        filled = tuple(Keys(table, self.columns, self.value) for table in tables)
-        alike = tuple(Keys(table, (*self.columns, self.value)) for table in tables)
-        return [
-            Term(rows + filled, "IF(keyed, {0} * {1}, 0)", "IF(keyed, {2} * {3}, 0)"),
-            Term(alike, "0", "IF(keyed, -{0} * {1}, 0)"),
-        ]
-
-
-Rule = RowRule | KeyRule
+# Every shuffled key carries as many counters as the fullest tally, so a full one is not extended.
+COUNTERS_PER_TALLY = 8
+# With more rules than this, keys that have the same counts are merged before rules look at them.
+MANY_RULES = 40
 
 
 @dataclass(frozen=True)
@@ -169,90 +42,129 @@ class Check:
     table_name: str
     rule: Rule
 
+    @property
+    def labels(self) -> tuple[str, str, str]:
+        return self.dimension, self.name, self.table_name
+
 
 def failed_count(checks: Sequence[Check]) -> Column:
     """How many of the row checks a row fails."""
     return reduce(add, (check.rule.fails().cast("int") for check in checks))
 
 
-def score(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One scorecard row per check, also for empty tables."""
-    spark = next(iter(tables.values())).sparkSession
-    counts = count_failures(spark, [check.rule for check in checks], tables)
-    return counts.join(check_labels(spark, checks), "rule").select(SCORECARD_COLUMNS)
+def labels_at(position: Column, checks: Sequence[Check]) -> list[Column]:
+    """The three label columns of the check that has this position."""
+    labels = zip(LABEL_COLUMNS, zip(*(check.labels for check in checks)))
+    return [F.lit(list(values))[position].alias(name) for name, values in labels]
 
 
-def check_labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    """The labels of each check, under its position as ``rule``."""
-    rows = [(n, check.dimension, check.name, check.table_name) for n, check in enumerate(checks)]
-    return literal_frame(spark, rows, f"rule int, {LABEL_SCHEMA}")
+def score(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One scorecard row for each of one or more checks, also for empty tables."""
+    figures = count_failures([check.rule for check in checks], tables)
+    return figures.select(*labels_at(F.col("rule"), checks), *COUNT_COLUMNS)
 
 
-def count_failures(
-    spark: SparkSession, rules: Sequence[Rule], tables: Mapping[str, DataFrame]
-) -> DataFrame:
+def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
     """``total_records`` and ``failed_records`` of each ``rule``, given by its position."""
     if not rules:
+        spark = next(iter(tables.values())).sparkSession
         return literal_frame(spark, [], "rule int, total_records long, failed_records long")
-    row_rules: dict[str, dict[int, RowRule]] = defaultdict(dict)
-    key_terms: dict[tuple, list[tuple[int, Term]]] = defaultdict(list)
+    tallies: list[_Tally] = []
+    results = []
     for position, rule in enumerate(rules):
-        if isinstance(rule, RowRule):
-            row_rules[rule.table][position] = rule
-            continue
-        for term in rule.terms():
-            first = term.sides[0]
-            types = dict(tables[first.table].dtypes)
-            key_terms[tuple((c, types[c]) for c in first.columns)].append((position, term))
-
-    passes = [_scan_rows(tables[name], group) for name, group in row_rules.items()]
-    passes += [_tally_keys(tables, group) for group in key_terms.values()]
-    return (
-        union_all(passes)
-        .groupBy("rule")
-        .agg(F.expr("sum(total) AS total_records"), F.expr("sum(failed) AS failed_records"))
-    )
-
-
-def _scan_rows(table: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
-    flags = table.select([rule.fails().alias(f"fails_{n}") for n, rule in rules.items()])
-    return _sum_per_rule(flags, [(n, "1", f"INT(fails_{n})") for n in rules])
-
-
-def _tally_keys(tables: Mapping[str, DataFrame], terms: Sequence[tuple[int, Term]]) -> DataFrame:
-    sides = dict.fromkeys(side for _, term in terms for side in term.sides)
-    count_of = {side: f"rows_{n}" for n, side in enumerate(sides)}
-    key = [f"key_{n}" for n in range(len(next(iter(sides)).columns))]
-
-    scans: dict[tuple, list[str]] = defaultdict(list)
-    for side, name in count_of.items():
-        counted = f"`{side.filled}` IS NOT NULL" if side.filled else "true"
-        scans[side.table, side.columns].append(f"{counted} AS {name}")
-    stacked = union_all(
-        (
-            tables[table].selectExpr(*(f"`{c}` AS {k}" for c, k in zip(columns, key)), *flags)
-            for (table, columns), flags in scans.items()
-        ),
-        fill_missing=True,
-    )
-    per_key = (
-        stacked.groupBy(key)
-        .agg(*(F.expr(f"count_if({name}) AS {name}") for name in count_of.values()))
-        .withColumn("keyed", F.expr(" AND ".join(f"{k} IS NOT NULL" for k in key)))
-    )
-
-    def filled_in(sql: str, term: Term) -> str:
-        return sql.format(*(count_of[side] for side in term.sides))
+        placed = [(_place(term, tallies, tables), term) for term in rule.terms()]
+        total = " + ".join(tally.sum_of(term.total, term) for tally, term in placed)
+        failed = " + ".join(tally.sum_of(term.failed, term) for tally, term in placed)
+        results.append(f"struct({position} AS rule, {total} AS total, {failed} AS failed)")
+
+    per_key = _take(tallies, tables)
+    if len(rules) > MANY_RULES:
+        per_key = collapse(per_key, "keys")
+    else:
+        per_key = per_key.withColumn("keys", F.lit(1))
+    # An aggregate without groups has its one row even if there is no input.
+    one_row = per_key.selectExpr(f"array({', '.join(results)}) AS results")
+    return one_row.selectExpr("inline(results) AS (rule, total_records, failed_records)")
+
+
+@dataclass
+class _Tally:
+    """Counts that are taken side by side for each value of one key.
+
+    ``slots`` names the columns of the shared aggregation that hold the key, with their types.
+    """
 
-    return _sum_per_rule(
-        per_key, [(n, filled_in(t.total, t), filled_in(t.failed, t)) for n, t in terms]
+    number: int
+    subject: tuple[str, ...]
+    slots: dict[str, str]
+    counts: list[Count] = field(default_factory=list)
+
+    def sum_of(self, sql: str, term: Term) -> str:
+        """The aggregate that adds up one of a term's expressions over this tally's keys."""
+        counters = (f"counter_{self.counts.index(count)}" for count in term.counts)
+        per_key = sql.format(*counters, keyed=f"filled_slots = {len(self.slots)}")
+        return f"nvl(sum(IF(tally = {self.number}, keys * ({per_key}), 0L)), 0)"
+
+
+def _place(term: Term, tallies: list[_Tally], tables: Mapping[str, DataFrame]) -> _Tally:
+    """Add a term's counts to a tally of the same key that has room, or to a new one."""
+    first = term.counts[0]
+    subject, slots = first.columns or (first.table,), _slots(term, tables)
+    for tally in tallies:
+        has_room = len({*tally.counts, *term.counts}) <= COUNTERS_PER_TALLY
+        if has_room and (tally.subject, list(tally.slots)) == (subject, list(slots)):
+            break
+    else:
+        tally = _Tally(len(tallies), subject, slots)
+        tallies.append(tally)
+    tally.counts = list(dict.fromkeys([*tally.counts, *term.counts]))
+    return tally
+
+
+def _slots(term: Term, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """A column for each part of a term's key. Tallies share those of equal type and position."""
+    keys = dict.fromkeys((count.table, count.columns) for count in term.counts)
+    types, *others = {tuple(dict(tables[t].dtypes)[c] for c in columns) for t, columns in keys}
+    if others:
+        sides = (tables[table].select(*columns) for table, columns in keys)
+        types = [widest for _, widest in reduce(lambda a, b: a.union(b), sides).dtypes]
+    return {quoted(f"key_{n}_{data_type}"): data_type for n, data_type in enumerate(types)}
+
+
+def _take(tallies: Sequence[_Tally], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``tally`` and key: its counters, and its number of non-null parts."""
+    slots = {name: data_type for tally in tallies for name, data_type in tally.slots.items()}
+    counted = dict.fromkeys(count.table for tally in tallies for count in tally.counts)
+    width = range(max(len(tally.counts) for tally in tallies))
+    filled = " + ".join(["0", *(f"INT({name} IS NOT NULL)" for name in slots)])
+    return (
+        union_all(_entries(name, tables[name], tallies, slots) for name in counted)
+        .groupBy("tally", *slots)
+        .agg(*(F.expr(f"count_if(getbit(counters, {n}) = 1) AS counter_{n}") for n in width))
+        .selectExpr("tally", f"{filled} AS filled_slots", *(f"counter_{n}" for n in width))
     )
 
 
-def _sum_per_rule(frame: DataFrame, sums: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """Sum every rule's two expressions in one aggregate, which has a row even without input."""
-    rows = ", ".join(
-        f"named_struct('rule', {n}, 'total', nvl(sum({total}), 0), 'failed', nvl(sum({failed}), 0))"
-        for n, total, failed in sums
-    )
-    return frame.selectExpr(f"array({rows}) AS counts").selectExpr("inline(counts)")
+def _entries(
+    name: str, table: DataFrame, tallies: Sequence[_Tally], slots: Mapping[str, str]
+) -> DataFrame:
+    """Per row and ``tally`` that counts it, its key and the ``counters`` it raises, as bits."""
+    flags: dict[str, Column] = {}
+    entries = []
+    for tally in tallies:
+        bits: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        for position, count in enumerate(tally.counts):
+            if count.table != name:
+                continue
+            applies = "true"
+            if count.failing:
+                applies = f"_fails_{len(flags)}"
+                flags[applies] = count.failing.fails()
+            bits[count.columns].append(f"IF({applies}, {1 << position}, 0)")
+        for columns, raised in bits.items():
+            values = dict(zip(tally.slots, map(quoted, columns)))
+            key = [f"CAST({values.get(slot, 'NULL')} AS {kind})" for slot, kind in slots.items()]
+            entries.append(", ".join([str(tally.number), *key, " + ".join(raised)]))
+    names = ", ".join(["tally", *slots, "counters"])
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({names})"
+    return table.withColumns(flags).selectExpr(stacked)

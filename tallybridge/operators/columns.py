@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def per_column(frame: DataFrame, columns: Sequence[str], **figures: str) -> DataFrame:
+def per_column(
+    frame: DataFrame, columns: Sequence[str], figures: Callable[[str], Sequence[str]]
+) -> DataFrame:
     """One row per upper-case ``column_name``, also for an empty table.
 
-    Each of ``figures`` is an SQL aggregate in which ``{}`` stands for the column.
+    ``figures`` gives, for a column's name, the named SQL aggregates that make up its row.
     """
-
-    def row_of(column: str) -> str:
-        members = (f"'{name}', {sql.replace('{}', column)}" for name, sql in figures.items())
-        return f"named_struct('column_name', '{column.upper()}', {', '.join(members)})"
-
-    aggregated = frame.selectExpr(f"array({', '.join(map(row_of, columns))}) AS figures")
-    return aggregated.selectExpr("inline(figures)")
+    rows = (
+        f"struct('{name.upper()}' AS column_name, {', '.join(figures(name))})" for name in columns
+    )
+    return frame.selectExpr(f"array({', '.join(rows)}) AS figures").selectExpr("inline(figures)")
 
 
 def cells(
     frame: DataFrame, columns: Sequence[str], value: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per row and text column, nulls included: ``keep``, ``column_name`` and the value."""
-    labelled = [F.col(name).alias(name.upper()) for name in columns]
+    labelled = [F.expr(f"{name} AS {name.upper()}") for name in columns]
     return frame.unpivot(list(keep), labelled, "column_name", value)

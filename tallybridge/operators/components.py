@@ -1,20 +1,22 @@
 """Clusters of linked records: connected components by repeated contraction.
 
-In each pass every node moves to the lowest-ranked node that a task saw it connected to, and the
-links are rewritten between those survivors. Ranks are drawn anew for each pass, so the graph is
-expected to shrink by a constant factor whatever its shape, and a chain of any length takes a
-logarithmic number of passes (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via
-Local Contractions", 2018). Every pass is written to the shared folder.
+In each pass the links are dealt out in chunks of bounded size. Within a chunk every node finds its
+root, the lowest-ranked node that the chunk connects it to. A node that got different roots in
+different chunks links those roots, and only these links go into the next pass. Ranks are drawn anew
+each time, so the graph is expected to shrink by a constant factor whatever its shape, and a chain
+of any length takes a logarithmic number of passes (Lacki, Mirrokni and Wlodarczyk, "Connected
+Components at Scale via Local Contractions", 2018). Every pass is written to the shared folder.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.tally import pick_per_key
 from tallybridge.sources.scratch import materialize
 
 # A task holds at most about this many links in memory at a time.
@@ -27,35 +29,36 @@ def clusters(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFr
     ``cluster_id`` is the cluster's smallest node and ``cluster_size`` its number of nodes. A link
     from a node to itself counts for nothing.
     """
+    # A node has one row per chunk here, however many links it has.
+    own_roots = Window.partitionBy(F.hash("node"), "node").orderBy("rank", "root")
+    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     moves = []
     for seed in count():
-        links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(links.distinct())
-        moved = materialize(
-            _roots_within_chunks(links, seed, links_per_chunk)
-            .groupBy("node")
-            .agg(F.expr("min_by(root, rank) AS to"), F.expr("min(root) != max(root) AS bridges"))
+        found = materialize(
+            _roots_within_chunks(links.distinct(), seed, links_per_chunk)
+            .select(
+                "node",
+                "root",
+                F.first("root").over(own_roots).alias("to"),
+                (F.row_number().over(own_roots) == 1).alias("is_move"),
+            )
+            .where("is_move OR root != to")
         )
-        moves.append(moved.drop("bridges"))
-        if moved.where("bridges").isEmpty():
+        moves.append(found.where("is_move").select("node", "to"))
+        links = found.where("NOT is_move").selectExpr("root AS a", "to AS b")
+        if links.isEmpty():
             break
-        links = _follow(_follow(links, "a", moves[-1]), "b", moves[-1])
 
     members = moves.pop()
     while moves:
-        members = materialize(_follow(moves.pop(), "to", members))
-    totals = members.groupBy("to").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+        onward = lookup_join(moves.pop(), members.toDF("to", "final"), ["to"])
+        members = materialize(onward.selectExpr("node", "nvl(final, to) AS to"))
+    totals = pick_per_key(
+        members, ["to"], F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return lookup_join(members, totals, ["to"], "inner").drop("to")
 
 
-def _follow(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by where they moved to, if they did."""
-    joined = lookup_join(frame, moves.selectExpr(f"node AS {column}", "to AS _moved"), [column])
-    return joined.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
-
-
 def _roots_within_chunks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     """Per chunk of links and ``node`` in it, the lowest-ranked ``root`` that the chunk leads to."""
 

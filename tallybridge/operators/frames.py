@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def quoted(column: str) -> str:
+    """A column's name as it is written in SQL."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, by column name; with ``fill_missing`` absent columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill_missing), frames)
@@ -20,7 +24,12 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 
 def all_present(columns: Sequence[str]) -> Column:
     """None of the columns is null."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up each column under its own name, giving 0 for no rows."""
+    return [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in map(quoted, columns)]
 
 
 def labelled(frame: DataFrame, **labels: str) -> DataFrame:
@@ -35,10 +44,3 @@ def literal_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a null key matches a null key; the keys appear once."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    equal = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
-    return left.join(renamed, equal).drop(*(f"_right_{key}" for key in keys))

@@ -1,4 +1,4 @@
-"""Order-dependent results, runs and medians, without sorting any group in a single task.
+"""Successors, runs and medians, without sorting any group in a single task.
 
 The rows are cut into consecutive ranges of the whole order, so a large group spans many ranges.
 Each range is worked on by itself, and the ranges are tied together through one row apiece.
@@ -31,6 +31,28 @@ def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
+def with_successor(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``successor``: ``group`` and ``order`` of the group's next row; null for its last."""
+    place = F.struct(*group, *order)
+    within_range = Window.partitionBy("_range").orderBy(*group, *order)
+    ranged = materialize(
+        _in_ranges(rows, [*group, *order]).select(
+            "*",
+            F.lead(place).over(within_range).alias("_next"),
+            (F.row_number().over(within_range) == 1).alias("_opens_range"),
+        )
+    )
+    # One row per range, so it is safe to order in one task and to broadcast.
+    handovers = ranged.where("_opens_range").select(
+        "_range", F.lead(place).over(Window.orderBy("_range")).alias("_opens_next")
+    )
+    following = F.coalesce("_next", "_opens_next")
+    in_same_group = F.struct(*(following[name] for name in group)) == F.struct(*group)
+    return ranged.join(F.broadcast(handovers), "_range").select(
+        *rows.columns, F.when(in_same_group, following).alias("successor")
+    )
+
+
 def find_runs(
     rows: DataFrame,
     order: Sequence[str],

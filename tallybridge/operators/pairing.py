@@ -1,7 +1,8 @@
 """Setting source rows against target rows of the same key.
 
-Repeated keys multiply: m source rows and n target rows make m * n pairs. Copies are therefore
-counted first, and only different rows meet, with the number of pairs that each meeting stands for.
+Repeated keys multiply: m source rows and n target rows make m * n pairs. Where a key has many rows
+its copies are therefore counted first, and only different rows meet, with the number of pairs that
+each meeting stands for. All other rows are joined as they are, in a single shuffle.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.columns import cells, per_column
-from tallybridge.operators.frames import all_present, labelled, union_all
-from tallybridge.operators.skew import Spread, lookup_join, repeat_rows
-from tallybridge.operators.tally import collapse, tally
+from tallybridge.operators.frames import all_present, labelled, sums, union_all
+from tallybridge.operators.joins import balanced_join, lookup_join
+from tallybridge.operators.skew import KeySample
+from tallybridge.operators.tally import collapse, expand, tally
+
+VALUE_PAIR = ("column_name", "source_value", "target_value")
 
 
 def rows_without_partner(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,115 +29,137 @@ def rows_without_partner(rows: DataFrame, other: DataFrame, keys: Sequence[str])
 class RowPairs:
     """The pairs of rows with equal, non-null keys. The sides' other columns differ in name."""
 
-    def __init__(
-        self,
-        source: DataFrame,
-        target: DataFrame,
-        keys: Sequence[str],
-        spread: Spread | None = None,
-    ) -> None:
-        source, target = source.where(all_present(keys)), target.where(all_present(keys))
-        self._spread = spread or Spread(keys, source, target)
-        self._joined = self._spread.join(collapse(source, "_m"), collapse(target, "_n"))
+    def __init__(self, source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._sides = [side.where(all_present(keys)) for side in (source, target)]
+        self._sample = KeySample(keys, *self._sides)
 
     def counted(self) -> DataFrame:
-        """Each different pair once, with its number of ``pairs``."""
-        return self._joined.withColumn("pairs", F.expr("_m * _n")).drop("_m", "_n")
+        """Rows of the two sides' columns, each standing for so many ``pairs``."""
+        return self._pair(*self._sides)
+
+    def split(self) -> tuple[DataFrame, list[DataFrame]]:
+        """``counted`` without the keys that have many rows on both sides, and those keys' rows.
+
+        The second part, a source and a target table, is empty if there is no such key. It is for
+        callers that can get their figures from these rows without pairing each with each.
+        """
+        is_crowded = self._sample.crowded
+        if is_crowded is None:
+            return self.counted(), []
+        pairs = self._pair(*(side.where(~is_crowded) for side in self._sides))
+        return pairs, [side.where(is_crowded) for side in self._sides]
 
     def listed(self, wanted: Column) -> DataFrame:
         """One row for every pair that is ``wanted``."""
         found = self.counted().where(wanted)
-        return repeat_rows(found, "pairs", rebalance=bool(self._spread.slices)).drop("pairs")
+        if all(test is None for test in self._sample.frequent):
+            return found.drop("pairs")
+        return expand(found, "pairs")
+
+    def _pair(self, source: DataFrame, target: DataFrame) -> DataFrame:
+        frequent = self._sample.frequent
+        joined = balanced_join(
+            _with_copies(source, frequent.left, "_m"),
+            _with_copies(target, frequent.right, "_n"),
+            self._keys,
+            self._sample.hot,
+        )
+        return joined.withColumn("pairs", F.expr("_m * _n")).drop("_m", "_n")
 
 
-def value_pairs(
-    source: DataFrame,
-    target: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    only_changed: bool = False,
-) -> DataFrame:
-    """Per key and text column, each ``source_value`` and ``target_value`` that meet in ``pairs``.
+class ColumnPairs:
+    """The values that meet, column by column, in the pairs of rows with equal, non-null keys.
 
-    ``column_name`` is in upper case. The same two values can take several rows, whose pairs add up.
-    """
-    whole_rows, crowded = _split_by_crowding(source, target, keys, columns)
-    if only_changed:
-        whole_rows = whole_rows.where(" OR ".join(f"NOT s_{c} <=> t_{c}" for c in columns))
-    stacked = ", ".join(f"struct('{c.upper()}' AS c, s_{c} AS s, t_{c} AS t)" for c in columns)
-    found = whole_rows.selectExpr(
-        *keys, f"inline(array({stacked})) AS (column_name, source_value, target_value)", "pairs"
-    )
-    if crowded:
-        names = ("source_value", "target_value")
-        sides = (cells(side, columns, name, keys) for side, name in zip(crowded, names))
-        found = found.unionByName(RowPairs(*sides, [*keys, "column_name"]).counted())
-    return found.where("NOT source_value <=> target_value") if only_changed else found
-
-
-def column_agreement(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Per upper-case ``column_name``, the pairs of rows with equal keys, by how their values agree.
-
-    ``total_records`` counts all pairs, ``failed_records`` those with two different values, and
-    ``one_side_null`` those with exactly one value.
-    """
-    whole_rows, crowded = _split_by_crowding(source, target, keys, columns)
-    counts = per_column(
-        whole_rows,
-        columns,
-        total_records="nvl(sum(pairs), 0)",
-        failed_records="nvl(sum(IF(s_{} != t_{}, pairs, 0)), 0)",
-        one_side_null="nvl(sum(IF((s_{} IS NULL) != (t_{} IS NULL), pairs, 0)), 0)",
-    )
-    if not crowded:
-        return counts
-    parts = [counts, *(_agreement_by_counting(*crowded, keys, column) for column in columns)]
-    summed = (F.sum(name).alias(name) for name in counts.columns[1:])
-    return union_all(parts).groupBy("column_name").agg(*summed)
-
-
-def _split_by_crowding(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Pair whole rows, as ``s_<column>`` and ``t_<column>``, except for keys hot on both sides.
-
-    One join then serves all columns. But a key with many rows on both sides would pair every
-    combination of values with every other, so its rows are returned apart, if there are any.
+    One join of whole rows serves all columns. But a key with many rows on both sides would pair
+    every combination of values with every other, so its columns are taken one at a time.
+    Results name the column in upper case, as ``column_name``.
     """
-    sides = [side.select(*keys, *columns).where(all_present(keys)) for side in (source, target)]
-    spread = Spread(keys, *sides)
-    crowded = []
-    if (is_crowded := spread.hot_on_both_sides()) is not None:
-        crowded = [side.where(is_crowded) for side in sides]
-        sides = [side.where(~is_crowded) for side in sides]
-    renamed = [
-        side.withColumnsRenamed({name: f"{prefix}_{name}" for name in columns})
-        for side, prefix in zip(sides, "st")
-    ]
-    return RowPairs(*renamed, keys, spread).counted(), crowded
-
-
-def _agreement_by_counting(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], column: str
-) -> DataFrame:
-    """One column's agreement from how often each side holds each value, with no pair formed."""
-    per_key = (
-        tally([*keys, column], m=source, n=target)
-        .withColumn("filled", F.isnotnull(column).cast("int"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(m * filled) AS m_filled"),
-            F.expr("sum(n * filled) AS n_filled"),
-            F.expr("sum(m * (1 - filled)) AS m_null"),
-            F.expr("sum(n * (1 - filled)) AS n_null"),
-            F.expr("sum(m * n * filled) AS alike"),
+
+    def __init__(
+        self, source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    ) -> None:
+        self._keys, self._columns = keys, columns
+        prefixed = (
+            side.selectExpr(*keys, *(f"{name} AS {prefix}_{name}" for name in columns))
+            for side, prefix in ((source, "s"), (target, "t"))
+        )
+        self._whole_rows, crowded = RowPairs(*prefixed, keys).split()
+        self._crowded = [side.toDF(*keys, *columns) for side in crowded]
+
+    def changes(self) -> DataFrame:
+        """Each key with every ``source_value`` that meets another ``target_value``; may repeat."""
+        any_change = " OR ".join(f"NOT s_{name} <=> t_{name}" for name in self._columns)
+        values = self._by_column(self._whole_rows.where(any_change), self._keys)
+        return values.where("NOT source_value <=> target_value")
+
+    def transitions(self) -> DataFrame:
+        """In how many ``pairs`` each ``source_value`` meets each ``target_value``."""
+        codes = [f"{prefix}_{name}" for name in self._columns for prefix in "st"]
+        combinations = self._whole_rows.groupBy(codes).agg(*sums("pairs"))
+        return self._by_column(combinations, ["pairs"]).groupBy(*VALUE_PAIR).agg(*sums("pairs"))
+
+    def agreement(self) -> DataFrame:
+        """Per column, the pairs by how their values agree.
+
+        ``total_records`` counts all pairs, ``failed_records`` those with two different values, and
+        ``one_side_null`` those with exactly one value.
+        """
+
+        def figures(column: str) -> list[str]:
+            was, now = f"s_{column}", f"t_{column}"
+            return [
+                "nvl(sum(pairs), 0) AS total_records",
+                f"nvl(sum(IF({was} != {now}, pairs, 0)), 0) AS failed_records",
+                f"nvl(sum(IF(isnull({was}) != isnull({now}), pairs, 0)), 0) AS one_side_null",
+            ]
+
+        counts = per_column(self._whole_rows, self._columns, figures)
+        if not self._crowded:
+            return counts
+        parts = [counts, *map(self._crowded_agreement, self._columns)]
+        return union_all(parts).groupBy("column_name").agg(*sums(*counts.columns[1:]))
+
+    def _by_column(self, whole_rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """One row per pair and text column, the crowded keys' pairs included."""
+        triples = ", ".join(f"'{name.upper()}', s_{name}, t_{name}" for name in self._columns)
+        stacked = f"stack({len(self._columns)}, {triples}) AS ({', '.join(VALUE_PAIR)})"
+        values = whole_rows.selectExpr(*kept, stacked)
+        if not self._crowded:
+            return values
+        sides = (
+            cells(side, self._columns, name, self._keys)
+            for side, name in zip(self._crowded, ("source_value", "target_value"))
         )
-    )
-    counts = per_key.selectExpr(
-        "sum((m_filled + m_null) * (n_filled + n_null)) AS total_records",
-        "sum(m_filled * n_filled - alike) AS failed_records",
-        "sum(m_filled * n_null + m_null * n_filled) AS one_side_null",
-    )
-    return labelled(counts, column_name=column.upper())
+        crowded = RowPairs(*sides, [*self._keys, "column_name"]).counted()
+        return values.unionByName(crowded.select(values.columns))
+
+    def _crowded_agreement(self, column: str) -> DataFrame:
+        """One column's agreement from how often each side holds each value, with no pair formed."""
+        source, target = self._crowded
+        per_key = (
+            tally([*self._keys, column], m=source, n=target)
+            .withColumn("filled", F.isnotnull(column).cast("int"))
+            .groupBy(*self._keys)
+            .agg(
+                F.expr("sum(m * filled) AS m_filled"),
+                F.expr("sum(n * filled) AS n_filled"),
+                F.expr("sum(m * (1 - filled)) AS m_null"),
+                F.expr("sum(n * (1 - filled)) AS n_null"),
+                F.expr("sum(m * n * filled) AS alike"),
+            )
+        )
+        counts = per_key.selectExpr(
+            "sum((m_filled + m_null) * (n_filled + n_null)) AS total_records",
+            "sum(m_filled * n_filled - alike) AS failed_records",
+            "sum(m_filled * n_null + m_null * n_filled) AS one_side_null",
+        )
+        return labelled(counts, column_name=column.upper())
+
+
+def _with_copies(rows: DataFrame, is_frequent: Column | None, copies: str) -> DataFrame:
+    """Merge the identical rows of frequent keys; every row says how many ``copies`` it is."""
+    if is_frequent is None:
+        return rows.selectExpr("*", f"1L AS {copies}")
+    single = rows.where(~is_frequent).selectExpr("*", f"1L AS {copies}")
+    return single.unionByName(collapse(rows.where(is_frequent), copies))

@@ -10,12 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybridge.functions.rates import band, pass_rate, zero_is_ok
-
-_COUNTS = ("total_records", "failed_records")
-
-
-def _summed_counts() -> list[Column]:
-    return [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in _COUNTS]
+from tallybridge.operators.checks import COUNT_COLUMNS
+from tallybridge.operators.frames import sums
 
 
 def by_check(scorecard: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def by_dimension(scorecard: DataFrame) -> DataFrame:
     """Each dimension with its summed counts, rate and band, worst first."""
     return (
         scorecard.groupBy("dimension")
-        .agg(*_summed_counts())
+        .agg(*sums(*COUNT_COLUMNS))
         .withColumn("pass_rate_pct", pass_rate())
         .withColumn("band", band("pass_rate_pct"))
         .withColumn("worst_rank", F.rank().over(Window.orderBy("pass_rate_pct")))
@@ -43,14 +39,14 @@ def by_dimension(scorecard: DataFrame) -> DataFrame:
 
 def overall(scorecard: DataFrame) -> DataFrame:
     """One row with the summed counts and the rate of all checks."""
-    return scorecard.agg(*_summed_counts()).withColumn("overall_quality_pct", pass_rate())
+    return scorecard.agg(*sums(*COUNT_COLUMNS)).withColumn("overall_quality_pct", pass_rate())
 
 
 def at_all_levels(scorecard: DataFrame) -> DataFrame:
     """Each check with its own rate, that of its dimension and the overall one."""
 
     def rate_over(window: WindowSpec) -> Column:
-        return pass_rate(*(F.sum(name).over(window) for name in _COUNTS))
+        return pass_rate(*(F.sum(name).over(window) for name in COUNT_COLUMNS))
 
     return scorecard.withColumns(
         {

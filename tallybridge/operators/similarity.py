@@ -9,26 +9,39 @@ that piece and are cut again, until every block is cheap to compare. No candidat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.frames import union_all
-from tallybridge.operators.skew import balanced_join, lookup_join
+from tallybridge.operators.joins import balanced_join, lookup_join
 from tallybridge.sources.scratch import materialize
 
 # A block is cut again if comparing it would cost more than this for each text in it.
-COMPARISONS_PER_TEXT = 32
+COMPARISONS_PER_TEXT = 64
+
+
+class _Cut(NamedTuple):
+    """Where to look for a partner's ``piece`` in a text that is ``longer`` by so much, if the edits
+    before the piece moved it by ``shift``."""
+
+    piece: int
+    longer: int = 0
+    shift: int = 0
 
 
 def near_pairs(
-    left: DataFrame, right: DataFrame, scope: Sequence[str], text: str, max_edits: int
+    left: DataFrame, right: DataFrame | None, scope: Sequence[str], text: str, max_edits: int
 ) -> DataFrame:
     """Rows with equal ``scope`` whose ``text`` is at most ``max_edits`` code-point edits apart.
 
     Both sides have the same columns, no null in ``scope`` or ``text``, and one row per scope and
-    text. The result has the two rows as the structs ``left`` and ``right``, and their ``distance``.
+    text; they are read more than once. The result has the two rows as the structs ``left`` and
+    ``right``, and their ``distance``. Without ``right``, different rows of ``left`` are paired,
+    each two once.
     """
+    is_self_join = right is None
     texts = union_all(
         side.select(
             F.lit(is_left).alias("is_left"),
@@ -36,63 +49,76 @@ def near_pairs(
             F.xxhash64(F.lit(0), *scope).alias("block"),
             F.col(text).alias("rest"),
         )
-        for is_left, side in ((True, left), (False, right))
+        for is_left, side in ((True, left), (False, left if is_self_join else right))
     )
-    cells = _cut_until_sparse(texts, max_edits)
+    cells = _sparse_blocks(texts, max_edits, is_self_join)
     probes = cells.where("is_left").selectExpr("block", "row AS left")
     pieces = cells.where("NOT is_left").selectExpr("block", "row AS right")
-    same_scope = [f"left.{name} = right.{name}" for name in scope]
+
+    wanted = [f"left.{name} = right.{name}" for name in scope]
+    if is_self_join:
+        longer = f"length(left.{text}) - length(right.{text})"
+        wanted.append(f"({longer} > 0 OR left.{text} > right.{text})")
     return (
         balanced_join(probes, pieces, ["block"])
         .withColumn("distance", F.levenshtein(f"left.{text}", f"right.{text}", max_edits))
-        .where(" AND ".join(["distance >= 0", *same_scope]))
+        .where(" AND ".join([*wanted, "distance >= 0"]))
         .drop("block")
         .distinct()
     )
 
 
-def _cut_until_sparse(texts: DataFrame, max_edits: int) -> DataFrame:
+def _sparse_blocks(texts: DataFrame, max_edits: int, is_self_join: bool) -> DataFrame:
+    """The texts of every block that can hold a pair, with crowded blocks cut until none is left."""
+    # In a self-join every text meets itself, so a block with one pair has nothing to offer.
+    idle_pairs = 1 if is_self_join else 0
+    is_crowded = f"width > 0 AND DOUBLE(m) * n > {COMPARISONS_PER_TEXT} * (m + n) AS is_crowded"
+    figures = ("count_if(is_left) AS m", "count_if(NOT is_left) AS n", "min(width) AS width")
     settled = []
     while True:
-        cells = _cut(materialize(texts), max_edits)
-        crowded = materialize(
-            cells.where("width > 0")
-            .groupBy("block")
-            .agg(F.expr("count_if(is_left) AS m"), F.expr("count_if(NOT is_left) AS n"))
-            .where(f"DOUBLE(m) * n > {COMPARISONS_PER_TEXT} * (m + n)")
-            .select("block")
+        cells = _cut(texts, max_edits, is_self_join)
+        blocks = materialize(
+            cells.groupBy("block")
+            .agg(*map(F.expr, figures))
+            .where(f"DOUBLE(m) * n > {idle_pairs}")
+            .selectExpr("block", is_crowded)
         )
-        if crowded.isEmpty():
-            return union_all([*settled, cells])
-        settled.append(lookup_join(cells, crowded, ["block"], "anti"))
-        texts = lookup_join(cells, crowded, ["block"], "semi").drop("width").distinct()
+        cells = materialize(lookup_join(cells.drop("width"), blocks, ["block"], "inner"))
+        settled.append(cells.where("NOT is_crowded"))
+        if blocks.where("is_crowded").isEmpty():
+            return union_all(settled)
+        texts = cells.where("is_crowded").drop("is_crowded").distinct()
 
 
-def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
+def _cut(texts: DataFrame, max_edits: int, is_self_join: bool) -> DataFrame:
     """Move one piece of each text's ``rest`` into its ``block``, in every way that can match.
 
-    A right text is cut at fixed places. A left text is cut wherever that piece can lie if it is
-    ``longer`` than its partner by so much, and the edits before the piece moved it by ``shift``.
+    A right text is cut at fixed places, a left text wherever a partner's piece can lie. In a
+    self-join it is enough for the longer text of a pair to find the shorter.
     """
-    count = max_edits + 1
-    own = [(piece, 0, 0) for piece in range(count)]
+    pieces = max_edits + 1
+    fixed = [_Cut(piece) for piece in range(pieces)]
     probing = [
-        (piece, longer, shift)
-        for piece in range(count)
-        for longer in range(-max_edits, count)
+        _Cut(piece, longer, shift)
+        for piece in range(pieces)
+        for longer in range(0 if is_self_join else -max_edits, max_edits + 1)
         for shift in range(-piece, piece + 1)
         if abs(longer - shift) <= max_edits - piece
     ]
 
-    def as_array(cuts: Sequence[tuple[int, int, int]]) -> str:
-        return f"array({', '.join(f'struct{cut}' for cut in cuts)})"
+    def as_array(cuts: Sequence[_Cut]) -> str:
+        return f"array({', '.join(f'struct{tuple(cut)}' for cut in cuts)})"
 
-    ways = f"inline(IF(is_left, {as_array(probing)}, {as_array(own)})) AS (piece, longer, shift)"
+    cuts = f"inline(IF(is_left, {as_array(probing)}, {as_array(fixed)})) AS (piece, longer, shift)"
     return (
-        texts.selectExpr("*", "length(rest) AS own_length", ways)
-        .selectExpr("*", "own_length - longer AS size")
-        .selectExpr("*", f"INT(piece * size DIV {count}) + shift AS start")
-        .selectExpr("*", f"INT((piece + 1) * size DIV {count}) + shift - start AS width")
+        texts.selectExpr("*", "length(rest) AS own_length")
+        .selectExpr("*", cuts)
+        .selectExpr(
+            "*",
+            "own_length - longer AS size",
+            f"INT(piece * size DIV {pieces}) + shift AS start",
+            f"INT((piece + 1) * size DIV {pieces}) + shift - start AS width",
+        )
         .where("size >= 0 AND start >= 0 AND start + width <= own_length")
         .selectExpr(
             "is_left",

@@ -1,115 +1,107 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Finding the keys that hold many rows, so that joins and windows can spread them over tasks.
 
-Adaptive execution splits a skewed partition only if both inputs come straight from a shuffle,
-which is not so when one of them is an aggregate. These joins therefore find the hot keys in a
-sample and salt just those. The sample decides how work is spread, never what is returned.
+Adaptive execution splits a skewed join partition only if both inputs come straight from a shuffle,
+which is not so when one of them is an aggregate, and it never splits a window. Hot keys are
+therefore looked for beforehand, in a sample of the key columns. The sample decides how the work is
+divided; the result is the same whichever keys it finds.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.operators.frames import literal_frame
+from tallybridge.operators.frames import quoted
 from tallybridge.operators.tally import tally
 from tallybridge.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-SAMPLED_ROWS_PER_SLICE = 10
-SLICES_PER_PARTITION = 4
-# Any key beyond this many holds at most 0.1% of the rows, and is joined without salt.
-MAX_HOT_KEYS = 1000
-COPIES_PER_CHUNK = 50_000
-
-
-class Spread:
-    """Into how many slices each side of a join cuts each of its hot keys."""
-
-    def __init__(self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None):
-        """Sample the sides. Leave out ``right`` if it has at most one row per key."""
-        self.keys = list(keys)
-        self._spark = left.sparkSession
-        sides = {"left_rows": left, "right_rows": left.limit(0) if right is None else right}
-        sampled = {
-            name: side.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLE_FRACTION, seed=0)
-            for name, side in sides.items()
-        }
-        hot = (
-            tally(["_key"], **sampled)
-            .where(f"greatest(left_rows, right_rows) > {SAMPLED_ROWS_PER_SLICE}")
-            .orderBy(F.expr("left_rows + right_rows").desc())
-            .take(MAX_HOT_KEYS)
-        )
-        hot_rows = sum(row.left_rows + row.right_rows for row in hot)
-        budget = SLICES_PER_PARTITION * shuffle_partitions(self._spark)
-        per_slice = max(SAMPLED_ROWS_PER_SLICE, hot_rows / budget)
-        self.slices = [
-            (key, *(max(1, math.ceil(rows / per_slice)) for rows in counts))
-            for key, *counts in hot
-            if max(counts) > per_slice
-        ]
-
-    def hot_on_both_sides(self) -> Column | None:
-        """The test for the keys that both sides cut; None if there is no such key."""
-        hashes = [key for key, *counts in self.slices if min(counts) > 1]
-        return F.xxhash64(*self.keys).isin(hashes) if hashes else None
-
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, giving each pair of a left and a right slice its own join key."""
-        if not self.slices:
-            return left.join(right, self.keys, how)
-        cell = ["_left_slice", "_right_slice"]
-        salted = self._salted(left, "left", "right"), self._salted(right, "right", "left")
-        return salted[0].join(salted[1], self.keys + cell, how).drop(*cell)
-
-    def _salted(self, frame: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one of its own side's slices, and copy it to all of the other side's."""
-        # At most MAX_HOT_KEYS rows, so it is safe to broadcast.
-        slices = literal_frame(self._spark, self.slices, "_key long, _left int, _right int")
-        # The partition id separates identical rows. Unlike a random salt it does not depend on
-        # the order of rows, so a task that is run again sends each row where it went before.
-        position = F.xxhash64(F.spark_partition_id(), *frame.columns)
-        own_slice = F.when(F.expr(f"_{own} > 1"), F.pmod(position, F.col(f"_{own}"))).otherwise(0)
-        return (
-            frame.join(F.broadcast(slices), F.xxhash64(*self.keys) == F.col("_key"), "left")
-            .withColumn(f"_{own}_slice", own_slice.cast("int"))
-            .withColumn(f"_{other}_slice", F.expr(f"explode(sequence(0, nvl(_{other}, 1) - 1))"))
-            .drop(*slices.columns)
-        )
+# A key that is drawn more often than this has about a thousand rows or more.
+RARE_DRAWS = 10
+# A hot key is cut into this many slices for each shuffle partition, so that they fall evenly.
+SLICES_PER_PARTITION = 8
+# Beside the hot keys, up to so many frequent ones are listed.
+MAX_FREQUENT_KEYS = 1000
+# Rare keys are paired row by row as long as that makes no more than so many pairs per row.
+MAX_PAIRS_PER_ROW = 4
+
 
+class Sides(NamedTuple):
+    """For each side of a join, the test that picks out some of its keys; None if there are none."""
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which either side may have hot keys. Both are sampled when this is called."""
-    return Spread(keys, left, right).join(left, right)
+    left: Column | None = None
+    right: Column | None = None
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key; a left, inner, semi or anti join.
+class KeySample:
+    """What a sample shows about the keys of a table, or of the two sides of a join.
 
-    ``rows`` is sampled when this is called, so it should be cheap to read.
+    ``hot`` picks the keys that would overload a task: those with more rows than one slice, and
+    those that are frequent on both sides. ``frequent`` picks the keys whose copies are worth
+    merging before rows are paired, and ``crowded`` the keys for which that holds on both sides.
     """
-    joined = Spread(keys, rows).join(rows, lookup, how)
-    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+
+    def __init__(
+        self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
+    ) -> None:
+        # A key is known by two 64-bit hashes, so what is collected is small however long keys are.
+        self._hashes = [f"xxhash64({seed}, {', '.join(map(quoted, keys))})" for seed in (0, 1)]
+        slices = slice_count(left.sparkSession)
+        limit = slices + MAX_FREQUENT_KEYS
+        groups = self._draw(left, left.limit(0) if right is None else right).take(limit)
+
+        draws = sum(group.m + group.n for group in groups)
+        on_left = [group for group in groups if group.key and group.m > RARE_DRAWS]
+        on_right = [group for group in groups if group.key and group.n > RARE_DRAWS]
+        on_both = [group for group in on_left if group.n > RARE_DRAWS]
+        self.hot = Sides(
+            self._test([group for group in on_left if group.m > draws / slices] + on_both),
+            self._test([group for group in on_right if group.n > draws / slices] + on_both),
+        )
+
+        rare_pairs = sum(group.pairs for group in groups if not group.key) / SAMPLE_FRACTION
+        if len(groups) == limit or rare_pairs > MAX_PAIRS_PER_ROW * draws:
+            self.frequent, self.crowded = Sides(F.lit(True), F.lit(True)), F.lit(True)
+        else:
+            self.frequent = Sides(self._test(on_left), self._test(on_right))
+            self.crowded = self._test(on_both)
+
+    def _draw(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The draws ``m`` and ``n`` of all rare keys together, then of each other ``key``."""
+        hashes = [f"{sql} AS hash_{position}" for position, sql in enumerate(self._hashes)]
+        m, n = (
+            side.selectExpr(*hashes).sample(SAMPLE_FRACTION, seed)
+            for side, seed in ((left, 1), (right, 2**40))
+        )
+        key = f"IF(greatest(m, n) > {RARE_DRAWS}, array(hash_0, hash_1), NULL) AS key"
+        sums = ("sum(m) AS m", "sum(n) AS n", "sum(DOUBLE(m) * n) AS pairs")
+        return (
+            tally(["hash_0", "hash_1"], m=m, n=n)
+            .groupBy(F.expr(key))
+            .agg(*map(F.expr, sums))
+            .orderBy(F.expr("key IS NOT NULL"), F.expr("-m - n"))
+        )
+
+    def _test(self, groups: Sequence[Row]) -> Column | None:
+        if not groups:
+            return None
+        found = zip(self._hashes, zip(*(group.key for group in groups)))
+        tests = (f"{sql} IN ({', '.join(map(str, values))})" for sql, values in found)
+        return F.expr(" AND ".join(tests))
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a hot key is cut."""
+    return SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def repeat_rows(frame: DataFrame, copies: Column | str, rebalance: bool) -> DataFrame:
-    """Repeat each row ``copies`` times, a chunk at a time.
+def salt(frame: DataFrame) -> Column:
+    """A number that scatters the rows of one key.
 
-    With ``rebalance`` the chunks are shuffled first, so no single task writes out a hot row.
+    The partition id separates identical rows. Unlike a random salt this does not depend on the
+    order of rows, so a task that is run again sends each row where it went before.
     """
-    chunks = (
-        frame.withColumn("_copies", F.col(copies) if isinstance(copies, str) else copies)
-        .where("_copies > 0")
-        .withColumn("_done", F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L))"))
-    )
-    if rebalance:
-        chunks = chunks.repartition(shuffle_partitions(frame.sparkSession), *chunks.columns)
-    in_chunk = f"CAST(least(_copies - _done, {COPIES_PER_CHUNK}) AS INT)"
-    return chunks.withColumn("_copy", F.expr(f"explode(array_repeat(0, {in_chunk}))")).select(
-        frame.columns
-    )
+    return F.expr(f"xxhash64(spark_partition_id(), {', '.join(map(quoted, frame.columns))})")

@@ -9,27 +9,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.frames import union_all
+from tallybridge.operators.frames import quoted, union_all
+from tallybridge.session import shuffle_partitions
+
+COPIES_PER_CHUNK = 50_000
 
 
 def tally(keys: Sequence[str], /, **sides: DataFrame) -> DataFrame:
     """One row per distinct key, nulls equal, with each side's row count under the side's name."""
     stacked = union_all(
-        frame.select(*keys, F.expr(f"{position} AS _side"))
+        frame.selectExpr(*map(quoted, keys), f"{position} AS _side")
         for position, frame in enumerate(sides.values())
     )
-    counts = [F.expr(f"count_if(_side = {position}) AS {n}") for position, n in enumerate(sides)]
-    return stacked.groupBy(*keys).agg(*counts)
+    counts = (f"count_if(_side = {position}) AS {name}" for position, name in enumerate(sides))
+    return stacked.groupBy(*keys).agg(*map(F.expr, counts))
 
 
 def collapse(frame: DataFrame, count: str) -> DataFrame:
     """One row per distinct row, with its number of copies in the column ``count``."""
-    return frame.groupBy(frame.columns).agg(F.count("*").alias(count))
+    return frame.groupBy(frame.columns).agg(F.expr(f"count(*) AS {count}"))
+
+
+def expand(rows: DataFrame, count: str) -> DataFrame:
+    """The reverse of ``collapse``. Copies are shuffled in chunks, so that tasks share a hot row."""
+    starts = f"explode(sequence(0L, {count} - 1, {COPIES_PER_CHUNK}L)) AS _start"
+    chunks = rows.where(f"{count} > 0").selectExpr("*", starts)
+    chunk_size = f"INT(least({count} - _start, {COPIES_PER_CHUNK}))"
+    return (
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+        .selectExpr("*", f"explode(array_repeat(0, {chunk_size})) AS _copy")
+        .drop(count, "_start", "_copy")
+    )
+
 
+def pick_per_key(rows: DataFrame, keys: Sequence[str], *picks: Column) -> DataFrame:
+    """Group by ``keys`` for aggregates that pick a text or a whole row, such as ``min``.
 
-def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys without a null that occur more than once, each with its ``key_rows``."""
-    return collapse(frame.select(*keys).dropna(), "key_rows").where("key_rows > 1")
+    Spark computes those by sorting, and sorts fast only on the first eight bytes, which zero-padded
+    numbers all share. A hash of the key is therefore put in front.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*picks).drop("_hash")

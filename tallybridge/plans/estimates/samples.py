@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybridge.model import MARA, SRC_MARA, TARGETS, Table
-from tallybridge.operators.frames import join_nulls_equal, union_all
+from tallybridge.operators.frames import union_all
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.tally import pick_per_key
 from tallybridge.plans.quality.standard import row_checks_on
 from tallybridge.session import concurrently
 from tallybridge.sources.inputs import Inputs
@@ -51,22 +53,19 @@ def audit_sample(
     up to the number of materials.
     """
     inputs = Inputs(spark, data_dir)
-    population = (
-        inputs[SRC_MARA]
-        .where("matnr IS NOT NULL")
-        .groupBy("matnr")
-        .agg(F.min("mtart").alias("stratum"))
-    )
+    materials = inputs[SRC_MARA].where("matnr IS NOT NULL")
+    population = pick_per_key(materials, ["matnr"], F.min("mtart").alias("stratum"))
     # Spark applies the limit on the row number in every task, before rows are shuffled by stratum.
     by_digest = Window.partitionBy("stratum").orderBy(F.sha2(F.concat(F.lit(salt), "matnr"), 256))
     drawn = population.withColumn("draw_order", F.row_number().over(by_digest)).where(
         F.col("draw_order") <= per_stratum
     )
-    sizes = population.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    sample = materialize(join_nulls_equal(drawn, sizes, ["stratum"]))
+    sizes = population.groupBy("stratum").count().toDF("of_stratum", "stratum_size")
+    sample = materialize(drawn.join(sizes, F.expr("stratum <=> of_stratum")).drop("of_stratum"))
 
-    traced = inputs[MARA].select("matnr").join(sample, "matnr", "semi").distinct()
-    return sample.join(traced.withColumn("traced", F.lit(True)), "matnr", "left").selectExpr(
+    found = lookup_join(inputs[MARA].select("matnr"), sample.select("matnr"), ["matnr"], "semi")
+    traced = found.distinct().withColumn("traced", F.lit(True))
+    return sample.join(traced, "matnr", "left").selectExpr(
         *sample.columns,
         f"stratum_size / least(stratum_size, {per_stratum:d}) AS sample_weight",
         "traced IS NOT NULL AS in_target",

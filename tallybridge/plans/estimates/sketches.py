@@ -11,9 +11,8 @@ from tallybridge.operators.bloom import build_filter, certainly_absent
 from tallybridge.operators.frames import labelled, union_all
 from tallybridge.operators.tally import collapse
 from tallybridge.plans.shared import SIDES, stacked_materials
-from tallybridge.sources.folders import output_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
 
 # A HyperLogLog sketch with 2^16 registers has a standard error of 0.4%.
 LOG_REGISTERS = 16
@@ -62,15 +61,18 @@ def missing_screen(spark: SparkSession, data_dir: str, output_dir: str | None =
     The summary, written as ``target_keys``, takes about two bytes per target row and is all that
     the source side needs. It raises no false alarm, and overlooks about one missing key in 1000.
     """
-    sides = Inputs(spark, data_dir).both_sides(MARC)
-    source, target = (side.select(*MARC.key).dropna() for side in sides)
-    folder = output_folder(spark, "missing_screen", data_dir, output_dir)
-    summary = publish(build_filter(target, MARC.key, sides[1].count()), folder, "target_keys")
+    inputs = Inputs(spark, data_dir)
+    source, target = (side.select(*MARC.key).dropna() for side in inputs.both_sides(MARC))
+    folder = output_folder(inputs, "missing_screen", output_dir)
+    summary = publish(build_filter(target, MARC.key, inputs[MARC].count()), folder, "target_keys")
     return collapse(certainly_absent(source, MARC.key, summary), "source_rows")
 
 
 def weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the weight distributions of both sides per material type, without matching records."""
+    """Compare the weight distributions of both sides per material type, without matching records.
+
+    Each percentile is one of the group's finite weights, within 0.1% of the exact position.
+    """
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
         stacked_materials(Inputs(spark, data_dir))

@@ -1,4 +1,10 @@
-"""Linking source customers to target records by name and place, never by number."""
+"""Linking source customers to target records by name and place, never by number.
+
+A *clue* is an agreement with a source customer that singles out one target customer; what several
+share, such as a placeholder name, is no clue. So a source has at most one candidate per clue, and
+no group of look-alikes is ever paired out. The customers that kept their number then show how often
+each combination of clues points to the right target.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.text import folded
 from tallybridge.model import DECLARED_LENGTHS, KNA1, SRC_KNA1
+from tallybridge.operators.joins import lookup_join
 from tallybridge.operators.similarity import near_pairs
-from tallybridge.operators.skew import lookup_join
-from tallybridge.plans.learning.training import TRAIN, role, with_probability
+from tallybridge.operators.tally import pick_per_key
+from tallybridge.plans.learning.training import TRAIN, role
 from tallybridge.plans.reconcile.keys import key_counts
 from tallybridge.session import together
 from tallybridge.sources.inputs import Inputs
@@ -19,22 +26,22 @@ TO_LINK = "to_link"
 CONVINCING = 0.5
 MAX_EDITS = 3
 
-# The ways in which two records can agree exactly, with the fields that each compares.
-AGREEMENTS = {
-    "everything": ("name", "city", "country"),
-    "name_and_city": ("name", "city"),
-    "name_and_country": ("name", "country"),
-    "name_alone": ("name",),
-    "stored_name_and_city": ("stored_name", "city"),
-}
+# The sets of fields in which two records can agree exactly.
+AGREEMENTS = (
+    ("name", "city", "country"),
+    ("name", "city"),
+    ("name", "country"),
+    ("name",),
+    ("stored_name", "city"),
+)
+_SOLE_CUSTOMER = "IF(min(kunnr) = max(kunnr), min(kunnr), NULL) AS target"
 
 
 def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how customer records change in the load, and link the missing ones to target records.
 
-    A clue is an agreement, exact or up to a few typing errors, that singles out one target
-    customer; what many customers share is no clue. Customers that kept their number teach a model
-    how far each clue can be trusted. The likeliest target is linked if it is more likely than not.
+    A candidate's ``score`` is the share of right answers among the training candidates with the
+    same clues. The best candidate is linked if it stands alone and is more likely than not.
     """
     inputs = Inputs(spark, data_dir)
     roles = (
@@ -42,39 +49,27 @@ def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("source_rows = 1")
         .select("kunnr", role("kunnr", F.col("target_rows") > 0, TO_LINK))
     )
-    sources, targets = together(
-        spark,
-        lambda: materialize(_comparable(lookup_join(inputs[SRC_KNA1], roles, ["kunnr"], "inner"))),
-        lambda: materialize(_comparable(inputs[KNA1].dropna(subset="kunnr"))),
+    sources = materialize(_comparable(lookup_join(inputs[SRC_KNA1], roles, ["kunnr"], "inner")))
+    targets = _comparable(inputs[KNA1].dropna(subset="kunnr"))
+    exact, mistyped = together(
+        spark, lambda: _exact_clues(sources, targets), lambda: _mistyped_clues(sources, targets)
     )
-    exact = materialize(_exact_clues(sources, targets))
-    unplaced = sources.join(exact.where("clue = 'name_and_city'"), "kunnr", "anti")
-    clues = exact.withColumn("edits", F.lit(0)).unionByName(_mistyped_clues(unplaced, targets))
-
     candidates = materialize(
-        clues.where("target IS NOT NULL")
+        exact.unionByName(mistyped)
         .groupBy("kunnr", "role", "target")
-        .agg(
-            F.min("edits").alias("edits"),
-            *(F.expr(f"bool_or(clue = '{name}') AS {name}") for name in AGREEMENTS),
-        )
+        .agg(F.expr("bit_or(shiftleft(1, clue)) AS clues"))
     )
-    scored = with_probability(
-        candidates.where(F.col("role") == TRAIN).withColumn("is_match", F.expr("kunnr = target")),
-        candidates.where(F.col("role") != TRAIN),
-        ["edits", *AGREEMENTS],
-        "is_match",
-        caution=1.0,
-    )
-    links = (
-        scored.where(F.col("probability") > CONVINCING)
-        .groupBy("kunnr")
-        .agg(_sole_best("target", -F.col("probability")), F.max("probability").alias("score"))
-        .where("target IS NOT NULL")
+    wanted = F.col("role") != TRAIN
+    scored = _with_learned_score(candidates.where(wanted), candidates.where(~wanted))
+    links = pick_per_key(
+        scored.where(F.col("score") > CONVINCING),
+        ["kunnr"],
+        _sole_best("target", -F.col("score")),
+        F.max("score").alias("score"),
     )
     return (
-        sources.where(F.col("role") != TRAIN)
-        .join(links, "kunnr", "left")
+        sources.where(wanted)
+        .join(links.dropna(), "kunnr", "left")
         .selectExpr("kunnr AS source_kunnr", "role", "target AS target_kunnr", "score")
     )
 
@@ -91,45 +86,59 @@ def _comparable(customers: DataFrame) -> DataFrame:
 
 
 def _exact_clues(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source and agreement that some target shares, that ``target``; null if there are several."""
-    views = ", ".join(
-        f"struct('{clue}' AS clue, array({', '.join(fields)}) AS fields)"
-        for clue, fields in AGREEMENTS.items()
-    )
-    source_views, target_views = (
-        side.selectExpr("*", f"inline(array({views}))").where("fields = array_compact(fields)")
-        for side in (sources, targets)
-    )
-    singled_out = target_views.groupBy("clue", "fields").agg(
-        F.expr("IF(min(kunnr) = max(kunnr), min(kunnr), NULL) AS target")
-    )
-    found = lookup_join(
-        source_views.select("kunnr", "role", "clue", "fields"),
-        singled_out,
-        ["clue", "fields"],
-        "inner",
+    """Each ``target`` that an agreement singles out for a source; ``clue`` is its position."""
+
+    def fingerprint(clue: int, fields: tuple[str, ...]) -> str:
+        complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+        return f"{clue}, IF({complete}, xxhash64({clue}, {', '.join(fields)}), NULL)"
+
+    listed = ", ".join(fingerprint(*agreement) for agreement in enumerate(AGREEMENTS))
+    source_prints, target_prints = (
+        side.selectExpr(*kept, f"stack({len(AGREEMENTS)}, {listed}) AS (clue, print)").dropna()
+        for side, kept in ((sources, ["kunnr", "role"]), (targets, ["kunnr"]))
     )
-    return found.drop("fields")
+    singled_out = materialize(target_prints.groupBy("print").agg(F.expr(_SOLE_CUSTOMER)).dropna())
+    return lookup_join(source_prints, singled_out, ["print"], "inner").drop("print")
 
 
 def _mistyped_clues(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the ``target`` in its city with the nearest name; null if there are several."""
+    """For sources whose name no target in their city has, the ``target`` with the nearest name.
+
+    Each number of edits is a ``clue`` of its own, numbered after the agreements.
+    """
     spelling = ["city", "name"]
-    sources = materialize(sources.select("kunnr", "role", *spelling).dropna())
-    owner = F.expr("IF(min(kunnr) = max(kunnr), min(kunnr), NULL) AS owner")
-    spellings = (s.dropna(subset=spelling).groupBy(spelling).agg(owner) for s in (sources, targets))
+    known = materialize(
+        pick_per_key(targets.dropna(subset=spelling), spelling, F.expr(_SOLE_CUSTOMER))
+    )
+    spelled = sources.select("kunnr", "role", *spelling).dropna()
+    unplaced = materialize(lookup_join(spelled, known.select(spelling), spelling, "anti"))
+    sought = unplaced.selectExpr(*spelling, "STRING(NULL) AS target").distinct()
     nearest = (
-        near_pairs(*spellings, ["city"], "name", MAX_EDITS)
+        near_pairs(sought, known, ["city"], "name", MAX_EDITS)
         .groupBy("left.city", "left.name")
-        .agg(_sole_best("right.owner", F.col("distance")), F.min("distance").alias("edits"))
+        .agg(
+            _sole_best("right.target", F.col("distance")),
+            (F.min("distance") + len(AGREEMENTS)).alias("clue"),
+        )
+    )
+    return lookup_join(unplaced, nearest.dropna(), spelling, "inner").drop(*spelling)
+
+
+def _with_learned_score(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``score``. The share among all examples counts as one more, which rare clues lean on."""
+    outcomes = examples.selectExpr("clues", "INT(kunnr = target) AS is_right")
+    overall = outcomes.agg(F.avg("is_right")).scalar()
+    # One row per combination of the few clues, so it is safe to broadcast.
+    record = outcomes.groupBy("clues").agg(F.expr("sum(is_right) AS hits"), F.expr("count(*) AS n"))
+    score = (F.expr("nvl(hits, 0)") + overall) / F.expr("nvl(n, 0) + 1")
+    return candidates.join(F.broadcast(record), "clues", "left").select(
+        "kunnr", "target", score.alias("score")
     )
-    found = lookup_join(sources, nearest, spelling, "inner")
-    return found.drop(*spelling).withColumn("clue", F.lit("mistyped_name"))
 
 
 def _sole_best(number: str, cost: Column) -> Column:
     """The aggregate ``target``: the number with the least cost, or null if several tie."""
-    best = F.struct(cost.alias("cost"), F.col(number).alias("number"))
-    worst = F.struct((-cost).alias("gain"), F.col(number).alias("number"))
-    least, greatest = F.min(best)["number"], F.max(worst)["number"]
+    cheapest_first = F.struct(cost.alias("cost"), F.col(number).alias("number"))
+    cheapest_last = F.struct((-cost).alias("gain"), F.col(number).alias("number"))
+    least, greatest = F.min(cheapest_first)["number"], F.max(cheapest_last)["number"]
     return F.when(least == greatest, least).alias("target")

@@ -12,14 +12,10 @@ from tallybridge.functions.dates import is_iso_date
 from tallybridge.functions.numbers import is_finite
 from tallybridge.functions.text import value_pattern
 from tallybridge.model import MAKT, MARA, MATERIAL_TYPES, SRC_MARA
-from tallybridge.operators.skew import lookup_join
-from tallybridge.plans.learning.training import (
-    HELD_OUT,
-    TRAIN,
-    role,
-    unambiguous,
-    with_probability,
-)
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.repeats import unrepeated
+from tallybridge.operators.tally import pick_per_key
+from tallybridge.plans.learning.training import HELD_OUT, TRAIN, role, with_probability
 from tallybridge.plans.shared import with_migration_outcome
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
@@ -49,19 +45,15 @@ def suggest_material_types(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # Words with digits are sizes and part numbers, which say nothing about another material.
     word = F.explode(F.regexp_extract_all(F.lower("maktx"), F.lit(r"(?U)\b\p{L}{2,}+\b"), 0))
-    words = (
-        inputs[MAKT]
-        .select("matnr", word.alias("word"))
-        .groupBy("matnr")
-        .agg(F.collect_set(F.pmod(F.hash("word"), F.lit(WORD_BUCKETS))).alias("words"))
-    )
+    buckets = F.collect_set(F.pmod(F.hash("word"), F.lit(WORD_BUCKETS))).alias("words")
+    words = pick_per_key(inputs[MAKT].select("matnr", word.alias("word")), ["matnr"], buckets)
     types = F.lit(list(MATERIAL_TYPES))
     codes = F.expr(
         "array(hash('industry', mbrsh), hash('group', matkl), hash('unit', meins),"
         " hash('size', floor(log10(ntgew))))"
     )
     materials = materialize(
-        unambiguous(inputs[MARA], "matnr")
+        unrepeated(inputs[MARA], MARA.key)
         .join(words, "matnr", "left")
         .select(
             "matnr",
@@ -70,15 +62,15 @@ def suggest_material_types(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat(codes, F.coalesce("words", F.array())).alias("terms"),
         )
     )
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_BUCKETS)
     examples, wanted = (materials.where(f"role {test} '{TRAIN}'") for test in ("=", "!="))
-    if examples.isEmpty():
+    # The model numbers only the types that it has seen, in their order.
+    seen = sorted(row.label for row in examples.select("label").distinct().collect())
+    if not seen:
         return wanted.selectExpr(
             "matnr", "role", "STRING(NULL) AS predicted_mtart", "DOUBLE(NULL) AS confidence"
         )
     model = NaiveBayes(smoothing=0.01).fit(hasher.transform(examples))
-    # The model numbers only the types that it has seen, in their order.
-    seen = sorted(row.label for row in examples.select("label").distinct().collect())
     names = F.lit([MATERIAL_TYPES[label] for label in seen])
     return model.transform(hasher.transform(wanted)).select(
         "matnr",
@@ -101,7 +93,7 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         for level, columns in enumerate(WEIGHT_CLASSES)
     )
     materials = materialize(
-        unambiguous(Inputs(spark, data_dir)[MARA], "matnr").select(
+        unrepeated(Inputs(spark, data_dir)[MARA], MARA.key).select(
             "matnr",
             role("matnr", is_labelled),
             F.log("ntgew").alias("log_weight"),
@@ -115,19 +107,20 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.percentile_approx("log_weight", 0.5, 200).alias("median"))
     )
 
-    estimate = F.col("class_0.median")
+    estimate = F.col("median_0")
     for level, prior_rows in list(enumerate(CLASS_PRIOR_ROWS))[1:]:
-        trust = F.expr(f"nvl(class_{level}.n / (class_{level}.n + {prior_rows}D), 0)")
-        estimate = (1 - trust) * estimate + trust * F.expr(f"nvl(class_{level}.median, 0)")
+        trust = F.expr(f"nvl(n_{level} / (n_{level} + {prior_rows}D), 0)")
+        estimate = (1 - trust) * estimate + trust * F.expr(f"nvl(median_{level}, 0)")
     wanted = memberships.where(F.col("role") != TRAIN).drop("log_weight")
-    per_level = [
-        F.expr(f"max(struct(n, median)) FILTER (WHERE level = {level}) AS class_{level}")
+    per_level = (
+        f"max({figure}) FILTER (WHERE level = {level}) AS {figure}_{level}"
         for level in range(len(WEIGHT_CLASSES))
-    ]
+        for figure in ("n", "median")
+    )
     return (
         lookup_join(wanted, medians, ["class"])
         .groupBy("matnr", "role")
-        .agg(*per_level)
+        .agg(*map(F.expr, per_level))
         .withColumn("estimate", estimate)
         .selectExpr(
             "matnr",
@@ -144,9 +137,9 @@ def migration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     written. The result gives the held-out materials their ``risk``, beside what really happened.
     """
     inputs = Inputs(spark, data_dir)
-    outcomes = with_migration_outcome(unambiguous(inputs[SRC_MARA], "matnr"), inputs[MARA])
+    outcomes = with_migration_outcome(unrepeated(inputs[SRC_MARA], MARA.key), inputs)
     derived = {
-        "year": F.when(is_iso_date(F.col("ersda")), F.substring("ersda", 1, 4)).otherwise("unclear"),
+        "year": F.when(is_iso_date(F.col("ersda")), F.substring("ersda", 1, len("YYYY"))),
         "weight_form": F.regexp_replace(value_pattern("ntgew"), r"(.)\1++", "$1"),
     }
     evidence = ["mtart", "mbrsh", "matkl", "meins", *derived]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.rates import pass_rate
 from tallybridge.model import DQ_RULES, MASTER_TABLES, SOURCE_OF, SOURCES, Table
-from tallybridge.operators.frames import literal_frame, union_all
-from tallybridge.plans.quality.custom import run_rules
-from tallybridge.plans.quality.profile import value_counts
+from tallybridge.operators.checks import count_failures
+from tallybridge.operators.frames import literal_frame, sums, union_all
+from tallybridge.operators.rules import ExistsIn, InDomain, NotBlank, Rule, TrimmedLength, Unique
+from tallybridge.plans.quality.profile import TEXT_COLUMNS, value_counts
+from tallybridge.plans.quality.rule_table import rule_fields
 from tallybridge.plans.quality.standard import (
     COMPLETENESS,
     CONSISTENCY,
@@ -20,130 +23,154 @@ from tallybridge.plans.quality.standard import (
     UNIQUENESS,
     VALIDITY,
 )
+from tallybridge.session import concurrently
 from tallybridge.sources.inputs import Inputs
 
 # A code list has at most this many codes, each in at least this share and number of the rows.
 MAX_CODES = 50
 MIN_CODE_SHARE = 0.005
 MIN_CODE_ROWS = 3
-# Key candidates are screened by an estimate with this standard error, allowing four times as much.
-KEY_ESTIMATE_ERROR = 0.02
+# Two-column keys are screened by an estimate. This allows for five times its standard error.
+KEY_ESTIMATE_MARGIN = 0.08
+
+Key = tuple[Table, tuple[str, ...]]
+Habits = Mapping[tuple[Table, str], Row]
+
+
+@dataclass(frozen=True)
+class _Candidate:
+    """A rule that may hold, with its number of ``failed`` rows if the profile already tells it."""
+
+    dimension: str
+    claim: str
+    rule: Rule
+    failed: int | None = None
+
+    def as_row(self) -> tuple:
+        """The columns of the rules table that follow the id."""
+        table_name, kind, columns, *parameters = rule_fields(self.rule)
+        listed = f".{columns[0]}" if len(columns) == 1 else f" ({','.join(columns)})"
+        check_name = f"{table_name}{listed} {self.claim}"
+        return (self.dimension, check_name, table_name, kind, columns, *parameters)
 
 
 def suggest_checks(spark: SparkSession, data_dir: str, min_pass_pct: float = 95.0) -> DataFrame:
     """Propose mandatory columns, code lists, lengths, keys and references that nearly always hold.
 
-    Profiles suggest candidates, and each is then run on the whole table. Those that pass for
-    ``min_pass_pct`` of the rows are returned with their counts, in the form of the rules table, to
-    which they can be added as they are.
+    Every candidate is measured exactly, on the whole table. Those that ``min_pass_pct`` of the rows
+    pass are returned with their counts, in the form of the rules table, to which they can be added
+    as they are.
     """
     inputs = Inputs(spark, data_dir)
+    tables = {table.name: inputs[table] for table in MASTER_TABLES}
+    sizes = dict(zip(tables, concurrently(spark, lambda rows: rows.count(), tables.values())))
+    habits = _column_habits(inputs, sizes)
+
     share = min_pass_pct / 100
-    sizes = _distinct_estimates(inputs)
-    row_counts = {size.table_name: size.row_count for size in sizes}
-    keys = list(_likely_keys(sizes, share))
+    single_keys = [(t, (c,)) for (t, c), h in habits.items() if h.different >= share * h.total]
+    double_keys = _two_column_keys(inputs, habits, share)
     candidates = [
-        *(rule for column in _column_habits(inputs, row_counts) for rule in _value_rules(column)),
-        *(_rule(UNIQUENESS, table, "unique", key, "unique") for table, key in keys),
-        *_reference_rules(keys),
+        *(found for column, habit in habits.items() for found in _column_rules(*column, habit)),
+        *(_Candidate(UNIQUENESS, "unique", Unique(t.name, key)) for t, key in double_keys),
+        *_reference_rules(single_keys + double_keys),
     ]
-    rules = literal_frame(
-        spark, [(n, *rule) for n, rule in enumerate(sorted(candidates), 1)], DQ_RULES.schema
+
+    unmeasured = [candidate.rule for candidate in candidates if candidate.failed is None]
+    position_of = {rule: position for position, rule in enumerate(unmeasured)}
+    listed = literal_frame(
+        spark,
+        [
+            (rule_id, *c.as_row(), sizes[c.rule.table], c.failed, position_of.get(c.rule))
+            for rule_id, c in enumerate(candidates, 1)
+        ],
+        f"{DQ_RULES.schema.toDDL()}, total_records long, known_failed long, rule int",
     )
-    counts = run_rules(rules, inputs).select("rule_id", "total_records", "failed_records")
+    failed = "nvl(known_failed, failed_records) AS failed_records"
     return (
-        rules.join(counts, "rule_id")
+        listed.join(count_failures(unmeasured, tables).drop("total_records"), "rule", "left")
+        .selectExpr(*DQ_RULES.columns, "total_records", failed)
         .withColumn("pass_rate_pct", pass_rate())
         .where(F.col("pass_rate_pct") >= min_pass_pct)
     )
 
 
-def _rule(
-    dimension: str,
-    table: Table,
-    kind: str,
-    columns: tuple[str, ...],
-    claim: str,
-    allowed_values: list[str] | None = None,
-    char_count: int | None = None,
-    parent_table: str | None = None,
-) -> tuple:
-    """A row of the rules table, without its id."""
-    names = [column.upper() for column in columns]
-    subject = f"{table.label}.{names[0]}" if len(names) == 1 else f"{table.label} ({','.join(names)})"
-    labels = (dimension, f"{subject} {claim}", table.label)
-    return (*labels, kind, names, allowed_values, char_count, parent_table)
-
-
-def _distinct_estimates(inputs: Inputs) -> list[Row]:
-    """Per table and set of one or two text ``columns``, about how many ``different`` values."""
-
-    def estimates(table: Table) -> DataFrame:
-        sets = [s for size in (1, 2) for s in combinations(table.text_columns, size)]
-        rows = ", ".join(
-            f"named_struct('columns', array({', '.join(map(repr, columns))}), 'different',"
-            f" hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(columns)}))))"
-            for columns in sets
+def _column_habits(inputs: Inputs, sizes: Mapping[str, int]) -> Habits:
+    """What is usual in each text column that has rows, and for how many rows that holds."""
+    enough = [max(MIN_CODE_ROWS, sizes[t.name] * MIN_CODE_SHARE) for t, _ in TEXT_COLUMNS]
+    is_frequent = F.col("value_rows") >= F.lit(list(map(float, enough)))[F.col("column_no")]
+    # No more than 1 / MIN_CODE_SHARE values of a column can be frequent, which bounds the lists.
+    code = F.when(is_frequent & (F.trim("value") != ""), F.col("value"))
+    per_length = (
+        value_counts(inputs)
+        .groupBy("column_no", F.expr("length(trim(value)) AS length"), code.alias("code"))
+        .agg(*sums("value_rows"), F.expr("count(*) AS different"))
+        .withColumn("coded", F.expr("IF(code IS NULL, 0, value_rows)"))
+        .groupBy("column_no", "length")
+        .agg(*sums("value_rows", "different", "coded"), F.collect_list("code").alias("codes"))
+    )
+    figures = (
+        "sum(value_rows) AS total",
+        "sum(different) AS different",
+        "sum(coded) AS coded",
+        "sum(IF(length IS NULL, value_rows, 0)) AS nulls",
+        "sum(IF(length > 0, value_rows, 0)) AS filled",
+        "max(struct(value_rows, length)) FILTER (WHERE length > 0) AS usual",
+        "array_sort(flatten(collect_list(codes) FILTER (WHERE coded > 0))) AS codes",
+    )
+    columns = per_length.groupBy("column_no").agg(*map(F.expr, figures))
+    rows = sorted(columns.collect(), key=lambda row: row.column_no)
+    return {TEXT_COLUMNS[row.column_no]: row for row in rows}
+
+
+def _column_rules(table: Table, column: str, habit: Row) -> Iterator[_Candidate]:
+    not_null = habit.total - habit.nulls
+    mandatory, unique = NotBlank(table.name, column), Unique(table.name, (column,))
+    yield _Candidate(COMPLETENESS, "is filled", mandatory, habit.total - habit.filled)
+    yield _Candidate(UNIQUENESS, "unique", unique, habit.total - habit.different)
+    if habit.usual:
+        rule = TrimmedLength(table.name, column, habit.usual.length)
+        failed = not_null - habit.usual.value_rows
+        yield _Candidate(VALIDITY, f"has length {rule.length}", rule, failed)
+    if 0 < len(habit.codes) <= MAX_CODES:
+        rule = InDomain(table.name, column, tuple(habit.codes))
+        yield _Candidate(VALIDITY, "is a known code", rule, not_null - habit.coded)
+
+
+def _two_column_keys(inputs: Inputs, habits: Habits, share: float) -> list[Key]:
+    """The pairs of columns that seem to tell a table's rows apart, although neither does alone."""
+
+    def is_possible(a: Row, b: Row) -> bool:
+        return max(a.different, b.different) < share * a.total <= a.different * b.different
+
+    possible = [
+        (table, (a, b))
+        for (table, a), (other, b) in combinations(habits, 2)
+        if table is other and is_possible(habits[table, a], habits[table, b])
+    ]
+    if not possible:
+        return []
+
+    def shares_of(table: Table) -> DataFrame:
+        estimates = (
+            f"struct({n}, hll_sketch_estimate(hll_sketch_agg(xxhash64({a}, {b}))) / count(*))"
+            for n, (owner, (a, b)) in enumerate(possible)
+            if owner is table
         )
-        aggregated = inputs[table].selectExpr("count(*) AS row_count", f"array({rows}) AS sets")
-        return aggregated.selectExpr(f"'{table.label}' AS table_name", "row_count", "inline(sets)")
+        one_row = inputs[table].selectExpr(f"array({', '.join(estimates)}) AS estimates")
+        return one_row.selectExpr("inline(estimates)")
 
-    return union_all(map(estimates, MASTER_TABLES)).collect()
+    shares = sorted(union_all(map(shares_of, dict(possible))).collect())
+    return [possible[n] for n, estimate in shares if estimate >= share - KEY_ESTIMATE_MARGIN]
 
 
-def _likely_keys(sizes: list[Row], share: float) -> Iterator[tuple[Table, tuple[str, ...]]]:
-    """The smallest column sets that tell nearly all rows of their table apart."""
-    for table in MASTER_TABLES:
-        found = [
-            tuple(size.columns)
-            for size in sizes
-            if size.table_name == table.label
-            and size.different > (share - 4 * KEY_ESTIMATE_ERROR) * size.row_count
-        ]
-        for key in found:
-            if not any(set(other) < set(key) for other in found):
-                yield table, key
-
-
-def _reference_rules(keys: list[tuple[Table, tuple[str, ...]]]) -> Iterator[tuple]:
+def _reference_rules(keys: Sequence[Key]) -> Iterator[_Candidate]:
     """Each table that has a likely key's columns may refer to it, on its own side or across."""
     for parent, key in keys:
         for child in MASTER_TABLES:
-            same_side = (child in SOURCES) == (parent in SOURCES)
-            counterpart = SOURCE_OF.get(child) is parent or SOURCE_OF.get(parent) is child
             if child is parent or not set(key) <= set(child.text_columns):
                 continue
-            if same_side or counterpart:
-                claim = f"exists in {parent.label}"
-                dimension = INTEGRITY if same_side else CONSISTENCY
-                yield _rule(dimension, child, "exists_in", key, claim, parent_table=parent.label)
-
-
-def _column_habits(inputs: Inputs, row_counts: Mapping[str, int]) -> list[Row]:
-    """Per text column, its ``usual_length`` and its frequent values, the ``codes``."""
-    table_rows = F.create_map([F.lit(item) for entry in row_counts.items() for item in entry])
-    enough = F.greatest(table_rows[F.col("table_name")] * MIN_CODE_SHARE, F.lit(MIN_CODE_ROWS))
-    # No more than 1 / MIN_CODE_SHARE values of a column can be frequent, which bounds the lists.
-    code = F.when(F.col("value_rows") >= enough, F.col("value"))
-    return (
-        value_counts(inputs)
-        .where("trim(value) != ''")
-        .groupBy("table_name", "column_name", F.expr("length(trim(value)) AS length"))
-        .agg(F.sum("value_rows").alias("length_rows"), F.collect_list(code).alias("codes"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("max_by(length, struct(length_rows, length)) AS usual_length"),
-            F.expr("array_sort(flatten(collect_list(nullif(codes, array())))) AS codes"),
-        )
-        .collect()
-    )
-
-
-def _value_rules(habits: Row) -> Iterator[tuple]:
-    table = next(table for table in MASTER_TABLES if table.label == habits.table_name)
-    column = (habits.column_name.lower(),)
-    yield _rule(COMPLETENESS, table, "not_blank", column, "is filled")
-    claim = f"has length {habits.usual_length}"
-    yield _rule(VALIDITY, table, "trimmed_length", column, claim, char_count=habits.usual_length)
-    if 0 < len(habits.codes) <= MAX_CODES:
-        yield _rule(VALIDITY, table, "in_domain", column, "is a known code", habits.codes)
+            claim, rule = f"exists in {parent.label}", ExistsIn(child.name, key, parent.name)
+            if (child in SOURCES) == (parent in SOURCES):
+                yield _Candidate(INTEGRITY, claim, rule)
+            elif SOURCE_OF.get(child) is parent or SOURCE_OF.get(parent) is child:
+                yield _Candidate(CONSISTENCY, claim, rule)

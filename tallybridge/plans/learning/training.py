@@ -1,4 +1,4 @@
-"""What the learning jobs share: which records take part, and fitting a yes-or-no model."""
+"""What the learning jobs share: the role of each record, and fitting a yes-or-no model."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.skew import lookup_join
-from tallybridge.operators.tally import collapse, repeated_keys
+from tallybridge.operators.tally import collapse
 from tallybridge.sources.scratch import materialize
 
 HELD_OUT_ENDINGS = ("0", "5")
@@ -19,11 +18,6 @@ HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 30
 
 
-def unambiguous(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not null and occurs once."""
-    return lookup_join(rows.dropna(subset=key), repeated_keys(rows, [key]), [key], "anti")
-
-
 def role(key: str, is_labelled: Column, unlabelled: str = TO_FILL) -> Column:
     """A record's ``role``: training, held out, or waiting for the label that it lacks."""
     held_out = F.right(key, F.lit(1)).isin(*HELD_OUT_ENDINGS)
@@ -56,5 +50,5 @@ def with_probability(
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     ).fit(hasher.transform(patterns))
-    scored = model.transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(hasher.transform(rows)).select(*rows.columns, probability)

@@ -4,22 +4,39 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybridge.functions.hashes import checksum
 from tallybridge.functions.numbers import is_number, leading_number
 from tallybridge.model import EXTRACT_LINES, MARA, SRC_MAKT, SRC_MARA, Table
-from tallybridge.operators.columns import per_column
-from tallybridge.operators.frames import union_all
+from tallybridge.operators.frames import labelled, union_all
 from tallybridge.operators.tally import tally
 from tallybridge.session import concurrently
-from tallybridge.sources.extract_lines import parse_lines, stage_records, without_headers
-from tallybridge.sources.folders import output_folder
+from tallybridge.sources.extract_lines import (
+    parse_lines,
+    read_lines,
+    stage_records,
+    without_headers,
+)
 from tallybridge.sources.formats import FORMATS, read_files, write_files
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
+from tallybridge.sources.scratch import materialize
 
 EXCHANGED_TABLES = (SRC_MAKT, SRC_MARA, MARA)
+ORIGINAL = "original"
+
+
+def receive_extract_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn a folder of delivered text files into the table of numbered lines that loads read.
+
+    Here ``data_dir`` holds the files themselves, each named after its table: ``mara_0001.csv``.
+    """
+    folder = output_folder(Inputs(spark, data_dir), "receive_extract_files", output_dir)
+    return publish(read_lines(spark, data_dir), folder, f"{EXTRACT_LINES.name}.parquet")
 
 
 def load_extract_files(
@@ -30,10 +47,11 @@ def load_extract_files(
     The result, also written as ``load_log``, has one row per line other than the header. A line
     that was delivered twice counts once.
     """
-    folder = output_folder(spark, "load_extract_files", data_dir, output_dir)
-    lines = without_headers(Inputs(spark, data_dir)[EXTRACT_LINES]).distinct()
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "load_extract_files", output_dir)
+    lines = without_headers(inputs[EXTRACT_LINES]).distinct()
     # Sorted, so that each staging table is cut from the log without reading the others' pages.
-    parsed = parse_lines(lines).sortWithinPartitions("status", "table_name")
+    parsed = parse_lines(lines).sortWithinPartitions(F.concat("status", "table_name"))
     log = publish(parsed, folder, "load_log")
     stage_records(log, folder)
     return log.drop("line")
@@ -55,12 +73,13 @@ def typed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export extracts as CSV, JSON, ORC and Parquet, and prove by reading back that nothing is lost.
+    """Export extracts as CSV, JSON, ORC and Parquet, and read them back to prove nothing is lost.
 
-    The figures describe what was read back; ``rows_differing`` must be 0.
+    The figures describe what was read back. ``rows_differing`` must be 0: it counts the rows that
+    the copy or the original has more often than the other.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "format_round_trip", data_dir, output_dir)
+    folder = output_folder(inputs, "format_round_trip", output_dir)
 
     def exchange(export: tuple[Table, str]) -> DataFrame:
         table, file_format = export
@@ -69,32 +88,48 @@ def format_round_trip(
         return read_files(spark, path, file_format, table.schema)
 
     exports = list(product(EXCHANGED_TABLES, FORMATS))
-    read_back = dict(zip(exports, concurrently(spark, exchange, exports)))
-
-    def compare(table: Table) -> DataFrame:
-        def over_texts(sql: str) -> str:
-            return " + ".join(sql.format(name) for name in table.text_columns)
-
-        copies = {file_format: read_back[table, file_format] for file_format in FORMATS}
-        rows = tally(table.columns, original=inputs[table], **copies).selectExpr(
-            "*",
-            f"{over_texts('INT({} IS NULL)')} AS nulls",
-            f"{over_texts('INT(length({}) <=> 0)')} AS empties",
-            f"{over_texts('nvl(length({}), 0L)')} AS chars",
-        )
-        figures = per_column(
-            rows,
-            FORMATS,
-            row_count="nvl(sum({}), 0)",
-            null_cells="nvl(sum({} * nulls), 0)",
-            empty_cells="nvl(sum({} * empties), 0)",
-            total_chars="nvl(sum({} * chars), 0)",
-            rows_differing="nvl(sum(abs({} - original)), 0)",
-        )
-        return figures.selectExpr(
-            "lower(column_name) AS file_format",
-            f"'{table.label}' AS table_name",
-            "* EXCEPT (column_name)",
-        )
-
-    return union_all(map(compare, EXCHANGED_TABLES))
+    return compare_copies(inputs, dict(zip(exports, concurrently(spark, exchange, exports))))
+
+
+def compare_copies(inputs: Inputs, copies: dict[tuple[Table, str], DataFrame]) -> DataFrame:
+    """The control figures of copies of input tables, each given under its table and format.
+
+    A copy with its original's checksum is known to be whole after one scan. Only the others are
+    shuffled, to count the rows that differ.
+    """
+    originals = {(table, ORIGINAL): inputs[table] for table, _ in copies}
+    original_sum = F.max(F.when(F.col("file_format") == ORIGINAL, F.col("checksum")))
+    is_whole = F.col("checksum") == original_sum.over(Window.partitionBy("table_name"))
+    figures = materialize(
+        union_all(
+            labelled(_control_figures(rows, table), file_format=name, table_name=table.label)
+            for (table, name), rows in (copies | originals).items()
+        ).withColumn("is_whole", is_whole)
+    )
+
+    rows_differing = F.lit(0).cast("long")
+    tables = {table.label: table for table, _ in copies}
+    for damaged in figures.where("NOT is_whole").collect():
+        table, name = tables[damaged.table_name], damaged.file_format
+        counts = tally(table.columns, original=inputs[table], copy=copies[table, name])
+        surplus = counts.selectExpr("sum(abs(copy - original))").scalar()
+        is_this = (F.col("table_name") == table.label) & (F.col("file_format") == name)
+        rows_differing = F.when(is_this, surplus).otherwise(rows_differing)
+    return (
+        figures.where(F.col("file_format") != ORIGINAL)
+        .drop("checksum", "is_whole")
+        .withColumn("rows_differing", rows_differing)
+    )
+
+
+def _control_figures(rows: DataFrame, table: Table) -> DataFrame:
+    def over_texts(sql: str) -> str:
+        return f"nvl(sum({' + '.join(map(sql.format, table.text_columns))}), 0)"
+
+    return rows.agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(over_texts("INT({} IS NULL)") + " AS null_cells"),
+        F.expr(over_texts("INT({} <=> '')") + " AS empty_cells"),
+        F.expr(over_texts("nvl(length({}), 0L)") + " AS total_chars"),
+        checksum(table.columns).alias("checksum"),
+    )

@@ -62,7 +62,8 @@ LENGTH_VIOLATIONS = union(
 LINE_STATUSES = f"FROM {PARSED_LINES}"
 
 TYPED_WEIGHTS = f"""
-SELECT matnr, ntgew AS ntgew_text, {number("ntgew")} AS ntgew_value, {is_number("ntgew")} AS is_clean
+SELECT matnr, ntgew AS ntgew_text, {number("ntgew")} AS ntgew_value,
+       {is_number("ntgew")} AS is_clean
 FROM src_mara"""
 
 EXCHANGE_FIGURES = union(

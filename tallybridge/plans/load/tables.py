@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tallybridge.model import DECLARED_LENGTHS, MASTER_TABLES, SOURCES, TARGETS, Table
 from tallybridge.operators.columns import per_column
 from tallybridge.operators.frames import all_present, labelled, union_all
-from tallybridge.operators.skew import lookup_join
-from tallybridge.operators.tally import collapse, repeated_keys
+from tallybridge.operators.repeats import mark_repeats
+from tallybridge.operators.tally import collapse
 from tallybridge.plans.shared import uniform_key
 from tallybridge.session import concurrently
-from tallybridge.sources.folders import output_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish_split, publish_tables
+from tallybridge.sources.outputs import output_folder, publish_split, publish_tables
 
 LOADED, QUARANTINE = "loaded", "quarantine"
 
@@ -24,16 +23,20 @@ def stage_sources(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Nothing is trimmed, typed, deduplicated or rejected, so the figures equal those of the input.
     """
-    folder = output_folder(spark, "stage_sources", data_dir, output_dir)
-    staged = publish_tables(Inputs(spark, data_dir), SOURCES, folder / "staging")
-    figures = {
-        "row_count": "count(*)",
-        "null_count": "count_if({} IS NULL)",
-        "empty_count": "count_if({} = '')",
-        "total_chars": "nvl(sum(length({})), 0)",
-    }
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "stage_sources", output_dir)
+    staged = publish_tables(inputs, SOURCES, folder / "staging")
+
+    def figures(column: str) -> list[str]:
+        return [
+            "count(*) AS row_count",
+            f"count_if({column} IS NULL) AS null_count",
+            f"count_if({column} = '') AS empty_count",
+            f"nvl(sum(length({column})), 0) AS total_chars",
+        ]
+
     return union_all(
-        labelled(per_column(staged[table], table.columns, **figures), table_name=table.label)
+        labelled(per_column(staged[table], table.columns, figures), table_name=table.label)
         for table in SOURCES
     )
 
@@ -42,27 +45,29 @@ def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Load the four target tables under their primary keys, setting aside rows that break one.
 
     All rows of a repeated key go to ``<table>/zone=quarantine``, since nothing tells which is
-    right. The others, those with a null in the key included, go to ``<table>/zone=loaded``.
+    right. The others, those with a null in the key included, go to ``<table>/zone=loaded``. The
+    result counts what was written.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "load_targets", data_dir, output_dir)
-    zone = F.when(F.isnull("key_rows"), LOADED).otherwise(QUARANTINE).alias("zone")
+    folder = output_folder(inputs, "load_targets", output_dir)
+    zone = F.when(F.col("is_repeated"), QUARANTINE).otherwise(LOADED).alias("zone")
 
     def load(table: Table) -> DataFrame:
-        rows = lookup_join(inputs[table], repeated_keys(inputs[table], table.key), table.key)
-        routed = rows.select(*table.columns, zone)
+        routed = mark_repeats(inputs[table], table.key).select(*table.columns, zone)
         written = publish_split(routed, folder, table.name, "zone", (LOADED, QUARANTINE))
-        loaded = written.where(F.col("zone") == LOADED).selectExpr("count(*) AS loaded")
-        rejected = collapse(written.where(F.col("zone") == QUARANTINE).select(*table.key), "rejected")
-        counts = union_all([loaded, rejected], fill_missing=True).selectExpr(
-            "sum(nvl(loaded, rejected)) AS rows_read",
-            "sum(loaded) AS rows_loaded",
-            "nvl(sum(rejected), 0) AS rows_rejected",
-            "count(rejected) AS violating_keys",
-        )
+        loaded = written.where(f"zone = '{LOADED}'").selectExpr("count(*) AS loaded")
+        broken_keys = collapse(written.where(f"zone != '{LOADED}'").select(*table.key), "rejected")
+        counts = union_all([loaded, broken_keys.select("rejected")], fill_missing=True)
         return labelled(counts, table_name=table.label)
 
-    return union_all(concurrently(spark, load, TARGETS))
+    figures = (
+        "sum(loaded) + nvl(sum(rejected), 0) AS rows_read",
+        "sum(loaded) AS rows_loaded",
+        "nvl(sum(rejected), 0) AS rows_rejected",
+        "count(rejected) AS violating_keys",
+    )
+    counts = union_all(concurrently(spark, load, TARGETS))
+    return counts.groupBy("table_name").agg(*map(F.expr, figures))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +90,16 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns whose values exceed their declared length and would be cut or refused."""
     inputs = Inputs(spark, data_dir)
-    lengths = ", ".join(f"'{name}', {length}" for name, length in DECLARED_LENGTHS.items())
-    declared = f"map({lengths})['{{}}']"
-    figures = {
-        "declared_length": declared,
-        "total_records": "count(*)",
-        "too_long": f"count_if(length({{}}) > {declared})",
-        "max_length": "max(length({}))",
-    }
+
+    def figures(column: str) -> list[str]:
+        return [
+            f"{DECLARED_LENGTHS[column]} AS declared_length",
+            "count(*) AS total_records",
+            f"count_if(length({column}) > {DECLARED_LENGTHS[column]}) AS too_long",
+            f"max(length({column})) AS max_length",
+        ]
+
     return union_all(
-        labelled(per_column(inputs[table], table.text_columns, **figures), table_name=table.label)
+        labelled(per_column(inputs[table], table.text_columns, figures), table_name=table.label)
         for table in MASTER_TABLES
     )

@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from tallybridge.functions.text import folded
 from tallybridge.model import KNA1, MAKT
 from tallybridge.operators.components import clusters
+from tallybridge.operators.joins import lookup_join, measured
 from tallybridge.operators.similarity import near_pairs
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.tally import pick_per_key
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
 
 
 def _groups(rows: DataFrame, number: str, alike: Sequence[str]) -> DataFrame:
     """Per group of alike rows, its smallest number as ``head``, and whether it ``is_shared``."""
-    return rows.groupBy(*alike).agg(
-        F.min(number).alias("head"), (F.min(number) != F.max(number)).alias("is_shared")
-    )
+    is_shared = F.min(number) != F.max(number)
+    return pick_per_key(rows, alike, F.min(number).alias("head"), is_shared.alias("is_shared"))
 
 
 def _links_to_heads(
     rows: DataFrame, groups: DataFrame, number: str, alike: Sequence[str]
 ) -> DataFrame:
     """Link each number to the head of its group: one link per row instead of one per pair."""
-    linked = lookup_join(rows, groups.where("is_shared"), alike, "inner")
+    linked = lookup_join(rows, measured(groups.where("is_shared")), alike, "inner")
     return linked.selectExpr(f"{number} AS a", "head AS b")
 
 
@@ -53,7 +53,7 @@ def cluster_customers(customers: DataFrame) -> DataFrame:
     rows = customers.select("kunnr", *(folded(name).alias(name) for name in alike)).dropna()
     names = materialize(_groups(rows, "kunnr", alike))
     spellings = names.drop("is_shared")
-    slips = near_pairs(spellings, spellings, place, "name1", max_edits=1).where("distance > 0")
+    slips = near_pairs(spellings, None, place, "name1", max_edits=1)
     links = _links_to_heads(rows, names, "kunnr", alike).unionByName(
         slips.selectExpr("left.head AS a", "right.head AS b")
     )

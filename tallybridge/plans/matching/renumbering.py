@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallybridge.functions.text import folded
 from tallybridge.model import KNA1
 from tallybridge.operators.frames import union_all
+from tallybridge.operators.joins import balanced_join, lookup_join, measured
 from tallybridge.operators.similarity import near_pairs
-from tallybridge.operators.skew import balanced_join, lookup_join
+from tallybridge.operators.tally import pick_per_key
 from tallybridge.plans.reconcile.keys import key_counts
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
@@ -21,7 +22,15 @@ def renumbered_customers(spark: SparkSession, data_dir: str, max_edits: int = 2)
     The candidates are the customers that only the target has, in the same city, with a name at
     most ``max_edits`` edits away. The nearest is proposed, ties going to the smallest number.
     """
-    inputs = Inputs(spark, data_dir)
+    members = materialize(_with_peers(materialize(_one_sided_spellings(Inputs(spark, data_dir)))))
+    lost = members.where("is_missing AND is_first").select("kunnr", "peers")
+    return lookup_join(lost, _proposals(members, max_edits), ["peers"]).selectExpr(
+        "kunnr AS source_kunnr", "target_kunnr", "distance", "nvl(candidates, 0) AS candidates"
+    )
+
+
+def _one_sided_spellings(inputs: Inputs) -> DataFrame:
+    """Each ``spelling`` of city and name of the customers that only one side has."""
     one_sided = (
         key_counts(inputs, KNA1)
         .where("0 IN (source_rows, target_rows)")
@@ -29,50 +38,14 @@ def renumbered_customers(spark: SparkSession, data_dir: str, max_edits: int = 2)
     )
     everyone = union_all(side.select("kunnr", "ort01", "name1") for side in inputs.both_sides(KNA1))
     spelling = F.struct(folded("ort01").alias("city"), folded("name1").alias("name"))
-    rows = materialize(
-        lookup_join(everyone, one_sided, ["kunnr"], "inner")
+    return (
+        lookup_join(everyone, measured(one_sided), ["kunnr"], "inner")
         .select("kunnr", "is_missing", spelling.alias("spelling"))
         .distinct()
     )
-    members = materialize(_with_peer_groups(rows))
 
-    spellings = (
-        members.where("spelling.city IS NOT NULL AND spelling.name IS NOT NULL")
-        .groupBy("is_missing", "peers", "spelling")
-        .agg(F.min("kunnr").alias("first_kunnr"), F.count("*").alias("customers"))
-    )
-    missing, extra = spellings.where("is_missing"), spellings.where("NOT is_missing")
-    near = near_pairs(
-        *(side.select("spelling.*").distinct() for side in (missing, extra)),
-        ["city"],
-        "name",
-        max_edits,
-    )
-    offers = materialize(
-        balanced_join(
-            materialize(near),
-            extra.selectExpr("spelling AS right", "first_kunnr", "customers"),
-            ["right"],
-        )
-    )
-    proposals = (
-        balanced_join(missing.selectExpr("spelling AS left", "peers"), offers, ["left"])
-        .groupBy("peers", "first_kunnr", "customers")
-        .agg(F.min("distance").alias("distance"))
-        .groupBy("peers")
-        .agg(
-            F.expr("min_by(first_kunnr, struct(distance, first_kunnr)) AS target_kunnr"),
-            F.min("distance").alias("distance"),
-            F.sum("customers").alias("candidates"),
-        )
-    )
-    lost = members.where("is_missing AND is_first").select("kunnr", "peers")
-    return lookup_join(lost, proposals, ["peers"]).selectExpr(
-        "kunnr AS source_kunnr", "target_kunnr", "distance", "nvl(candidates, 0) AS candidates"
-    )
 
-
-def _with_peer_groups(rows: DataFrame) -> DataFrame:
+def _with_peers(spellings: DataFrame) -> DataFrame:
     """Add ``peers``, which is equal for customers of one side that have the same spellings.
 
     Peers have the same candidates and are matched as one, so a placeholder name shared by a million
@@ -82,5 +55,32 @@ def _with_peer_groups(rows: DataFrame) -> DataFrame:
     peers = """struct(min(spelling) AS least,
                       max(spelling) AS greatest,
                       IF(count(*) > 2, kunnr, NULL) AS own) AS peers"""
-    grouped = lookup_join(rows, rows.groupBy("kunnr").agg(F.expr(peers)), ["kunnr"], "inner")
-    return grouped.withColumn("is_first", F.expr("spelling <=> peers.least"))
+    groups = pick_per_key(spellings, ["kunnr"], F.expr(peers))
+    members = lookup_join(spellings, groups, ["kunnr"], "inner")
+    return members.withColumn("is_first", F.expr("spelling <=> peers.least"))
+
+
+def _proposals(members: DataFrame, max_edits: int) -> DataFrame:
+    """For the ``peers`` among the missing customers that have ``candidates``, the nearest one."""
+    usable = members.where("spelling.city IS NOT NULL AND spelling.name IS NOT NULL")
+    missing, extra = usable.where("is_missing"), usable.where("NOT is_missing")
+    names = (side.select("spelling.*").distinct() for side in (missing, extra))
+    near = materialize(near_pairs(*names, ["city"], "name", max_edits))
+
+    # A group of extra customers is known by its first number.
+    extra_groups = extra.groupBy("peers", F.col("spelling").alias("right")).agg(
+        F.min("kunnr").alias("first_kunnr"), F.count("*").alias("customers")
+    )
+    offers = balanced_join(near, extra_groups.drop("peers"), ["right"])
+    missing_groups = missing.selectExpr("peers", "spelling AS left").distinct()
+    return (
+        balanced_join(missing_groups, offers, ["left"])
+        .groupBy("peers", "first_kunnr", "customers")
+        .agg(F.min("distance").alias("distance"))
+        .groupBy("peers")
+        .agg(
+            F.expr("min_by(first_kunnr, struct(distance, first_kunnr)) AS target_kunnr"),
+            F.min("distance").alias("distance"),
+            F.sum("customers").alias("candidates"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""The results of the matching jobs, stated in DuckDB SQL by comparing everything with everything."""
+"""The results of the matching jobs, stated in DuckDB SQL by comparing each with each."""
 
 from tallybridge.plans.sql import folded
 
@@ -7,7 +7,8 @@ def _edits(a: str, b: str) -> str:
     """Edit distance in code points. DuckDB counts bytes, so each character becomes one byte."""
     used = f"array_to_string(list_distinct(string_split({a} || {b}, '')), '')"
     single_bytes = "array_to_string([chr(n::INT) FOR n IN range(1, 128)], '')"
-    return "levenshtein({}, {})".format(*(f"translate({t}, {used}, {single_bytes})" for t in (a, b)))
+    a, b = (f"translate({text}, {used}, {single_bytes})" for text in (a, b))
+    return f"levenshtein({a}, {b})"
 
 
 def _clusters(number: str, links: str) -> str:

@@ -19,13 +19,13 @@ from tallybridge.operators.changes import (
     unusable_changes,
 )
 from tallybridge.operators.frames import union_all
-from tallybridge.operators.skew import lookup_join
-from tallybridge.operators.tally import tally
+from tallybridge.operators.joins import lookup_join, measured
+from tallybridge.operators.pairing import rows_without_partner
+from tallybridge.operators.tally import pick_per_key, tally
 from tallybridge.session import together
 from tallybridge.sources.extract_lines import LOADED, field_columns, parse_lines, without_headers
-from tallybridge.sources.folders import state_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import publish, state_folder
 from tallybridge.sources.scratch import materialize
 from tallybridge.sources.stored_table import StoredTable
 
@@ -39,14 +39,14 @@ def changes_into_target(
     an older change neither overwrites a row nor revives it. Unusable changes are quarantined.
     """
     inputs = Inputs(spark, data_dir)
-    folder = state_folder(spark, "changes_into_target", output_dir)
+    folder = state_folder(inputs, "changes_into_target", output_dir)
     feed = inputs[MARA_CHANGES]
     changes = feed.where(is_usable("matnr")).select(*MARA.columns, "op", *CHANGE_ORDER)
     table = StoredTable(folder / MARA.name, _with_columns_of(inputs[MARA], changes))
     merged, _ = together(
         spark,
         lambda: table.replace(keep_latest(table.read(), changes, "matnr", CHANGE_ORDER)),
-        lambda: publish(unusable_changes(feed, "matnr").distinct(), folder, "quarantine"),
+        lambda: publish(unusable_changes(feed, "matnr"), folder, "quarantine"),
     )
     live = merged.where(~F.col("op").eqNullSafe(DELETE))
     return live.select(*MARA.columns, F.col("change_id").alias("last_change_id"))
@@ -62,7 +62,7 @@ def extract_into_staging(
     run's files ``inserted`` or ``updated`` a row, or whether it was ``kept``.
     """
     inputs = Inputs(spark, data_dir)
-    folder = state_folder(spark, "extract_into_staging", output_dir)
+    folder = state_folder(inputs, "extract_into_staging", output_dir)
     lines = without_headers(inputs[EXTRACT_LINES]).where(F.col("table_name") == MARA.label)
     reason = F.when(F.col("status") != LOADED, F.col("status")).when(F.isnull("matnr"), "no_key")
     parsed = materialize(
@@ -86,7 +86,10 @@ def extract_into_staging(
         .where("delivered > 0")
         .selectExpr("matnr", "IF(known > 0, 'updated', 'inserted') AS action")
     )
-    return lookup_join(merged.select(MARA.columns), actions, ["matnr"]).fillna({"action": "kept"})
+    # Rows that came from a file are the only ones with an action, and have one row per material.
+    upserted = merged.where("file_name IS NOT NULL").join(actions, "matnr", "left")
+    rows = union_all([merged.where("file_name IS NULL"), upserted], fill_missing=True)
+    return rows.selectExpr(*MARA.columns, "nvl(action, 'kept') AS action")
 
 
 def repair_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,41 +100,48 @@ def repair_target(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``action`` tells whether this run ``inserted``, ``corrected`` or ``kept`` a row.
     """
     inputs = Inputs(spark, data_dir)
-    folder = state_folder(spark, "repair_target", output_dir)
+    folder = state_folder(inputs, "repair_target", output_dir)
     source = inputs[SRC_MARA]
-    doubt = (
-        F.when(F.isnull("matnr"), "no_key")
-        .when(F.expr("NOT least <=> greatest"), "conflicting_rows")
-        .when(~is_number("least.ntgew", padding=" "), "unclear_weight")
-    )
-    values = F.struct(SRC_MARA.attributes)
-    materials = materialize(
-        source.groupBy("matnr")
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-        .select("matnr", "least.*", doubt.alias("reason"))
-    )
-    trusted = materials.where("reason IS NULL").withColumn("ntgew", leading_number("ntgew"))
-    doubtful = materials.where("reason IS NOT NULL").select("matnr", "reason")
-
+    materials = materialize(_with_doubts(source))
     table = StoredTable(folder / MARA.name, inputs[MARA].withColumn("action", F.lit("kept")))
-    target = table.read().select(MARA.columns)
 
     def repair() -> DataFrame:
-        is_wrong = F.col("ntgew") != F.col("source_weight")
-        existing = (
-            lookup_join(target, trusted.selectExpr("matnr", "ntgew AS source_weight"), ["matnr"])
-            .withColumn("action", F.when(is_wrong, "corrected").otherwise("kept"))
-            .withColumn("ntgew", F.when(is_wrong, F.col("source_weight")).otherwise(F.col("ntgew")))
-            .drop("source_weight")
-        )
-        absent = trusted.select(MARA.columns).join(target.select("matnr").distinct(), "matnr", "anti")
-        return table.replace(existing.unionByName(absent.withColumn("action", F.lit("inserted"))))
+        trusted = materials.where("reason IS NULL").withColumn("ntgew", leading_number("ntgew"))
+        return table.replace(_repaired(table.read().drop("action"), trusted.drop("reason")))
 
     def hold_back() -> DataFrame:
-        held = lookup_join(source, doubtful, ["matnr"]).where("matnr IS NULL OR reason IS NOT NULL")
-        return publish(held.fillna({"reason": "no_key"}), folder, "held_back")
+        doubtful = measured(materials.where("reason IS NOT NULL").select("matnr", "reason"))
+        held = lookup_join(source, doubtful, ["matnr"], "inner", nulls_equal=True)
+        return publish(held, folder, "held_back")
 
-    return together(spark, repair, hold_back)[0]
+    repaired, _ = together(spark, repair, hold_back)
+    return repaired
+
+
+def _with_doubts(source: DataFrame) -> DataFrame:
+    """One row per source material, with the ``reason`` not to trust it, if there is one."""
+    values = F.struct(SRC_MARA.attributes)
+    doubt = (
+        F.when(F.isnull("matnr"), "no_key")
+        .when(F.expr("NOT least <=> greatest"), "conflicting_rows")
+        .when(~is_number("least.ntgew", padding=" "), "unclear_weight")
+    )
+    extremes = (F.min(values).alias("least"), F.max(values).alias("greatest"))
+    materials = pick_per_key(source, ["matnr"], *extremes)
+    return materials.select("matnr", "least.*", doubt.alias("reason"))
+
+
+def _repaired(target: DataFrame, trusted: DataFrame) -> DataFrame:
+    is_wrong = F.col("ntgew") != F.col("source_weight")
+    corrections = {
+        "action": F.when(is_wrong, "corrected").otherwise("kept"),
+        "ntgew": F.when(is_wrong, F.col("source_weight")).otherwise(F.col("ntgew")),
+    }
+    weights = trusted.selectExpr("matnr", "ntgew AS source_weight")
+    existing = lookup_join(target, weights, ["matnr"]).withColumns(corrections)
+    absent = rows_without_partner(trusted, target, ["matnr"])
+    inserted = absent.withColumn("action", F.lit("inserted"))
+    return existing.drop("source_weight").unionByName(inserted)
 
 
 def _with_columns_of(table: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the merges, stated in DuckDB SQL."""
 
-from tallybridge.plans.sql import NUMBER, PARSED_LINES, brought_forward, number
+from tallybridge.plans.sql import MATERIAL, NUMBER, PARSED_LINES, USABLE, brought_forward, number
 
 TARGET_AFTER_CHANGES = f"FROM {brought_forward('mara')}"
 
@@ -23,3 +23,11 @@ SELECT t.* REPLACE (if(s.ntgew != t.ntgew, s.ntgew, t.ntgew) AS ntgew),
 FROM mara t LEFT JOIN trusted s ON s.matnr = t.matnr
 UNION ALL
 SELECT *, 'inserted' FROM trusted ANTI JOIN mara USING (matnr)"""
+
+MATERIAL_VERSIONS = f"""
+WITH changes AS (SELECT DISTINCT * FROM mara_changes WHERE {USABLE})
+SELECT {MATERIAL}, change_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY matnr ORDER BY changed_at, change_id) AS valid_to
+FROM changes QUALIFY op != 'D' AND valid_to IS DISTINCT FROM valid_from
+UNION ALL
+SELECT *, NULL, NULL, (SELECT min(changed_at) FROM changes WHERE matnr = mara.matnr) FROM mara"""

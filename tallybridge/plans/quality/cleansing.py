@@ -8,28 +8,35 @@ from pyspark.sql import functions as F
 from tallybridge.model import KNA1, MAKT, MARA, MARC, Table
 from tallybridge.operators.checks import failed_count
 from tallybridge.operators.frames import all_present, labelled, union_all
-from tallybridge.operators.skew import Spread, lookup_join
-from tallybridge.operators.tally import collapse, repeated_keys
-from tallybridge.plans.quality.standard import COMPLETENESS, MATERIAL_CHECKS, row_checks_on
+from tallybridge.operators.joins import lookup_join, measured
+from tallybridge.operators.repeats import mark_repeats
+from tallybridge.operators.tally import collapse, expand, pick_per_key
+from tallybridge.plans.quality.standard import (
+    COMPLETENESS,
+    MATERIAL_CHECKS,
+    VALIDITY,
+    row_checks_on,
+)
 from tallybridge.session import concurrently
-from tallybridge.sources.folders import output_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish, publish_split
+from tallybridge.sources.outputs import output_folder, publish, publish_split
 
 CLEAN, QUARANTINE = "clean", "quarantine"
+OUTCOME_OF_FAILED = {COMPLETENESS: "incomplete", VALIDITY: "invalid"}
 
 
 def with_outcome(rows: DataFrame, table: Table, parents: DataFrame | None = None) -> DataFrame:
     """Add each target row's ``outcome``; ``parents`` are the clean materials, for a child table."""
-    marked = lookup_join(rows, repeated_keys(rows, table.key), table.key)
+    marked = mark_repeats(rows, table.key)
     outcome = F.when(~all_present(table.key), "no_key")
-    for check in sorted(row_checks_on(table.name), key=lambda c: c.dimension != COMPLETENESS):
-        label = "incomplete" if check.dimension == COMPLETENESS else "invalid"
-        outcome = outcome.when(check.rule.fails(), label)
-    outcome = outcome.when(F.isnotnull("key_rows"), "duplicate")
+    for dimension, label in OUTCOME_OF_FAILED.items():
+        for check in row_checks_on(table.name):
+            if check.dimension == dimension:
+                outcome = outcome.when(check.rule.fails(), label)
+    outcome = outcome.when(F.col("is_repeated"), "duplicate")
     if parents is not None:
-        known = parents.select("matnr", F.lit(True).alias("has_parent"))
-        marked = Spread(["matnr"], rows).join(marked, known, "left")
+        known = parents.selectExpr("matnr", "true AS has_parent")
+        marked = lookup_join(marked, known, ["matnr"], sampled=rows)
         outcome = outcome.when(F.isnull("has_parent"), "orphan")
     return marked.select(*table.columns, outcome.otherwise(CLEAN).alias("outcome"))
 
@@ -44,7 +51,7 @@ def clean_and_quarantine(
     ``<table>/zone=clean`` and ``<table>/zone=quarantine``; the result counts them by outcome.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "clean_and_quarantine", data_dir, output_dir)
+    folder = output_folder(inputs, "clean_and_quarantine", output_dir)
     zone = F.when(F.col("outcome") == CLEAN, CLEAN).otherwise(QUARANTINE)
 
     def split(table: Table, parents: DataFrame | None = None) -> DataFrame:
@@ -67,35 +74,39 @@ def best_rows(materials: DataFrame) -> DataFrame:
     preference = [failed_count(MATERIAL_CHECKS).alias("failed_checks")]
     for name in MARA.attributes:
         preference += [F.expr(f"{name} IS NULL AS no_{name}"), name]
-    return (
-        materials.where("matnr IS NOT NULL")
-        .select("matnr", F.struct(*preference).alias("row"))
-        .groupBy("matnr")
-        .agg(F.min("row").alias("best"), F.expr("count(*) - 1 AS rows_dropped"))
-        .select("matnr", *(f"best.{c}" for c in (*MARA.attributes, "failed_checks")), "rows_dropped")
+    best = pick_per_key(
+        materials.where("matnr IS NOT NULL"),
+        ["matnr"],
+        F.min(F.struct(*preference)).alias("best"),
+        F.expr("count(*) - 1 AS rows_dropped"),
     )
+    kept_values = (f"best.{name}" for name in MARA.attributes)
+    return best.select("matnr", *kept_values, "best.failed_checks", "rows_dropped")
 
 
-def dedupe_materials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dedupe_materials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Make the material key unique by keeping each material's best row, whole and unchanged.
 
-    The table is written as ``mara``. Dropped rows and those without a key go to ``set_aside``,
-    each different row once with its number of ``copies`` and the ``reason``.
+    The table is written as ``mara.parquet``. Dropped rows and those without a key go to
+    ``set_aside`` with the ``reason``, so that the two hold exactly the rows of the input.
     """
-    materials = Inputs(spark, data_dir)[MARA]
-    folder = output_folder(spark, "dedupe_materials", data_dir, output_dir)
-    kept = publish(best_rows(materials), folder, MARA.name)
-
-    survivors = kept.where("rows_dropped > 0").select("matnr", F.struct(MARA.attributes).alias("kept"))
-    others = (
-        lookup_join(materials, survivors, ["matnr"])
-        .where("matnr IS NULL OR kept IS NOT NULL")
-        .select(*MARA.columns, F.struct(MARA.attributes).eqNullSafe(F.col("kept")).alias("is_kept"))
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "dedupe_materials", output_dir)
+    kept = publish(best_rows(inputs[MARA]), folder, f"{MARA.name}.parquet")
+
+    values = F.struct(MARA.attributes)
+    survivors = measured(kept.where("rows_dropped > 0").select("matnr", values.alias("survivor")))
+    rivals = (
+        lookup_join(inputs[MARA], survivors, ["matnr"])
+        .where("matnr IS NULL OR survivor IS NOT NULL")
+        .select(*MARA.columns, values.eqNullSafe(F.col("survivor")).alias("is_survivor"))
     )
-    set_aside = collapse(others, "copies").selectExpr(
+    dropped = collapse(rivals, "copies").selectExpr(
         *MARA.columns,
-        "copies - INT(is_kept) AS copies",
         "IF(matnr IS NULL, 'no_key', 'duplicate') AS reason",
+        "copies - INT(is_survivor) AS copies",
     )
-    publish(set_aside.where("copies > 0"), folder, "set_aside")
+    publish(expand(dropped, "copies"), folder, "set_aside")
     return kept

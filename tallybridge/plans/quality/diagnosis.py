@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.numbers import is_finite
 from tallybridge.functions.text import is_blank, plain_key
 from tallybridge.model import MAKT, MARA, MARC, SRC_MARA, TARGETS, Table
 from tallybridge.operators.checks import Check, failed_count
 from tallybridge.operators.frames import union_all
-from tallybridge.operators.ordering import lower_median
-from tallybridge.operators.skew import lookup_join
-from tallybridge.operators.tally import tally
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.tally import pick_per_key, tally
 from tallybridge.plans.quality.standard import MATERIAL_CHECKS, row_checks_on
-from tallybridge.plans.shared import uniform_key
-from tallybridge.sources.folders import output_folder
+from tallybridge.plans.shared import SIDES, stacked_materials, uniform_key
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
 from tallybridge.sources.scratch import materialize
 
+# What it is called when a material fails a check (1) or not (0) in the source and in the target.
+DEFECT_ORIGINS = {"inherited": (1, 1), "introduced": (0, 1), "mended": (1, 0), "clean": (0, 0)}
+
 
 def failed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the records behind every completeness and validity failure, with key and value."""
@@ -41,7 +41,7 @@ def failed_records(spark: SparkSession, data_dir: str, output_dir: str | None =
         findings = F.array_compact(F.array([finding(table, check) for check in checks]))
         return inputs[table].where(failed_count(checks) > 0).select(F.inline(findings))
 
-    folder = output_folder(spark, "failed_records", data_dir, output_dir)
+    folder = output_folder(inputs, "failed_records", output_dir)
     return publish(union_all(map(failures, TARGETS)), folder, "failed_records")
 
 
@@ -50,30 +50,28 @@ def defect_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts, per check, the materials on both sides. One fails on a side if any of its rows does.
     """
-    # What a side says about a material is a set of bits: one for being there, one per failed check.
-    bits_per_side = 1 + len(MATERIAL_CHECKS)
-    found = sum(
-        (F.shiftleft(c.rule.fails().cast("int"), n) for n, c in enumerate(MATERIAL_CHECKS, 1)),
-        start=F.lit(1),
+    # The checks that a row fails are the bits of one number, which keeps the shuffled rows small.
+    failures = sum(
+        F.when(check.rule.fails(), 1 << bit).otherwise(0)
+        for bit, check in enumerate(MATERIAL_CHECKS)
     )
+    per_side = (f"bit_or(failures) FILTER (WHERE side = '{side}') AS {side}" for side in SIDES)
     shared = (
-        union_all(
-            side.select("matnr", F.shiftleft(found, position * bits_per_side).alias("bits"))
-            for position, side in enumerate(Inputs(spark, data_dir).both_sides(MARA))
-        )
-        .where("matnr IS NOT NULL")
+        stacked_materials(Inputs(spark, data_dir))
+        .select("matnr", "side", failures.alias("failures"))
         .groupBy("matnr")
-        .agg(F.bit_or("bits").alias("bits"))
-        .where(f"getbit(bits, 0) = 1 AND getbit(bits, {bits_per_side}) = 1")
+        .agg(*map(F.expr, per_side))
+        .dropna()
     )
-    origins = {"inherited": (1, 1), "introduced": (0, 1), "mended": (1, 0), "clean": (0, 0)}
 
-    def counts(bit: int, check: Check) -> Column:
-        test = f"getbit(bits, {bit}) = {{}} AND getbit(bits, {bit + bits_per_side}) = {{}}"
-        counted = [F.expr(f"count_if({test.format(*fails)}) AS {n}") for n, fails in origins.items()]
-        return F.struct(F.lit(check.name).alias("check_name"), *counted)
+    def row_of(bit: int, check: Check) -> Column:
+        counts = (
+            f"count_if(getbit(source, {bit}) = {was} AND getbit(target, {bit}) = {now}) AS {origin}"
+            for origin, (was, now) in DEFECT_ORIGINS.items()
+        )
+        return F.struct(F.lit(check.name).alias("check_name"), *map(F.expr, counts))
 
-    per_check = F.array([counts(bit, check) for bit, check in enumerate(MATERIAL_CHECKS, 1)])
+    per_check = F.array([row_of(bit, check) for bit, check in enumerate(MATERIAL_CHECKS)])
     return shared.agg(per_check.alias("per_check")).select(F.inline("per_check"))
 
 
@@ -137,17 +135,18 @@ def plant_hotspots(spark: SparkSession, data_dir: str, places: int = 3) -> DataF
     A plant row is affected if it fails its own check, or if any row of its material fails one.
     """
     inputs = Inputs(spark, data_dir)
-    materials = (
-        inputs[MARA]
-        .groupBy("matnr")
-        .agg(F.min("matkl").alias("matkl"), F.max(failed_count(MATERIAL_CHECKS)).alias("defects"))
-        .where("matkl IS NOT NULL")
-    )
+    materials = pick_per_key(
+        inputs[MARA].select("matnr", "matkl", failed_count(MATERIAL_CHECKS).alias("defects")),
+        ["matnr"],
+        F.min("matkl").alias("matkl"),
+        F.max("defects").alias("defects"),
+    ).dropna()
     plant_rows = (
         inputs[MARC]
         .dropna(subset=MARC.key)
         .select(*MARC.key, failed_count(row_checks_on(MARC.name)).alias("own_defects"))
     )
+    # Spark applies the limit on the place in every task, before rows are shuffled by plant.
     worst_first = Window.partitionBy("werks").orderBy(F.desc("affected_rows"), "matkl")
     return (
         lookup_join(plant_rows, materials, ["matnr"], "inner")
@@ -161,29 +160,3 @@ def plant_hotspots(spark: SparkSession, data_dir: str, places: int = 3) -> DataF
         .where(F.col("place") <= places)
         .select("werks", "place", "matkl", "affected_rows", "plant_rows")
     )
-
-
-def weight_outliers(
-    spark: SparkSession, data_dir: str, factor: float = 100.0, min_group_rows: int = 10
-) -> DataFrame:
-    """Flag positive weights that are implausible for their group, such as grams for kilograms.
-
-    A weight is flagged if it is more than ``factor`` times above or below the group's median.
-    """
-    weights = (
-        Inputs(spark, data_dir)[MARA]
-        .select("matnr", "matkl", "ntgew")
-        .where(F.expr("matkl IS NOT NULL AND ntgew > 0") & is_finite("ntgew"))
-    )
-    medians = materialize(
-        lower_median(weights, "matkl", "ntgew")
-        .where(F.col("group_rows") >= min_group_rows)
-        .withColumnRenamed("median", "group_median")
-    )
-    weight, median = F.col("ntgew"), F.col("group_median")
-    direction = F.when(weight > factor * median, "high").when(factor * weight < median, "low")
-    return (
-        lookup_join(weights, medians, ["matkl"], "inner")
-        .withColumn("direction", direction)
-        .where("direction IS NOT NULL")
-    )

@@ -12,9 +12,9 @@ from tallybridge.operators.checks import SCORECARD_SCHEMA, failed_count, score
 from tallybridge.operators.frames import labelled, union_all
 from tallybridge.operators.ordering import find_runs
 from tallybridge.plans.quality.standard import CONSISTENCY, MATERIAL_CHECKS, STANDARD_CHECKS
-from tallybridge.sources.folders import Folder, output_folder
+from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.scratch import materialize
+from tallybridge.sources.outputs import output_folder
 
 
 class ScoreHistory:
@@ -64,11 +64,11 @@ def run_comparison(
     inputs = Inputs(spark, data_dir)
     checks = [c for c in STANDARD_CHECKS if c.table_name == "MARA" and c.dimension != CONSISTENCY]
     changed = apply_changes(inputs[MARA], inputs[MARA_CHANGES], "matnr")
-    history = ScoreHistory(output_folder(spark, "run_comparison", data_dir, output_dir))
+    history = ScoreHistory(output_folder(inputs, "run_comparison", output_dir))
     history.record(
         {
             earlier_run: score(checks, {MARA.name: inputs[MARA]}),
-            later_run: score(checks, {MARA.name: materialize(changed)}),
+            later_run: score(checks, {MARA.name: changed}),
         }
     )
     return history.compare(earlier_run, later_run)

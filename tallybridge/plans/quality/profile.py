@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.text import value_pattern
-from tallybridge.model import KNA1, MARA, MASTER_TABLES, SRC_KNA1, SRC_MARA
+from tallybridge.model import KNA1, MARA, MASTER_TABLES, SRC_KNA1, SRC_MARA, Table
 from tallybridge.operators.columns import cells
-from tallybridge.operators.frames import labelled, literal_frame, union_all
+from tallybridge.operators.frames import literal_frame, union_all
 from tallybridge.operators.tally import collapse
 from tallybridge.sources.inputs import Inputs
 
+TEXT_COLUMNS = [(table, name) for table in MASTER_TABLES for name in table.text_columns]
 PATTERN_COLUMNS = {
     SRC_MARA: ("matnr", "ersda", "ntgew"),
     MARA: ("matnr", "ersda"),
@@ -21,11 +22,14 @@ PATTERN_COLUMNS = {
 
 
 def value_counts(inputs: Inputs) -> DataFrame:
-    """The ``value_rows`` of each ``value``, null included, in every text column of both sides."""
-    return union_all(
-        labelled(collapse(cells(inputs[t], t.text_columns), "value_rows"), table_name=t.label)
-        for t in MASTER_TABLES
-    )
+    """The ``value_rows`` of each ``value``, null included, per ``column_no`` in TEXT_COLUMNS."""
+
+    def numbered_cells(table: Table) -> DataFrame:
+        own = [f"{n}, {name}" for n, (owner, name) in enumerate(TEXT_COLUMNS) if owner is table]
+        stacked = f"stack({len(own)}, {', '.join(own)}) AS (column_no, value)"
+        return inputs[table].selectExpr(stacked)
+
+    return collapse(union_all(map(numbered_cells, MASTER_TABLES)), "value_rows")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +37,6 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All figures are exact, and all come from one count of each column's values.
     """
-    every_column = literal_frame(
-        spark,
-        [(t.label, column.upper(), None, 0) for t in MASTER_TABLES for column in t.text_columns],
-        "table_name string, column_name string, value string, value_rows long",
-    )
     figures = (
         "sum(value_rows) AS row_count",
         "sum(IF(value IS NULL, value_rows, 0)) AS null_count",
@@ -48,8 +47,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_by(value, struct(-value_rows, value)) FILTER (WHERE value IS NOT NULL) AS top_value",
         "max(IF(value IS NULL, 0, value_rows)) AS top_count",
     )
-    counts = value_counts(Inputs(spark, data_dir)).unionByName(every_column)
-    return counts.groupBy("table_name", "column_name").agg(*map(F.expr, figures))
+    profiles = value_counts(Inputs(spark, data_dir)).groupBy("column_no").agg(*map(F.expr, figures))
+    names = literal_frame(
+        spark,
+        [(n, table.label, name.upper()) for n, (table, name) in enumerate(TEXT_COLUMNS)],
+        "column_no int, table_name string, column_name string",
+    )
+    # One row per column, so it is safe to broadcast.
+    return names.join(F.broadcast(profiles), "column_no", "left").drop("column_no").fillna(0)
 
 
 def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.rates import band, pass_rate
-from tallybridge.model import MARA, SOURCE_OF, TARGETS
+from tallybridge.model import MARA, MASTER_TABLES, SOURCE_OF
 from tallybridge.operators import rollups
-from tallybridge.operators.checks import Check, failed_count, score
-from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.operators.checks import Check, count_failures, failed_count, labels_at
+from tallybridge.operators.frames import literal_frame, sums, union_all
 from tallybridge.plans.quality.standard import (
     CONSISTENCY,
     MATERIAL_CHECKS,
     STANDARD_CHECKS,
     score_inputs,
 )
-from tallybridge.sources.folders import output_folder
+from tallybridge.plans.shared import SIDES
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
 
 SCORECARD_VIEW = "DQ_SCORECARD"
 
@@ -36,8 +36,9 @@ def scorecard(
     The view is put on the stored rows, so querying it rescans nothing. Pass ``checks`` to run only
     some of the checks, or more.
     """
-    folder = output_folder(spark, "scorecard", data_dir, output_dir)
-    stored = publish(score_inputs(Inputs(spark, data_dir), checks), folder, "checks")
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "scorecard", output_dir)
+    stored = publish(score_inputs(inputs, checks), folder, "checks")
     stored.createOrReplaceTempView(SCORECARD_VIEW)
     return stored
 
@@ -64,21 +65,30 @@ def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the source by the target's checks, beside the target, to see what needs cleansing."""
     inputs = Inputs(spark, data_dir)
     checks = [check for check in STANDARD_CHECKS if check.dimension != CONSISTENCY]
-    sides = {
-        "source": {table.name: inputs.typed(SOURCE_OF[table]) for table in TARGETS},
-        "target": {table.name: inputs[table] for table in TARGETS},
-    }
-    source, target = (
-        score(checks, tables).select(
-            "dimension",
-            "check_name",
-            F.col("total_records").alias(f"{side}_total"),
-            F.col("failed_records").alias(f"{side}_failed"),
-            pass_rate().alias(f"{side}_pct"),
+    extract_of = {target.name: source.name for target, source in SOURCE_OF.items()}
+    # Each check gives two neighbouring rules: the even one on the source, the odd on the target.
+    rules = [rule for check in checks for rule in (check.rule.moved_to(extract_of), check.rule)]
+    figures = (
+        f"sum({count}_records) FILTER (WHERE rule % 2 = {parity}) AS {side}_{count}"
+        for parity, side in enumerate(SIDES)
+        for count in ("total", "failed")
+    )
+    dimension, check_name, _ = labels_at(F.col("check"), checks)
+    return (
+        count_failures(rules, {table.name: inputs.typed(table) for table in MASTER_TABLES})
+        .groupBy(F.expr("rule DIV 2 AS check"))
+        .agg(*map(F.expr, figures))
+        .select(
+            dimension,
+            check_name,
+            "source_total",
+            "source_failed",
+            pass_rate("source_total", "source_failed").alias("source_pct"),
+            "target_total",
+            "target_failed",
+            pass_rate("target_total", "target_failed").alias("target_pct"),
         )
-        for side, tables in sides.items()
     )
-    return source.join(target, ["dimension", "check_name"])
 
 
 def scores_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +97,7 @@ def scores_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Null is a segment of its own. Each level adds up to the level ``all``, which is always there.
     """
     levels = ("industry_group", "industry", "group", "all")
-    counts = ("material_rows", "clean_rows", "failed_records")
-    summed = [F.sum(name).alias(name) for name in counts]
+    summed = sums("material_rows", "clean_rows", "failed_records")
     finest = (
         Inputs(spark, data_dir)[MARA]
         .withColumn("failed", failed_count(MATERIAL_CHECKS))
@@ -101,11 +110,9 @@ def scores_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     level = F.lit(list(levels))[F.grouping_id().cast("int")]
     segments = finest.cube("mbrsh", "matkl").agg(level.alias("segment_level"), *summed)
-    nothing = literal_frame(
-        spark, [("all", 0, 0, 0)], ", ".join(["segment_level string", *(f"{c} long" for c in counts)])
-    )
+    always_there = literal_frame(spark, [("all",)], "segment_level string")
     return (
-        union_all([segments, nothing], fill_missing=True)
+        union_all([segments, always_there], fill_missing=True)
         .groupBy("segment_level", "mbrsh", "matkl")
         .agg(*summed)
         .withColumn("pass_rate_pct", pass_rate(F.col("material_rows") * len(MATERIAL_CHECKS)))

@@ -7,6 +7,8 @@ from tallybridge.plans.sql import (
     KEYS,
     MATERIAL,
     MATERIAL_CHECKS,
+    OTHER_COLUMNS,
+    PARSED_LINES,
     ROW_CHECKS,
     TEXT_COLUMNS,
     TYPED_SOURCE,
@@ -14,8 +16,10 @@ from tallybridge.plans.sql import (
     band,
     blank,
     brought_forward,
+    folded,
     key_list,
     keyed,
+    number,
     plain,
     rate,
     total,
@@ -58,7 +62,10 @@ def _one_side(mara: str, prefix: str = "") -> str:
 
 _CONSISTENCY = {
     "Source MARA rows present in target": ("src_mara", _absent("matnr", "mara", "matnr")),
-    "MARA.NTGEW matches source": (f"{TYPED_SOURCE} s JOIN mara t USING (matnr)", "s.ntgew != t.ntgew"),
+    "MARA.NTGEW matches source": (
+        f"{TYPED_SOURCE} s JOIN mara t USING (matnr)",
+        "s.ntgew != t.ntgew",
+    ),
 }
 
 SCORECARD = union(
@@ -80,7 +87,8 @@ SELECT *, {band("pass_rate_pct")} AS band,
 FROM (SELECT *, {rate()} AS pass_rate_pct
       FROM (SELECT dimension, {_SUMS} FROM ({SCORECARD}) GROUP BY dimension))"""
 
-OVERALL_SCORE = f"SELECT *, {rate()} AS overall_quality_pct FROM (SELECT {_SUMS} FROM ({SCORECARD}))"
+OVERALL_SCORE = f"""
+SELECT *, {rate()} AS overall_quality_pct FROM (SELECT {_SUMS} FROM ({SCORECARD}))"""
 
 SOURCE_READINESS = f"""
 SELECT dimension, check_name,
@@ -249,7 +257,8 @@ FROM (SELECT matnr,
 WHERE description_count = 0 OR plant_count = 0"""
 
 PLANT_HOTSPOTS = f"""
-SELECT werks, row_number() OVER (PARTITION BY werks ORDER BY affected_rows DESC, matkl)::INT AS place,
+SELECT werks,
+       row_number() OVER (PARTITION BY werks ORDER BY affected_rows DESC, matkl)::INT AS place,
        matkl, affected_rows, plant_rows
 FROM (SELECT werks, matkl, count(*) AS plant_rows,
              count(*) FILTER (defective OR beskz NOT IN ('E', 'F', 'X')) AS affected_rows
@@ -326,3 +335,45 @@ SELECT {MATERIAL}, {FAILED_CHECKS} AS failed_checks,
        count(*) OVER (PARTITION BY matnr) - 1 AS rows_dropped
 FROM mara WHERE matnr IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY matnr ORDER BY failed_checks, {MATERIAL}) = 1"""
+
+
+def _judged_lines(table: str) -> str:
+    tests = [f"({fails})::INT" for _, _, checked, _, fails in ROW_CHECKS if checked == table]
+    fields = {name: f"fields[{n}]" for n, name in enumerate(KEYS[table] + OTHER_COLUMNS[table], 1)}
+    record = ", ".join(f"{number(f) if c == 'ntgew' else f} AS {c}" for c, f in fields.items())
+    return f"""
+    SELECT file_name, line_no, {len(tests)} AS checks, {" + ".join(tests)} AS failed
+    FROM (SELECT file_name, line_no, {record} FROM {PARSED_LINES}
+          WHERE status = 'loaded' AND table_name = '{table.upper()}')"""
+
+
+EXTRACT_FILE_SCORES = f"""
+SELECT file_name, table_name, count(checks) AS loaded_lines,
+       count(*) - count(checks) AS broken_lines,
+       {total("checks")} AS total_records, {total("failed")} AS failed_records,
+       {rate()} AS pass_rate_pct, {band("pass_rate_pct")} AS band
+FROM {PARSED_LINES} LEFT JOIN ({union(map(_judged_lines, KEYS))}) USING (file_name, line_no)
+GROUP BY file_name, table_name"""
+
+FEED_HEALTH = union(
+    f"""
+    SELECT '{side}' AS side, timezone('UTC', changed_at)::DATE AS change_day,
+           count(DISTINCT change_id) AS changes, count(*) - changes AS repeated_deliveries,
+           count(DISTINCT change_id) FILTER (NOT ({USABLE})) AS unusable_changes,
+           count(DISTINCT change_id) FILTER (delay > 24 * 3600) AS late_changes,
+           count(DISTINCT change_id) FILTER (delay < 0) AS early_changes,
+           max(delay) AS longest_delay_seconds
+    FROM (SELECT *, (epoch_us(received_at) - epoch_us(changed_at)) / 1e6 AS delay FROM {feed})
+    GROUP BY change_day"""
+    for side, feed in (("source", "src_mara_changes"), ("target", "mara_changes"))
+)
+
+COUNTRY_CONFLICTS = f"""
+WITH customers AS (SELECT *, {folded("ort01")} AS city, {folded("land1")} AS country FROM kna1),
+cities AS (
+    SELECT city, country AS usual, sum(count(*)) OVER (PARTITION BY city)::BIGINT AS city_rows,
+           count(*) / city_rows AS usual_share
+    FROM customers WHERE country IS NOT NULL GROUP BY city, country)
+SELECT kunnr, ort01, land1, upper(usual) AS usual_land1, city_rows, usual_share
+FROM customers JOIN cities USING (city)
+WHERE city_rows >= 5 AND usual_share >= 0.8e0 AND country IS DISTINCT FROM usual"""

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallybridge.model import MATERIAL_TYPES, PROCUREMENT_TYPES, SRC_MARA, TARGETS
-from tallybridge.operators.checks import (
-    Check,
+from tallybridge.model import MASTER_TABLES, MATERIAL_TYPES, PROCUREMENT_TYPES
+from tallybridge.operators.checks import Check, score
+from tallybridge.operators.rules import (
     ExistsIn,
     InDomain,
     Matches,
@@ -17,7 +17,6 @@ from tallybridge.operators.checks import (
     RowRule,
     TrimmedLength,
     Unique,
-    score,
 )
 from tallybridge.sources.inputs import Inputs
 
@@ -72,5 +71,6 @@ MATERIAL_CHECKS = tuple(row_checks_on("mara"))
 
 
 def score_inputs(inputs: Inputs, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """The scorecard rows of checks on the target tables and the material extract."""
-    return score(checks, {table.name: inputs.typed(table) for table in (SRC_MARA, *TARGETS)})
+    """The scorecard rows of checks on any source and target tables, with weights as numbers."""
+    needed = {name for check in checks for name in check.rule.tables()}
+    return score(checks, {t.name: inputs.typed(t) for t in MASTER_TABLES if t.name in needed})

@@ -12,7 +12,8 @@ from tallybridge.functions.dates import is_iso_date
 from tallybridge.functions.numbers import wide
 from tallybridge.functions.rates import pass_rate
 from tallybridge.model import MARA, SRC_MARA
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.frames import sums
+from tallybridge.operators.joins import lookup_join
 from tallybridge.plans.shared import with_migration_outcome
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
@@ -52,11 +53,11 @@ def defect_slices(
     inputs = Inputs(spark, data_dir)
     source = inputs[SRC_MARA].select("matnr", "ntgew", *SLICE_COLUMNS)
     finest = materialize(
-        with_migration_outcome(source, inputs[MARA])
+        with_migration_outcome(source, inputs)
         .groupBy(*SLICE_COLUMNS)
         .agg(F.count("*").alias("source_rows"), F.count_if("is_defective").alias("defective_rows"))
     )
-    summed = [F.expr(f"nvl(sum({n}), 0) AS {n}") for n in ("source_rows", "defective_rows")]
+    summed = sums("source_rows", "defective_rows")
     all_rows, all_defective = finest.agg(*summed).first()
 
     fixed = [list(columns) for size in (1, 2) for columns in combinations(SLICE_COLUMNS, size)]

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybridge.model import KNA1, MAKT, MARA, SRC_MARA
+from tallybridge.model import KNA1, MAKT, MARA, SOURCE_OF, SRC_MARA
 from tallybridge.operators.frames import labelled, union_all
 from tallybridge.operators.pairing import RowPairs, rows_without_partner
 from tallybridge.operators.tally import tally
 from tallybridge.plans.shared import weights_differ
-from tallybridge.sources.folders import output_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
 
 COUNTED_TABLES = (MARA, MAKT, KNA1)
 
@@ -25,8 +23,8 @@ def missing_materials(source: DataFrame, target: DataFrame) -> DataFrame:
 def weight_mismatches(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per pair of a source and a target row of one material whose weights differ."""
     pairs = RowPairs(
-        source.select("matnr", F.col("ntgew").alias("source_weight")),
-        target.select("matnr", F.col("ntgew").alias("target_weight")),
+        source.selectExpr("matnr", "ntgew AS source_weight").dropna(),
+        target.selectExpr("matnr", "ntgew AS target_weight").dropna(),
         ["matnr"],
     )
     return pairs.listed(weights_differ("source_weight", "target_weight"))
@@ -34,12 +32,11 @@ def weight_mismatches(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def count_rows(inputs: Inputs) -> DataFrame:
     """Source and target row counts of materials, descriptions and customers."""
-
-    def counts(source: DataFrame, target: DataFrame) -> DataFrame:
-        return tally([], source_count=source, target_count=target)
-
     return union_all(
-        labelled(counts(*inputs.both_sides(table)), table_name=table.label)
+        labelled(
+            tally([], source_count=inputs[SOURCE_OF[table]], target_count=inputs[table]),
+            table_name=table.label,
+        )
         for table in COUNTED_TABLES
     )
 
@@ -52,7 +49,7 @@ def missing_in_target(
     Keys compare exactly. A row without a key is always listed, and a repeated row each time.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "missing_in_target", data_dir, output_dir)
+    folder = output_folder(inputs, "missing_in_target", output_dir)
     return publish(missing_materials(inputs[SRC_MARA], inputs[MARA]), folder, "missing")
 
 
@@ -65,7 +62,7 @@ def value_mismatches(
     either side is not a mismatch.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "value_mismatches", data_dir, output_dir)
+    folder = output_folder(inputs, "value_mismatches", output_dir)
     return publish(weight_mismatches(inputs[SRC_MARA], inputs[MARA]), folder, "mismatches")
 
 

@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.rates import pass_rate
 from tallybridge.functions.text import plain_key
-from tallybridge.model import KNA1, MAKT, MARA, MARC, SRC_MARA, TARGETS, Table
+from tallybridge.model import KNA1, MAKT, MARA, MARC, SOURCE_OF, SRC_MARA, TARGETS, Table
 from tallybridge.operators.frames import all_present, labelled, union_all
+from tallybridge.operators.joins import balanced_join, lookup_join
 from tallybridge.operators.ordering import find_runs, sum_before
-from tallybridge.operators.skew import Spread, lookup_join
 from tallybridge.operators.tally import tally
 from tallybridge.plans.shared import uniform_key
-from tallybridge.sources.folders import output_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
+from tallybridge.sources.outputs import output_folder, publish
 from tallybridge.sources.scratch import materialize
 
 
 def key_counts(inputs: Inputs, table: Table) -> DataFrame:
     """Each null-free key of a target table or its extract: ``source_rows`` and ``target_rows``."""
-    source, target = (side.where(all_present(table.key)) for side in inputs.both_sides(table))
-    return tally(table.key, source_rows=source, target_rows=target)
+    counts = tally(table.key, source_rows=inputs[SOURCE_OF[table]], target_rows=inputs[table])
+    return counts.where(all_present(table.key))
 
 
 def one_sided_keys(inputs: Inputs, table: Table) -> DataFrame:
@@ -50,9 +49,8 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def coverage(table: Table) -> DataFrame:
-        source, target = inputs.both_sides(table)
-        counts = tally(table.key, s=source, t=target).withColumn("keyed", all_present(table.key))
-        return counts.selectExpr(
+        counts = tally(table.key, s=inputs[SOURCE_OF[table]], t=inputs[table])
+        return counts.withColumn("keyed", all_present(table.key)).selectExpr(
             "count_if(keyed AND s > 0) AS source_keys",
             "count_if(keyed AND t > 0) AS target_keys",
             "count_if(keyed AND s > 0 AND t > 0) AS matched_keys",
@@ -68,7 +66,7 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every key of the four tables that only the source or only the target has."""
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, "unmatched_keys", data_dir, output_dir)
+    folder = output_folder(inputs, "unmatched_keys", output_dir)
     return publish(union_all(one_sided_keys(inputs, t) for t in TARGETS), folder, "unmatched_keys")
 
 
@@ -88,11 +86,8 @@ def reformatted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = unmatched.where("finding = 'missing'").selectExpr(*plain, "key1 AS source_key")
     extra = unmatched.where("finding = 'extra'").selectExpr(*plain, "key1 AS target_key")
     ambiguity = unmatched.groupBy(plain).agg(F.expr("count(*) > 2 AS is_ambiguous"))
-    return (
-        Spread(plain, missing, extra)
-        .join(lookup_join(missing, ambiguity, plain, "inner"), extra)
-        .select("table_name", "source_key", "target_key", "plain_key", "is_ambiguous")
-    )
+    matches = balanced_join(lookup_join(missing, ambiguity, plain, "inner"), extra, plain)
+    return matches.select("table_name", "source_key", "target_key", "plain_key", "is_ambiguous")
 
 
 def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,10 +257,27 @@ WITH days AS (
     SELECT timezone('UTC', changed_at)::DATE AS change_day FROM src_mara_changes WHERE {USABLE}
     UNION SELECT timezone('UTC', changed_at)::DATE FROM mara_changes WHERE {USABLE}),
 states AS (
-    SELECT change_day, s.op AS in_source, t.op AS in_target, {number("s.ntgew")} != t.ntgew AS differs
+    SELECT change_day, s.op AS in_source, t.op AS in_target,
+           {number("s.ntgew")} != t.ntgew AS differs
     FROM {_live_per_day("src_mara_changes")} s
     FULL JOIN {_live_per_day("mara_changes")} t USING (change_day, matnr))
 SELECT change_day, count(in_source) AS source_live,
        count(in_source) FILTER (in_target IS NULL) AS missing,
        count(in_target) FILTER (in_source IS NULL) AS extra, count(*) FILTER (differs) AS mismatched
 FROM days LEFT JOIN states USING (change_day) GROUP BY change_day"""
+
+RELOAD_COUNTS = union(
+    f"""
+    SELECT '{table.upper()}' AS table_name, {total("s")} AS row_count, count(*) AS key_count
+    FROM {_key_rows(table)} WHERE t IS NULL"""
+    for table in KEYS
+)
+
+UNTRACED_CHANGES = """
+SELECT change_id, src_change_id, op, matnr, changed_at,
+       CASE WHEN src_change_id IS NULL THEN 'hand_edit'
+            WHEN src_change_id NOT IN (SELECT change_id FROM src_mara_changes) THEN 'unknown_source'
+            WHEN row_number() OVER (PARTITION BY src_change_id ORDER BY changed_at, change_id) > 1
+                THEN 'applied_again' END AS finding
+FROM (SELECT DISTINCT * FROM mara_changes)
+QUALIFY finding IS NOT NULL"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.hashes import checksum
 from tallybridge.functions.numbers import is_finite
 from tallybridge.model import MARA, MARC
-from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.operators.frames import literal_frame, sums, union_all
 from tallybridge.operators.tally import tally
 from tallybridge.plans.shared import SIDES, stacked_materials
 from tallybridge.sources.inputs import Inputs
@@ -22,10 +23,10 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and infinite weights are left out of the sums. The total row is always there.
     """
     figures = {f"{side}_rows": f"count_if(side = '{side}')" for side in SIDES}
-    figures |= {f"{side}_weight": f"sum(IF(side = '{side}' AND finite, ntgew, 0))" for side in SIDES}
+    figures |= {f"{side}_weight": f"sum(IF(side = '{side}', ntgew, 0))" for side in SIDES}
     per_type = (
         stacked_materials(Inputs(spark, data_dir))
-        .withColumn("finite", is_finite("ntgew"))
+        .withColumn("ntgew", F.when(is_finite("ntgew"), F.col("ntgew")))
         .groupBy("mtart")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
     )
@@ -34,25 +35,15 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         union_all([at_both_levels, empty_total], fill_missing=True)
         .groupBy("is_total", F.expr("IF(is_total, NULL, mtart) AS mtart"))
-        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in figures))
+        .agg(*sums(*figures))
     )
 
 
 def range_fingerprints(materials: DataFrame) -> DataFrame:
-    """One side's ``row_count`` and ``checksum`` per ``key_range``; weights must be numeric.
-
-    The checksum adds up a hash of each row, so row order is immaterial and a doubled row shows.
-    """
-    # Spark's hash passes over nulls, so where they are is hashed as well; adding 0 turns -0 into 0.
-    values = [f"{name} + 0D" if name == "ntgew" else name for name in MARA.columns]
-    row_hash = f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in values)})"
-    return (
-        materials.groupBy(F.expr(f"left(matnr, length(matnr) - {RANGE_DIGITS}) AS key_range"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"sum(CAST({row_hash} AS DECIMAL(20, 0))) AS hash_sum"),
-        )
-        .selectExpr("key_range", "row_count", "md5(concat(row_count, ':', hash_sum)) AS checksum")
+    """One side's ``row_count`` and ``checksum`` per ``key_range``; weights must be numeric."""
+    key_range = F.expr(f"left(matnr, length(matnr) - {RANGE_DIGITS}) AS key_range")
+    return materials.groupBy(key_range).agg(
+        F.count("*").alias("row_count"), checksum(MARA.columns).alias("checksum")
     )
 
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.numbers import is_finite, is_number, leading_number
 from tallybridge.functions.rates import pass_rate
-from tallybridge.functions.text import composed, misread_as_latin1
-from tallybridge.model import DECLARED_LENGTHS, KNA1, MAKT, MARA, MARC, SRC_MARA, TARGETS, Table
-from tallybridge.operators.frames import join_nulls_equal, labelled, union_all
-from tallybridge.operators.pairing import RowPairs, column_agreement, value_pairs
+from tallybridge.functions.text import composed, misread_as_latin1, without_spaces
+from tallybridge.model import DECLARED_LENGTHS, KNA1, MAKT, MARA, MARC, TARGETS, Table
+from tallybridge.operators.frames import labelled, union_all
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.pairing import VALUE_PAIR, ColumnPairs, RowPairs
 from tallybridge.plans.shared import uniform_key
 from tallybridge.session import concurrently
 from tallybridge.sources.inputs import Inputs
@@ -21,10 +21,6 @@ from tallybridge.sources.scratch import materialize
 
 CODED_COLUMNS = {MARA: ("mtart", "mbrsh", "meins"), MARC: ("dismm", "beskz"), KNA1: ("land1",)}
 
-# Rounding to one decimal moves a weight by at most 0.05; the rest allows for float error.
-ROUNDING_LIMIT = 0.051
-FACTOR_TOLERANCE = 0.000001
-
 
 def field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, field by field, every text value that changed between source and target.
@@ -38,9 +34,8 @@ def field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def differences(table: Table) -> DataFrame:
         columns = [name for name in table.attributes if name in table.text_columns]
-        changed = value_pairs(*inputs.both_sides(table), table.key, columns, only_changed=True)
-        listed = changed.select(*uniform_key(table), "column_name", "source_value", "target_value")
-        return labelled(listed, table_name=table.label)
+        changed = ColumnPairs(*inputs.both_sides(table), table.key, columns).changes()
+        return labelled(changed.select(*uniform_key(table), *VALUE_PAIR), table_name=table.label)
 
     return union_all(concurrently(spark, differences, TARGETS)).distinct().selectExpr("*", kind)
 
@@ -53,7 +48,7 @@ def column_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def rates(table: Table) -> DataFrame:
-        counts = column_agreement(*inputs.both_sides(table), table.key, table.attributes)
+        counts = ColumnPairs(*inputs.both_sides(table), table.key, table.attributes).agreement()
         return labelled(counts, table_name=table.label)
 
     return union_all(concurrently(spark, rates, TARGETS)).withColumn("pass_rate_pct", pass_rate())
@@ -69,49 +64,18 @@ def code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     origin = ["table_name", "column_name", "source_value"]
 
     def mapped(table: Table) -> DataFrame:
-        pairs = value_pairs(*inputs.both_sides(table), table.key, CODED_COLUMNS[table])
-        counts = pairs.groupBy("column_name", "source_value", "target_value").agg(
-            F.sum("pairs").alias("pairs")
-        )
-        return labelled(counts, table_name=table.label)
+        pairs = ColumnPairs(*inputs.both_sides(table), table.key, CODED_COLUMNS[table])
+        return labelled(pairs.transitions(), table_name=table.label)
 
     transitions = materialize(union_all(concurrently(spark, mapped, CODED_COLUMNS)))
     totals = transitions.groupBy(origin).agg(
         F.sum("pairs").alias("all_pairs"), F.max("pairs").alias("most_pairs")
     )
-    return join_nulls_equal(transitions, totals, origin).selectExpr(
+    return lookup_join(transitions, totals, origin, "inner", nulls_equal=True).selectExpr(
         *transitions.columns, "pairs / all_pairs AS share", "pairs = most_pairs AS is_usual"
     )
 
 
-def weight_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort weight mismatches by likely cause and unit, to tell rounding from real faults."""
-    inputs = Inputs(spark, data_dir)
-    source = inputs[SRC_MARA].select("matnr", "meins", F.col("ntgew").alias("text"))
-    target = inputs[MARA].select("matnr", F.col("ntgew").alias("t"))
-    s, t = F.col("s"), F.col("t")
-    thousandfold = (F.abs(t - 1000 * s) <= FACTOR_TOLERANCE * F.abs(t)) | (
-        F.abs(s - 1000 * t) <= FACTOR_TOLERANCE * F.abs(s)
-    )
-    cause = (
-        F.when(~is_number("text"), "bad_source_text")
-        .when(~(is_finite(s) & is_finite(t)), "other")
-        .when(t == 0, "zeroed")
-        .when(t == -s, "sign")
-        .when(thousandfold, "factor_1000")
-        .when(F.abs(t - s) < ROUNDING_LIMIT, "rounding")
-        .otherwise("other")
-    )
-    return (
-        RowPairs(source, target, ["matnr"])
-        .counted()
-        .withColumn("s", leading_number("text"))
-        .where(s != t)
-        .groupBy(cause.alias("cause"), "meins")
-        .agg(F.sum("pairs").alias("pairs"), F.count_distinct("matnr").alias("materials"))
-    )
-
-
 def description_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain how descriptions were damaged: cut, padded, recased, re-encoded or rewritten.
 
@@ -119,10 +83,9 @@ def description_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, target = Inputs(spark, data_dir).both_sides(MAKT)
     was, now = F.col("source_text"), F.col("target_text")
-    spaces = " \N{NO-BREAK SPACE}"
     cause = (
         F.when(now == F.substring(was, 1, DECLARED_LENGTHS["maktx"]), "truncated")
-        .when(F.translate(was, spaces, "") == F.translate(now, spaces, ""), "spacing")
+        .when(without_spaces(was) == without_spaces(now), "spacing")
         .when(F.lower(was) == F.lower(now), "case")
         .when(composed(was) == composed(now), "unicode_form")
         .when(now == misread_as_latin1(was), "encoding")
@@ -137,5 +100,6 @@ def description_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.counted()
         .where(was != now)
         .drop("pairs")
+        .distinct()
         .withColumns({"cause": cause, "length_change": F.length(now) - F.length(was)})
     )

@@ -18,10 +18,10 @@ from tallybridge.plans.quality.scorecard import SCORECARD_VIEW
 from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES, score_inputs
 from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
 from tallybridge.plans.run.report import time_stamp, write_report
-from tallybridge.session import concurrently
-from tallybridge.sources.folders import Folder, output_folder
+from tallybridge.session import concurrently, together
+from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish, publish_tables
+from tallybridge.sources.outputs import output_folder, publish, publish_tables
 
 STATUS_FILE = "status.json"
 
@@ -42,8 +42,7 @@ class Run:
         self.stages = {
             "rebuild": self._rebuild_tables,
             "examine": self._reconcile_and_score,
-            "roll_up": self._roll_up,
-            "report": self._write_report,
+            "report": self._roll_up_and_report,
         }
 
     def execute(self, stop_after: str | None = None) -> None:
@@ -71,15 +70,17 @@ class Run:
         )
         self.published["checks"].createOrReplaceTempView(SCORECARD_VIEW)
 
-    def _roll_up(self) -> None:
-        checks = self.published["checks"]
-        self._publish(
-            dimensions=lambda: rollups.by_dimension(checks), overall=lambda: rollups.overall(checks)
-        )
-
-    def _write_report(self) -> None:
+    def _roll_up_and_report(self) -> None:
         parts = {n: self.published[n] for n in ("checks", "missing", "mismatches", "rowcounts")}
-        write_report(self.folder, self.run_time, **parts)
+        checks = parts["checks"].coalesce(1)
+        together(
+            self.folder.spark,
+            lambda: write_report(self.folder, self.run_time, **parts),
+            lambda: self._publish(
+                dimensions=lambda: rollups.by_dimension(checks),
+                overall=lambda: rollups.overall(checks),
+            ),
+        )
 
     def _publish(self, **datasets: Callable[[], DataFrame]) -> None:
         def write(name: str) -> DataFrame:
@@ -105,8 +106,8 @@ def headline_figures(checks: DataFrame) -> DataFrame:
         F.count("*").alias("checks"),
     )
     rows = [
-        F.struct(F.lit(label).alias("label"), F.expr(f"DOUBLE({name}) AS value"), rated.alias("band"))
-        for label, name, rated in (
+        F.struct(F.lit(label).alias("label"), F.expr(f"DOUBLE({name}) value"), rating.alias("band"))
+        for label, name, rating in (
             ("Overall quality", "quality", band("quality")),
             ("Missing in target", "missing", zero_is_ok("missing")),
             ("Value mismatches", "mismatches", zero_is_ok("mismatches")),
@@ -123,8 +124,9 @@ def full_run(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the tables, reconcile, score, publish the report and return its headline figures."""
-    folder = output_folder(spark, "full_run", data_dir, output_dir)
-    run = Run(Inputs(spark, data_dir), folder, run_time)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "full_run", output_dir)
+    run = Run(inputs, folder, run_time)
     run.execute()
     return headline_figures(run.published["checks"])
 
@@ -137,9 +139,10 @@ def restart_drill(
     The counts equal those of one undisturbed run, which shows that the location is safe to restart
     on: nothing is doubled or left over.
     """
-    folder = output_folder(spark, "restart_drill", data_dir, output_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "restart_drill", output_dir)
     for last_stage in (stop_after, None, None):
-        run = Run(Inputs(spark, data_dir), folder)
+        run = Run(inputs, folder)
         run.execute(last_stage)
     return union_all(
         labelled(rows.selectExpr("count(*) AS row_count"), dataset=name)

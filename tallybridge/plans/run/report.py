@@ -18,22 +18,23 @@ from tallybridge.operators.frames import literal_frame, union_all
 from tallybridge.plans.quality.standard import score_inputs
 from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
 from tallybridge.session import concurrently, together
-from tallybridge.sources.folders import Folder, output_folder
-from tallybridge.sources.formats import read_files
+from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
+from tallybridge.sources.outputs import output_folder
 from tallybridge.sources.scratch import materialize
 
 DEFAULT_RUN_TIME = datetime(2025, 5, 1, 6, 30, tzinfo=UTC)
 
-# The member that names an entry of each section. The other two sections hold a single value.
+# Each section with the member that names its entries; None where it holds a single value.
 ENTRY_NAMES = {
+    "generated_at": None,
+    "overall": None,
     "dimensions": "dimension",
     "checks": "check_name",
     "missing": "MATNR",
     "mismatches": "MATNR",
     "rowcounts": "table_name",
 }
-_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def time_stamp(moment: datetime) -> str:
@@ -47,9 +48,11 @@ def write_report(
     missing: DataFrame,
     mismatches: DataFrame,
     rowcounts: DataFrame,
-) -> dict[str, DataFrame]:
-    """Replace the report in ``folder``, and return its sections as they were written."""
+) -> None:
+    """Replace the report in ``folder``."""
     spark = folder.spark
+    # One row per check: in a single partition, the roll-ups need no shuffle and keep their order.
+    checks = checks.coalesce(1)
     sections = {
         "generated_at": literal_frame(spark, [(time_stamp(run_time),)], "generated_at string"),
         "overall": rollups.overall(checks).selectExpr("overall_quality_pct AS overall"),
@@ -60,12 +63,25 @@ def write_report(
         "rowcounts": rowcounts,
     }
 
-    def write(name: str) -> DataFrame:
+    def write(name: str) -> None:
         path = (folder / "report" / name).path
-        sections[name].write.mode("overwrite").options(**_KEEP_NULLS).json(path)
-        return read_files(spark, path, "json", sections[name].schema)
+        sections[name].write.json(path, mode="overwrite", ignoreNullFields=False)
 
-    return dict(zip(sections, concurrently(spark, write, sections)))
+    concurrently(spark, write, sections)
+
+
+def read_report(folder: Folder) -> DataFrame:
+    """The report in ``folder``: each ``entry`` as JSON text, by ``section`` and ``entry_name``."""
+
+    def entries(section: str) -> DataFrame:
+        if member := ENTRY_NAMES[section]:
+            name, entry = F.get_json_object("value", f"$.{member}"), F.col("value")
+        else:
+            name, entry = F.lit(None).cast("string"), F.regexp_extract("value", r":(.*)\}", 1)
+        lines = folder.spark.read.text((folder / "report" / section).path)
+        return lines.select(F.lit(section), name, entry).toDF("section", "entry_name", "entry")
+
+    return union_all(map(entries, ENTRY_NAMES))
 
 
 def report_document(
@@ -80,22 +96,14 @@ def report_document(
     that the same input always gives the same report.
     """
     inputs = Inputs(spark, data_dir)
+    folder = output_folder(inputs, "report_document", output_dir)
     source, target = inputs[SRC_MARA], inputs[MARA]
-    results = together(
+    checks, missing, mismatches, rowcounts = together(
         spark,
         lambda: materialize(score_inputs(inputs)),
         lambda: missing_materials(source, target),
         lambda: weight_mismatches(source, target),
+        lambda: count_rows(inputs),
     )
-    folder = output_folder(spark, "report_document", data_dir, output_dir)
-    sections = write_report(folder, run_time, *results, count_rows(inputs))
-    return union_all(_entries(name, rows) for name, rows in sections.items())
-
-
-def _entries(section: str, rows: DataFrame) -> DataFrame:
-    if section in ENTRY_NAMES:
-        name, entry = F.col(ENTRY_NAMES[section]), F.to_json(F.struct("*"), _KEEP_NULLS)
-    else:
-        # Spark encodes no bare value, so it is encoded in an array and the brackets are dropped.
-        name, entry = F.lit(None).cast("string"), F.btrim(F.to_json(F.array(section)), F.lit("[]"))
-    return rows.select(F.lit(section), name, entry).toDF("section", "entry_name", "entry")
+    write_report(folder, run_time, checks, missing, mismatches, rowcounts)
+    return read_report(folder)

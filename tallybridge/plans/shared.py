@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.numbers import leading_number
-from tallybridge.model import MARA, Table
+from tallybridge.model import MARA, SRC_MARA, Table
 from tallybridge.operators.frames import labelled, union_all
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.joins import lookup_join
 from tallybridge.sources.inputs import Inputs
 
 SIDES = ("source", "target")
@@ -31,18 +31,17 @@ def weights_differ(source_text: str, target_weight: str) -> Column:
     return leading_number(source_text) != F.col(target_weight)
 
 
-def with_migration_outcome(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Add ``is_defective`` to source materials: lost, or with another weight in some target row.
+def with_migration_outcome(source: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add ``is_defective`` to rows of the material extract: lost, or reweighed in some target row.
 
     A weight differs from some of a material's target weights exactly if it differs from the least
     or the greatest, so repeated target rows multiply nothing.
     """
-    arrived = target.groupBy("matnr").agg(
-        F.lit(True).alias("_arrived"), F.min("ntgew").alias("_least"), F.max("ntgew").alias("_most")
-    )
+    weights = ("true AS _arrived", "min(ntgew) AS _least", "max(ntgew) AS _most")
+    arrived = inputs[MARA].groupBy("matnr").agg(*map(F.expr, weights))
     defective = F.expr("_arrived IS NULL OR (_weight != _least OR _weight != _most) IS TRUE")
     return (
-        lookup_join(source, arrived, ["matnr"])
+        lookup_join(source, arrived, ["matnr"], sampled=inputs[SRC_MARA])
         .withColumn("_weight", leading_number("ntgew"))
         .select(*source.columns, defective.alias("is_defective"))
     )

@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-KEYS = {"mara": ["matnr"], "makt": ["matnr", "spras"], "marc": ["matnr", "werks"], "kna1": ["kunnr"]}
+KEYS = {
+    "mara": ["matnr"],
+    "makt": ["matnr", "spras"],
+    "marc": ["matnr", "werks"],
+    "kna1": ["kunnr"],
+}
 OTHER_COLUMNS = {
     "mara": ["mtart", "mbrsh", "matkl", "meins", "ntgew", "ersda"],
     "makt": ["maktx"],
@@ -81,7 +86,8 @@ def two_keys(table: str) -> str:
 
 def latest(feed: str, condition: str = "true") -> str:
     return f"""(FROM {feed} WHERE {USABLE} AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY matnr ORDER BY changed_at DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY matnr ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 
 def brought_forward(table: str, condition: str = "true") -> str:

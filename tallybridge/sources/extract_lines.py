@@ -1,4 +1,4 @@
-"""Raw lines of delimited extract files: validating them and splitting them into fields.
+"""Raw lines of delimited extract files: numbering, validating and splitting them into fields.
 
 Fields are separated by ``;``. A field either holds no double quote or semicolon, or is wholly
 wrapped in double quotes with the inner ones doubled. Nothing is trimmed, a backslash is ordinary
@@ -7,13 +7,16 @@ and lines are never joined, so one broken line cannot swallow the next.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybridge.model import SOURCE_OF, TARGETS, Table
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.ordering import sum_before
 from tallybridge.session import concurrently
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.outputs import publish
+from tallybridge.sources.scratch import materialize
 
 HEADER_LINE = 1
 LOADED = "loaded"
@@ -23,6 +26,35 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _WHOLE_LINE = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 text files of a folder as the table ``extract_lines``.
+
+    A file's name starts with that of its table, as in ``mara_0001.csv``. A large file is read in
+    parallel splits; each numbers its own lines, after those of the splits before it.
+    """
+    split = ["file_name", "split_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    earlier_lines = sum_before("lines", Window.partitionBy("file_name").orderBy("split_start"))
+    offsets = materialize(
+        lines.groupBy(split)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select(*split, (HEADER_LINE + earlier_lines - F.col("first")).alias("offset"))
+    )
+    return lookup_join(lines, offsets, split, "inner").selectExpr(
+        "file_name",
+        "INT(position + offset) AS line_no",
+        "upper(regexp_extract(file_name, '^[^_.]*', 0)) AS table_name",
+        "line",
+    )
+
+
 def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE)
 

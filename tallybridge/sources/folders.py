@@ -1,14 +1,15 @@
-"""Where jobs put things, and the few file-system calls that Spark's readers and writers lack."""
+"""Folders, and the few file-system calls that Spark's readers and writers lack."""
 
 from __future__ import annotations
 
-import hashlib
 import re
 import tempfile
-import uuid
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_choosing_root = Lock()
+
 
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
@@ -22,20 +23,28 @@ class Folder:
 
     def hadoop(self):
         """The Hadoop ``FileSystem`` and ``Path`` of this folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
+    def holds(self, other: Folder) -> bool:
+        """Whether ``other`` is this folder or lies below it."""
+        own, others = (
+            file_system.makeQualified(path).toString()
+            for file_system, path in (self.hadoop(), other.hadoop())
+        )
+        return f"{others}/".startswith(f"{own}/")
+
     def create(self) -> None:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob; none if the folder is absent."""
-        file_system, path = (self / pattern).hadoop()
+        file_system, path = Folder(self.spark, f"{literal_glob(self.path)}/{pattern}").hadoop()
         return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
 
     def size(self) -> int:
@@ -53,27 +62,22 @@ class Folder:
             stream.close()
 
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """This application's own place in the folder that the cluster names in spark.checkpoint.dir."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root) / "tallybridge" / context.applicationId
+def literal_glob(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def output_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> Folder:
-    """Where a job publishes: ``output_dir``, else one fixed place per job and input folder."""
-    if output_dir is not None:
-        return Folder(spark, output_dir)
-    return shared_folder(spark) / job / hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
-
+def shared_folder(spark: SparkSession) -> Folder:
+    """This application's own place in the folder that the cluster names in spark.checkpoint.dir.
 
-def state_folder(spark: SparkSession, job: str, output_dir: str | None) -> Folder:
-    """Where a job keeps what its next run continues from: ``output_dir``, else a new place."""
-    if output_dir is not None:
-        return Folder(spark, output_dir)
-    return shared_folder(spark) / job / uuid.uuid4().hex
+    Only a session on a single machine may leave that unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing_root:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not root:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
+            root = context.getCheckpointDir()
+    return Folder(spark, root) / "tallybridge" / context.applicationId

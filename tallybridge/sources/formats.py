@@ -38,10 +38,10 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     return spark.read.load(path, _known(file_format), schema, **reader_options(file_format))
 
 
-def write_files(frame: DataFrame, path: str, file_format: str) -> None:
-    """Write a table as a folder of files, replacing the earlier one."""
+def write_files(frame: DataFrame, path: str, file_format: str, mode: str = "overwrite") -> None:
+    """Write a table as a folder of files; by default it replaces the earlier one."""
     options = _CSV if file_format == "csv" else {}
-    frame.write.save(path, _known(file_format), "overwrite", **options)
+    frame.write.save(path, _known(file_format), mode, **options)
 
 
 def _known(file_format: str) -> str:

@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.numbers import leading_number
 from tallybridge.model import SOURCE_OF, Table
-from tallybridge.sources.folders import Folder
+from tallybridge.sources.folders import Folder, literal_glob
 from tallybridge.sources.formats import FORMATS, read_files, reader_options
 
+CATALOG_PREFIX = "catalog:"
+TABLE_PLACEHOLDER = "{table}"
+
 
 class Inputs:
-    """A folder that holds each table as ``<name>.<format>``: one file, or a folder of files."""
+    """The tables at ``location``, which is one of three things.
+
+    * A folder that holds each table as ``<name>.<format>``: one file, or a folder of files.
+    * A path to Parquet files with ``{table}`` for the name, such as ``out/{table}/zone=clean``.
+    * ``catalog:<database>`` for the tables of Spark's catalog, whatever stores them. Without a
+      database, names are looked up as SQL would, so temporary views can feed in any DataFrame.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, data_dir)
+        self.location = str(location)
+        self._in_catalog = self.location.startswith(CATALOG_PREFIX)
         self._frames: dict[Table, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The table as it is stored."""
         if table not in self._frames:
-            self._frames[table] = read_files(self.spark, *self._locate(table), table.schema)
+            if self._in_catalog:
+                rows = self.spark.table(self._catalog_name(table))
+            else:
+                rows = read_files(self.spark, *self._files_of(table), table.schema)
+            self._frames[table] = _as_declared(rows, table)
         return self._frames[table]
 
     def __contains__(self, table: Table) -> bool:
-        return self._format_of(table) is not None
+        if self._in_catalog:
+            return self.spark.catalog.tableExists(self._catalog_name(table))
+        return table in self._frames or self._find(table) is not None
 
     def typed(self, table: Table) -> DataFrame:
         """The table with a text weight, if it has one, read as its leading number."""
@@ -41,27 +55,43 @@ class Inputs:
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The table as a stream: the files that it has now, and those added to it later."""
-        path, file_format = self._locate(table)
-        parent, name = path.rsplit("/", 1)
+        # A file copied in with its old modification time is still new to the stream.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.options(**options)
+        if self._in_catalog:
+            return _as_declared(reader.table(self._catalog_name(table)), table)
+        path, file_format = self._files_of(table)
+        parent, name = literal_glob(path).rsplit("/", 1)
         # A file stream takes a plain path for a folder; a glob may also match a single file.
-        glob = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent) + "/{" + name + "}"
-        return self.spark.readStream.load(
-            glob,
-            file_format,
-            table.schema,
-            maxFilesPerTrigger=files_per_batch,
-            # A file copied in with its old modification time is still new to the stream.
-            maxFileAge="36500d",
-            **reader_options(file_format),
-        )
-
-    def _format_of(self, table: Table) -> str | None:
-        return next((f for f in FORMATS if (self.folder / f"{table.name}.{f}").exists()), None)
-
-    def _locate(self, table: Table) -> tuple[str, str]:
-        file_format = self._format_of(table)
-        if file_format is None:
-            raise FileNotFoundError(
-                f"{self.folder.path} has no {table.name}.<format> for any format of {FORMATS}."
-            )
-        return (self.folder / f"{table.name}.{file_format}").path, file_format
+        glob = f"{parent}/{{{name}}}"
+        rows = reader.load(glob, file_format, table.schema, **reader_options(file_format))
+        return _as_declared(rows, table)
+
+    def lie_in(self, folder: Folder) -> bool:
+        """Whether the tables' files are known to be in ``folder``."""
+        if self._in_catalog:
+            return False
+        return folder.holds(Folder(self.spark, self.location.replace(TABLE_PLACEHOLDER, "any")))
+
+    def _catalog_name(self, table: Table) -> str:
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}".lstrip(".")
+
+    def _find(self, table: Table) -> tuple[str, str] | None:
+        if TABLE_PLACEHOLDER in self.location:
+            paths = {"parquet": self.location.replace(TABLE_PLACEHOLDER, table.name)}
+        else:
+            paths = {ending: f"{self.location}/{table.name}.{ending}" for ending in FORMATS}
+        places = ((Folder(self.spark, path), file_format) for file_format, path in paths.items())
+        return next(((place.path, form) for place, form in places if place.exists()), None)
+
+    def _files_of(self, table: Table) -> tuple[str, str]:
+        """The path and the format of a table's files."""
+        found = self._find(table)
+        if found is None:
+            raise FileNotFoundError(f"No files of the table {table.name} at {self.location}.")
+        return found
+
+
+def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """Just the declared columns in their types; storage can add others, such as partitions."""
+    return rows if rows.schema == table.schema else rows.select(table.columns).to(table.schema)

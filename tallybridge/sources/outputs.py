@@ -1,17 +1,46 @@
-"""Publishing results as Parquet datasets that replace those of the earlier run."""
+"""Where jobs publish, and publishing datasets there that replace those of the earlier run."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tallybridge.model import Table
 from tallybridge.session import concurrently
-from tallybridge.sources.folders import Folder
+from tallybridge.sources.folders import Folder, shared_folder
 from tallybridge.sources.inputs import Inputs
 
 
+def output_folder(inputs: Inputs, job: str, output_dir: str | None) -> Folder:
+    """Where a job publishes: ``output_dir``, else one fixed place per job and input location."""
+    if output_dir is not None:
+        return _claim(inputs, job, output_dir)
+    input_id = hashlib.sha256(inputs.location.encode()).hexdigest()[:12]
+    return shared_folder(inputs.spark) / job / input_id
+
+
+def state_folder(inputs: Inputs, job: str, output_dir: str | None) -> Folder:
+    """Where a job keeps what its next run continues from: ``output_dir``, else a new place."""
+    if output_dir is not None:
+        return _claim(inputs, job, output_dir)
+    return shared_folder(inputs.spark) / job / uuid.uuid4().hex
+
+
+def _claim(inputs: Inputs, job: str, output_dir: str) -> Folder:
+    """Take a folder that is new, empty or already this job's, so it replaces only its own work."""
+    folder, marker = Folder(inputs.spark, output_dir), f"_made_by_{job}"
+    if inputs.lie_in(folder):
+        raise ValueError(f"The inputs lie in the output folder {folder.path}; choose another.")
+    if not (folder / marker).exists():
+        if folder.names("*"):
+            raise FileExistsError(f"{folder.path} holds files that {job} did not write.")
+        folder.write_text(marker)
+    return folder
+
+
 def publish(frame: DataFrame, folder: Folder, name: str) -> DataFrame:
     """Write the dataset ``name`` in ``folder`` and return what was written."""
     path = (folder / name).path
@@ -28,9 +57,8 @@ def publish_split(
     is done once. Every part gets its folder, also when no row went there.
     """
     dataset = folder / name
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        dataset.path, partitionBy=by
-    )
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(dataset.path, partitionBy=by)
     for part in parts:
         (dataset / f"{by}={part}").create()
     return folder.spark.read.schema(frame.schema).parquet(dataset.path)

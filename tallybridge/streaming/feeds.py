@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
+from tallybridge.functions.dates import seconds_between, utc_date
 from tallybridge.functions.numbers import leading_number
 from tallybridge.functions.rates import band, pass_rate
 from tallybridge.model import MARA_CHANGES, SRC_MARA, SRC_MARA_CHANGES
@@ -14,23 +14,21 @@ from tallybridge.operators.changes import (
     DELETE,
     INSERT,
     UPDATE,
-    latest_changes,
-    unusable_changes,
+    latest_per_key,
+    rejection,
 )
 from tallybridge.operators.checks import failed_count
 from tallybridge.operators.frames import literal_frame, union_all
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.joins import lookup_join
+from tallybridge.plans.quality.deliveries import LATE_AFTER_SECONDS
 from tallybridge.plans.quality.standard import MATERIAL_CHECKS
 from tallybridge.plans.reconcile import states
 from tallybridge.plans.shared import SIDES, weights_differ
-from tallybridge.sources.folders import state_folder
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import publish
-from tallybridge.streaming.queries import Pace, cached, first_arrivals
+from tallybridge.sources.outputs import publish, state_folder
+from tallybridge.streaming.queries import Pace, cached, first_arrivals, is_new, with_batch_time
 from tallybridge.streaming.sinks import RunningTotals, UpsertTable
 
-LATE_AFTER_SECONDS = SECONDS_PER_DAY
-
 # A copy counts from five minutes before its source change, as clocks differ, to an hour after it.
 EARLIEST_LAG_SECONDS = -300
 LATEST_LAG_SECONDS = 3600
@@ -44,8 +42,9 @@ def daily_pass_rates(
     Each change counts once. One that was received over a day after it happened is counted as late
     and is not scored. The scores are kept in ``daily_scores``.
     """
-    folder = state_folder(spark, "daily_pass_rates", output_dir)
-    (feed,) = pace.read(spark, data_dir, SRC_MARA_CHANGES)
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "daily_pass_rates", output_dir)
+    feed = pace.read(inputs, SRC_MARA_CHANGES)
     is_late = seconds_between("changed_at", "received_at") > LATE_AFTER_SECONDS
     changes = (
         feed.where(F.col("op").isin(INSERT, UPDATE))
@@ -81,9 +80,10 @@ def upsert_staging(
     The stream remembers each material's latest change, so an older one that arrives later neither
     overwrites the row nor revives it. Unusable changes are appended to the quarantine.
     """
-    folder = state_folder(spark, "upsert_staging", output_dir)
-    (feed,) = pace.read(spark, data_dir, SRC_MARA_CHANGES)
-    extract = Inputs(spark, data_dir)[SRC_MARA].selectExpr("*", "BIGINT(NULL) AS last_change_id")
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "upsert_staging", output_dir)
+    feed = pace.read(inputs, SRC_MARA_CHANGES)
+    extract = inputs[SRC_MARA].selectExpr("*", "BIGINT(NULL) AS last_change_id")
     staging = UpsertTable(folder / SRC_MARA.name, extract, "matnr")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -95,8 +95,11 @@ def upsert_staging(
             rejected = batch.where("reason IS NOT NULL").select(*feed.columns, "reason")
             publish(rejected, folder / "quarantine", f"batch={batch_id}")
 
-    parts = [latest_changes(feed, "matnr", SRC_MARA.columns), unusable_changes(feed, "matnr")]
-    pace.run(union_all(parts, fill_missing=True), folder, store)
+    # An unusable change is a key of its own, and is passed on only when it first arrives.
+    changes = with_batch_time(feed).withColumn("reason", rejection("matnr"))
+    keyed = changes.selectExpr("*", "IF(reason IS NULL, NULL, change_id) AS rejected_id")
+    latest = latest_per_key(keyed, ["matnr", "rejected_id"], CHANGE_ORDER, is_new())
+    pace.run(latest.where("reason IS NULL OR is_new"), folder, store)
     return staging.read()
 
 
@@ -107,8 +110,9 @@ def open_differences(
 
     A finding is ``missing``, ``extra`` or ``mismatch``, and leaves the list once it is settled.
     """
-    folder = state_folder(spark, "open_differences", output_dir)
-    feeds = pace.read(spark, data_dir, SRC_MARA_CHANGES, MARA_CHANGES)
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "open_differences", output_dir)
+    feeds = pace.read(inputs, SRC_MARA_CHANGES), pace.read(inputs, MARA_CHANGES)
     weights = [
         F.when(states.is_live(side), F.col(f"{side}.ntgew")).alias(f"{side}_weight")
         for side in SIDES
@@ -135,9 +139,10 @@ def change_delivery(
     The state holds only a change's earliest copy, however many it has. That settles the verdict
     unless the copy is too early to count; only then are the others fetched from ``copies``.
     """
-    folder = state_folder(spark, "change_delivery", output_dir)
-    source_feed, target_feed = pace.read(spark, data_dir, SRC_MARA_CHANGES, MARA_CHANGES)
-    sources = source_feed.select("change_id", F.struct("changed_at", "matnr", "ntgew").alias("source"))
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "change_delivery", output_dir)
+    source_feed, target_feed = pace.read(inputs, SRC_MARA_CHANGES), pace.read(inputs, MARA_CHANGES)
+    sources = source_feed.selectExpr("change_id", "struct(changed_at, matnr, ntgew) AS source")
     copies = target_feed.where("src_change_id IS NOT NULL").select(
         F.col("src_change_id").alias("change_id"), F.struct(*CHANGE_ORDER, "ntgew").alias("copy")
     )

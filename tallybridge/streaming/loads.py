@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.model import EXTRACT_LINES, MAKT, MARA, MARC, TARGETS
-from tallybridge.operators.checks import SCORECARD_COLUMNS, Unique, check_labels
+from tallybridge.model import EXTRACT_LINES, MAKT, MARA, MARC, TARGETS, Table
+from tallybridge.operators.checks import LABEL_COLUMNS, SCORECARD_SCHEMA, labels_at
 from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.operators.rules import Unique
 from tallybridge.operators.tally import tally
 from tallybridge.plans.quality.standard import ROW_CHECKS, STANDARD_CHECKS
 from tallybridge.sources.extract_lines import (
@@ -17,13 +18,18 @@ from tallybridge.sources.extract_lines import (
     stage_records,
     without_headers,
 )
-from tallybridge.sources.folders import state_folder
+from tallybridge.sources.inputs import Inputs
+from tallybridge.sources.outputs import state_folder
 from tallybridge.streaming.queries import Pace, cached, first_arrivals
 from tallybridge.streaming.sinks import RunningTotals, UpsertTable
 
 KEY_CHECKS = tuple(check for check in STANDARD_CHECKS if isinstance(check.rule, Unique))
 LIVE_CHECKS = ROW_CHECKS + KEY_CHECKS
 
+LOAD_LOG_SCHEMA = """
+    file_name string, table_name string, lines_loaded long, lines_rejected long,
+    repeats_skipped long"""
+
 
 def ingest_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -33,22 +39,21 @@ def ingest_extracts(
     Loaded records are appended to four staging tables and rejected lines to the quarantine. A line
     that comes again, however late, is only counted as skipped.
     """
-    folder = state_folder(spark, "ingest_extracts", output_dir)
-    (lines,) = pace.read(spark, data_dir, EXTRACT_LINES)
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "ingest_extracts", output_dir)
+    lines = pace.read(inputs, EXTRACT_LINES)
     of_file = ["file_name", "table_name"]
-    schema = (
-        "file_name string, table_name string,"
-        " lines_loaded long, lines_rejected long, repeats_skipped long"
-    )
-    load_log = RunningTotals(folder / "load_log", literal_frame(spark, [], schema), of_file)
+    no_files = literal_frame(spark, [], LOAD_LOG_SCHEMA)
+    load_log = RunningTotals(folder / "load_log", no_files, of_file)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_record = f"line_no != {HEADER_LINE}"
         with cached(parse_lines(batch)) as parsed:
-            amounts = parsed.groupBy(of_file).agg(
-                F.expr(f"count_if({is_record} AND status = '{LOADED}') AS lines_loaded"),
-                F.expr(f"count_if({is_record} AND status != '{LOADED}') AS lines_rejected"),
-                F.expr("count_if(line_no IS NULL) - count(line_no) AS repeats_skipped"),
+            amounts = parsed.selectExpr(
+                *of_file,
+                f"BIGINT({is_record} AND status = '{LOADED}') AS lines_loaded",
+                f"BIGINT({is_record} AND status != '{LOADED}') AS lines_rejected",
+                "IF(line_no IS NULL, 1L, -1L) AS repeats_skipped",
             )
             load_log.add(amounts, batch_id)
             stage_records(without_headers(parsed), folder, part=f"batch={batch_id}")
@@ -66,36 +71,51 @@ def live_scorecard(
 
     Every row counts against its uniqueness check, and the first arrival of its key takes that back.
     """
-    folder = state_folder(spark, "live_scorecard", output_dir)
-    number = {check: position for position, check in enumerate(LIVE_CHECKS)}
-    amounts, keys = [], []
-    for table, rows in zip(TARGETS, pace.read(spark, data_dir, *TARGETS)):
-        outcomes = []
-        for check in (check for check in LIVE_CHECKS if check.rule.table == table.name):
-            rule = F.lit(number[check]).alias("rule")
-            fails = F.lit(True) if check in KEY_CHECKS else check.rule.fails()
-            outcomes.append(F.struct(rule, fails.cast("int").alias("failed")))
-            if check in KEY_CHECKS:
-                key = [F.col(name).alias(f"key_{n}") for n, name in enumerate(check.rule.columns)]
-                keys.append(rows.select(rule, *key))
-        amounts.append(rows.select(F.inline(F.array(outcomes)), F.lit(1).alias("total")))
-    new_keys = first_arrivals(union_all(keys, fill_missing=True))
-    amounts.append(new_keys.selectExpr("rule", "-1 AS failed", "0 AS total"))
-
-    labels = check_labels(spark, LIVE_CHECKS)
-    zeros = labels.selectExpr("*", "0L AS total_records", "0L AS failed_records")
-    scores = RunningTotals(folder / "scorecard", zeros.drop("rule"), SCORECARD_COLUMNS[:3])
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "live_scorecard", output_dir)
+    zeros = literal_frame(spark, [(*check.labels, 0, 0) for check in LIVE_CHECKS], SCORECARD_SCHEMA)
+    scores = RunningTotals(folder / "scorecard", zeros, LABEL_COLUMNS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("rule").agg(
-            F.sum("total").alias("total_records"), F.sum("failed").alias("failed_records")
+        amounts = (
+            batch.groupBy("checks", "failures")
+            .agg(F.expr("sum(IF(failures IS NULL, 1, copies)) AS facts"))
+            .selectExpr("*", f"explode(sequence(0, {len(LIVE_CHECKS) - 1})) AS position")
+            .where("getbit(checks, position) = 1")
+            .select(
+                *labels_at(F.col("position"), LIVE_CHECKS),
+                F.expr("IF(failures IS NULL, 0, facts) AS total_records"),
+                F.expr("facts * nvl(getbit(failures, position), -1) AS failed_records"),
+            )
         )
-        scores.add(labels.join(sums, "rule").drop("rule"), batch_id)
+        scores.add(amounts, batch_id)
 
-    pace.run(union_all(amounts), folder, store)
+    facts = union_all(_facts(pace.read(inputs, table), table) for table in TARGETS)
+    pace.run(first_arrivals(facts), folder, store)
     return scores.read()
 
 
+def _facts(rows: DataFrame, table: Table) -> DataFrame:
+    """What each row tells about its ``checks``: its ``failures``, and separately its key.
+
+    Sets of checks are bits, by position in LIVE_CHECKS. Failures carry the time of their batch, so
+    they arrive for the first time in every batch, whereas a key does so only once.
+    """
+    own = {1 << n: check for n, check in enumerate(LIVE_CHECKS) if check.rule.table == table.name}
+    failures = sum(
+        F.lit(bit) if check in KEY_CHECKS else F.when(check.rule.fails(), bit).otherwise(0)
+        for bit, check in own.items()
+    )
+    facts = [f"{sum(own)}, failures, current_timestamp(), STRING(NULL), STRING(NULL)"]
+    for bit, check in own.items():
+        if check in KEY_CHECKS:
+            key1, key2 = (*check.rule.columns, "NULL")[:2]
+            facts.append(f"{bit}, NULL, NULL, {key1}, {key2}")
+    return rows.withColumn("failures", failures).selectExpr(
+        f"stack({len(facts)}, {', '.join(facts)}) AS (checks, failures, batch_time, key1, key2)"
+    )
+
+
 def orphan_watch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -104,15 +124,16 @@ def orphan_watch(
     Children and parents may load in any order: a parent clears its children however late it comes.
     Children without a material number wait for ever.
     """
-    folder = state_folder(spark, "orphan_watch", output_dir)
-    materials, texts, plant_rows = pace.read(spark, data_dir, MARA, MAKT, MARC)
+    inputs = Inputs(spark, data_dir)
+    folder = state_folder(inputs, "orphan_watch", output_dir)
     counts = tally(
         ["matnr"],
-        waiting_texts=texts,
-        waiting_plant_rows=plant_rows,
-        parents=materials.where("matnr IS NOT NULL"),
+        waiting_texts=pace.read(inputs, MAKT),
+        waiting_plant_rows=pace.read(inputs, MARC),
+        parents=pace.read(inputs, MARA).where("matnr IS NOT NULL"),
     )
+    updates = counts.withColumn("removed", F.col("parents") > 0).drop("parents")
     schema = "matnr string, waiting_texts long, waiting_plant_rows long"
     orphans = UpsertTable(folder / "open_orphans", literal_frame(spark, [], schema), "matnr")
-    pace.run(counts.selectExpr("* EXCEPT (parents)", "parents > 0 AS removed"), folder, orphans.upsert)
+    pace.run(updates, folder, orphans.upsert)
     return orphans.read()

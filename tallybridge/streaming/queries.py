@@ -7,13 +7,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.model import Table
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
 
+Sink = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -35,23 +37,23 @@ class Pace:
     files_per_batch: int = 1000
     poll_seconds: int | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-        inputs = Inputs(spark, data_dir)
-        return [inputs.stream(table, self.files_per_batch) for table in tables]
+    def read(self, inputs: Inputs, table: Table) -> DataFrame:
+        return inputs.stream(table, self.files_per_batch)
 
-    def run(self, stream: DataFrame, folder: Folder, sink: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, folder: Folder, sink: Sink) -> None:
         """Hand each batch's new and changed rows to ``sink``, with the batch's number.
 
         After a stop, the last batch can come again under the same number.
         """
-        polling = self.poll_seconds is not None
-        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if polling else {}
+        trigger = {"availableNow": True}
+        if self.poll_seconds is not None:
+            trigger = {"processingTime": f"{self.poll_seconds} seconds"}
         with _state_on_disk(stream.sparkSession):
             query = (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(sink)
                 .option("checkpointLocation", (folder / "checkpoint").path)
-                .trigger(**trigger or {"availableNow": True})
+                .trigger(**trigger)
                 .start()
             )
         try:
@@ -83,17 +85,21 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Prepare a stream for ``is_new``. Its current time is that of the batch, also in a replay."""
+    return stream.withColumn("_batch_time", F.current_timestamp())
+
+
+def is_new() -> Column:
+    """The aggregate ``is_new``: the group has been seen in one batch only, which is this one."""
+    return F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch in which it first arrives; nulls are equal.
+    """Each different row, nulls equal, in the batch where it first arrives, with its ``copies``.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
-    where they are read. In a stream the current time is that of the batch, so a row is new exactly
-    if it has been seen at one time only.
+    where they are read.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    seen = with_batch_time(stream).groupBy(stream.columns).agg(is_new(), F.expr("count(*) copies"))
+    return seen.where("is_new").drop("is_new")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybridge.operators.changes import latest_per_key
-from tallybridge.operators.skew import lookup_join
+from tallybridge.operators.frames import sums
+from tallybridge.operators.joins import lookup_join
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.stored_table import StoredTable
 
@@ -42,7 +42,7 @@ class RunningTotals:
         if batch_id <= self._table.version:
             return _skip(amounts)
         both = self.read().select(*self._keys, *self._sums).unionByName(amounts)
-        totals = both.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in self._sums))
+        totals = both.groupBy(self._keys).agg(*sums(*self._sums))
         self._table.replace(self._derive(totals), batch_id)
 
     def read(self) -> DataFrame:
@@ -88,12 +88,9 @@ class UpsertTable:
             .option("basePath", log.path)
             .parquet(*((log / f"version={version}").path for version in pending))
         )
-        # Wrapped in a struct, a null key joins with a null key.
-        wrapped = F.struct(self._key).alias("_wrapped")
-        updated = updates.select(wrapped).distinct()
-        untouched = lookup_join(rows.select("*", wrapped), updated, ["_wrapped"], "anti")
-        latest = latest_per_key(updates, [self._key], ["version"])
-        return untouched.drop("_wrapped").unionByName(self._kept(latest))
+        key = [self._key]
+        untouched = lookup_join(rows, updates.select(key).distinct(), key, "anti", nulls_equal=True)
+        return untouched.unionByName(self._kept(latest_per_key(updates, key, ["version"])))
 
     def _kept(self, updates: DataFrame) -> DataFrame:
         return updates.where("NOT removed").select(self._table.initial.columns)

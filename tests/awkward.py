@@ -12,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from math import inf, nan
 
 from tallybridge import model
-from tallybridge.plans.quality.custom import CUSTOMER, LINEITEM, ORDERS
+from tallybridge.plans.quality.orders import CUSTOMER, LINEITEM, ORDERS
 
 HOT_MATERIAL, HOT_CUSTOMER, HOT_ROWS = "000777", "0777", 2600
 
@@ -31,15 +31,18 @@ DATES = [
 ]
 TEXTS = [
     *("Größe café", "Ventil «Б» 弁", 'Pipe 1/2" ; "long"', "back\\slash\\", "two\nlines\r\n", "\\N"),
-    *("A description that runs on well past forty code points \U0001f527", "tab\there", "Do not use"),
-    *("", "   ", "\xa0", "null", None),
+    *("A description that runs on well past forty code points \U0001f527", "tab\there"),
+    *("Do not use", "", "   ", "\xa0", "null", None),
+]
+PLACES = [
+    *(("DE", "Ulm"), (" de", "ULM "), ("NA", "Åre")),
+    *(("USA", "Ulm"), (None, "Ulm"), ("D\xa0", "")),
 ]
-PLACES = [("DE", "Ulm"), (" de", "ULM "), ("NA", "Åre"), ("USA", "Ulm"), (None, "Ulm"), ("D\xa0", "")]
 START = datetime(2025, 3, 16, tzinfo=UTC)
 LAGS = [-9000, -300.000001, -300, -1, 0, 0.5, 45, 45, 3600, 3600.000001, 90_000]
 
 
-def build(seed: int = 5) -> dict[model.Table, list[tuple]]:
+def build(seed: int) -> dict[model.Table, list[tuple]]:
     rng = random.Random(seed)
     tables = {**_materials(rng), **_customers(rng), **_feeds(rng), **_orders(rng)}
     tables[model.EXTRACT_LINES] = _extract_lines(rng, tables)
@@ -52,7 +55,8 @@ def build(seed: int = 5) -> dict[model.Table, list[tuple]]:
 
 
 def _material(rng: random.Random, matnr: str | None, weights: list) -> tuple:
-    codes = (TYPES, ["M", "M", "C", None], ["G1", "G1", "G2", "", None], ["EA", "KG", "KG", " ", None])
+    groups, units = ["G1", "G1", "G2", "", None], ["EA", "KG", "KG", " ", None]
+    codes = (TYPES, ["M", "M", "C", None], groups, units)
     return (matnr, *map(rng.choice, codes), rng.choice(weights), rng.choice(DATES))
 
 
@@ -74,8 +78,9 @@ def _materials(rng: random.Random) -> dict:
     ]
     respelled = ["60", " 000063", "66", "066 ", "Ab-1", "00", "009999"]
     target += [_material(rng, number, WEIGHTS) for number in respelled]
-    source += [_material(rng, HOT_MATERIAL, ["4.75"] * 900 + ["4,7", None]) for _ in range(HOT_ROWS)]
-    target += [_material(rng, HOT_MATERIAL, [4.75] * 900 + [4.8, None]) for _ in range(HOT_ROWS)]
+    for _ in range(HOT_ROWS):
+        source.append(_material(rng, HOT_MATERIAL, ["4.75"] * 900 + ["4,7", None]))
+        target.append(_material(rng, HOT_MATERIAL, [4.75] * 900 + [4.8, None]))
 
     def text() -> str | None:
         base = rng.choice(TEXTS)
@@ -173,7 +178,8 @@ def _extract_lines(rng: random.Random, tables: dict) -> list[tuple]:
                 key, *rest = rng.choice(records)
                 key = rng.choice([key, key, f"NEW{line_no % 7}"])
                 line = ";".join(map(field, (key, *rest)))
-                broken = ["", f"{line};", line.partition(";")[2], f'"{line}', f'{line}"x', f' "{line}']
+                broken = ["", f"{line};", line.partition(";")[2]]
+                broken += [f'"{line}', f'{line}"x', f' "{line}']
                 lines.append((file_name, line_no, target.label, rng.choice([line] * 20 + broken)))
     lines += [("stray.csv", n, name, "") for n, name in enumerate(["NOTES", "NOTES", "mara"], 1)]
     return [*lines, ("only_header.csv", 1, "MARA", "x"), ("nulls.csv", 7, "MARA", ";;;;;;")]

@@ -1,4 +1,4 @@
-"""The session and the input folders that all tests share."""
+"""The sessions and the input folders that all tests share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallybridge.session import build_session, concurrently
 from tests import awkward
@@ -14,11 +15,12 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -28,6 +30,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark) -> SparkSession:
+    """A session that treats small tables like large ones: no broadcast, no merged partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -38,9 +50,14 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_rows() -> dict:
-    return awkward.build()
+    return awkward.build(seed=5)
 
 
 @pytest.fixture(scope="session")
@@ -54,17 +71,19 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def on_every_input(spark, sample_dir, awkward_dir, empty_dir) -> Callable:
-    """Runs a verification on ordinary, awkward and empty tables."""
+def on_every_input(spark, shuffling, sample_dir, awkward_dir, empty_dir, tmp_path_factory):
+    """Runs a verification on ordinary, awkward and empty tables, and once more with shuffles."""
+    shuffled_dir = write_tables(tmp_path_factory.mktemp("shuffled"), awkward.build(seed=6), files=3)
+    cases = {sample_dir: spark, awkward_dir: spark, empty_dir: spark, shuffled_dir: shuffling}
 
-    def run(verify: Callable[[str], None]) -> None:
+    def run(verify: Callable[[SparkSession, str], None]) -> None:
         def named(data_dir: str) -> None:
             try:
-                verify(data_dir)
+                verify(cases[data_dir], data_dir)
             except Exception as error:
                 error.add_note(f"Input: {data_dir}")
                 raise
 
-        concurrently(spark, named, (sample_dir, awkward_dir, empty_dir))
+        concurrently(spark, named, cases)
 
     return run

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -10,10 +11,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallybridge import model
-from tallybridge.plans.quality.custom import CUSTOMER, LINEITEM, ORDERS
+from tallybridge.plans.quality.orders import CUSTOMER, LINEITEM, ORDERS
+from tallybridge.plans.sql import PARSED_LINES
+from tallybridge.sources.inputs import Inputs
 
 ALL_TABLES = (
     *model.MASTER_TABLES,
@@ -33,7 +37,10 @@ def add_file(folder: Path, table: model.Table, rows: Iterable[Sequence]) -> None
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     data = pa.Table.from_pylist(records, to_arrow_schema(table.schema))
-    pq.write_table(data, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # Spark ignores a name with a leading underscore, so no stream sees a file half written.
+    pq.write_table(data, target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path, rows: Mapping[model.Table, Sequence], files: int = 1) -> str:
@@ -56,6 +63,24 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def stored(folder: Path) -> pa.Table:
+    """The Parquet files below a folder, read without Spark and without partition columns."""
+    files = [str(path) for path in folder.rglob("*.parquet") if path.is_file()]
+    return pq.read_table(files, partitioning=None) if files else pa.table({})
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan with which the result was computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(frame.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on how they came."""
     if isinstance(result, DataFrame):
@@ -81,6 +106,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     assert_same_rows(actual, expected)
 
 
+def assert_lines_are_staged_once(spark, data_dir: Path, output: Path) -> None:
+    """The staging tables and the quarantine hold each extract line exactly once."""
+    staging = Inputs(spark, output / "staging")
+    for target, source in model.SOURCE_OF.items():
+        loaded = f"{PARSED_LINES} WHERE status = 'loaded' AND table_name = '{target.label}'"
+        records = query(data_dir, f"SELECT fields FROM {loaded}")["fields"].to_pylist()
+        assert_same_rows(staging[source], records)
+    rejected = f"SELECT file_name, line_no, status FROM {PARSED_LINES} WHERE status != 'loaded'"
+    quarantine = stored(output / "quarantine").select(["file_name", "line_no", "reason"])
+    assert_same_rows(quarantine, query(data_dir, rejected))
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, list):
         return (True, repr(value))

@@ -10,10 +10,30 @@ from tallybridge.plans.matching import duplicates, renumbering
 from tallybridge.plans.matching import sql as matching_sql
 from tallybridge.plans.merge import materials as merges
 from tallybridge.plans.merge import sql as merge_sql
-from tallybridge.plans.quality import cleansing, custom, diagnosis, profile, scorecard
+from tallybridge.plans.merge import versions
+from tallybridge.plans.quality import (
+    cleansing,
+    deliveries,
+    diagnosis,
+    orders,
+    plausibility,
+    profile,
+    rule_table,
+    scorecard,
+    sql_checks,
+)
 from tallybridge.plans.quality import history as quality_history
 from tallybridge.plans.quality import sql as quality_sql
-from tallybridge.plans.reconcile import causes, findings, history, keys, totals, values
+from tallybridge.plans.reconcile import (
+    audit,
+    causes,
+    findings,
+    history,
+    keys,
+    totals,
+    values,
+    weights,
+)
 from tallybridge.plans.reconcile import sql as reconcile_sql
 from tallybridge.plans.run import full_run
 from tallybridge.plans.run import sql as run_sql
@@ -46,7 +66,7 @@ STATEMENTS = {
     values.field_differences: reconcile_sql.FIELD_DIFFERENCES,
     values.column_match_rates: reconcile_sql.COLUMN_MATCH_RATES,
     values.code_transitions: reconcile_sql.CODE_TRANSITIONS,
-    values.weight_mismatch_causes: reconcile_sql.WEIGHT_MISMATCH_CAUSES,
+    weights.mismatch_causes: reconcile_sql.WEIGHT_MISMATCH_CAUSES,
     values.description_differences: reconcile_sql.DESCRIPTION_DIFFERENCES,
     totals.control_totals: reconcile_sql.CONTROL_TOTALS,
     totals.row_surplus: reconcile_sql.ROW_SURPLUS,
@@ -63,9 +83,9 @@ STATEMENTS = {
     scorecard.overall_score: quality_sql.OVERALL_SCORE,
     scorecard.source_readiness: quality_sql.SOURCE_READINESS,
     scorecard.scores_by_segment: quality_sql.SCORES_BY_SEGMENT,
-    custom.scorecard_with_sql_checks: quality_sql.SCORECARD_WITH_PLANT_KEY,
-    custom.rule_table: quality_sql.RULE_RESULTS,
-    custom.order_table_checks: quality_sql.ORDER_TABLE_CHECKS,
+    sql_checks.scorecard_with_sql_checks: quality_sql.SCORECARD_WITH_PLANT_KEY,
+    rule_table.run_rule_table: quality_sql.RULE_RESULTS,
+    orders.order_table_checks: quality_sql.ORDER_TABLE_CHECKS,
     profile.column_profile: quality_sql.COLUMN_PROFILE,
     profile.value_patterns: quality_sql.VALUE_PATTERNS,
     diagnosis.failed_records: quality_sql.FAILED_RECORDS,
@@ -73,11 +93,17 @@ STATEMENTS = {
     diagnosis.orphan_causes: quality_sql.ORPHAN_CAUSES,
     diagnosis.materials_without_children: quality_sql.MATERIALS_WITHOUT_CHILDREN,
     diagnosis.plant_hotspots: quality_sql.PLANT_HOTSPOTS,
-    diagnosis.weight_outliers: quality_sql.WEIGHT_OUTLIERS,
+    plausibility.weight_outliers: quality_sql.WEIGHT_OUTLIERS,
     quality_history.run_comparison: quality_sql.RUN_COMPARISON,
     quality_history.defect_episodes: quality_sql.DEFECT_EPISODES,
     cleansing.clean_and_quarantine: quality_sql.CLEANSING_OUTCOMES,
     cleansing.dedupe_materials: quality_sql.DEDUPLICATED_MATERIALS,
+    audit.reload_extract: reconcile_sql.RELOAD_COUNTS,
+    audit.untraced_changes: reconcile_sql.UNTRACED_CHANGES,
+    versions.material_versions: merge_sql.MATERIAL_VERSIONS,
+    plausibility.country_conflicts: quality_sql.COUNTRY_CONFLICTS,
+    deliveries.extract_file_scores: quality_sql.EXTRACT_FILE_SCORES,
+    deliveries.feed_health: quality_sql.FEED_HEALTH,
     samples.audit_sample: estimates_sql.AUDIT_SAMPLE,
     loads.ingest_extracts: streaming_sql.LOAD_LOG,
     loads.live_scorecard: streaming_sql.LIVE_SCORECARD,
@@ -90,5 +116,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, on_every_input, job):
-    on_every_input(lambda folder: assert_matches_sql(job(spark, folder), folder, STATEMENTS[job]))
+def test_job_agrees_with_its_sql(on_every_input, job):
+    def verify(spark, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+
+    on_every_input(verify)
