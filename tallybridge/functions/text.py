@@ -25,7 +25,8 @@ def without_spaces(text: Column | str) -> Column:
 
 def plain_key(key: Column | str) -> Column:
     """A key without what loads tend to change: outer spaces, ASCII case and leading zeros."""
-    return F.ltrim(F.translate(F.trim(key), ascii_lowercase, ascii_uppercase), F.lit("0"))
+    bare = F.ltrim(F.trim(key), F.lit("0"))
+    return F.translate(bare, ascii_lowercase, ascii_uppercase)
 
 
 def value_pattern(text: Column | str) -> Column:

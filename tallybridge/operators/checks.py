@@ -29,8 +29,6 @@ SCORECARD_COLUMNS = LABEL_COLUMNS + COUNT_COLUMNS
 
 # Every shuffled key carries as many counters as the fullest tally, so a full one is not extended.
 COUNTERS_PER_TALLY = 8
-# With more rules than this, keys that have the same counts are merged before rules look at them.
-MANY_RULES = 40
 
 
 @dataclass(frozen=True)
@@ -77,13 +75,10 @@ def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> Da
         failed = " + ".join(tally.sum_of(term.failed, term) for tally, term in placed)
         results.append(f"struct({position} AS rule, {total} AS total, {failed} AS failed)")
 
-    per_key = _take(tallies, tables)
-    if len(rules) > MANY_RULES:
-        per_key = collapse(per_key, "keys")
-    else:
-        per_key = per_key.withColumn("keys", F.lit(1))
+    # Keys with the same counts are merged first, so the rules' arithmetic runs on few rows.
+    merged = collapse(_take(tallies, tables), "keys")
     # An aggregate without groups has its one row even if there is no input.
-    one_row = per_key.selectExpr(f"array({', '.join(results)}) AS results")
+    one_row = merged.selectExpr(f"array({', '.join(results)}) AS results")
     return one_row.selectExpr("inline(results) AS (rule, total_records, failed_records)")
 
 

@@ -98,4 +98,6 @@ def _roots_within_chunks(links: DataFrame, seed: int, links_per_chunk: int) -> D
 
     node_type = dict(links.dtypes)["a"]
     ranked = links.selectExpr("*", *(f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab"))
-    return ranked.mapInArrow(contract, f"node {node_type}, root {node_type}, rank long")
+    # Sorted, so that a task that is run again after a lost executor cuts the same chunks.
+    in_order = ranked.sortWithinPartitions("rank_a", "a", "b")
+    return in_order.mapInArrow(contract, f"node {node_type}, root {node_type}, rank long")

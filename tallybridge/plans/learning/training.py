@@ -15,7 +15,7 @@ HELD_OUT_ENDINGS = ("0", "5")
 TRAIN, HELD_OUT, TO_FILL = "train", "held_out", "to_fill"
 
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 
 def role(key: str, is_labelled: Column, unlabelled: str = TO_FILL) -> Column:

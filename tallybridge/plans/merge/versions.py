@@ -29,10 +29,10 @@ def material_versions(
 
     first_changes = feed.groupBy("matnr").agg(F.min("changed_at").alias("valid_to"))
     originals = lookup_join(inputs[MARA], first_changes, ["matnr"])
-    # A change that is followed at the same moment, by another or by its own repeated delivery,
-    # never held.
+    changes = feed.select(*MARA.columns, "op", *CHANGE_ORDER).distinct()
+    # A change that another follows at the same moment never held.
     changed = (
-        with_successor(feed.select(*MARA.columns, "op", *CHANGE_ORDER), ["matnr"], CHANGE_ORDER)
+        with_successor(changes, ["matnr"], CHANGE_ORDER)
         .where(f"op != '{DELETE}' AND NOT changed_at <=> successor.changed_at")
         .selectExpr(
             *MARA.columns, "change_id", "changed_at AS valid_from", "successor.changed_at valid_to"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,8 @@ from tallybridge.operators.frames import labelled, union_all
 from tallybridge.plans.quality.scorecard import SCORECARD_VIEW
 from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES, score_inputs
 from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
-from tallybridge.plans.run.report import time_stamp, write_report
-from tallybridge.session import concurrently, together
+from tallybridge.plans.run.report import Report, time_stamp
+from tallybridge.session import together
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.outputs import output_folder, publish, publish_tables
@@ -62,31 +61,29 @@ class Run:
 
     def _reconcile_and_score(self) -> None:
         source, target = self._tables[SRC_MARA], self._tables[MARA]
-        self._publish(
-            checks=lambda: score_inputs(self._tables),
-            missing=lambda: missing_materials(source, target),
-            mismatches=lambda: weight_mismatches(source, target),
-            rowcounts=lambda: count_rows(self._tables),
+        together(
+            self.folder.spark,
+            lambda: self._publish("checks", score_inputs(self._tables)),
+            lambda: self._publish("missing", missing_materials(source, target)),
+            lambda: self._publish("mismatches", weight_mismatches(source, target)),
+            lambda: self._publish("rowcounts", count_rows(self._tables)),
         )
         self.published["checks"].createOrReplaceTempView(SCORECARD_VIEW)
 
     def _roll_up_and_report(self) -> None:
-        parts = {n: self.published[n] for n in ("checks", "missing", "mismatches", "rowcounts")}
-        checks = parts["checks"].coalesce(1)
+        report, checks = Report(self.folder), self.published["checks"]
         together(
             self.folder.spark,
-            lambda: write_report(self.folder, self.run_time, **parts),
-            lambda: self._publish(
-                dimensions=lambda: rollups.by_dimension(checks),
-                overall=lambda: rollups.overall(checks),
-            ),
+            lambda: self._publish("dimensions", rollups.by_dimension(checks)),
+            lambda: self._publish("overall", rollups.overall(checks)),
+            lambda: report.write_scores(checks, self.run_time),
+            lambda: report.write("missing", self.published["missing"]),
+            lambda: report.write("mismatches", self.published["mismatches"]),
+            lambda: report.write("rowcounts", self.published["rowcounts"]),
         )
 
-    def _publish(self, **datasets: Callable[[], DataFrame]) -> None:
-        def write(name: str) -> DataFrame:
-            return publish(datasets[name](), self.folder, name)
-
-        self.published |= zip(datasets, concurrently(self.folder.spark, write, datasets))
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        self.published[name] = publish(rows, self.folder, name)
 
     def _set_status(self, status: str) -> None:
         record = {"status": status, "run_time": time_stamp(self.run_time)}

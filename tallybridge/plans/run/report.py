@@ -1,8 +1,4 @@
-"""The report: seven sections, published as JSON for a dashboard.
-
-Each section is a folder of JSON lines, so the two defect lists can be as long as they are and are
-written and read in parallel.
-"""
+"""The report: seven sections, published as JSON for a dashboard."""
 
 from __future__ import annotations
 
@@ -35,54 +31,53 @@ ENTRY_NAMES = {
     "mismatches": "MATNR",
     "rowcounts": "table_name",
 }
+MEMBER_NAMES = {"matnr": "MATNR", "mtart": "MTART"}
 
 
 def time_stamp(moment: datetime) -> str:
     return f"{moment.astimezone(UTC):%Y-%m-%d %H:%M} UTC"
 
 
-def write_report(
-    folder: Folder,
-    run_time: datetime,
-    checks: DataFrame,
-    missing: DataFrame,
-    mismatches: DataFrame,
-    rowcounts: DataFrame,
-) -> None:
-    """Replace the report in ``folder``."""
-    spark = folder.spark
-    # One row per check: in a single partition, the roll-ups need no shuffle and keep their order.
-    checks = checks.coalesce(1)
-    sections = {
-        "generated_at": literal_frame(spark, [(time_stamp(run_time),)], "generated_at string"),
-        "overall": rollups.overall(checks).selectExpr("overall_quality_pct AS overall"),
-        "dimensions": rollups.by_dimension(checks).drop("band", "worst_rank"),
-        "checks": rollups.by_check(checks).select(*SCORECARD_COLUMNS, "pass_rate_pct"),
-        "missing": missing.toDF("MATNR", "MTART"),
-        "mismatches": mismatches.withColumnRenamed("matnr", "MATNR"),
-        "rowcounts": rowcounts,
-    }
-
-    def write(name: str) -> None:
-        path = (folder / "report" / name).path
-        sections[name].write.json(path, mode="overwrite", ignoreNullFields=False)
-
-    concurrently(spark, write, sections)
-
-
-def read_report(folder: Folder) -> DataFrame:
-    """The report in ``folder``: each ``entry`` as JSON text, by ``section`` and ``entry_name``."""
-
-    def entries(section: str) -> DataFrame:
+class Report:
+    """The folder ``report`` of a job's output.
+
+    Each section is a folder of JSON lines, so the two defect lists can be as long as they are, and
+    are written and read in parallel.
+    """
+
+    def __init__(self, output: Folder) -> None:
+        self.folder = output / "report"
+
+    def write(self, section: str, rows: DataFrame) -> None:
+        """Replace one section by an object per row, in which nulls are spelled out."""
+        writer = rows.withColumnsRenamed(MEMBER_NAMES).write
+        writer.json((self.folder / section).path, mode="overwrite", ignoreNullFields=False)
+
+    def write_scores(self, checks: DataFrame, run_time: datetime) -> None:
+        """Replace the run time and the three sections that follow from a stored scorecard."""
+        spark = self.folder.spark
+        # One row per check: in one partition, the roll-ups need no shuffle and keep their order.
+        checks = checks.coalesce(1)
+        sections = {
+            "generated_at": literal_frame(spark, [(time_stamp(run_time),)], "generated_at string"),
+            "overall": rollups.overall(checks).selectExpr("overall_quality_pct AS overall"),
+            "dimensions": rollups.by_dimension(checks).drop("band", "worst_rank"),
+            "checks": rollups.by_check(checks).select(*SCORECARD_COLUMNS, "pass_rate_pct"),
+        }
+        concurrently(spark, lambda section: self.write(section, sections[section]), sections)
+
+    def read(self) -> DataFrame:
+        """Each ``entry`` as the JSON text that was written, by ``section`` and ``entry_name``."""
+        return union_all(map(self._entries, ENTRY_NAMES))
+
+    def _entries(self, section: str) -> DataFrame:
         if member := ENTRY_NAMES[section]:
             name, entry = F.get_json_object("value", f"$.{member}"), F.col("value")
         else:
             name, entry = F.lit(None).cast("string"), F.regexp_extract("value", r":(.*)\}", 1)
-        lines = folder.spark.read.text((folder / "report" / section).path)
+        lines = self.folder.spark.read.text((self.folder / section).path)
         return lines.select(F.lit(section), name, entry).toDF("section", "entry_name", "entry")
 
-    return union_all(map(entries, ENTRY_NAMES))
-
 
 def report_document(
     spark: SparkSession,
@@ -96,14 +91,13 @@ def report_document(
     that the same input always gives the same report.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(inputs, "report_document", output_dir)
+    report = Report(output_folder(inputs, "report_document", output_dir))
     source, target = inputs[SRC_MARA], inputs[MARA]
-    checks, missing, mismatches, rowcounts = together(
+    together(
         spark,
-        lambda: materialize(score_inputs(inputs)),
-        lambda: missing_materials(source, target),
-        lambda: weight_mismatches(source, target),
-        lambda: count_rows(inputs),
+        lambda: report.write_scores(materialize(score_inputs(inputs)), run_time),
+        lambda: report.write("missing", missing_materials(source, target)),
+        lambda: report.write("mismatches", weight_mismatches(source, target)),
+        lambda: report.write("rowcounts", count_rows(inputs)),
     )
-    write_report(folder, run_time, checks, missing, mismatches, rowcounts)
-    return read_report(folder)
+    return report.read()

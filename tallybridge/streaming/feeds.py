@@ -154,25 +154,13 @@ def change_delivery(
     )
     no_verdicts = literal_frame(spark, [], _verdicts(earliest).schema)
     verdicts = UpsertTable(folder / "verdicts", no_verdicts, "change_id")
-    too_early = (_lag() < EARLIEST_LAG_SECONDS).eqNullSafe(True)
-
-    def with_next_copy(changes: DataFrame) -> DataFrame:
-        seen = spark.read.schema(copies.schema).parquet((folder / "copies").path)
-        later = lookup_join(seen.select(copies.columns), changes, ["change_id"], "inner")
-        return (
-            union_all([later.where(~too_early), changes], fill_missing=True)
-            .groupBy("change_id", "source")
-            .agg(F.min("copy").alias("copy"))
-        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             arrived = batch.where("source IS NULL").select(copies.columns)
             publish(arrived, folder / "copies", f"batch={batch_id}")
-            changes = batch.where("source IS NOT NULL")
-            unsettled = changes.where(too_early).drop("copy")
-            if not unsettled.isEmpty():
-                changes = with_next_copy(unsettled).unionByName(changes.where(~too_early))
+            all_copies = spark.read.schema(copies.schema).parquet((folder / "copies").path)
+            changes = _past_early_copies(batch.where("source IS NOT NULL"), all_copies)
             verdicts.upsert(_verdicts(changes).withColumn("removed", F.lit(False)), batch_id)
 
     pace.run(union_all([earliest, copies], fill_missing=True), folder, store)
@@ -183,6 +171,24 @@ def _lag() -> Column:
     return seconds_between("source.changed_at", "copy.changed_at")
 
 
+def _past_early_copies(changes: DataFrame, all_copies: DataFrame) -> DataFrame:
+    """Replace each ``copy`` that is too early to count by the first one that is not, or by null."""
+    too_early = (_lag() < EARLIEST_LAG_SECONDS).eqNullSafe(True)
+    unsettled = changes.where(too_early).drop("copy")
+    least, greatest = unsettled.selectExpr("min(change_id)", "max(change_id)").first()
+    if least is None:
+        return changes
+    # Numbers rise with time, so their range lets the scan skip most of the stored copies.
+    nearby = all_copies.where(F.col("change_id").between(least, greatest))
+    later = lookup_join(nearby, unsettled, ["change_id"], "inner").where(~too_early)
+    settled = (
+        union_all([later, unsettled], fill_missing=True)
+        .groupBy("change_id", "source")
+        .agg(F.min("copy").alias("copy"))
+    )
+    return settled.unionByName(changes.where(~too_early))
+
+
 def _verdicts(changes: DataFrame) -> DataFrame:
     timely = F.when(_lag().between(EARLIEST_LAG_SECONDS, LATEST_LAG_SECONDS), F.col("copy"))
     status = (

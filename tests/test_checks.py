@@ -1,11 +1,12 @@
 """Checks of one's own: as rules, as SQL text and as rows of the rules table."""
 
+import re
 from dataclasses import dataclass
 
 import pytest
 
 from tallybridge.model import DQ_RULES, MARC
-from tallybridge.operators.checks import MANY_RULES, Check, count_failures
+from tallybridge.operators.checks import Check, count_failures
 from tallybridge.operators.frames import literal_frame
 from tallybridge.operators.rules import ExistsIn, Matches, RowRule, TrimmedLength, Unique
 from tallybridge.plans.quality import rule_table, scorecard
@@ -22,7 +23,7 @@ class Even(RowRule):
 def test_standard_checks_scan_each_table_once_and_join_nothing(spark, sample_dir):
     plan = executed_plan(scorecard.pass_rates(spark, sample_dir))
     assert plan.count("FileScan") == 5
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r"Exchange hashpartitioning.*key_0", plan)) == 1
     assert "Join" not in plan
     assert not any(unchecked in plan for unchecked in ("werks", "dismm", "ersda", "ort01"))
 
@@ -41,10 +42,10 @@ def test_rules_on_any_names_and_types(spark):
 def test_many_rules_on_one_table(spark):
     lengths = [n % 7 for n in range(50)]
     tables = {"words": literal_frame(spark, [("x" * n,) for n in lengths], "word string")}
-    rules = [TrimmedLength("words", "word", n) for n in range(MANY_RULES)]
-    expected = [(n, 50, 50 - lengths.count(n)) for n in range(MANY_RULES)]
+    rules = [TrimmedLength("words", "word", n) for n in range(60)]
+    expected = [(n, 50, 50 - lengths.count(n)) for n in range(60)]
     counts = count_failures([*rules, Unique("words", ("word",))], tables)
-    assert_same_rows(counts, [*expected, (MANY_RULES, 50, 43)])
+    assert_same_rows(counts, [*expected, (60, 50, 43)])
 
 
 def test_view_shows_the_latest_scorecard(spark, awkward_dir, empty_dir, tmp_path):
