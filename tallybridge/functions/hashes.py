@@ -1,4 +1,4 @@
-"""Checksums of whole sets of rows."""
+"""Fingerprints of rows and of whole sets of rows. As in comparisons, -0 equals 0."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Spark's own passes over nulls, so where they are is added."""
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
+
+
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that is equal for groups that hold the same rows equally often, in any order.
 
-    It adds up a 64-bit hash of each row, so other groups agree only by negligible chance. As in
-    comparisons, -0 equals 0.
+    It adds up the hashes of the rows, so other groups agree only by negligible chance.
     """
-    # Spark's hash passes over nulls, so where they are is hashed as well.
-    row_hash = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
-    return F.expr(f"md5(concat_ws(':', count(*), sum(CAST({row_hash} AS DECIMAL(20, 0)))))")
+    total = F.sum(row_hash(columns).cast("decimal(20,0)"))
+    return F.md5(F.concat_ws(":", F.count("*"), total))

@@ -23,7 +23,7 @@ from tallybridge.plans.quality import history as quality_history
 from tallybridge.plans.reconcile import audit, causes, findings, keys, totals, values, weights
 from tallybridge.plans.reconcile import history as change_history
 from tallybridge.plans.run import full_run, report
-from tallybridge.streaming import feeds, loads
+from tallybridge.streaming import delivery, feeds, loads
 
 JOBS = {
     "full_run": full_run.full_run,
@@ -95,7 +95,7 @@ JOBS = {
     "stream_scorecard": loads.live_scorecard,
     "stream_orphan_watch": loads.orphan_watch,
     "stream_daily_pass_rates": feeds.daily_pass_rates,
-    "stream_change_delivery": feeds.change_delivery,
+    "stream_change_delivery": delivery.change_delivery,
     "stream_upsert_staging": feeds.upsert_staging,
     "stream_open_differences": feeds.open_differences,
     "approx_key_overlap": sketches.key_overlap,

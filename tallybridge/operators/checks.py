@@ -4,6 +4,12 @@ Rules are arithmetic on row counts per key. Rules that count by the same key sha
 all tallies are taken by a single aggregation: each table is scanned once, and each of its rows is
 entered in the tallies that count that table. There is no join, so repeated and hot keys cost no
 more than other rows.
+
+For example, "parents are unique" and "children have a parent" share one tally:
+
+    key   parent rows   child rows   repeated parents   orphans
+    A     2             5            1                  0
+    B     0             3            0                  3
 """
 
 from __future__ import annotations
@@ -86,7 +92,8 @@ def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> Da
 class _Tally:
     """Counts that are taken side by side for each value of one key.
 
-    ``slots`` names the columns of the shared aggregation that hold the key, with their types.
+    ``subject`` is the key's columns or, where whole tables are counted, the table. ``slots`` names
+    the columns of the shared aggregation that hold the key, with their types.
     """
 
     number: int

@@ -10,6 +10,7 @@ Components at Scale via Local Contractions", 2018). Every pass is written to the
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -31,11 +32,11 @@ def clusters(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFr
     """
     # A node has one row per chunk here, however many links it has.
     own_roots = Window.partitionBy(F.hash("node"), "node").orderBy("rank", "root")
-    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     moves = []
     for seed in count():
         found = materialize(
-            _roots_within_chunks(links.distinct(), seed, links_per_chunk)
+            _roots_within_chunks(links, seed, links_per_chunk)
             .select(
                 "node",
                 "root",
@@ -46,8 +47,11 @@ def clusters(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFr
         )
         moves.append(found.where("is_move").select("node", "to"))
         links = found.where("NOT is_move").selectExpr("root AS a", "to AS b")
-        if links.isEmpty():
+        remaining = links.count()
+        if not remaining:
             break
+        # Fuller chunks contract further, so the tasks get fewer as the links do.
+        links = links.distinct().coalesce(math.ceil(2 * remaining / links_per_chunk))
 
     members = moves.pop()
     while moves:
@@ -68,6 +72,7 @@ def _roots_within_chunks(links: DataFrame, seed: int, links_per_chunk: int) -> D
         import pyarrow as pa
 
         def roots(chunk):
+            # Number the chunk's nodes from 0 in the order of their ranks.
             table = pa.Table.from_batches(chunk)
             ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
             ranks = np.empty(len(ends.dictionary), np.int64)
@@ -75,6 +80,7 @@ def _roots_within_chunks(links: DataFrame, seed: int, links_per_chunk: int) -> D
             by_rank = np.argsort(ranks)
             a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
 
+            # Hook each link's higher root under its lower one, until no link joins two roots.
             root = np.arange(len(ranks))
             while len(a):
                 np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

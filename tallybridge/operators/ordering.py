@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallybridge.session import shuffle_partitions
 from tallybridge.sources.scratch import materialize
 
 
@@ -21,8 +20,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark samples the boundaries anew in every job, so what is derived from this must be
     materialized before it is used twice.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return ranges.withColumn("_range", F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
 
 def sum_before(amount: Column | str, window: WindowSpec) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.hashes import row_hash
 from tallybridge.functions.text import folded
 from tallybridge.model import DECLARED_LENGTHS, KNA1, SRC_KNA1
 from tallybridge.operators.joins import lookup_join
@@ -27,13 +28,7 @@ CONVINCING = 0.5
 MAX_EDITS = 3
 
 # The sets of fields in which two records can agree exactly.
-AGREEMENTS = (
-    ("name", "city", "country"),
-    ("name", "city"),
-    ("name", "country"),
-    ("name",),
-    ("stored_name", "city"),
-)
+AGREEMENTS = (("as_written",), ("stored_name", "city"), ("name",))
 _SOLE_CUSTOMER = "IF(min(kunnr) = max(kunnr), min(kunnr), NULL) AS target"
 
 
@@ -75,8 +70,12 @@ def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
-    """The evidence in folded form; ``stored_name`` is the name as a strict target would keep it."""
+    """The evidence as it is written, gaps included, and field by field in folded form.
+
+    ``stored_name`` is the name as a target that enforces the declared length would keep it.
+    """
     fields = {
+        "as_written": row_hash(KNA1.attributes),
         "name": folded("name1"),
         "stored_name": folded(F.substring("name1", 1, DECLARED_LENGTHS["name1"])),
         "city": folded("ort01"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import is_iso_date
@@ -23,15 +23,14 @@ from tallybridge.sources.scratch import materialize
 # Words are hashed to this many numbers, which also bounds what is gathered for one material.
 WORD_BUCKETS = 2**16
 
-# Ever narrower classes of materials, each of which refines the weight estimate of the one before.
-WEIGHT_CLASSES = (
-    (),
-    ("mtart", "meins"),
-    ("matkl",),
-    ("matkl", "mtart", "mbrsh"),
-)
-# A class needs this many materials to count as much as the wider class before it.
-CLASS_PRIOR_ROWS = (0, 2, 0.5, 8)
+# Ever narrower classes of materials, each of which refines the weight estimate of the one before,
+# with the number of materials at which a class counts as much as that estimate.
+WEIGHT_CLASSES = {
+    (): 0,
+    ("mtart", "meins"): 2,
+    ("matkl",): 0.5,
+    ("matkl", "mtart", "mbrsh"): 8,
+}
 # Keeps an estimate finite and above zero as an 8-byte float.
 MAX_LOG_WEIGHT = 700
 
@@ -63,7 +62,8 @@ def suggest_material_types(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_BUCKETS)
-    examples, wanted = (materials.where(f"role {test} '{TRAIN}'") for test in ("=", "!="))
+    is_example = F.col("role") == TRAIN
+    examples, wanted = materials.where(is_example), materials.where(~is_example)
     # The model numbers only the types that it has seen, in their order.
     seen = sorted(row.label for row in examples.select("label").distinct().collect())
     if not seen:
@@ -107,10 +107,6 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.percentile_approx("log_weight", 0.5, 200).alias("median"))
     )
 
-    estimate = F.col("median_0")
-    for level, prior_rows in list(enumerate(CLASS_PRIOR_ROWS))[1:]:
-        trust = F.expr(f"nvl(n_{level} / (n_{level} + {prior_rows}D), 0)")
-        estimate = (1 - trust) * estimate + trust * F.expr(f"nvl(median_{level}, 0)")
     wanted = memberships.where(F.col("role") != TRAIN).drop("log_weight")
     per_level = (
         f"max({figure}) FILTER (WHERE level = {level}) AS {figure}_{level}"
@@ -121,7 +117,7 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup_join(wanted, medians, ["class"])
         .groupBy("matnr", "role")
         .agg(*map(F.expr, per_level))
-        .withColumn("estimate", estimate)
+        .withColumn("estimate", _blended_log_weight())
         .selectExpr(
             "matnr",
             "role",
@@ -130,6 +126,15 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _blended_log_weight() -> Column:
+    """The estimate from each level's class size ``n_<level>`` and ``median_<level>``."""
+    estimate = F.col("median_0")
+    for level, prior_rows in enumerate(WEIGHT_CLASSES.values()):
+        trust = F.expr(f"nvl(n_{level} / (n_{level} + {prior_rows}D), 0)")
+        estimate = (1 - trust) * estimate + trust * F.expr(f"nvl(median_{level}, 0)")
+    return estimate
+
+
 def migration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from a trial load which source materials tend to get lost or altered.
 

@@ -281,3 +281,10 @@ SELECT change_id, src_change_id, op, matnr, changed_at,
                 THEN 'applied_again' END AS finding
 FROM (SELECT DISTINCT * FROM mara_changes)
 QUALIFY finding IS NOT NULL"""
+
+DIFFERING_RANGES = f"""
+SELECT matnr[:-3] AS key_range, {total("s")} AS source_rows, {total("t")} AS target_rows,
+       bool_or(s != t) AS differs
+FROM (SELECT * EXCLUDE (side), count(*) FILTER (side = 0) AS s, count(*) FILTER (side = 1) AS t
+      FROM (SELECT 0 AS side, * FROM {TYPED_SOURCE} UNION ALL SELECT 1, * FROM mara) GROUP BY ALL)
+GROUP BY key_range"""

@@ -8,6 +8,8 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from tallybridge.session import is_single_machine
+
 _choosing_root = Lock()
 
 
@@ -76,7 +78,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     with _choosing_root:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach.")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
             root = context.getCheckpointDir()

@@ -26,6 +26,8 @@ def reader_options(file_format: str) -> dict[str, str]:
             "mode": "FAILFAST",
             "multiLine": "true",
             "enforceSchema": "false",
+            # Unless it is set, this is the NUL character, which quoted fields would then lose.
+            "charToEscapeQuoteEscaping": '"',
             # An unquoted empty field is null and a quoted one is empty text. Spark keeps the two
             # apart only if its null marker is something else, so it gets one that no file holds.
             "nullValue": uuid.uuid4().hex,

@@ -75,28 +75,13 @@ def live_scorecard(
     folder = state_folder(inputs, "live_scorecard", output_dir)
     zeros = literal_frame(spark, [(*check.labels, 0, 0) for check in LIVE_CHECKS], SCORECARD_SCHEMA)
     scores = RunningTotals(folder / "scorecard", zeros, LABEL_COLUMNS)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        amounts = (
-            batch.groupBy("checks", "failures")
-            .agg(F.expr("sum(IF(failures IS NULL, 1, copies)) AS facts"))
-            .selectExpr("*", f"explode(sequence(0, {len(LIVE_CHECKS) - 1})) AS position")
-            .where("getbit(checks, position) = 1")
-            .select(
-                *labels_at(F.col("position"), LIVE_CHECKS),
-                F.expr("IF(failures IS NULL, 0, facts) AS total_records"),
-                F.expr("facts * nvl(getbit(failures, position), -1) AS failed_records"),
-            )
-        )
-        scores.add(amounts, batch_id)
-
     facts = union_all(_facts(pace.read(inputs, table), table) for table in TARGETS)
-    pace.run(first_arrivals(facts), folder, store)
+    pace.run(first_arrivals(facts), folder, lambda new, batch: scores.add(_amounts(new), batch))
     return scores.read()
 
 
 def _facts(rows: DataFrame, table: Table) -> DataFrame:
-    """What each row tells about its ``checks``: its ``failures``, and separately its key.
+    """Two facts about each row: its ``failures`` among the table's ``checks``, and its key.
 
     Sets of checks are bits, by position in LIVE_CHECKS. Failures carry the time of their batch, so
     they arrive for the first time in every batch, whereas a key does so only once.
@@ -106,13 +91,28 @@ def _facts(rows: DataFrame, table: Table) -> DataFrame:
         F.lit(bit) if check in KEY_CHECKS else F.when(check.rule.fails(), bit).otherwise(0)
         for bit, check in own.items()
     )
-    facts = [f"{sum(own)}, failures, current_timestamp(), STRING(NULL), STRING(NULL)"]
+    names = "is_key, checks, failures, batch_time, key1, key2"
+    facts = [f"false, {sum(own)}, failures, current_timestamp(), STRING(NULL), STRING(NULL)"]
     for bit, check in own.items():
         if check in KEY_CHECKS:
             key1, key2 = (*check.rule.columns, "NULL")[:2]
-            facts.append(f"{bit}, NULL, NULL, {key1}, {key2}")
-    return rows.withColumn("failures", failures).selectExpr(
-        f"stack({len(facts)}, {', '.join(facts)}) AS (checks, failures, batch_time, key1, key2)"
+            facts.append(f"true, {bit}, NULL, NULL, {key1}, {key2}")
+    stacked = f"stack({len(facts)}, {', '.join(facts)}) AS ({names})"
+    return rows.withColumn("failures", failures).selectExpr(stacked)
+
+
+def _amounts(new_facts: DataFrame) -> DataFrame:
+    """What a batch adds to each check: its rows and failures, less one failure per new key."""
+    return (
+        new_facts.groupBy("is_key", "checks", "failures")
+        .agg(F.count("*").alias("new_keys"), F.sum("copies").alias("row_count"))
+        .selectExpr("*", f"explode(sequence(0, {len(LIVE_CHECKS) - 1})) AS check")
+        .where("getbit(checks, check) = 1")
+        .select(
+            *labels_at(F.col("check"), LIVE_CHECKS),
+            F.expr("IF(is_key, 0, row_count) AS total_records"),
+            F.expr("IF(is_key, -new_keys, row_count * getbit(failures, check)) AS failed_records"),
+        )
     )
 
 

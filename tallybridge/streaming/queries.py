@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.model import Table
+from tallybridge.session import is_single_machine
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
 
@@ -48,7 +49,7 @@ class Pace:
         trigger = {"availableNow": True}
         if self.poll_seconds is not None:
             trigger = {"processingTime": f"{self.poll_seconds} seconds"}
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession):
             query = (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(sink)
@@ -63,12 +64,16 @@ class Pace:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for the query about to start."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition is a state store of its own, and one machine has no use for 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _changing_settings:
-        added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

@@ -5,8 +5,9 @@ from math import isfinite, log
 from statistics import mean, median
 
 import numpy as np
+import pytest
 
-from tallybridge.model import DQ_RULES, MARA, MATERIAL_TYPES
+from tallybridge.model import DQ_RULES, MARA, MATERIAL_TYPES, SRC_MARA
 from tallybridge.plans import sql
 from tallybridge.plans.learning import customers, materials, suggestions
 from tallybridge.plans.quality.sql import RULE_RESULTS
@@ -16,6 +17,12 @@ HAS_TYPE = f"mtart IN {MATERIAL_TYPES}"
 HAS_WEIGHT = "isfinite(ntgew) AND ntgew > 0"
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def trial_dir(request, data_root) -> str:
+    """Tables with enough held-out records to measure accuracy."""
+    return str(data_root / request.param)
+
+
 def with_roles(table: str, key: str, is_labelled: str, unlabelled: str = "to_fill") -> str:
     return f"""(
         SELECT *, CASE WHEN ({is_labelled}) IS NOT TRUE THEN '{unlabelled}'
@@ -37,15 +44,15 @@ def test_every_material_gets_a_type(on_every_input):
     on_every_input(verify)
 
 
-def test_types_beat_the_commonest_type_of_the_group(spark, large_dir):
+def test_types_beat_the_commonest_type_of_the_group(spark, trial_dir):
     records = with_roles("mara", "matnr", HAS_TYPE)
     guesses = f"""
         WITH train AS (FROM {records} WHERE role = 'train')
         SELECT matnr, mtart, coalesce(usual, (SELECT mode(mtart) FROM train)) FROM {records}
         LEFT JOIN (SELECT matkl, mode(mtart) AS usual FROM train GROUP BY matkl) USING (matkl)
         WHERE role = 'held_out'"""
-    held_out = rows_of(query(large_dir, guesses))
-    found = {row[0]: row[2] for row in rows_of(materials.suggest_material_types(spark, large_dir))}
+    held_out = rows_of(query(trial_dir, guesses))
+    found = {row[0]: row[2] for row in rows_of(materials.suggest_material_types(spark, trial_dir))}
     wrong = sum(found[matnr] != mtart for matnr, mtart, _ in held_out)
     assert wrong <= 0.7 * sum(guess != mtart for _, mtart, guess in held_out)
 
@@ -59,12 +66,12 @@ def test_every_material_gets_a_weight(on_every_input):
     on_every_input(verify)
 
 
-def test_weights_beat_the_median_weight(spark, large_dir):
+def test_weights_beat_the_median_weight(spark, trial_dir):
     records = f"SELECT role, matnr, ntgew FROM {with_roles('mara', 'matnr', HAS_WEIGHT)}"
-    known = rows_of(query(large_dir, records))
+    known = rows_of(query(trial_dir, records))
     guess = median(weight for role, _, weight in known if role == "train")
     held_out = {matnr: weight for role, matnr, weight in known if role == "held_out"}
-    found = rows_of(materials.estimate_missing_weights(spark, large_dir))
+    found = rows_of(materials.estimate_missing_weights(spark, trial_dir))
     errors = [abs(log(weight / held_out[matnr])) for matnr, _, weight in found if matnr in held_out]
     assert median(errors) <= 0.5 * median(abs(log(guess / weight)) for weight in held_out.values())
 
@@ -98,6 +105,14 @@ def test_predictions_are_null_without_training_data(spark, tmp_path):
     assert_same_rows(weights, [("10", "held_out", None)])
 
 
+def test_training_data_with_a_single_outcome(spark, tmp_path):
+    rows = [(matnr, "HAWA", None, None, None, None, None) for matnr in ("10", "11", "12")]
+    data_dir = write_tables(tmp_path, {MARA: rows, SRC_MARA: rows})
+    types = materials.suggest_material_types(spark, data_dir)
+    assert_same_rows(types, [("10", "held_out", "HAWA", 1.0)])
+    assert_same_rows(materials.migration_risk(spark, data_dir), [("10", False, 0.0)])
+
+
 def test_every_held_out_material_gets_a_risk(on_every_input):
     def verify(spark, data_dir):
         outcomes = f"""
@@ -111,8 +126,8 @@ def test_every_held_out_material_gets_a_risk(on_every_input):
     on_every_input(verify)
 
 
-def test_risk_ranks_defective_materials_higher_and_is_calibrated(spark, large_dir):
-    rows = rows_of(materials.migration_risk(spark, large_dir))
+def test_risk_ranks_defective_materials_higher_and_is_calibrated(spark, trial_dir):
+    rows = rows_of(materials.migration_risk(spark, trial_dir))
     defective = np.array([risk for _, is_defective, risk in rows if is_defective])
     sound = np.array([risk for _, is_defective, risk in rows if not is_defective])
     assert (1 + np.sign(defective[:, None] - sound).mean()) / 2 >= 0.62
@@ -131,8 +146,8 @@ def test_every_customer_gets_a_link_or_none(on_every_input):
     on_every_input(verify)
 
 
-def test_held_out_customers_find_their_own_number(spark, large_dir):
-    rows = rows_of(customers.link_customers(spark, large_dir))
+def test_held_out_customers_find_their_own_number(spark, trial_dir):
+    rows = rows_of(customers.link_customers(spark, trial_dir))
     verdicts = Counter(to and to == own for own, role, to, _ in rows if role == "held_out")
     assert verdicts[True] >= 0.9 * verdicts.total()
     assert verdicts[False] <= 0.05 * verdicts.total()

@@ -37,7 +37,7 @@ from tallybridge.plans.reconcile import (
 from tallybridge.plans.reconcile import sql as reconcile_sql
 from tallybridge.plans.run import full_run
 from tallybridge.plans.run import sql as run_sql
-from tallybridge.streaming import feeds, loads
+from tallybridge.streaming import delivery, feeds, loads
 from tallybridge.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
 
@@ -109,7 +109,7 @@ STATEMENTS = {
     loads.live_scorecard: streaming_sql.LIVE_SCORECARD,
     loads.orphan_watch: streaming_sql.OPEN_ORPHANS,
     feeds.daily_pass_rates: streaming_sql.DAILY_PASS_RATES,
-    feeds.change_delivery: streaming_sql.DELIVERY_VERDICTS,
+    delivery.change_delivery: streaming_sql.DELIVERY_VERDICTS,
     feeds.upsert_staging: streaming_sql.CURRENT_STAGING,
     feeds.open_differences: streaming_sql.OPEN_DIFFERENCES,
 }
@@ -121,3 +121,15 @@ def test_job_agrees_with_its_sql(on_every_input, job):
         assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
     on_every_input(verify)
+
+
+def test_checksums_differ_exactly_where_the_rows_do(on_every_input):
+    def verify(spark, data_dir):
+        ranges = totals.range_checksums(spark, data_dir)
+        verdicts = ranges.drop("source_checksum", "target_checksum")
+        assert_matches_sql(verdicts, data_dir, reconcile_sql.DIFFERING_RANGES)
+        for row in ranges.collect():
+            assert (row.source_checksum is None) == (row.source_rows == 0)
+            assert (row.target_checksum is None) == (row.target_rows == 0)
+
+    on_every_input(verify)

@@ -1,5 +1,6 @@
 """Where tables can come from, and where jobs may write."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,13 @@ from pyspark import SparkContext
 
 from tallybridge.model import MAKT, MARA, SRC_MAKT
 from tallybridge.plans.load import extracts
+from tallybridge.plans.load.sql import EXCHANGE_FIGURES
 from tallybridge.plans.quality import diagnosis
 from tallybridge.plans.reconcile import findings
 from tallybridge.sources.folders import shared_folder
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -31,6 +33,19 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     )
 
 
+def test_any_text_and_any_weight_survives_every_format(spark, tmp_path):
+    # The texts are made up to be as hard as possible on a parser.
+    pieces = ["", *' ",\\\r\n\t#\0\ufeff\uffff\u2028a']
+    texts = [None, *map("".join, product(pieces, repeat=3))]
+    weights = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e23, float("inf"), -float("inf")]
+    tables = {
+        SRC_MAKT: [(text, other, text) for text, other in zip(texts, reversed(texts))],
+        MARA: [(*[None] * 5, weight, None) for weight in weights],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_matches_sql(extracts.format_round_trip(spark, data_dir), data_dir, EXCHANGE_FIGURES)
+
+
 def test_damaged_copy_is_counted_row_by_row(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     texts = inputs[SRC_MAKT]

@@ -10,7 +10,7 @@ from tallybridge import model
 from tallybridge.operators.frames import literal_frame
 from tallybridge.plans.sql import USABLE
 from tallybridge.sources.folders import Folder
-from tallybridge.streaming import feeds, loads, sinks, sql
+from tallybridge.streaming import delivery, feeds, loads, sinks, sql
 from tallybridge.streaming.queries import Pace
 from tests.awkward import START
 from tests.support import (
@@ -28,7 +28,7 @@ FINAL_RESULTS = {
     loads.live_scorecard: sql.LIVE_SCORECARD,
     loads.orphan_watch: sql.OPEN_ORPHANS,
     feeds.daily_pass_rates: sql.DAILY_PASS_RATES,
-    feeds.change_delivery: sql.DELIVERY_VERDICTS,
+    delivery.change_delivery: sql.DELIVERY_VERDICTS,
     feeds.upsert_staging: sql.CURRENT_STAGING,
     feeds.open_differences: sql.OPEN_DIFFERENCES,
 }
@@ -80,10 +80,10 @@ def test_timely_copy_counts_behind_one_that_is_too_early(spark, tmp_path):
 
     data_dir, output = tmp_path / "input", tmp_path / "output"
     write_tables(data_dir, {model.MARA_CHANGES: [change(2, 11, 1, weight=5.0)]})
-    assert feeds.change_delivery(spark, data_dir, output).isEmpty()
+    assert delivery.change_delivery(spark, data_dir, output).isEmpty()
     add_file(data_dir, model.MARA_CHANGES, [change(-6, 12, 1, weight=4.0)])
     add_file(data_dir, model.SRC_MARA_CHANGES, [change(0, 1, weight="4")])
-    verdicts = feeds.change_delivery(spark, data_dir, output)
+    verdicts = delivery.change_delivery(spark, data_dir, output)
     assert_same_rows(verdicts, [(1, "A", "altered", 11, 120.0)])
 
 
