@@ -93,6 +93,9 @@ def _salted_join(
     nulls_equal: bool = False,
 ) -> DataFrame:
     """Cut each side's hot keys into slices, and copy the other side's rows to every slice."""
+    # Hot keys are known by their hash, and equal values of different types hash differently.
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise ValueError(f"The keys {list(keys)} must have the same types on both sides.")
     slices = F.lit(slice_count(left.sparkSession))
     if hot.left is not None and hot.right is not None:
         # A key that both sides cut becomes a square grid with as many cells.

@@ -1,4 +1,9 @@
-"""Customers that look lost because they arrived under a new number."""
+"""Customers that look lost because they arrived under a new number.
+
+Customers are never paired one by one. A *spelling* is a city with a name, and only different
+spellings are compared. *Peers* are customers of one side with the same set of spellings, and are
+matched as one. So a placeholder name that a million customers share costs a single comparison.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,6 @@ from tallybridge.model import KNA1
 from tallybridge.operators.frames import union_all
 from tallybridge.operators.joins import balanced_join, lookup_join, measured
 from tallybridge.operators.similarity import near_pairs
-from tallybridge.operators.tally import pick_per_key
 from tallybridge.plans.reconcile.keys import key_counts
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
@@ -23,14 +27,19 @@ def renumbered_customers(spark: SparkSession, data_dir: str, max_edits: int = 2)
     most ``max_edits`` edits away. The nearest is proposed, ties going to the smallest number.
     """
     members = materialize(_with_peers(materialize(_one_sided_spellings(Inputs(spark, data_dir)))))
-    lost = members.where("is_missing AND is_first").select("kunnr", "peers")
-    return lookup_join(lost, _proposals(members, max_edits), ["peers"]).selectExpr(
-        "kunnr AS source_kunnr", "target_kunnr", "distance", "nvl(candidates, 0) AS candidates"
+    missing, extra = members.where("is_missing"), members.where("NOT is_missing")
+    proposals = _proposals(missing, materialize(_offers(missing, extra, max_edits)))
+    customers = missing.select("kunnr", "peers").distinct()
+    return lookup_join(customers, proposals, ["peers"], sampled=missing).selectExpr(
+        "kunnr AS source_kunnr",
+        "nearest.first_kunnr AS target_kunnr",
+        "nearest.distance",
+        "nvl(candidates, 0) AS candidates",
     )
 
 
 def _one_sided_spellings(inputs: Inputs) -> DataFrame:
-    """Each ``spelling`` of city and name of the customers that only one side has."""
+    """Each ``spelling`` of the customers that only one side has."""
     one_sided = (
         key_counts(inputs, KNA1)
         .where("0 IN (source_rows, target_rows)")
@@ -46,41 +55,53 @@ def _one_sided_spellings(inputs: Inputs) -> DataFrame:
 
 
 def _with_peers(spellings: DataFrame) -> DataFrame:
-    """Add ``peers``, which is equal for customers of one side that have the same spellings.
+    """Add ``peers``, a 128-bit fingerprint of the customer's set of spellings."""
+    peers = "struct(bit_xor(xxhash64(0, spelling)), bit_xor(xxhash64(1, spelling))) AS peers"
+    return lookup_join(spellings, spellings.groupBy("kunnr").agg(F.expr(peers)), ["kunnr"], "inner")
+
 
-    Peers have the same candidates and are matched as one, so a placeholder name shared by a million
-    customers on each side costs one comparison. A customer with more than two spellings is a group
-    of its own. ``is_first`` marks one row per customer.
+def _offers(missing: DataFrame, extra: DataFrame, max_edits: int) -> DataFrame:
+    """Per missing ``spelling``, each group of extra peers that is near it, and its ``distance``.
+
+    A group is known by its ``first_kunnr`` and comes with its number of ``customers``.
     """
-    peers = """struct(min(spelling) AS least,
-                      max(spelling) AS greatest,
-                      IF(count(*) > 2, kunnr, NULL) AS own) AS peers"""
-    groups = pick_per_key(spellings, ["kunnr"], F.expr(peers))
-    members = lookup_join(spellings, groups, ["kunnr"], "inner")
-    return members.withColumn("is_first", F.expr("spelling <=> peers.least"))
-
-
-def _proposals(members: DataFrame, max_edits: int) -> DataFrame:
-    """For the ``peers`` among the missing customers that have ``candidates``, the nearest one."""
-    usable = members.where("spelling.city IS NOT NULL AND spelling.name IS NOT NULL")
-    missing, extra = usable.where("is_missing"), usable.where("NOT is_missing")
-    names = (side.select("spelling.*").distinct() for side in (missing, extra))
-    near = materialize(near_pairs(*names, ["city"], "name", max_edits))
-
-    # A group of extra customers is known by its first number.
-    extra_groups = extra.groupBy("peers", F.col("spelling").alias("right")).agg(
+    names = (side.select("spelling.*").dropna().distinct() for side in (missing, extra))
+    groups = extra.groupBy("peers", F.col("spelling").alias("right")).agg(
         F.min("kunnr").alias("first_kunnr"), F.count("*").alias("customers")
     )
-    offers = balanced_join(near, extra_groups.drop("peers"), ["right"])
-    missing_groups = missing.selectExpr("peers", "spelling AS left").distinct()
     return (
-        balanced_join(missing_groups, offers, ["left"])
-        .groupBy("peers", "first_kunnr", "customers")
+        balanced_join(near_pairs(*names, ["city"], "name", max_edits), groups, ["right"])
+        .groupBy(F.col("left").alias("spelling"), "first_kunnr", "customers")
         .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _proposals(missing: DataFrame, offers: DataFrame) -> DataFrame:
+    """For the missing ``peers`` that have any, the number of ``candidates`` and the ``nearest``.
+
+    The candidates of their ``main`` spelling, the one that has the most, are only counted. Just
+    those of their other spellings are listed, to see which of them the main one lacks.
+    """
+    per_spelling = offers.groupBy("spelling").agg(
+        F.expr("min(struct(distance, first_kunnr)) AS nearest"), F.expr("sum(customers) customers")
+    )
+    spellings = missing.select("peers", "spelling").distinct()
+    best = materialize(
+        lookup_join(spellings, per_spelling, ["spelling"], "inner", sampled=missing)
+        .groupBy("peers")
+        .agg(F.min("nearest").alias("nearest"), F.expr("max(struct(customers, spelling)) AS main"))
+    )
+
+    others = lookup_join(spellings, best, ["peers"], "inner", sampled=missing)
+    listed = balanced_join(others.where("spelling != main.spelling"), offers, ["spelling"])
+    further = (
+        listed.select("peers", "main.spelling", "first_kunnr", "customers")
+        .distinct()
+        .join(offers, ["spelling", "first_kunnr"], "anti")
+    )
+    counted = [best.select("peers", "nearest", "main.customers"), further]
+    return (
+        union_all(counted, fill_missing=True)
         .groupBy("peers")
-        .agg(
-            F.expr("min_by(first_kunnr, struct(distance, first_kunnr)) AS target_kunnr"),
-            F.min("distance").alias("distance"),
-            F.sum("customers").alias("candidates"),
-        )
+        .agg(F.min("nearest").alias("nearest"), F.sum("customers").alias("candidates"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.model import MASTER_TABLES
+from tallybridge.model import MASTER_TABLES, SRC_MARA
 from tallybridge.operators import rollups
 from tallybridge.operators.checks import SCORECARD_SCHEMA
 from tallybridge.operators.frames import union_all
@@ -64,9 +64,11 @@ def scorecard_with_sql_checks(
     """Add checks written as SQL to the scorecard, and have every roll-up follow.
 
     Each query reads the source and target tables by name and returns the five scorecard columns.
-    The default adds the one key that the standard checks leave out, that of the plant data.
+    ``typed_src_mara`` is the material extract with its weights as numbers, which a cast would not
+    give. The default adds the one key that the standard checks leave out, that of the plant data.
     """
     inputs = Inputs(spark, data_dir)
     tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
+    tables["typed_src_mara"] = inputs.typed(SRC_MARA)
     added = [sql_check(spark, sql, tables) for sql in sql_checks]
     return rollups.at_all_levels(union_all([score_inputs(inputs), *added]))

@@ -68,6 +68,16 @@ def test_sql_check_may_have_its_own_dimension_and_column_order(spark, empty_dir)
     assert {row.overall_pct for row in rows} == {75.0}
 
 
+def test_sql_check_can_restate_the_weight_check(spark, sample_dir):
+    check = """
+        SELECT 'Consistency' AS dimension, 'restated' AS check_name, 'MARA' AS table_name,
+               count(*) AS total_records, count_if(s.ntgew != t.ntgew) AS failed_records
+        FROM typed_src_mara s JOIN mara t USING (matnr)"""
+    rows = scorecard_with_sql_checks(spark, sample_dir, [check]).collect()
+    figures = {row.check_name: row[2:] for row in rows}
+    assert figures["restated"] == figures["MARA.NTGEW matches source"]
+
+
 @pytest.mark.parametrize(
     "check",
     [

@@ -64,6 +64,11 @@ def test_strategy_follows_the_checked_size(spark, wide, monkeypatch):
     assert "SortMergeJoin" in plan(wide)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(ValueError, match="same types"):
+        joins.lookup_join(spark.range(3), spark.range(3).selectExpr("INT(id) AS id"), ["id"])
+
+
 def test_join_with_hot_keys_on_either_side_and_on_both(wide):
     def side(own: str):
         key = f"CASE WHEN id < 2500 THEN 'both' WHEN id < 6000 THEN '{own}' ELSE STRING(id) END"
