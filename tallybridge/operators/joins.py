@@ -1,26 +1,27 @@
 """Joins that pick their strategy by checked size and stay balanced when keys are hot.
 
 A side is broadcast only if its size is within the session's broadcast limit. Otherwise both sides
-are shuffled with their hot keys salted, and are joined by hash table if a partition of the smaller
-side fits in memory, else by sorting, which can spill.
+are shuffled with their hot keys salted, and are joined by hash table if even the whole smaller side
+would fit in one task's memory, else by sorting, which can spill.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.operators.frames import all_present, quoted
 from tallybridge.operators.skew import KeySample, Sides, salt, slice_count
-from tallybridge.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from tallybridge.session import broadcast_limit, estimated_bytes
 from tallybridge.sources.scratch import materialize
 
 # Sizes are estimated from compressed files; rows in memory take about this many times as much.
 UNPACKING_FACTOR = 8
 # The most memory that one task is asked to spend on a join's hash table.
-HASH_TABLE_BYTES = 32 * 2**20
+HASH_TABLE_BYTES = 256 * 2**20
 
 BROADCAST, SHUFFLE_HASH, MERGE = "broadcast", "shuffle_hash", "merge"
 
@@ -76,11 +77,12 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 def _strategy(held: DataFrame, streamed: DataFrame) -> str:
     """The join hint for the side that would be held in memory."""
-    spark, size = held.sparkSession, estimated_bytes(held)
-    limit, unpacked = broadcast_limit(spark), size * UNPACKING_FACTOR
+    limit, size = broadcast_limit(held.sparkSession), estimated_bytes(held)
+    unpacked = size * UNPACKING_FACTOR
+    # A side that is within the limit only while packed is still worth it beside a much larger one.
     if unpacked <= limit or (size <= limit and unpacked <= estimated_bytes(streamed)):
         return BROADCAST
-    return SHUFFLE_HASH if unpacked < HASH_TABLE_BYTES * shuffle_partitions(spark) else MERGE
+    return SHUFFLE_HASH if unpacked < HASH_TABLE_BYTES else MERGE
 
 
 def _salted_join(
@@ -110,13 +112,24 @@ def _salted_join(
         cells.append("_right_slice")
         right, left = _sliced(right, left, cells[-1], hot.right, slices)
 
-    on = [*keys, *cells]
-    if not nulls_equal:
-        return left.join(right.hint(strategy), on, how).drop(*cells)
-    aliases = {name: f"_other_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases).hint(strategy), equal, how)
-    return joined.drop(*cells, *aliases.values())
+    others = {name: f"_other_{name}" for name in (*keys, *cells)}
+    right = right if nulls_equal else right.where(all_present(keys))
+    held = right.withColumnsRenamed(others).hint(strategy)
+    joined = left.join(held, _condition(others, strategy, nulls_equal), how)
+    return joined.drop(*cells, *others.values())
+
+
+def _condition(others: Mapping[str, str], strategy: str, nulls_equal: bool) -> Column:
+    """Each column equals the one that ``others`` names for it."""
+    ours, theirs = list(map(quoted, others)), list(map(quoted, others.values()))
+    operator = "<=>" if nulls_equal else "="
+    equal = " AND ".join(f"{a} {operator} {b}" for a, b in zip(ours, theirs))
+    if strategy != MERGE:
+        return F.expr(equal)
+    # Spark sorts much faster by one number than by keys that start alike, as zero-padded ones do.
+    # So rows are sorted by a hash, and IS TRUE makes the exact test a filter on the rows that meet.
+    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    return F.expr(f"{same_hash} AND ({equal}) IS TRUE")
 
 
 def _sliced(

@@ -47,8 +47,9 @@ class KeySample:
     def __init__(
         self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
     ) -> None:
+        self._keys = list(map(quoted, keys))
         # A key is known by two 64-bit hashes, so what is collected is small however long keys are.
-        self._hashes = [f"xxhash64({seed}, {', '.join(map(quoted, keys))})" for seed in (0, 1)]
+        self._hashes = [f"xxhash64({seed}, {', '.join(self._keys)})" for seed in (0, 1)]
         slices = slice_count(left.sparkSession)
         limit = slices + MAX_FREQUENT_KEYS
         groups = self._draw(left, left.limit(0) if right is None else right).take(limit)
@@ -73,7 +74,7 @@ class KeySample:
         """The draws ``m`` and ``n`` of all rare keys together, then of each other ``key``."""
         hashes = [f"{sql} AS hash_{position}" for position, sql in enumerate(self._hashes)]
         m, n = (
-            side.selectExpr(*hashes).sample(SAMPLE_FRACTION, seed)
+            side.selectExpr(*self._keys).sample(SAMPLE_FRACTION, seed).selectExpr(*hashes)
             for side, seed in ((left, 1), (right, 2**40))
         )
         key = f"IF(greatest(m, n) > {RARE_DRAWS}, array(hash_0, hash_1), NULL) AS key"

@@ -58,6 +58,16 @@ def _column_kinds(schema: T.StructType) -> list[tuple[str, str]]:
     )
 
 
+def score_with_sql(inputs: Inputs, sql_checks: Sequence[str]) -> DataFrame:
+    """The rows of the standard checks and of those written as SQL."""
+    if not sql_checks:
+        return score_inputs(inputs)
+    tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
+    tables["typed_src_mara"] = inputs.typed(SRC_MARA)
+    added = [sql_check(inputs.spark, sql, tables) for sql in sql_checks]
+    return union_all([score_inputs(inputs), *added])
+
+
 def scorecard_with_sql_checks(
     spark: SparkSession, data_dir: str, sql_checks: Sequence[str] = (PLANT_KEY_CHECK,)
 ) -> DataFrame:
@@ -67,8 +77,4 @@ def scorecard_with_sql_checks(
     ``typed_src_mara`` is the material extract with its weights as numbers, which a cast would not
     give. The default adds the one key that the standard checks leave out, that of the plant data.
     """
-    inputs = Inputs(spark, data_dir)
-    tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
-    tables["typed_src_mara"] = inputs.typed(SRC_MARA)
-    added = [sql_check(spark, sql, tables) for sql in sql_checks]
-    return rollups.at_all_levels(union_all([score_inputs(inputs), *added]))
+    return rollups.at_all_levels(score_with_sql(Inputs(spark, data_dir), sql_checks))

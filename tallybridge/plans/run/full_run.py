@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tallybridge.operators import rollups
 from tallybridge.operators.checks import Check
 from tallybridge.operators.frames import labelled, union_all
 from tallybridge.plans.quality.scorecard import SCORECARD_VIEW
-from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES, score_inputs
+from tallybridge.plans.quality.sql_checks import score_with_sql
+from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES
 from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
 from tallybridge.plans.run.report import Report, time_stamp
 from tallybridge.session import together
@@ -33,10 +35,17 @@ class Run:
     ``complete`` only while all outputs belong to one finished run.
     """
 
-    def __init__(self, inputs: Inputs, folder: Folder, run_time: datetime | None = None) -> None:
+    def __init__(
+        self,
+        inputs: Inputs,
+        folder: Folder,
+        run_time: datetime | None = None,
+        sql_checks: Sequence[str] = (),
+    ) -> None:
         self.inputs = inputs
         self.folder = folder
         self.run_time = run_time or datetime.now(UTC)
+        self.sql_checks = sql_checks
         self.published: dict[str, DataFrame] = {}
         self.stages = {
             "rebuild": self._rebuild_tables,
@@ -48,6 +57,7 @@ class Run:
         """Run the stages in order: all of them, or those up to ``stop_after``."""
         if stop_after is not None and stop_after not in self.stages:
             raise ValueError(f"No stage {stop_after!r}; the stages are {list(self.stages)}.")
+        self._refuse_if_unfit()
         for name, stage in self.stages.items():
             self._set_status(f"at stage {name}")
             stage()
@@ -55,6 +65,13 @@ class Run:
                 return
         self._set_status("complete")
 
+    def _refuse_if_unfit(self) -> None:
+        """Raise for an absent table or an invalid check while earlier outputs are still whole."""
+        if absent := [table.name for table in MASTER_TABLES if table not in self.inputs]:
+            raise FileNotFoundError(f"{self.inputs.location} lacks the tables {absent}.")
+        if self.sql_checks:
+            score_with_sql(self.inputs, self.sql_checks)
+
     def _rebuild_tables(self) -> None:
         self._tables = publish_tables(self.inputs, MASTER_TABLES, self.folder / "tables")
         self.published |= {table.name: self._tables[table] for table in MASTER_TABLES}
@@ -63,7 +80,7 @@ class Run:
         source, target = self._tables[SRC_MARA], self._tables[MARA]
         together(
             self.folder.spark,
-            lambda: self._publish("checks", score_inputs(self._tables)),
+            lambda: self._publish("checks", score_with_sql(self._tables, self.sql_checks)),
             lambda: self._publish("missing", missing_materials(source, target)),
             lambda: self._publish("mismatches", weight_mismatches(source, target)),
             lambda: self._publish("rowcounts", count_rows(self._tables)),
@@ -119,11 +136,15 @@ def full_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
+    sql_checks: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebuild the tables, reconcile, score, publish the report and return its headline figures."""
+    """Rebuild the tables, reconcile, score, publish the report and return its headline figures.
+
+    ``sql_checks`` are further checks written as SQL; they count in every score and in the report.
+    """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(inputs, "full_run", output_dir)
-    run = Run(inputs, folder, run_time)
+    run = Run(inputs, folder, run_time, sql_checks)
     run.execute()
     return headline_figures(run.published["checks"])
 

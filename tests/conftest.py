@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallybridge.operators import joins
 from tallybridge.session import build_session, concurrently
 from tests import awkward
 from tests.support import write_tables
@@ -70,9 +71,14 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def on_every_input(spark, shuffling, sample_dir, awkward_dir, empty_dir, tmp_path_factory):
-    """Runs a verification on ordinary, awkward and empty tables, and once more with shuffles."""
-    shuffled_dir = write_tables(tmp_path_factory.mktemp("shuffled"), awkward.build(seed=6), files=3)
+def shuffled_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("shuffled"), awkward.build(seed=6), files=3)
+
+
+@pytest.fixture
+def on_every_input(spark, shuffling, sample_dir, awkward_dir, empty_dir, shuffled_dir, monkeypatch):
+    """Runs a verification on ordinary, awkward and empty tables, and once more with merge joins."""
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 0)
     cases = {sample_dir: spark, awkward_dir: spark, empty_dir: spark, shuffled_dir: shuffling}
 
     def run(verify: Callable[[SparkSession, str], None]) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from tallybridge import model
 from tallybridge.plans.quality import sql as quality_sql
+from tallybridge.plans.quality.sql_checks import PLANT_KEY_CHECK, InvalidCheck
 from tallybridge.plans.reconcile import sql as reconcile_sql
 from tallybridge.plans.run import full_run, report
 from tests.support import assert_same_rows, query, stored, write_tables
@@ -77,6 +78,18 @@ def test_worked_example(spark, example_dir, tmp_path):
     assert_is_example(tmp_path)
     assert spark.sql("SELECT sum(failed_records) FROM DQ_SCORECARD").first() == (2,)
 
+    with pytest.raises(InvalidCheck):
+        full_run.full_run(spark, example_dir, tmp_path, sql_checks=["SELECT 1"])
+    with pytest.raises(FileNotFoundError, match="src_mara"):
+        full_run.full_run(spark, f"{example_dir}/mistyped", tmp_path)
+    assert_is_example(tmp_path)
+
+
+def test_added_check_reaches_the_report(spark, example_dir, tmp_path):
+    figures = full_run.full_run(spark, example_dir, tmp_path, sql_checks=[PLANT_KEY_CHECK])
+    assert ("Checks run", 16, "ok") in figures.collect()
+    assert section(tmp_path, "overall") == [{"overall": 95.9}]
+
 
 def test_run_after_a_crash_leaves_nothing_of_the_broken_run(
     spark, awkward_dir, example_dir, tmp_path, monkeypatch

@@ -25,6 +25,11 @@ def wide(spark):
     return session
 
 
+@pytest.fixture(params=[2**30, 0], ids=["hashed", "merged"])
+def either_strategy(request, monkeypatch):
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", request.param)
+
+
 def skewed(session, hot="'hot'"):
     """A third of the rows have the key ``hot``. Of the other keys some repeat and some are null."""
     rest = "IF(id % 1000 = 1, NULL, STRING(id DIV 2))"
@@ -37,14 +42,14 @@ def lookup(session):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_lookup_join_equals_a_plain_join_and_is_balanced(wide, how):
+def test_lookup_join_equals_a_plain_join_and_is_balanced(wide, either_strategy, how):
     joined = joins.lookup_join(skewed(wide), lookup(wide), ["key"], how)
     assert_same_rows(joined, skewed(wide).join(lookup(wide), "key", how))
     assert largest_share(joined) < 0.25
 
 
 @pytest.mark.parametrize("nulls_equal", [False, True])
-def test_null_can_be_the_hot_key(wide, nulls_equal):
+def test_null_can_be_the_hot_key(wide, either_strategy, nulls_equal):
     rows = skewed(wide, hot="NULL")
     joined = joins.lookup_join(rows, lookup(wide), ["key"], nulls_equal=nulls_equal)
     values = {value for key, _, value in rows_of(joined) if key is None}
@@ -69,7 +74,7 @@ def test_keys_of_different_types_are_refused(spark):
         joins.lookup_join(spark.range(3), spark.range(3).selectExpr("INT(id) AS id"), ["id"])
 
 
-def test_join_with_hot_keys_on_either_side_and_on_both(wide):
+def test_join_with_hot_keys_on_either_side_and_on_both(wide, either_strategy):
     def side(own: str):
         key = f"CASE WHEN id < 2500 THEN 'both' WHEN id < 6000 THEN '{own}' ELSE STRING(id) END"
         others = wide.sql("SELECT explode(array('a', 'b')) AS key, -1L AS id")
