@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import (
+    SUPPRESS,
+    ArgumentParser,
+    ArgumentTypeError,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.jobs import JOBS
+from tallybridge.operators.checks import Check
+from tallybridge.plans.quality.standard import STANDARD_CHECKS
 from tallybridge.session import build_session
 from tallybridge.sources.formats import FORMATS, write_files
 from tallybridge.sources.scratch import materialize
@@ -74,6 +82,8 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
             options.add_argument(flag, type=moment, default=datetime.now(UTC), help="default: now")
         elif name == "sql_checks":
             options.add_argument(flag, type=file_text, nargs="+", metavar="FILE")
+        elif name == "checks":
+            options.add_argument(flag, type=standard_check, nargs="+", metavar="NAME")
         elif name == "pace":
             options.add_argument("--files-per-batch", type=int, help="files per table and batch")
             options.add_argument("--poll-seconds", type=int, help="keep looking for new files")
@@ -106,6 +116,13 @@ def file_text(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def standard_check(name: str) -> Check:
+    by_name = {check.name: check for check in STANDARD_CHECKS}
+    if name not in by_name:
+        raise ArgumentTypeError(f"choose from {list(by_name)}")
+    return by_name[name]
+
+
 def _is_rated_bad(result: DataFrame) -> bool:
     rated = (name for name in RATING_COLUMNS if name in result.columns)
     return any(not result.where(f"{name} = 'bad'").isEmpty() for name in rated)

@@ -4,7 +4,7 @@ from tallybridge.plans.estimates import samples, sketches
 from tallybridge.plans.learning import customers as customer_models
 from tallybridge.plans.learning import materials as material_models
 from tallybridge.plans.learning import suggestions
-from tallybridge.plans.load import extracts, tables
+from tallybridge.plans.load import exchange, extracts, tables
 from tallybridge.plans.matching import duplicates, renumbering
 from tallybridge.plans.merge import materials as merges
 from tallybridge.plans.merge import versions
@@ -36,7 +36,7 @@ JOBS = {
     "receive_extract_files": extracts.receive_extract_files,
     "load_extract_files": extracts.load_extract_files,
     "extract_typed_measure": extracts.typed_weights,
-    "extract_format_round_trip": extracts.format_round_trip,
+    "extract_format_round_trip": exchange.format_round_trip,
     "merge_extract_into_staging": merges.extract_into_staging,
     "merge_repair_target": merges.repair_target,
     "merge_changes_into_target": merges.changes_into_target,

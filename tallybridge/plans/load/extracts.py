@@ -1,31 +1,52 @@
-"""Users' own extracts: loading delimited files, typing their weights, and changing format."""
+"""Users' own extracts: receiving and loading delimited files, and typing their weights."""
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.hashes import checksum
 from tallybridge.functions.numbers import is_number, leading_number
-from tallybridge.model import EXTRACT_LINES, MARA, SRC_MAKT, SRC_MARA, Table
-from tallybridge.operators.frames import labelled, union_all
-from tallybridge.operators.tally import tally
-from tallybridge.session import concurrently
+from tallybridge.model import EXTRACT_LINES, SRC_MARA
+from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.ordering import sum_before
 from tallybridge.sources.extract_lines import (
+    HEADER_LINE,
     parse_lines,
-    read_lines,
     stage_records,
     without_headers,
 )
-from tallybridge.sources.formats import FORMATS, read_files, write_files
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.outputs import output_folder, publish
 from tallybridge.sources.scratch import materialize
 
-EXCHANGED_TABLES = (SRC_MAKT, SRC_MARA, MARA)
-ORIGINAL = "original"
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 text files of a folder as the table ``extract_lines``.
+
+    A file's name starts with that of its table, as in ``mara_0001.csv``. A large file is read in
+    parallel splits; each numbers its own lines, after those of the splits before it.
+    """
+    split = ["file_name", "split_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    earlier_lines = sum_before("lines", Window.partitionBy("file_name").orderBy("split_start"))
+    offsets = materialize(
+        lines.groupBy(split)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select(*split, (HEADER_LINE + earlier_lines - F.col("first")).alias("offset"))
+    )
+    return lookup_join(lines, offsets, split, "inner").selectExpr(
+        "file_name",
+        "INT(position + offset) AS line_no",
+        "upper(regexp_extract(file_name, '^[^_.]*', 0)) AS table_name",
+        "line",
+    )
 
 
 def receive_extract_files(
@@ -68,68 +89,3 @@ def typed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         leading_number("ntgew").alias("ntgew_value"),
         is_number("ntgew").alias("is_clean"),
     )
-
-
-def format_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Export extracts as CSV, JSON, ORC and Parquet, and read them back to prove nothing is lost.
-
-    The figures describe what was read back. ``rows_differing`` must be 0: it counts the rows that
-    the copy or the original has more often than the other.
-    """
-    inputs = Inputs(spark, data_dir)
-    folder = output_folder(inputs, "format_round_trip", output_dir)
-
-    def exchange(export: tuple[Table, str]) -> DataFrame:
-        table, file_format = export
-        path = (folder / file_format / f"{table.name}.{file_format}").path
-        write_files(inputs[table], path, file_format)
-        return read_files(spark, path, file_format, table.schema)
-
-    exports = list(product(EXCHANGED_TABLES, FORMATS))
-    return compare_copies(inputs, dict(zip(exports, concurrently(spark, exchange, exports))))
-
-
-def compare_copies(inputs: Inputs, copies: dict[tuple[Table, str], DataFrame]) -> DataFrame:
-    """The control figures of copies of input tables, each given under its table and format.
-
-    A copy with its original's checksum is known to be whole after one scan. Only the others are
-    shuffled, to count the rows that differ.
-    """
-    originals = {(table, ORIGINAL): inputs[table] for table, _ in copies}
-    original_sum = F.max(F.when(F.col("file_format") == ORIGINAL, F.col("checksum")))
-    is_whole = F.col("checksum") == original_sum.over(Window.partitionBy("table_name"))
-    figures = materialize(
-        union_all(
-            labelled(_control_figures(rows, table), file_format=name, table_name=table.label)
-            for (table, name), rows in (copies | originals).items()
-        ).withColumn("is_whole", is_whole)
-    )
-
-    rows_differing = F.lit(0).cast("long")
-    tables = {table.label: table for table, _ in copies}
-    for damaged in figures.where("NOT is_whole").collect():
-        table, name = tables[damaged.table_name], damaged.file_format
-        counts = tally(table.columns, original=inputs[table], copy=copies[table, name])
-        surplus = counts.selectExpr("sum(abs(copy - original))").scalar()
-        is_this = (F.col("table_name") == table.label) & (F.col("file_format") == name)
-        rows_differing = F.when(is_this, surplus).otherwise(rows_differing)
-    return (
-        figures.where(F.col("file_format") != ORIGINAL)
-        .drop("checksum", "is_whole")
-        .withColumn("rows_differing", rows_differing)
-    )
-
-
-def _control_figures(rows: DataFrame, table: Table) -> DataFrame:
-    def over_texts(sql: str) -> str:
-        return f"nvl(sum({' + '.join(map(sql.format, table.text_columns))}), 0)"
-
-    return rows.agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(over_texts("INT({} IS NULL)") + " AS null_cells"),
-        F.expr(over_texts("INT({} <=> '')") + " AS empty_cells"),
-        F.expr(over_texts("nvl(length({}), 0L)") + " AS total_chars"),
-        checksum(table.columns).alias("checksum"),
-    )

@@ -35,6 +35,12 @@ def test_bad_rating_can_fail_the_run(spark, sample_dir, empty_dir, capsys):
     assert "MARA.MATNR unique" in capsys.readouterr().out
 
 
+def test_single_check_can_be_run_by_name(spark, empty_dir, tmp_path):
+    name = "KNA1.KUNNR unique"
+    run(spark, "dq_scorecard", empty_dir, "--output-dir", tmp_path, "--checks", name)
+    assert stored(tmp_path / "checks")["check_name"].to_pylist() == [name]
+
+
 def test_stream_takes_its_pace_from_the_options(spark, awkward_dir, tmp_path):
     run(spark, "stream_orphan_watch", awkward_dir, "--output-dir", tmp_path, "--files-per-batch", 1)
     assert (tmp_path / "checkpoint" / "commits" / "1").exists()

@@ -4,7 +4,7 @@ import pytest
 
 from tallybridge.plans.estimates import samples
 from tallybridge.plans.estimates import sql as estimates_sql
-from tallybridge.plans.load import extracts, tables
+from tallybridge.plans.load import exchange, extracts, tables
 from tallybridge.plans.load import sql as load_sql
 from tallybridge.plans.matching import duplicates, renumbering
 from tallybridge.plans.matching import sql as matching_sql
@@ -50,7 +50,7 @@ STATEMENTS = {
     tables.length_violations: load_sql.LENGTH_VIOLATIONS,
     extracts.load_extract_files: load_sql.LINE_STATUSES,
     extracts.typed_weights: load_sql.TYPED_WEIGHTS,
-    extracts.format_round_trip: load_sql.EXCHANGE_FIGURES,
+    exchange.format_round_trip: load_sql.EXCHANGE_FIGURES,
     merges.extract_into_staging: merge_sql.STAGING_AFTER_EXTRACTS,
     merges.repair_target: merge_sql.REPAIRED_TARGET,
     merges.changes_into_target: merge_sql.TARGET_AFTER_CHANGES,

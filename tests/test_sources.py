@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark import SparkContext
 
-from tallybridge.model import MAKT, MARA, SRC_MAKT
-from tallybridge.plans.load import extracts
+from tallybridge.model import MAKT, MARA, MARC, SRC_MAKT
+from tallybridge.plans.load import exchange, extracts
 from tallybridge.plans.load.sql import EXCHANGE_FIGURES
 from tallybridge.plans.quality import diagnosis
 from tallybridge.plans.reconcile import findings
 from tallybridge.sources.folders import shared_folder
+from tallybridge.sources.formats import write_files
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
+from tallybridge.streaming import loads
+from tallybridge.streaming.sql import OPEN_ORPHANS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
@@ -43,7 +46,7 @@ def test_any_text_and_any_weight_survives_every_format(spark, tmp_path):
         MARA: [(*[None] * 5, weight, None) for weight in weights],
     }
     data_dir = write_tables(tmp_path, tables)
-    assert_matches_sql(extracts.format_round_trip(spark, data_dir), data_dir, EXCHANGE_FIGURES)
+    assert_matches_sql(exchange.format_round_trip(spark, data_dir), data_dir, EXCHANGE_FIGURES)
 
 
 def test_damaged_copy_is_counted_row_by_row(spark, awkward_dir):
@@ -54,7 +57,7 @@ def test_damaged_copy_is_counted_row_by_row(spark, awkward_dir):
         (SRC_MAKT, "doubled"): texts.union(texts),
         (SRC_MAKT, "emptied"): texts.fillna("-", "maktx"),
     }
-    differing = extracts.compare_copies(inputs, copies).select("file_format", "rows_differing")
+    differing = exchange.compare_copies(inputs, copies).select("file_format", "rows_differing")
     nulls = texts.where("maktx IS NULL").count()
     assert dict(rows_of(differing)) == {"whole": 0, "doubled": texts.count(), "emptied": 2 * nulls}
 
@@ -74,6 +77,16 @@ def test_tables_can_come_from_the_catalog(spark):
     assert_same_rows(inputs[MAKT], [("7", "E", "text")])
 
 
+def test_streams_read_catalog_tables_and_other_formats(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    spark.sql("CREATE DATABASE landed")
+    for table, file_format in ((MARA, "orc"), (MAKT, "csv"), (MARC, "json")):
+        inputs[table].write.saveAsTable(f"landed.{table.name}")
+        write_files(inputs[table], f"{tmp_path}/{table.name}.{file_format}", file_format)
+    for location in ("catalog:landed", tmp_path):
+        assert_matches_sql(loads.orphan_watch(spark, location), awkward_dir, OPEN_ORPHANS)
+
+
 def test_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="src_mara"):
         findings.row_counts(spark, tmp_path)
