@@ -25,7 +25,7 @@ RARE_DRAWS = 10
 SLICES_PER_PARTITION = 8
 # Beside the hot keys, up to so many frequent ones are listed.
 MAX_FREQUENT_KEYS = 1000
-# Rare keys are paired row by row as long as that makes no more than so many pairs per row.
+# Keys are paired row by row as long as that makes no more than so many pairs per row.
 MAX_PAIRS_PER_ROW = 4
 
 
@@ -63,12 +63,17 @@ class KeySample:
             self._test([group for group in on_right if group.n > draws / slices] + on_both),
         )
 
-        rare_pairs = sum(group.pairs for group in groups if not group.key) / SAMPLE_FRACTION
-        if len(groups) == limit or rare_pairs > MAX_PAIRS_PER_ROW * draws:
+        # A pair is drawn only if both its rows are. A side without a draw may still have rows.
+        affordable = MAX_PAIRS_PER_ROW * draws * SAMPLE_FRACTION
+        rare_pairs = sum(group.pairs for group in groups if not group.key)
+        frequent_pairs = sum((group.m + 1) * (group.n + 1) for group in groups if group.key)
+        if len(groups) == limit or rare_pairs > affordable:
             self.frequent, self.crowded = Sides(F.lit(True), F.lit(True)), F.lit(True)
-        else:
+        elif frequent_pairs > affordable:
             self.frequent = Sides(self._test(on_left), self._test(on_right))
             self.crowded = self._test(on_both)
+        else:
+            self.frequent, self.crowded = Sides(), None
 
     def _draw(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The draws ``m`` and ``n`` of all rare keys together, then of each other ``key``."""

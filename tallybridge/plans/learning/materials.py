@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import is_iso_date
@@ -13,8 +13,9 @@ from tallybridge.functions.numbers import is_finite
 from tallybridge.functions.text import value_pattern
 from tallybridge.model import MAKT, MARA, MATERIAL_TYPES, SRC_MARA
 from tallybridge.operators.joins import lookup_join
+from tallybridge.operators.ordering import sum_before
 from tallybridge.operators.repeats import unrepeated
-from tallybridge.operators.tally import pick_per_key
+from tallybridge.operators.tally import collapse, pick_per_key
 from tallybridge.plans.learning.training import HELD_OUT, TRAIN, role, with_probability
 from tallybridge.plans.shared import with_migration_outcome
 from tallybridge.sources.inputs import Inputs
@@ -101,11 +102,7 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     memberships = materials.selectExpr("*", "posexplode(classes) AS (level, class)").drop("classes")
-    medians = materialize(
-        memberships.where(F.col("role") == TRAIN)
-        .groupBy("class")
-        .agg(F.count("*").alias("n"), F.percentile_approx("log_weight", 0.5, 200).alias("median"))
-    )
+    medians = materialize(_class_medians(memberships.where(F.col("role") == TRAIN)))
 
     wanted = memberships.where(F.col("role") != TRAIN).drop("log_weight")
     per_level = (
@@ -126,6 +123,22 @@ def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _class_medians(examples: DataFrame) -> DataFrame:
+    """Each class's size ``n`` and ``median`` log weight, which do not depend on the order of rows.
+
+    Log weights are counted in steps of 0.01, so the range of a float bounds the rows of a class.
+    """
+    step = F.expr("rint(log_weight * 100) / 100 AS median")
+    of_class = Window.partitionBy("class")
+    return (
+        collapse(examples.select("class", step), "step_rows")
+        .withColumn("n", F.sum("step_rows").over(of_class))
+        .withColumn("below", sum_before("step_rows", of_class.orderBy("median")))
+        .where("(n + 1) DIV 2 - below BETWEEN 1 AND step_rows")
+        .select("class", "n", "median")
+    )
+
+
 def _blended_log_weight() -> Column:
     """The estimate from each level's class size ``n_<level>`` and ``median_<level>``."""
     estimate = F.col("median_0")

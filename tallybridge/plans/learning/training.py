@@ -50,5 +50,6 @@ def with_probability(
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     ).fit(hasher.transform(patterns))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    # The further digits would only tell in which order the training summed its floats.
+    probability = F.round(vector_to_array(F.col("probability"))[1], 5).alias("probability")
     return model.transform(hasher.transform(rows)).select(*rows.columns, probability)

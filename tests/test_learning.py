@@ -7,7 +7,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from tallybridge.model import DQ_RULES, MARA, MATERIAL_TYPES, SRC_MARA
+from tallybridge.model import DQ_RULES, MAKT, MARA, MATERIAL_TYPES, SRC_MARA
 from tallybridge.plans import sql
 from tallybridge.plans.learning import customers, materials, suggestions
 from tallybridge.plans.quality.sql import RULE_RESULTS
@@ -76,25 +76,25 @@ def test_weights_beat_the_median_weight(spark, trial_dir):
     assert median(errors) <= 0.5 * median(abs(log(guess / weight)) for weight in held_out.values())
 
 
-def test_held_out_labels_change_no_prediction(spark, awkward_rows, tmp_path):
-    def relabelled(row: tuple) -> tuple:
-        matnr, mtart, *codes, weight, day = row
-        if not (matnr or "").endswith(("0", "5")):
-            return row
-        return (matnr, "VERP" if mtart in MATERIAL_TYPES else mtart, *codes, weight, day)
-
-    def reweighed(row: tuple) -> tuple:
-        is_held_out = (row[0] or "").endswith(("0", "5")) and row[5] is not None
-        return (*row[:5], row[5] * 500, row[6]) if is_held_out else row
-
-    original = write_tables(tmp_path / "original", awkward_rows)
-    for job, change in (
-        (materials.suggest_material_types, relabelled),
-        (materials.estimate_missing_weights, reweighed),
-    ):
-        rows = {**awkward_rows, MARA: list(map(change, awkward_rows[MARA]))}
-        changed = write_tables(tmp_path / change.__name__, rows)
-        assert_same_rows(job(spark, changed), job(spark, original))
+@pytest.mark.parametrize(
+    ("job", "changed_label"),
+    [
+        (materials.suggest_material_types, f"if({HAS_TYPE}, 'VERP', mtart) AS mtart"),
+        (materials.estimate_missing_weights, "ntgew * (1 + hash(matnr) % 999) AS ntgew"),
+        (materials.migration_risk, "ntgew + 1 AS ntgew"),
+    ],
+    ids=["type", "weight", "risk"],
+)
+def test_neither_held_out_labels_nor_row_order_change_a_prediction(
+    spark, shuffling, large_dir, tmp_path, job, changed_label
+):
+    changed = f"""
+        FROM mara WHERE (matnr[-1] IN ('0', '5')) IS NOT TRUE
+        UNION ALL SELECT * REPLACE ({changed_label}) FROM mara WHERE matnr[-1] IN ('0', '5')"""
+    statements = {MARA: changed, SRC_MARA: "FROM src_mara", MAKT: "FROM makt"}
+    tables = {table: rows_of(query(large_dir, text)) for table, text in statements.items()}
+    predictions = job(shuffling, write_tables(tmp_path, tables, files=3))
+    assert_same_rows(predictions.drop("is_defective"), job(spark, large_dir).drop("is_defective"))
 
 
 def test_predictions_are_null_without_training_data(spark, tmp_path):

@@ -105,6 +105,12 @@ def test_copies_are_counted_and_not_paired(wide, keys, copies):
     assert pairs.selectExpr("count(*)", "sum(pairs)").first() == (keys, keys * copies**2)
 
 
+def test_a_few_copies_are_not_worth_a_second_scan(wide):
+    rows = wide.range(300_000).selectExpr("greatest(id, 3000) AS key", "'same' AS was")
+    pairs = RowPairs(rows, wide.range(300_000).selectExpr("id AS key", "'x' AS now"), ["key"])
+    assert pairs.counted().selectExpr("count(*)", "sum(pairs)").first() == (300_000, 300_000)
+
+
 def test_too_many_frequent_keys_are_all_taken_as_frequent(wide, monkeypatch):
     monkeypatch.setattr(skew, "MAX_FREQUENT_KEYS", 0)
     rows = wide.range(600_000).selectExpr("id % 200 AS key", "'same' AS was")
