@@ -35,9 +35,10 @@ def field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     def differences(table: Table) -> DataFrame:
         columns = [name for name in table.attributes if name in table.text_columns]
         changed = ColumnPairs(*inputs.both_sides(table), table.key, columns).changes()
-        return labelled(changed.select(*uniform_key(table), *VALUE_PAIR), table_name=table.label)
+        listed = changed.distinct().select(*uniform_key(table), *VALUE_PAIR)
+        return labelled(listed, table_name=table.label)
 
-    return union_all(concurrently(spark, differences, TARGETS)).distinct().selectExpr("*", kind)
+    return union_all(concurrently(spark, differences, TARGETS)).selectExpr("*", kind)
 
 
 def column_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
