@@ -1,7 +1,8 @@
 """Merges into a stored copy of a material table.
 
 The copy lives in ``output_dir``. A first run starts from the input table; later runs continue
-from the copy. Repeating a merge, also after a stop, changes no data any further.
+from the copy. Repeating a merge, also after a stop, changes no data any further. What is set aside
+is that of the latest run's input.
 """
 
 from __future__ import annotations

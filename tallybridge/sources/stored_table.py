@@ -15,10 +15,11 @@ class StoredTable:
 
     Versions are written to two folders in turn, and one counts only once its marker file is there.
     A run that stops midway therefore leaves the current version whole, and storage stays at two
-    copies. Until a version is written, the table's content is ``initial``.
+    copies. Until a version is written, the table's content is ``initial``; to read a table that
+    another run has written, that is not needed.
     """
 
-    def __init__(self, folder: Folder, initial: DataFrame) -> None:
+    def __init__(self, folder: Folder, initial: DataFrame | None = None) -> None:
         self.folder = folder
         self.initial = initial
         committed = [
@@ -40,6 +41,8 @@ class StoredTable:
         return self.folder / self._slot
 
     def read(self) -> DataFrame:
+        if self.initial is None:
+            return self.folder.spark.read.parquet(self.current_folder.path)
         if not self.is_written:
             return self.initial
         return self.folder.spark.read.schema(self.initial.schema).parquet(self.current_folder.path)

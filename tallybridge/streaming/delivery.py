@@ -46,7 +46,7 @@ def change_delivery(
         .where("source IS NOT NULL")
     )
     no_verdicts = literal_frame(spark, [], _verdicts(earliest).schema)
-    verdicts = UpsertTable(folder / "verdicts", no_verdicts, "change_id")
+    verdicts = UpsertTable(folder / "verdicts", "change_id", no_verdicts)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

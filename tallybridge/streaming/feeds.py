@@ -79,7 +79,7 @@ def upsert_staging(
     folder = state_folder(inputs, "upsert_staging", output_dir)
     feed = pace.read(inputs, SRC_MARA_CHANGES)
     extract = inputs[SRC_MARA].selectExpr("*", "BIGINT(NULL) AS last_change_id")
-    staging = UpsertTable(folder / SRC_MARA.name, extract, "matnr")
+    staging = UpsertTable(folder / SRC_MARA.name, "matnr", extract)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -118,6 +118,6 @@ def open_differences(
         .agg(*states.latest_states())
         .select("matnr", states.finding().alias("finding"), *weights)
     )
-    findings = UpsertTable(folder / "findings", literal_frame(spark, [], current.schema), "matnr")
+    findings = UpsertTable(folder / "findings", "matnr", literal_frame(spark, [], current.schema))
     pace.run(current.withColumn("removed", F.isnull("finding")), folder, findings.upsert)
     return findings.read()

@@ -134,6 +134,6 @@ def orphan_watch(
     )
     updates = counts.withColumn("removed", F.col("parents") > 0).drop("parents")
     schema = "matnr string, waiting_texts long, waiting_plant_rows long"
-    orphans = UpsertTable(folder / "open_orphans", literal_frame(spark, [], schema), "matnr")
+    orphans = UpsertTable(folder / "open_orphans", "matnr", literal_frame(spark, [], schema))
     pace.run(updates, folder, orphans.upsert)
     return orphans.read()

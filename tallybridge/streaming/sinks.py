@@ -57,10 +57,10 @@ class UpsertTable:
     folded into a new version once they are as large as the table, or too many.
     """
 
-    def __init__(self, folder: Folder, initial: DataFrame, key: str) -> None:
+    def __init__(self, folder: Folder, key: str, initial: DataFrame | None = None) -> None:
         self._table = StoredTable(folder, initial)
         self._key = key
-        if not self._table.is_written and not initial.isEmpty():
+        if initial is not None and not self._table.is_written and not initial.isEmpty():
             self._table.replace(initial, version=0)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
@@ -93,7 +93,7 @@ class UpsertTable:
         return untouched.unionByName(self._kept(latest_per_key(updates, key, ["version"])))
 
     def _kept(self, updates: DataFrame) -> DataFrame:
-        return updates.where("NOT removed").select(self._table.initial.columns)
+        return updates.where("NOT removed").select(self._table.read().columns)
 
     def _log(self) -> Folder:
         return self._table.current_folder / "_updates"

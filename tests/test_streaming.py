@@ -115,10 +115,11 @@ def test_upsert_table_is_the_same_before_and_after_folding(spark, tmp_path, monk
     expected = dict(rows_of(initial))
     batches = [{1: "a", 2: None}, {None: "b", 1: None, -1: "new"}, {2: "back"}, {None: None}]
     for batch_id, changes in enumerate(batches):
-        table = sinks.UpsertTable(Folder(spark, tmp_path), initial, "key")
+        table = sinks.UpsertTable(Folder(spark, tmp_path), "key", initial)
         rows = [(key, value, value is None) for key, value in changes.items()]
         updates = literal_frame(spark, rows, "key long, value string, removed boolean")
         table.upsert(updates, batch_id)
         expected |= changes
-        assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+        reopened = sinks.UpsertTable(Folder(spark, tmp_path), "key")
+        assert_same_rows(reopened.read(), [row for row in expected.items() if row[1] is not None])
     assert {path.name for path in tmp_path.glob("*/_version_*")} == {"_version_0", "_version_3"}

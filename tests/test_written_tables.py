@@ -99,7 +99,7 @@ def test_failed_write_leaves_the_current_version_whole(spark, tmp_path):
     failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('made to fail')) AS id")
     with pytest.raises(Exception, match="made to fail"):
         opened().replace(failing)
-    assert opened().read().count() == 3
+    assert StoredTable(Folder(spark, tmp_path)).read().count() == 3
     assert opened().replace(opened().read().where("id > 0")).count() == 2
 
 
