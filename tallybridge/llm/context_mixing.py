@@ -46,7 +46,9 @@ BYTES_PER_STEP, ADAPTATION_RATE = 128, 1e-4
 
 _KNOTS = np.arange(-MAX_LOG_ODDS, MAX_LOG_ODDS + 2)
 _PLACES = np.arange(8)
-_BATCH_BYTES, _GRAMS_AT_ONCE, _PENDING_GRAMS = 3 * 2**20, 4096, 2**20
+_BATCH_BYTES, _PENDING_GRAMS = 3 * 2**20, 2**20
+# So many fit in a core's cache while they are worked on.
+_GRAMS_AT_ONCE, _TEXTS_AT_ONCE = 2048, 48
 
 
 @dataclass(frozen=True)
@@ -153,8 +155,9 @@ def _grams(texts: pa.Array, order: int) -> arrays.Ragged:
     """Each text's grams, as numbers whose highest byte is the one to predict."""
     data, offsets = arrays.from_column(texts)
     markers = np.tile([END] + [START] * order, len(offsets))
-    stream = np.insert(arrays.lower_ascii(data), np.repeat(offsets, order + 1), markers)
-    is_predicted = np.insert(np.ones(len(data), bool), np.repeat(offsets, order + 1), markers == END)
+    places = np.repeat(offsets, order + 1)
+    stream = np.insert(arrays.lower_ascii(data), places, markers)
+    is_predicted = np.insert(np.ones(len(data), bool), places, markers == END)
     grams = arrays.eight_byte_words(stream)[1 : len(stream) - order] << 8 * (7 - order)
     return grams[is_predicted[order + 1 :]], offsets + np.arange(len(offsets))
 
@@ -175,20 +178,18 @@ def _between_knots(mixed: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _count_grams(order: int, batches):
-    def summed(tables):
-        sums = pa.concat_tables(tables).group_by("gram", use_threads=False)
-        sums = sums.aggregate([("count", "sum")]).select(["gram", "count_sum"])
-        return sums.rename_columns(["gram", "count"]).to_batches()
-
-    pending = []
+    """Yield the task's grams with their counts, whenever too many distinct ones have gathered."""
+    grams = counts = np.zeros(0, np.int64)
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
-        grams, counts = np.unique(_grams(batch["text"], order)[0], return_counts=True)
-        pending.append(pa.table({"gram": grams.view(np.int64), "count": counts}))
-        if sum(table.num_rows for table in pending) >= _PENDING_GRAMS:
-            yield from summed(pending)
-            pending = []
-    if pending:
-        yield from summed(pending)
+        new, times = np.unique(_grams(batch["text"], order)[0].view(np.int64), return_counts=True)
+        grams, counts = np.append(grams, new), np.append(counts, times)
+        merged = np.argsort(grams, kind="stable")
+        starts = arrays.run_starts(grams[merged])
+        grams, counts = grams[merged[starts]], np.add.reduceat(counts[merged], starts)
+        if len(grams) >= _PENDING_GRAMS:
+            yield pa.record_batch({"gram": grams, "count": counts})
+            grams = counts = np.zeros(0, np.int64)
+    yield pa.record_batch({"gram": grams, "count": counts})
 
 
 def _count_bits(orders: tuple[int, ...], batch: pa.RecordBatch, table: np.ndarray) -> None:
@@ -234,10 +235,11 @@ def _learn_online(model: Model, share: pa.Table) -> pa.Table:
 
 
 def _code_lengths(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits and bytes of each text. All texts advance together, each with its own mixer."""
+    """The bits and the bytes of each text."""
     grams, offsets = _grams(texts, model.orders[-1])
-    grams = pa.array(grams).dictionary_encode()
-    distinct, which = grams.dictionary.to_numpy(), grams.indices.to_numpy()
+    # Arrow hashes best by the lowest bytes, which short grams leave zero.
+    grams = pa.array(grams.byteswap()).dictionary_encode()
+    distinct, which = grams.dictionary.to_numpy().byteswap(), grams.indices.to_numpy()
     # The last row pads a text's last step. It has even odds, so it costs one bit per bit.
     inputs = np.zeros((3, len(distinct) + 1, 8), np.float32)
     for first in range(0, len(distinct), _GRAMS_AT_ONCE):
@@ -249,16 +251,25 @@ def _code_lengths(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     steps = np.insert(which, np.repeat(offsets[1:], padding), len(distinct))
     steps = steps.reshape(-1, BYTES_PER_STEP)
     bounds = arrays.offsets_of((lengths + padding) // BYTES_PER_STEP)
-    weights = np.tile(np.float32([[0.5], [0.5], [0]]), len(lengths))
-    nats, reading, step = np.zeros(len(lengths)), np.arange(len(lengths)), 0
-    while len(reading):
-        given = inputs.take(steps[bounds[reading] + step], axis=1).reshape(3, len(reading), -1)
+    nats = np.zeros(len(lengths))
+    for alike in np.split(np.argsort(lengths), range(_TEXTS_AT_ONCE, len(lengths), _TEXTS_AT_ONCE)):
+        nats[alike] = _read_adaptively(inputs, steps, bounds[alike], bounds[alike + 1])
+    return np.maximum(nats / math.log(2) - 8 * padding, 0), lengths
+
+
+def _read_adaptively(
+    inputs: np.ndarray, steps: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """What each text's ``steps`` cost, in nats. The texts advance together, each with its mixer."""
+    weights = np.tile(np.float32([[0.5], [0.5], [0]]), len(firsts))
+    nats = np.zeros(len(firsts))
+    for step in range((ends - firsts).max()):
+        reading = np.flatnonzero(firsts + step < ends)
+        given = inputs.take(steps[firsts[reading] + step], axis=1).reshape(3, len(reading), -1)
         mixed = np.einsum("kt,ktb->tb", -weights[:, reading], given)
         odds_against = np.exp(np.minimum(mixed, 2 * MAX_LOG_ODDS, out=mixed), out=mixed)
         inverse_chance = 1 + odds_against
         error = np.divide(odds_against, inverse_chance, out=odds_against)
         nats[reading] += np.log(inverse_chance, out=inverse_chance).sum(axis=1)
         weights[:, reading] += ADAPTATION_RATE * np.einsum("tb,ktb->kt", error, given)
-        step += 1
-        reading = reading[bounds[reading] + step < bounds[reading + 1]]
-    return np.maximum(nats / math.log(2) - 8 * padding, 0), lengths
+    return nats

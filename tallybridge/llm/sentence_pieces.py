@@ -1,20 +1,13 @@
-"""SentencePiece encoding by a streaming Viterbi search, and decoding. Neither needs a shuffle.
+"""SentencePiece encoding by the streaming search of ``viterbi``, and decoding. Neither shuffles.
 
-The search reads one character at a time. It keeps only the boundaries at which a piece may still be
-under way, which lie within the longest piece's length, and the best path to each. Whenever all
-those paths run through one boundary, the pieces up to it are committed and forgotten.
-
-What follows a commit depends only on the uncommitted characters, so steps of the search are
-remembered by those few characters. No piece reaches across the start of a word, so paths always
-converge there, and each distinct word of a batch is searched once.
+No piece reaches across the start of a word, so all paths converge there whatever came before. Each
+distinct word of a batch therefore has to be searched only once.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,75 +17,61 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallybridge.llm import arrays, corpus
+from tallybridge.llm.viterbi import NO_ID, Trie, segment
 
-# A character without a piece scores this much less than the worst piece.
-UNKNOWN_PENALTY = 10
+# A byte that is not a piece scores this much less than the worst piece.
+FALLBACK_PENALTY = 10
 # Scores are whole multiples of this, so that ties do not depend on the order of additions.
 SCORE_UNIT = 2**-20
-# A task remembers at most so many steps, and as many words, each of at most so many characters.
-REMEMBERED, REMEMBERED_LENGTH = 2**18, 48
 
 _BATCH_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces of a model, with spaces written as such.
-
-    ``pieces`` maps each to its id and score, ``prefixes`` holds all their proper prefixes, and
-    ``surfaces`` has the bytes of every id. ``byte_ids`` is empty if the model has no byte fallback.
-    """
+    """The pieces of a model with spaces written as such, and the bytes that each id spells."""
 
-    pieces: dict[str, tuple[int, int]]
-    prefixes: frozenset[str]
+    trie: Trie
     surfaces: list[bytes]
-    byte_ids: dict[int, int]
-    unknown: tuple[int, int]
-
-    def fallback(self, character: str) -> tuple[int, ...]:
-        """The ids of a character that is not a piece."""
-        if self.byte_ids:
-            return tuple(self.byte_ids[byte] for byte in character.encode())
-        return self.unknown[:1]
+    unknown_id: int
 
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model file where the application starts; executors do not need it.
 
     A unigram model's scores are log probabilities and are used as they are. A BPE model has only
-    the ranks of its merges, which are given probabilities by Zipf's law. Its texts then get the most
-    probable pieces, which need not be those that replaying the merges would give.
+    the ranks of its merges, which are given probabilities by Zipf's law. Its texts then get the
+    most probable pieces, which need not be those that replaying the merges would give.
     """
     model = SentencePieceProcessor(model_file=path)
-    surfaces, byte_ids, scores = [], {}, {}
+    # Without byte fallback, the first byte of a character stands for the unknown piece.
+    ids = {bytes([byte]): NO_ID if 0x80 <= byte < 0xC0 else model.unk_id() for byte in range(256)}
+    surfaces, ordinary = [], {}
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number).replace("\N{LOWER ONE EIGHTH BLOCK}", " ")
         if model.is_byte(number):
-            byte_ids[int(piece[1:-1], 16)] = number
             surfaces.append(bytes([int(piece[1:-1], 16)]))
+            ids[surfaces[-1]] = number
         elif model.is_unknown(number):
             surfaces.append("\N{REPLACEMENT CHARACTER}".encode())
         elif model.is_control(number) or model.is_unused(number):
             surfaces.append(b"")
         else:
-            scores[piece] = number, model.get_score(number)
             surfaces.append(piece.encode())
-    if any(" " in piece.lstrip(" ") for piece in scores):
+            ordinary[surfaces[-1]] = number
+    if any(b" " in piece.lstrip(b" ") for piece in ordinary):
         raise ValueError(f"{path} has pieces that reach across words, which is not supported.")
-    if all(score.is_integer() for _, score in scores.values()):
-        by_rank = sorted(scores, key=lambda piece: -scores[piece][1])
-        total = math.log(len(by_rank) + 1)
-        for rank, piece in enumerate(by_rank, start=1):
-            scores[piece] = scores[piece][0], -math.log(rank * total)
-
-    worst = min(score for _, score in scores.values())
-    return Vocabulary(
-        {piece: (number, round(score / SCORE_UNIT)) for piece, (number, score) in scores.items()},
-        frozenset(piece[:end] for piece in scores for end in range(1, len(piece))),
-        surfaces,
-        byte_ids,
-        (model.unk_id(), round((worst - UNKNOWN_PENALTY) / SCORE_UNIT)),
-    )
+
+    scores = {piece: model.get_score(number) for piece, number in ordinary.items()}
+    if all(score.is_integer() for score in scores.values()):
+        ranked, total = sorted(scores, key=scores.get, reverse=True), math.log(len(scores) + 1)
+        scores = {piece: -math.log(rank * total) for rank, piece in enumerate(ranked, start=1)}
+    fallback = min(scores.values()) - FALLBACK_PENALTY
+    pieces = {
+        piece: (number, round(scores.get(piece, fallback) / SCORE_UNIT))
+        for piece, number in (ids | ordinary).items()
+    }
+    return Vocabulary(Trie(pieces), surfaces, model.unk_id())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,14 +79,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A space is put in front of the text, which is not normalised otherwise. A character without a
     piece becomes its bytes, so with byte fallback decoding restores every text exactly;
-    ``round_trips`` reports that it did. Empty text has no ids, and null text null. Of equally good
-    paths that with the shorter last piece wins.
+    ``round_trips`` reports that it did. Empty text has no ids, and null text null.
     """
 
     def encode_batches(batches):
-        encoder, surfaces = _Encoder(vocabulary), pa.array(vocabulary.surfaces)
+        surfaces = pa.array(vocabulary.surfaces)
         for batch in arrays.small_batches(batches, _BATCH_BYTES):
-            ids = encoder.encode_texts(batch["text"])
+            ids = _encoded(batch["text"], vocabulary.trie)
             same = pc.equal(_decoded(ids, surfaces), batch["text"]).fill_null(True)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trips": same})
 
@@ -120,104 +98,34 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Control ids spell nothing. Null or unknown ids, and bytes that are not UTF-8, give U+FFFD.
     """
+    spellings, unknown = vocabulary.surfaces, vocabulary.unknown_id
 
     def decode_batches(batches):
-        surfaces = pa.array(vocabulary.surfaces)
+        surfaces = pa.array(spellings)
         for batch in batches:
             texts = _decoded(batch["ids"], surfaces)
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
-    last, unknown = len(vocabulary.surfaces) - 1, vocabulary.unknown[0]
+    last = len(spellings) - 1
     ids = F.transform("ids", lambda id_: F.when(id_.between(0, last), id_).otherwise(unknown))
     rows = encoded.select(corpus.doc_id(), ids.alias("ids"))
     return rows.mapInArrow(decode_batches, "doc_id long, text string")
 
 
-@dataclass(slots=True, eq=False)
-class _Boundary:
-    """A place between characters: the best path's ``score``, and its last step from ``parent``."""
-
-    position: int
-    score: int
-    ids: tuple[int, ...]
-    parent: _Boundary | None
-    children: list[_Boundary]
-    is_open: bool = True
-
-
-def search(vocabulary: Vocabulary, text: str, is_whole: bool = False) -> tuple[list[int], str]:
-    """The ids that are certain whatever follows ``text``, and the characters still uncommitted."""
-    committed = []
-    root = newest = _Boundary(0, 0, (), None, [])
-    window = [root]
-    for end, character in enumerate(text, start=1):
-        best, still_open, closed = None, [], []
-        for boundary in window:
-            begun = text[boundary.position : end]
-            if piece := vocabulary.pieces.get(begun):
-                if best is None or boundary.score + piece[1] >= best[0]:
-                    best = boundary.score + piece[1], piece[:1], boundary
-            (still_open if begun in vocabulary.prefixes else closed).append(boundary)
-        if not piece and (best is None or newest.score + vocabulary.unknown[1] >= best[0]):
-            best = newest.score + vocabulary.unknown[1], vocabulary.fallback(character), newest
-        newest = _Boundary(end, *best, [])
-        newest.parent.children.append(newest)
-        window = [*still_open, newest]
-
-        for boundary in closed:
-            boundary.is_open = False
-            while not (boundary.is_open or boundary.children):
-                boundary.parent.children.remove(boundary)
-                boundary = boundary.parent
-        while not root.is_open and len(root.children) == 1:
-            root = root.children[0]
-            root.parent = None
-            committed += root.ids
-
-    if not is_whole:
-        return committed, text[root.position :]
-    rest = []
-    while newest is not root:
-        rest += reversed(newest.ids)
-        newest = newest.parent
-    return committed + rest[::-1], ""
-
-
-class _Encoder:
-    """One task's search, with its memory of steps and words."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._search = partial(search, vocabulary)
-        self._step = lru_cache(REMEMBERED)(self._search)
-        self._short_word = lru_cache(REMEMBERED)(self._step_by_step)
-
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
-        data, offsets = arrays.from_column(spaced)
-        is_space = data == ord(" ")
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] > is_space[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = arrays.to_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._word(word) for word in distinct], pa.binary())
-        ids, word_offsets = arrays.from_column(encoded.take(words.indices), np.int32)
-        text_offsets = word_offsets[np.searchsorted(cuts, offsets)].astype(np.int32)
-        return pa.ListArray.from_arrays(text_offsets, ids, mask=texts.is_null())
-
-    def _word(self, word: str) -> bytes:
-        if len(word) <= REMEMBERED_LENGTH:
-            return self._short_word(word)
-        return array("i", self._search(word, True)[0]).tobytes()
-
-    def _step_by_step(self, word: str) -> bytes:
-        ids, uncommitted, step = [], "", self._step
-        for character in word:
-            committed, uncommitted = step(uncommitted + character)
-            ids += committed
-        return array("i", ids + step(uncommitted, True)[0]).tobytes()
+def _encoded(texts: pa.Array, trie: Trie) -> pa.Array:
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
+    data, offsets = arrays.from_column(spaced)
+    is_space = data == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] > is_space[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+
+    words = arrays.to_column(data, cuts).dictionary_encode()
+    encoded = arrays.to_column(*segment(trie, *arrays.from_column(words.dictionary)))
+    ids, word_offsets = arrays.from_column(encoded.take(words.indices), np.int32)
+    text_offsets = word_offsets[np.searchsorted(cuts, offsets)].astype(np.int32)
+    return pa.ListArray.from_arrays(text_offsets, ids, mask=texts.is_null())
 
 
 def _decoded(ids: pa.Array, surfaces: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 PLACE = [("key_id", "<i8"), ("row_hash", "<i8"), ("position", "<i4")]
+ZSTD_LEVEL = 4
 
 _HEADER = np.dtype([("count", "<i4"), ("size", "<i4")])
 _NUMBERS = [("shared", "<u2"), *PLACE]
@@ -41,10 +42,11 @@ def encode_run(records: np.ndarray) -> bytes:
     suffixes = records["suffix"]
     shared = np.append(0, common_prefixes(suffixes[:-1], suffixes[1:])).astype("<u2")
     tails = [suffix[known:] for suffix, known in zip(suffixes.tolist(), shared.tolist())]
-    strings = b"\0".join(tails + records["before"].tolist())
+    # Turned the way the text runs, the preceding bytes compress together with the tails.
+    strings = b"\0".join([*tails, b"\0".join(records["before"].tolist())[::-1]])
     data = b"".join([shared.tobytes(), *(records[name].tobytes() for name, _ in PLACE), strings])
     header = np.array((len(records), len(data)), _HEADER)
-    return header.tobytes() + pa.compress(data, "zstd", asbytes=True)
+    return header.tobytes() + pa.Codec("zstd", ZSTD_LEVEL).compress(data, asbytes=True)
 
 
 def merge_runs(encoded: Sequence[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -110,5 +112,5 @@ def _decode_run(encoded: bytes) -> tuple[Iterator[tuple[int, bytes]], list[bytes
     for name, dtype in _NUMBERS:
         numbers[name] = np.frombuffer(data, dtype, count, at).copy()
         at += numbers[name].nbytes
-    strings = data[at:].split(b"\0")
-    return zip(numbers["shared"].tolist(), strings[:count]), strings[count:], numbers
+    *tails, befores = data[at:].split(b"\0", count)
+    return zip(numbers["shared"].tolist(), tails), befores[::-1].split(b"\0"), numbers

@@ -102,23 +102,18 @@ def unigram_scores(texts: list, training: list) -> list[tuple[int, int, int, flo
     return results
 
 
-def best_pieces(vocabulary, text: str) -> list[int]:
+def best_pieces(pieces: dict[bytes, tuple[int, int]], data: bytes) -> list[int]:
     """The Viterbi path through the whole lattice of a text at once."""
-    text = text and f" {text}"
-    longest = max(map(len, vocabulary.pieces))
-    scores, steps = [0], [None]
-    for end in range(1, len(text) + 1):
-        options = []
-        for start in range(max(0, end - longest), end):
-            if piece := vocabulary.pieces.get(text[start:end]):
-                options.append((scores[start] + piece[1], start, piece[:1]))
-            elif start == end - 1:
-                fallback = vocabulary.fallback(text[start])
-                options.append((scores[start] + vocabulary.unknown[1], start, fallback))
-        scores.append(max(options)[0])
-        steps.append(max(options)[1:])
-    ids, end = [], len(text)
+    longest, best = max(map(len, pieces)), [(0, None, None)]
+    for end in range(1, len(data) + 1):
+        options = (
+            (best[start][0] + pieces[data[start:end]][1], start, pieces[data[start:end]][0])
+            for start in range(max(0, end - longest), end)
+            if data[start:end] in pieces
+        )
+        best.append(max(options))
+    ids, end = [], len(data)
     while end:
-        end, last = steps[end]
-        ids += reversed(last)
+        _, end, last = best[end]
+        ids.append(last)
     return ids[::-1]
