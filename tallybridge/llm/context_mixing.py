@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import summed_table
 
 # Bytes that UTF-8 never uses: the context in front of a text, and the symbol that ends it.
@@ -98,12 +98,9 @@ def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: i
     """
     if len(orders) < 2 or list(orders) != sorted(orders) or orders[0] < 0 or orders[-1] > 7:
         raise ValueError("Give at least two orders from 0 to 7, in ascending order.")
-    grams = corpus.settle(
-        docs.select(corpus.text())
-        .mapInArrow(partial(_count_grams, orders[-1]), "gram long, count long")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
-    )
+    count = partial(_count_grams, orders[-1])
+    grams = tasks.map_batches(docs.select(corpus.text()), count, "gram long, count long")
+    grams = corpus.settle(grams.groupBy("gram").agg(F.sum("count").alias("count")))
     counts = summed_table(grams, 2 << table_bits, partial(_count_bits, orders))
     model = Model(
         orders,
@@ -115,12 +112,9 @@ def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: i
     if not learners:
         return model
 
-    lessons = (
-        grams.groupBy(F.pmod(F.xxhash64("gram"), F.lit(learners)))
-        .applyInArrow(lambda share: _learn_online(model, share), "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-    )
+    shares = grams.groupBy(F.pmod(F.xxhash64("gram"), F.lit(learners)))
+    lessons = tasks.map_groups(shares, partial(_learn_online, model), "entry long, value double")
+    lessons = lessons.groupBy("entry").agg(F.sum("value").alias("value"))
     size = len(orders)
     lessons = lessons.toArrow().sort_by("entry")["value"].to_numpy().reshape(GATES, -1)
     certainty, weighted, ones, seen = np.split(lessons, np.cumsum([size**2, size, len(_KNOTS)]), 1)
@@ -146,9 +140,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 names=["doc_id", "bits", "bits_per_byte", "row_hash"],
             )
 
-    return docs.select(corpus.doc_id(), corpus.row_hash(), corpus.text()).mapInArrow(
-        score_batches, "doc_id long, bits double, bits_per_byte double, row_hash long"
-    )
+    rows = docs.select(corpus.doc_id(), corpus.row_hash(), corpus.text())
+    schema = "doc_id long, bits double, bits_per_byte double, row_hash long"
+    return tasks.map_batches(rows, score_batches, schema)
 
 
 def _grams(texts: pa.Array, order: int) -> arrays.Ragged:

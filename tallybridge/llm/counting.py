@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.llm import arrays
+from tallybridge.llm import arrays, tasks
 from tallybridge.llm.corpus import total_bytes
 from tallybridge.session import shuffle_partitions
 
@@ -69,6 +69,7 @@ def with_corpus_counts(
         return bucket.select(["asker", "bucket"]).append_column("totals", totals)
 
     def deliver(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tasks.reuse_memory()
         found = features(block)
         totals = np.zeros(0, np.int64)
         if answers.num_rows:
@@ -77,11 +78,9 @@ def with_corpus_counts(
         return finish(block, found, totals[np.unique(found[0], return_inverse=True)[1]])
 
     by_block = docs.withColumn("block", F.pmod("row_hash", F.lit(blocks))).groupBy("block")
-    answers = (
-        by_block.applyInArrow(ask, "asker long, bucket long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(answer, "asker long, bucket long, totals binary")
-    )
+    asked = tasks.map_groups(by_block, ask, "asker long, bucket long, keys binary, counts binary")
+    by_bucket = asked.groupBy("bucket")
+    answers = tasks.map_groups(by_bucket, answer, "asker long, bucket long, totals binary")
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(deliver, schema)
 
 
@@ -117,7 +116,7 @@ def summed_table(
 
     schema = "slice long, counters binary"
     table = np.zeros((TABLE_SLICES, width), np.int64)
-    slices = rows.mapInArrow(fill, schema).groupBy("slice").applyInArrow(add_up, schema)
+    slices = tasks.map_batches(rows, fill, schema).groupBy("slice").applyInArrow(add_up, schema)
     for number, counters in slices.collect():
         table[number] = unpacked(counters)
     return table.reshape(-1)[:size]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import with_corpus_counts
 from tallybridge.llm.prefix_filter import link_tile, prefix_lengths
 from tallybridge.operators.components import clusters
@@ -77,11 +77,9 @@ def near_duplicates(
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    forests = corpus.settle(
-        _tiles(sets, sets_per_slice)
-        .groupBy("cell", "low", "high")
-        .applyInArrow(lambda t: link_tile(t, min_percent), "set_id long, root long, links long")
-    )
+    tiles = _tiles(sets, sets_per_slice).groupBy("cell", "low", "high")
+    link = partial(link_tile, percent=min_percent)
+    forests = corpus.settle(tasks.map_groups(tiles, link, "set_id long, root long, links long"))
 
     described = open_rows.select("doc_id", "row_hash", "size", "digest")
     linked = lookup_join(described, _components(sets, forests), ["digest"]).selectExpr(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 
 UNDETERMINED = "und"
 CHARACTER_BITS = 21
@@ -91,16 +91,14 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
                 yield pa.record_batch({"lang": languages, "gram": grams, "count": counts})
 
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    ranked = (
-        docs.select(F.col("lang").cast("string"), corpus.text())
-        .dropna()
-        .mapInArrow(count, "lang string, gram long, count long")
+    labelled = docs.select(F.col("lang").cast("string"), corpus.text()).dropna()
+    ranked = corpus.settle(
+        tasks.map_batches(labelled, count, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .select("lang", "gram", F.row_number().over(commonest_first).alias("rank"))
         .where(F.col("rank") <= size)
     )
-    ranked = corpus.settle(ranked)
     if ranked.where("rank = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values; is it a language?")
     entries = ranked.toArrow().sort_by("gram")
@@ -119,6 +117,7 @@ def prediction(profiles: Profiles, document_size: int = 400) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
+        tasks.reuse_memory()
         found = [profiles.nearest(text.as_py() or "", document_size) for text in texts]
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 

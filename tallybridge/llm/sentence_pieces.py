@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.viterbi import NO_ID, Trie, segment
 
 # A byte that is not a piece scores this much less than the worst piece.
@@ -90,7 +90,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trips": same})
 
     rows = docs.select(corpus.doc_id(), corpus.text())
-    return rows.mapInArrow(encode_batches, "doc_id long, ids array<int>, round_trips boolean")
+    schema = "doc_id long, ids array<int>, round_trips boolean"
+    return tasks.map_batches(rows, encode_batches, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -109,7 +110,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     last = len(spellings) - 1
     ids = F.transform("ids", lambda id_: F.when(id_.between(0, last), id_).otherwise(unknown))
     rows = encoded.select(corpus.doc_id(), ids.alias("ids"))
-    return rows.mapInArrow(decode_batches, "doc_id long, text string")
+    return tasks.map_batches(rows, decode_batches, "doc_id long, text string")
 
 
 def _encoded(texts: pa.Array, trie: Trie) -> pa.Array:

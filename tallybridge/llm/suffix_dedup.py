@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.corpus import ROW_KEY
 from tallybridge.llm.suffix_runs import encode_run, merge_runs
 from tallybridge.llm.suffix_sampling import Sampler
@@ -96,10 +97,10 @@ def _repeated_pieces(rows: DataFrame, window: int, per_node: int, max_fan_out: i
     sort = _MergeSort(sampler, per_node, math.ceil(nodes ** (1 / levels)), levels)
 
     # In a fixed order, so that a task that is run again sends the same runs to the same nodes.
-    schema = from_arrow_schema(_MESSAGE)
-    messages = rows.sortWithinPartitions("row_hash", "key_id").mapInArrow(sort.form_runs, schema)
+    rows, schema = rows.sortWithinPartitions("row_hash", "key_id"), from_arrow_schema(_MESSAGE)
+    messages = tasks.map_batches(rows, sort.form_runs, schema)
     for level in range(1, levels + 1):
-        messages = sort.exchange(messages, level)
+        messages = tasks.map_groups(messages.groupBy("node"), partial(sort.merge, level), schema)
     return messages
 
 
@@ -143,11 +144,7 @@ class _MergeSort:
             node = int(block["row_hash"][0]) + int(block["position"][0])
             yield from self._send(block, node % self.fan_out**self.levels, 0).to_batches()
 
-    def exchange(self, messages: DataFrame, level: int) -> DataFrame:
-        by_node = messages.groupBy("node")
-        return by_node.applyInArrow(lambda received: self._merge(level, received), messages.schema)
-
-    def _merge(self, level: int, received: pa.Table) -> pa.Table:
+    def merge(self, level: int, received: pa.Table) -> pa.Table:
         """Merge a node's runs, then pass them on or, at the last level, report their repeats."""
         known = received.filter(received["run"].is_null())
         runs = received["run"].drop_null().to_pylist()

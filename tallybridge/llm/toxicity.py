@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallybridge.llm import arrays, corpus
+from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import summed_table
 from tallybridge.sources.scratch import materialize
 
@@ -112,7 +112,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     rows = docs.select(corpus.doc_id(), corpus.text())
-    return rows.mapInArrow(score_batches, "doc_id long, score double")
+    return tasks.map_batches(rows, score_batches, "doc_id long, score double")
 
 
 class _Features:
@@ -159,4 +159,4 @@ def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
             yield pa.record_batch({"label": batch["label"], "features": sparse})
 
     schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return examples.mapInArrow(vectors, schema)
+    return tasks.map_batches(examples, vectors, schema)
