@@ -39,15 +39,16 @@ class Trie:
         self.has_children = np.array([spelled in self.prefixes for spelled in nodes])
         self.parents = np.array([nodes[spelled[:-1]] if spelled else -1 for spelled in nodes])
 
-        # A node's children lie in one table, at the node's base plus their byte.
-        families, table = defaultdict(dict), []
+        # A node's children lie in one table, at the node's base plus their byte. Gaps and both ends
+        # hold the root, which is nobody's child.
+        families, table = defaultdict(dict), [0]
         for spelled in filter(None, nodes):
             families[nodes[spelled[:-1]]][spelled[-1]] = nodes[spelled]
         self.bases = np.zeros(len(nodes), np.int64)
         for node, children in families.items():
             self.bases[node] = len(table) - min(children)
             table += (children.get(byte, 0) for byte in range(min(children), max(children) + 1))
-        self.table = np.array(table)
+        self.table = np.array([*table, 0])
 
     def follow(self, nodes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the nodes have a child for their byte, and those children."""
