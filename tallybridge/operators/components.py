@@ -30,11 +30,29 @@ def clusters(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFr
     ``cluster_id`` is the cluster's smallest node and ``cluster_size`` its number of nodes. A link
     from a node to itself counts for nothing.
     """
+    members = representatives(links, links_per_chunk)
+    totals = pick_per_key(
+        members, ["to"], F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return lookup_join(members, totals, ["to"], "inner").drop("to")
+
+
+def representatives(
+    links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK, link_count: int | None = None
+) -> DataFrame:
+    """For each linked ``node``, the one ``to`` which its whole cluster was contracted.
+
+    Fuller chunks contract further, so the tasks get fewer as the links do. Give ``link_count``, if
+    it is cheap to know, to fill those of the first pass too.
+    """
     # A node has one row per chunk here, however many links it has.
     own_roots = Window.partitionBy(F.hash("node"), "node").orderBy("rank", "root")
-    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     moves = []
     for seed in count():
+        links = links.distinct()
+        if link_count:
+            links = links.coalesce(math.ceil(2 * link_count / links_per_chunk))
         found = materialize(
             _roots_within_chunks(links, seed, links_per_chunk)
             .select(
@@ -47,20 +65,14 @@ def clusters(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFr
         )
         moves.append(found.where("is_move").select("node", "to"))
         links = found.where("NOT is_move").selectExpr("root AS a", "to AS b")
-        remaining = links.count()
-        if not remaining:
+        if not (link_count := links.count()):
             break
-        # Fuller chunks contract further, so the tasks get fewer as the links do.
-        links = links.distinct().coalesce(math.ceil(2 * remaining / links_per_chunk))
 
     members = moves.pop()
     while moves:
         onward = lookup_join(moves.pop(), members.toDF("to", "final"), ["to"])
         members = materialize(onward.selectExpr("node", "nvl(final, to) AS to"))
-    totals = pick_per_key(
-        members, ["to"], F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup_join(members, totals, ["to"], "inner").drop("to")
+    return members
 
 
 def _roots_within_chunks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.operators.frames import quoted
 from tallybridge.operators.tally import tally
-from tallybridge.session import shuffle_partitions
+from tallybridge.session import as_summary, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key that is drawn more often than this has about a thousand rows or more.
@@ -84,12 +84,9 @@ class KeySample:
         )
         key = f"IF(greatest(m, n) > {RARE_DRAWS}, array(hash_0, hash_1), NULL) AS key"
         sums = ("sum(m) AS m", "sum(n) AS n", "sum(DOUBLE(m) * n) AS pairs")
-        return (
-            tally(["hash_0", "hash_1"], m=m, n=n)
-            .groupBy(F.expr(key))
-            .agg(*map(F.expr, sums))
-            .orderBy(F.expr("key IS NOT NULL"), F.expr("-m - n"))
-        )
+        draws = as_summary(tally(["hash_0", "hash_1"], m=m, n=n))
+        groups = as_summary(draws.groupBy(F.expr(key)).agg(*map(F.expr, sums)))
+        return groups.orderBy(F.expr("key IS NOT NULL"), F.expr("-m - n"))
 
     def _test(self, groups: Sequence[Row]) -> Column | None:
         if not groups:

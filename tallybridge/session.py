@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+# A summary is taken to be at least so many times smaller than the tables that it sums up.
+SUMMARY_RATIO = 32
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +50,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def as_summary(aggregate: DataFrame) -> DataFrame:
+    """Finish a small aggregate in fewer tasks than the session has for shuffling whole tables."""
+    return aggregate.coalesce(math.ceil(shuffle_partitions(aggregate.sparkSession) / SUMMARY_RATIO))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes up to which the session lets a table be broadcast; negative if it lets none."""
     return spark._jconf.autoBroadcastJoinThreshold()
