@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays, tasks
 from tallybridge.llm.corpus import total_bytes
-from tallybridge.session import shuffle_partitions
+from tallybridge.session import as_summary
 
 # A task works on about so many bytes of text at a time.
 BLOCK_BYTES = 3 * 2**20
@@ -39,7 +39,8 @@ def with_corpus_counts(
     one entry per block. With ``upper_bounds`` half of each hash is sent, and a few counts come out
     too high, but equally so for all documents.
     """
-    blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(total_bytes(docs) / BLOCK_BYTES))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(total_bytes(docs) / BLOCK_BYTES))
     key_type = np.uint32 if upper_bounds else np.uint64
 
     def ask(block: pa.Table) -> pa.Table:
@@ -117,6 +118,6 @@ def summed_table(
     schema = "slice long, counters binary"
     table = np.zeros((TABLE_SLICES, width), np.int64)
     slices = tasks.map_batches(rows, fill, schema).groupBy("slice").applyInArrow(add_up, schema)
-    for number, counters in slices.collect():
+    for number, counters in as_summary(slices).collect():
         table[number] = unpacked(counters)
     return table.reshape(-1)[:size]

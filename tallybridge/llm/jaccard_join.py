@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import with_corpus_counts
 from tallybridge.llm.prefix_filter import link_tile, prefix_lengths
-from tallybridge.operators.components import clusters
+from tallybridge.operators.components import representatives
+from tallybridge.operators.frames import union_all
 from tallybridge.operators.joins import lookup_join
+from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
 # A slice of a crowded cell has about so many shingles, and at most about so many sets.
 SHINGLES_PER_SLICE = 400_000
-SETS_PER_SLICE = 1024
+SETS_PER_SLICE = 512
 # A token is a class of frequency, followed by so many bits of the shingle's hash.
 HASH_BITS = 56
 
@@ -148,12 +150,8 @@ def _rarest_first(
 def _tiles(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     """Each set once for every tile that it is in, with the prefix places ``owned`` by that cell."""
     postings = sets.select("set_id", "size", F.posexplode("prefix").alias("place", "token"))
-    cells = materialize(
-        postings.groupBy("token")
-        .agg(F.min("set_id").alias("cell"), F.count("*").alias("sets"))
-        .where("sets > 1")
-        .drop("sets")
-    )
+    lists = postings.groupBy("token").agg(F.min("set_id").alias("cell"), F.count("*").alias("sets"))
+    cells = materialize(as_summary(lists).where("sets > 1").drop("sets"))
     members = corpus.settle(
         lookup_join(postings, cells, ["token"], "inner")
         .groupBy("cell", "set_id", "size")
@@ -161,7 +159,7 @@ def _tiles(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     )
     load = F.greatest(F.count("*") / sets_per_slice, F.sum("size") / SHINGLES_PER_SLICE)
     slices = F.least(F.ceil(load), F.count("*")).alias("slices")
-    crowded = materialize(members.groupBy("cell").agg(slices).where("slices > 1"))
+    crowded = materialize(as_summary(members.groupBy("cell").agg(slices)).where("slices > 1"))
     return (
         lookup_join(members, crowded, ["cell"])
         .fillna({"slices": 1})
@@ -175,16 +173,19 @@ def _tiles(sets: DataFrame, sets_per_slice: int) -> DataFrame:
 
 def _components(sets: DataFrame, forests: DataFrame) -> DataFrame:
     """Per set's ``digest``, the ``first`` row of its component and the ``n_links`` of each copy."""
-    found = clusters(forests.selectExpr("set_id AS a", "root AS b"))
-    members = materialize(
-        sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .selectExpr(
-            "digest",
-            "first",
-            "nvl(cluster_id, set_id) AS component",
-            "nvl(links, 0) + copies - 1 AS n_links",
-        )
+    roots = representatives(forests.selectExpr("set_id a", "root b"), link_count=forests.count())
+    facts = [
+        sets.selectExpr("set_id", "digest", "first", "copies - 1 AS links"),
+        forests.select("set_id", "links"),
+        roots.toDF("set_id", "component"),
+    ]
+    figures = (
+        "max(digest) AS digest",
+        "max(first) AS first",
+        "nvl(max(component), set_id) AS component",
+        "sum(links) AS n_links",
     )
-    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    return materialize(lookup_join(members.drop("first"), firsts, ["component"]))
+    members = union_all(facts, fill_missing=True).groupBy("set_id").agg(*map(F.expr, figures))
+    members = materialize(as_summary(members))
+    firsts = as_summary(members.groupBy("component").agg(F.min("first").alias("first")))
+    return lookup_join(members.drop("first"), firsts, ["component"])
