@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import summed_table
+from tallybridge.session import as_summary
 
 # Bytes that UTF-8 never uses: the context in front of a text, and the symbol that ends it.
 START, END = 0xFE, 0xFF
@@ -114,7 +115,7 @@ def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: i
 
     shares = grams.groupBy(F.pmod(F.xxhash64("gram"), F.lit(learners)))
     lessons = tasks.map_groups(shares, partial(_learn_online, model), "entry long, value double")
-    lessons = lessons.groupBy("entry").agg(F.sum("value").alias("value"))
+    lessons = as_summary(lessons.groupBy("entry").agg(F.sum("value").alias("value")))
     size = len(orders)
     lessons = lessons.toArrow().sort_by("entry")["value"].to_numpy().reshape(GATES, -1)
     certainty, weighted, ones, seen = np.split(lessons, np.cumsum([size**2, size, len(_KNOTS)]), 1)

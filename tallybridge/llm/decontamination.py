@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm import corpus
 from tallybridge.llm.corpus import ROW_KEY
+from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
 # A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
@@ -61,18 +62,14 @@ def build_index(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Posi
             F.coalesce("item_id", F.lit("")).alias("item_id"),
             F.explode(F.transform(starts, lambda at: F.slice("words", at, window))).alias("words"),
         )
-        .distinct()
         .withColumn("entry", F.monotonically_increasing_id())
     )
-    distinct = materialize(phrases.groupBy("words").agg(F.min("entry").alias("phrase")))
+    distinct = materialize(as_summary(phrases.groupBy("words").agg(F.min("entry").alias("phrase"))))
     spelled = distinct.select(
         "phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")
     )
-    lexicon = sized(
-        materialize(
-            spelled.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
-        )
-    )
+    words = as_summary(spelled.select("word").distinct())
+    lexicon = sized(materialize(words.withColumn("term", F.monotonically_increasing_id())))
 
     # A document's first token doubles as its entry in the list of documents.
     is_entry = F.coalesce("position", F.lit(0)) == 0
@@ -87,12 +84,12 @@ def build_index(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Posi
     postings = stored.where("term IS NOT NULL").select("term", *ROW_KEY, "position")
 
     rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-    phrase_terms = materialize(
+    ranked = (
         spelled.join(lexicon, "word")
-        .join(sized(postings.groupBy("term").count()), "term", "left")
+        .join(sized(as_summary(postings.groupBy("term").count())), "term", "left")
         .withColumn("rarity", F.row_number().over(rarest_first))
-        .select("phrase", "length", "offset", "term", "rarity")
     )
+    phrase_terms = materialize(as_summary(ranked.drop("word", "count")))
     return PositionalIndex(
         stored.where(is_entry).select("doc_id", *ROW_KEY, "n_words"),
         postings,
@@ -122,7 +119,7 @@ def find_phrases(index: PositionalIndex, slack: int = 0) -> DataFrame:
 
     # At most 2**DOCUMENT_FILTER_BITS numbers. They keep most postings out of the shuffle.
     mark = F.pmod("row_hash", F.lit(2**DOCUMENT_FILTER_BITS))
-    marks = F.broadcast(candidates.select(mark.alias("mark")).distinct())
+    marks = F.broadcast(as_summary(candidates.select(mark.alias("mark")).distinct()))
     listed = index.postings.join(marks, mark == F.col("mark"), "semi")
     others = index.phrase_terms.where("rarity >= least(length, 3)")
     matches = _intersect(candidates, others, listed, slack)
@@ -195,7 +192,7 @@ def _intersect(
     posted = postings.withColumn("zone", F.floor(F.col("position") / width))
     found = F.size(F.collect_set("offset"))
     in_place = F.size(F.collect_set(F.when(F.col("position") == expected, F.col("offset"))))
-    return (
+    return as_summary(
         sought.join(posted, [*ROW_KEY, "term", "zone"])
         .where(F.abs(F.col("position") - expected) <= slack)
         .groupBy(*ROW_KEY, "phrase", "length", "start")

@@ -20,7 +20,7 @@ from pyspark.sql.types import NumericType
 from tallybridge.llm import corpus
 from tallybridge.operators.frames import literal_frame
 from tallybridge.operators.joins import lookup_join
-from tallybridge.session import shuffle_partitions
+from tallybridge.session import as_summary, shuffle_partitions
 from tallybridge.sources.scratch import materialize
 
 # Bytes that a row takes in a shard beside its text.
@@ -145,12 +145,9 @@ def _measured(docs: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:
 
 def _positioned(rows: DataFrame, lows: list, highs: list, group_limit: float) -> DataFrame:
     """The rows in the root, with their ``position`` along each axis. A light group is one point."""
-    groups = materialize(
-        rows.groupBy("text_hash")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("point").alias("shared"))
-        .where(f"n > 1 AND bytes <= {group_limit}")
-        .select("text_hash", "shared")
-    )
+    figures = ("count(*) AS n", "sum(size) AS bytes", "min(point) AS shared")
+    groups = as_summary(rows.groupBy("text_hash").agg(*map(F.expr, figures)))
+    groups = materialize(groups.where(f"n > 1 AND bytes <= {group_limit}").drop("n", "bytes"))
     point = F.coalesce("shared", "point")
     tie = F.when(F.col("shared").isNull(), F.col("row_hash")).otherwise(F.col("text_hash"))
     positions = []
@@ -177,7 +174,7 @@ def _find_cuts(rows: DataFrame, nodes: dict[int, int], axes: range) -> dict[int,
         F.array(*(F.max(rows.position[axis]) for axis in axes)),
     )
     cuts = {}
-    for node, total, lows, highs in boxes.collect():
+    for node, total, lows, highs in as_summary(boxes).collect():
         axis = max(axes, key=lambda axis: (highs[axis] >> TIE_BITS) - (lows[axis] >> TIE_BITS))
         if nodes[node] > 1 and lows[axis] < highs[axis]:
             wanted = total * (nodes[node] // 2) / nodes[node]
@@ -204,7 +201,7 @@ def _histograms(rows: DataFrame, cuts: dict[int, _Cut]):
         .groupBy("shard", F.expr(f"(at - first) div ((last - first) div {bins} + 1) AS bin"))
         .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.sum("size").alias("weight"))
     )
-    return histograms.toArrow().sort_by("low").to_pandas()
+    return as_summary(histograms).toArrow().sort_by("low").to_pandas()
 
 
 def _with_slots(rows: DataFrame, shards: int) -> DataFrame:
@@ -213,7 +210,7 @@ def _with_slots(rows: DataFrame, shards: int) -> DataFrame:
     # Sections are ranges of the hash, so the order of slots is the same however many there are.
     rows = rows.withColumn("section", F.shiftright("row_hash", 65 - sections.bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
-    starts = rows.groupBy("shard", "section").count().withColumn("start", earlier)
+    starts = as_summary(rows.groupBy("shard", "section").count()).withColumn("start", earlier)
     within = F.row_number().over(
         Window.partitionBy("shard", "section").orderBy("row_hash", "doc_id")
     )
