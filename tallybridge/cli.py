@@ -78,8 +78,10 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "output_dir":
             options.add_argument(flag, required=True, help="where the job keeps its tables")
-        elif name == "run_time":
-            options.add_argument(flag, type=moment, default=datetime.now(UTC), help="default: now")
+        elif name in ("run_time", "cutoff"):
+            options.add_argument(flag, type=moment, help="default: now")
+        elif name == "catalog_schema":
+            options.add_argument(flag, help=f"where DQ_SCORECARD is kept; default: {default}")
         elif name == "sql_checks":
             options.add_argument(flag, type=file_text, nargs="+", metavar="FILE")
         elif name == "checks":
@@ -87,8 +89,6 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
         elif name == "pace":
             options.add_argument("--files-per-batch", type=int, help="files per table and batch")
             options.add_argument("--poll-seconds", type=int, help="keep looking for new files")
-        elif isinstance(default, datetime):
-            options.add_argument(flag, type=moment, help=f"default: {default.isoformat()}")
         elif isinstance(default, (int, float, str)):
             options.add_argument(flag, type=type(default), help=f"default: {default}")
 

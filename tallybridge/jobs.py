@@ -20,15 +20,17 @@ from tallybridge.plans.quality import (
     sql_checks,
 )
 from tallybridge.plans.quality import history as quality_history
-from tallybridge.plans.reconcile import audit, causes, findings, keys, totals, values, weights
+from tallybridge.plans.reconcile import audit, causes, drift, findings, keys, totals, values, weights
 from tallybridge.plans.reconcile import history as change_history
-from tallybridge.plans.run import full_run, report
+from tallybridge.plans.run import delivered, full_run, lasting, report
 from tallybridge.streaming import delivery, feeds, loads
 
 JOBS = {
     "full_run": full_run.full_run,
     "full_run_restart": full_run.restart_drill,
     "report_document": report.report_document,
+    "reconcile_delivered_files": delivered.reconcile_delivered_files,
+    "publish_lasting_scorecard": lasting.lasting_scorecard,
     "load_target_tables": tables.load_targets,
     "stage_source_tables": tables.stage_sources,
     "load_key_violations": tables.key_violations,
@@ -62,6 +64,7 @@ JOBS = {
     "recon_defect_slices": causes.defect_slices,
     "recon_at_cutoff": change_history.at_cutoff,
     "recon_daily_backlog": change_history.daily_backlog,
+    "recon_drift_causes": drift.drift_causes,
     "recon_reload_extract": audit.reload_extract,
     "recon_untraced_changes": audit.untraced_changes,
     "recon_renumbered_customers": renumbering.renumbered_customers,

@@ -1,21 +1,21 @@
 """Joins that pick their strategy by checked size and stay balanced when keys are hot.
 
-A side is broadcast only if its size is within the session's broadcast limit. Otherwise both sides
-are shuffled with their hot keys salted, and are joined by hash table if even the whole smaller side
-would fit in one task's memory, else by sorting, which can spill.
+A side is broadcast only if its size in memory is within the session's broadcast limit. Otherwise
+both sides are shuffled with their hot keys salted, and are joined by hash table if even the whole
+smaller side would fit in one task's memory, else by sorting, which can spill.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.frames import all_present, quoted
 from tallybridge.operators.skew import KeySample, Sides, salt, slice_count
-from tallybridge.session import broadcast_limit, estimated_bytes
+from tallybridge.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from tallybridge.sources.scratch import materialize
 
 # Sizes are estimated from compressed files; rows in memory take about this many times as much.
@@ -41,28 +41,31 @@ def lookup_join(
     costly to compute, pass as ``sampled`` the table from which it has its keys.
     """
     sampled = rows if sampled is None else sampled
-    strategy = _strategy(lookup, sampled)
+    strategy = _strategy(lookup)
     hot = Sides() if strategy == BROADCAST else KeySample(keys, sampled).hot
     joined = _salted_join(rows, lookup, keys, hot, strategy, how, nulls_equal)
     return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sides | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: Sides | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join in which keys may repeat, and be hot, on either side.
+    """An inner or left join in which keys may repeat, and be hot, on either side.
 
-    Both sides are sampled when this is called, unless one is broadcast or ``hot`` is given.
+    Both sides are sampled when this is called, unless ``hot`` is given.
     """
     columns = list(dict.fromkeys(left.columns + right.columns))
-    if estimated_bytes(left) < estimated_bytes(right):
-        left, right, hot = right, left, hot and Sides(hot.right, hot.left)
-    strategy = _strategy(right, left)
+    hot = KeySample(keys, left, right).hot if hot is None else hot
+    if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
+        left, right, hot = right, left, Sides(hot.right, hot.left)
+    strategy = _strategy(right)
     if strategy == BROADCAST:
-        hot = Sides()
-    elif hot is None:
-        hot = KeySample(keys, left, right).hot
-    return _salted_join(left, right, keys, hot, strategy).select(columns)
+        left, hot = _scattered(left, hot.right), Sides()
+    return _salted_join(left, right, keys, hot, strategy, how).select(columns)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -75,16 +78,22 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if is_small else materialize(lookup)
 
 
-def _strategy(held: DataFrame, streamed: DataFrame) -> str:
+def _strategy(held: DataFrame) -> str:
     """The join hint for the side that would be held in memory."""
-    limit, size = broadcast_limit(held.sparkSession), estimated_bytes(held)
-    unpacked = size * UNPACKING_FACTOR
-    # A side that is within the limit only while packed is still worth it beside a much larger one.
-    if unpacked <= limit or (size <= limit and unpacked <= estimated_bytes(streamed)):
+    unpacked = estimated_bytes(held) * UNPACKING_FACTOR
+    if unpacked <= broadcast_limit(held.sparkSession):
         return BROADCAST
     return SHUFFLE_HASH if unpacked < HASH_TABLE_BYTES else MERGE
 
 
+def _scattered(rows: DataFrame, multiplies: Column | None) -> DataFrame:
+    """Deal out over all tasks the rows that will each meet many rows of a broadcast table."""
+    if multiplies is None:
+        return rows
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.where(~multiplies).union(rows.where(multiplies).repartition(tasks))
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -115,21 +124,13 @@ def _salted_join(
     others = {name: f"_other_{name}" for name in (*keys, *cells)}
     right = right if nulls_equal else right.where(all_present(keys))
     held = right.withColumnsRenamed(others).hint(strategy)
-    joined = left.join(held, _condition(others, strategy, nulls_equal), how)
-    return joined.drop(*cells, *others.values())
-
-
-def _condition(others: Mapping[str, str], strategy: str, nulls_equal: bool) -> Column:
-    """Each column equals the one that ``others`` names for it."""
-    ours, theirs = list(map(quoted, others)), list(map(quoted, others.values()))
     operator = "<=>" if nulls_equal else "="
-    equal = " AND ".join(f"{a} {operator} {b}" for a, b in zip(ours, theirs))
-    if strategy != MERGE:
-        return F.expr(equal)
-    # Spark sorts much faster by one number than by keys that start alike, as zero-padded ones do.
-    # So rows are sorted by a hash, and IS TRUE makes the exact test a filter on the rows that meet.
-    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
-    return F.expr(f"{same_hash} AND ({equal}) IS TRUE")
+    equal = (f"{quoted(ours)} {operator} {quoted(theirs)}" for ours, theirs in others.items())
+    joined = left.join(held, F.expr(" AND ".join(equal)), how)
+    if how == "left" and hot.right is not None:
+        # A key that is hot on the right has partners, also if some of its slices are empty.
+        joined = joined.where(~hot.right | F.isnotnull(quoted(others[keys[0]])))
+    return joined.drop(*cells, *others.values())
 
 
 def _sliced(

@@ -27,11 +27,17 @@ def rows_without_partner(rows: DataFrame, other: DataFrame, keys: Sequence[str])
 
 
 class RowPairs:
-    """The pairs of rows with equal, non-null keys. The sides' other columns differ in name."""
+    """The pairs of rows with equal, non-null keys. The sides' other columns differ in name.
 
-    def __init__(self, source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = keys
-        self._sides = [side.where(all_present(keys)) for side in (source, target)]
+    With ``keep_unpaired``, a source row without a partner makes one pair with a row of nulls.
+    """
+
+    def __init__(
+        self, source: DataFrame, target: DataFrame, keys: Sequence[str], keep_unpaired: bool = False
+    ) -> None:
+        self._keys, self._how = keys, "left" if keep_unpaired else "inner"
+        keyed = all_present(keys)
+        self._sides = [source if keep_unpaired else source.where(keyed), target.where(keyed)]
         self._sample = KeySample(keys, *self._sides)
 
     def counted(self) -> DataFrame:
@@ -64,8 +70,9 @@ class RowPairs:
             _with_copies(target, frequent.right, "_n"),
             self._keys,
             self._sample.hot,
+            self._how,
         )
-        return joined.withColumn("pairs", F.expr("_m * _n")).drop("_m", "_n")
+        return joined.withColumn("pairs", F.expr("_m * nvl(_n, 1)")).drop("_m", "_n")
 
 
 class ColumnPairs:

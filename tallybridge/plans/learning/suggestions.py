@@ -26,13 +26,6 @@ from tallybridge.plans.quality.standard import (
 from tallybridge.session import concurrently
 from tallybridge.sources.inputs import Inputs
 
-# A code list has at most this many codes, each in at least this share and number of the rows.
-MAX_CODES = 50
-MIN_CODE_SHARE = 0.005
-MIN_CODE_ROWS = 3
-# Two-column keys are screened by an estimate. This allows for five times its standard error.
-KEY_ESTIMATE_MARGIN = 0.08
-
 Key = tuple[Table, tuple[str, ...]]
 Habits = Mapping[tuple[Table, str], Row]
 
@@ -54,21 +47,36 @@ class _Candidate:
         return (self.dimension, check_name, table_name, kind, columns, *parameters)
 
 
-def suggest_checks(spark: SparkSession, data_dir: str, min_pass_pct: float = 95.0) -> DataFrame:
+def suggest_checks(
+    spark: SparkSession,
+    data_dir: str,
+    min_pass_pct: float = 95.0,
+    min_code_share: float = 0.005,
+    min_code_rows: int = 3,
+    key_estimate_margin: float = 0.08,
+) -> DataFrame:
     """Propose mandatory columns, code lists, lengths, keys and references that nearly always hold.
 
     Every candidate is measured exactly, on the whole table. Those that ``min_pass_pct`` of the rows
     pass are returned with their counts, in the form of the rules table, to which they can be added
     as they are.
+
+    A value counts as a code if at least ``min_code_share`` of the rows, and ``min_code_rows``, hold
+    it; rarer ones are taken for mistakes. Pairs of columns are measured as keys unless an estimate
+    puts their share of distinct rows more than ``key_estimate_margin`` too low. The default is five
+    standard errors, and 1 measures every pair.
     """
+    if min_code_share <= 0:
+        raise ValueError("min_code_share must be positive, since it bounds the code lists.")
     inputs = Inputs(spark, data_dir)
     tables = {table.name: inputs[table] for table in MASTER_TABLES}
     sizes = dict(zip(tables, concurrently(spark, lambda rows: rows.count(), tables.values())))
-    habits = _column_habits(inputs, sizes)
+    code_rows = {name: max(min_code_rows, size * min_code_share) for name, size in sizes.items()}
+    habits = _column_habits(inputs, code_rows)
 
     share = min_pass_pct / 100
     single_keys = [(t, (c,)) for (t, c), h in habits.items() if h.different >= share * h.total]
-    double_keys = _two_column_keys(inputs, habits, share)
+    double_keys = _two_column_keys(inputs, habits, share, key_estimate_margin)
     candidates = [
         *(found for column, habit in habits.items() for found in _column_rules(*column, habit)),
         *(_Candidate(UNIQUENESS, "unique", Unique(t.name, key)) for t, key in double_keys),
@@ -94,11 +102,10 @@ def suggest_checks(spark: SparkSession, data_dir: str, min_pass_pct: float = 95.
     )
 
 
-def _column_habits(inputs: Inputs, sizes: Mapping[str, int]) -> Habits:
+def _column_habits(inputs: Inputs, code_rows: Mapping[str, float]) -> Habits:
     """What is usual in each text column that has rows, and for how many rows that holds."""
-    enough = [max(MIN_CODE_ROWS, sizes[t.name] * MIN_CODE_SHARE) for t, _ in TEXT_COLUMNS]
-    is_frequent = F.col("value_rows") >= F.lit(list(map(float, enough)))[F.col("column_no")]
-    # No more than 1 / MIN_CODE_SHARE values of a column can be frequent, which bounds the lists.
+    enough = [float(code_rows[table.name]) for table, _ in TEXT_COLUMNS]
+    is_frequent = F.col("value_rows") >= F.lit(enough)[F.col("column_no")]
     code = F.when(is_frequent & (F.trim("value") != ""), F.col("value"))
     per_length = (
         value_counts(inputs)
@@ -131,12 +138,12 @@ def _column_rules(table: Table, column: str, habit: Row) -> Iterator[_Candidate]
         rule = TrimmedLength(table.name, column, habit.usual.length)
         failed = not_null - habit.usual.value_rows
         yield _Candidate(VALIDITY, f"has length {rule.length}", rule, failed)
-    if 0 < len(habit.codes) <= MAX_CODES:
+    if habit.codes:
         rule = InDomain(table.name, column, tuple(habit.codes))
         yield _Candidate(VALIDITY, "is a known code", rule, not_null - habit.coded)
 
 
-def _two_column_keys(inputs: Inputs, habits: Habits, share: float) -> list[Key]:
+def _two_column_keys(inputs: Inputs, habits: Habits, share: float, margin: float) -> list[Key]:
     """The pairs of columns that seem to tell a table's rows apart, although neither does alone."""
 
     def is_possible(a: Row, b: Row) -> bool:
@@ -160,7 +167,7 @@ def _two_column_keys(inputs: Inputs, habits: Habits, share: float) -> list[Key]:
         return one_row.selectExpr("inline(estimates)")
 
     shares = sorted(union_all(map(shares_of, dict(possible))).collect())
-    return [possible[n] for n, estimate in shares if estimate >= share - KEY_ESTIMATE_MARGIN]
+    return [possible[n] for n, estimate in shares if estimate >= share - margin]
 
 
 def _reference_rules(keys: Sequence[Key]) -> Iterator[_Candidate]:

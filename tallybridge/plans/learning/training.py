@@ -15,7 +15,9 @@ HELD_OUT_ENDINGS = ("0", "5")
 TRAIN, HELD_OUT, TO_FILL = "train", "held_out", "to_fill"
 
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 15
+TOLERANCE = 1e-4
+# A fit ends on its tolerance. If it takes this many iterations, something is wrong.
+RUNAWAY_ITERATIONS = 2000
 
 
 def role(key: str, is_labelled: Column, unlabelled: str = TO_FILL) -> Column:
@@ -47,9 +49,11 @@ def with_probability(
         weightCol="weight",
         regParam=caution / example_count,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        maxIter=RUNAWAY_ITERATIONS,
+        tol=TOLERANCE,
     ).fit(hasher.transform(patterns))
+    if model.summary.totalIterations >= RUNAWAY_ITERATIONS:
+        raise RuntimeError(f"The model of {label} does not converge; raise its caution.")
     # The further digits would only tell in which order the training summed its floats.
     probability = F.round(vector_to_array(F.col("probability"))[1], 5).alias("probability")
     return model.transform(hasher.transform(rows)).select(*rows.columns, probability)

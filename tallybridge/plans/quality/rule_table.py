@@ -2,33 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.model import DQ_RULES, MASTER_TABLES, Table
 from tallybridge.operators.checks import LABEL_SCHEMA, SCORECARD_COLUMNS, count_failures
-from tallybridge.operators.frames import literal_frame
-from tallybridge.operators.rules import ExistsIn, InDomain, NotBlank, Rule, TrimmedLength, Unique
+from tallybridge.operators.frames import literal_frame, union_all
+from tallybridge.operators.rules import (
+    ExistsIn,
+    InDomain,
+    NotBlank,
+    RowRule,
+    Rule,
+    TrimmedLength,
+    Unique,
+)
 from tallybridge.sources.inputs import Inputs
+from tallybridge.sources.scratch import materialize
 
-# Rules are configuration and become part of the plan. A table beyond this size is refused.
-MAX_RULES = 10_000
+_COUNTS_SCHEMA = "rule int, total_records long, failed_records long"
 
 
-def run_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rule_table(spark: SparkSession, data_dir: str, rules_per_batch: int = 200) -> DataFrame:
     """Run the checks that users keep in the rules table, flagging those that cannot run.
 
     A rule has one of the kinds ``not_blank``, ``in_domain`` and ``trimmed_length`` on one text
     column, or ``unique`` and ``exists_in`` on several. Table and column names ignore case. A rule
-    that cannot run has ``is_valid`` false and no counts, and does not stop the others.
+    that cannot run, also for want of its table, has ``is_valid`` false and no counts, and does not
+    stop the others.
+
+    Rules become part of the plan, so they are run ``rules_per_batch`` at a time, however many there
+    are. Each batch reads its tables anew.
     """
     inputs = Inputs(spark, data_dir)
-    rows = inputs[DQ_RULES].take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; run them in several parts.")
-    parsed = [parse_rule(row) for row in rows]
+    tables = {table: inputs[table] for table in MASTER_TABLES if table in inputs}
+    batches = batched(inputs[DQ_RULES].toLocalIterator(), rules_per_batch)
+    first = _run_batch(spark, next(batches, ()), tables)
+    return union_all([first, *(materialize(_run_batch(spark, rows, tables)) for rows in batches)])
+
+
+def _run_batch(
+    spark: SparkSession, rows: Sequence[Row], tables: Mapping[Table, DataFrame]
+) -> DataFrame:
+    parsed = [parse_rule(row, list(tables)) for row in rows]
     position_of = {rule: n for n, rule in enumerate(dict.fromkeys(filter(None, parsed)))}
     labels = literal_frame(
         spark,
@@ -38,16 +58,38 @@ def run_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         f"rule int, rule_id long, {LABEL_SCHEMA}",
     )
-    tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
-    return labels.join(count_failures(list(position_of), tables), "rule", "left").select(
+    counts = _count(list(position_of), {table.name: frame for table, frame in tables.items()})
+    counts = union_all([literal_frame(spark, [], _COUNTS_SCHEMA), *counts])
+    return labels.join(counts, "rule", "left").select(
         "rule_id", *SCORECARD_COLUMNS, F.isnotnull("rule").alias("is_valid")
     )
 
 
-def parse_rule(row: Row) -> Rule | None:
-    """The rule that a row of the rules table describes, or None if it cannot run."""
+def _count(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The counts of each ``rule`` by position. A table's row rules take one pass and no shuffle."""
+    row_rules, key_rules = defaultdict(list), {}
+    for position, rule in enumerate(rules):
+        if isinstance(rule, RowRule):
+            figures = F.lit(position), F.count("*"), F.count_if(rule.fails())
+            row_rules[rule.table].append(F.struct(*figures))
+        else:
+            key_rules[position] = rule
+    counts = [
+        tables[name]
+        .agg(F.array(figures).cast(f"array<struct<{_COUNTS_SCHEMA}>>").alias("counts"))
+        .select(F.inline("counts"))
+        for name, figures in row_rules.items()
+    ]
+    if key_rules:
+        by_key = count_failures(list(key_rules.values()), tables)
+        counts.append(by_key.withColumn("rule", F.lit(list(key_rules))[F.col("rule")]))
+    return counts
+
+
+def parse_rule(row: Row, tables: Sequence[Table] = MASTER_TABLES) -> Rule | None:
+    """The rule that a row of the rules table describes, or None if it cannot run on ``tables``."""
     columns = tuple((name or "").lower() for name in row.column_names or ())
-    table = _table_with(row.table_name, columns)
+    table = _table_with(row.table_name, columns, tables)
     if table is None or not columns:
         return None
     match row.kind, columns:
@@ -60,7 +102,7 @@ def parse_rule(row: Row) -> Rule | None:
             return TrimmedLength(table.name, column, row.char_count)
         case "unique", _:
             return Unique(table.name, columns)
-        case "exists_in", _ if parent := _table_with(row.parent_table, columns):
+        case "exists_in", _ if parent := _table_with(row.parent_table, columns, tables):
             return ExistsIn(table.name, columns, parent.name)
     return None
 
@@ -84,8 +126,8 @@ def rule_fields(rule: Rule) -> tuple:
     return rule.table.upper(), kind, [name.upper() for name in columns], allowed, length, parent
 
 
-def _table_with(name: str | None, columns: Sequence[str]) -> Table | None:
-    for table in MASTER_TABLES:
+def _table_with(name: str | None, columns: Sequence[str], tables: Sequence[Table]) -> Table | None:
+    for table in tables:
         if table.name == (name or "").lower() and set(columns) <= set(table.text_columns):
             return table
     return None

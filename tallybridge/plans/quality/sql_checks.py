@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybridge.model import MASTER_TABLES, SRC_MARA
 from tallybridge.operators import rollups
 from tallybridge.operators.checks import SCORECARD_SCHEMA
-from tallybridge.operators.frames import union_all
-from tallybridge.plans.quality.standard import score_inputs
+from tallybridge.operators.frames import literal_frame
+from tallybridge.plans.quality.standard import STANDARD_CHECKS, score_inputs
+from tallybridge.session import concurrently, together
 from tallybridge.sources.inputs import Inputs
 
 PLANT_KEY_CHECK = """
@@ -30,8 +32,8 @@ class InvalidCheck(ValueError):
     """A check written as SQL cannot run, or does not return a scorecard row."""
 
 
-def sql_check(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The scorecard rows of a query over the named tables.
+def sql_check(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> Row:
+    """Run a query over the named tables, and return the one scorecard row that it must give.
 
     The text becomes a subquery, so a statement that would change something is refused unrun, and
     the names hide none of the session's own views.
@@ -48,7 +50,13 @@ def sql_check(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) ->
         raise InvalidCheck(
             f"A check must return {SCORECARD_SCHEMA}; this one returns {rows.schema.toDDL()}."
         )
-    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in expected])
+    found = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in expected]).take(2)
+    if len(found) != 1:
+        raise InvalidCheck(f"A check must return one row, not {'several' if found else 'none'}.")
+    (row,) = found
+    if None in tuple(row) or not 0 <= row.failed_records <= row.total_records:
+        raise InvalidCheck(f"A check needs all its labels and 0 <= failed <= total, unlike {row}.")
+    return row
 
 
 def _column_kinds(schema: T.StructType) -> list[tuple[str, str]]:
@@ -58,14 +66,15 @@ def _column_kinds(schema: T.StructType) -> list[tuple[str, str]]:
     )
 
 
-def score_with_sql(inputs: Inputs, sql_checks: Sequence[str]) -> DataFrame:
-    """The rows of the standard checks and of those written as SQL."""
-    if not sql_checks:
-        return score_inputs(inputs)
+def run_sql_checks(inputs: Inputs, sql_checks: Sequence[str]) -> list[Row]:
+    """The row of each check. Its name must be new, since reports find checks by their names."""
     tables = {table.name: inputs[table] for table in MASTER_TABLES if table in inputs}
     tables["typed_src_mara"] = inputs.typed(SRC_MARA)
-    added = [sql_check(inputs.spark, sql, tables) for sql in sql_checks]
-    return union_all([score_inputs(inputs), *added])
+    rows = concurrently(inputs.spark, lambda sql: sql_check(inputs.spark, sql, tables), sql_checks)
+    names = Counter([check.name for check in STANDARD_CHECKS] + [row.check_name for row in rows])
+    if repeated := [name for name, uses in names.items() if uses > 1]:
+        raise InvalidCheck(f"Each check needs a name of its own; these repeat: {repeated}.")
+    return rows
 
 
 def scorecard_with_sql_checks(
@@ -73,8 +82,14 @@ def scorecard_with_sql_checks(
 ) -> DataFrame:
     """Add checks written as SQL to the scorecard, and have every roll-up follow.
 
-    Each query reads the source and target tables by name and returns the five scorecard columns.
+    Each query reads the source and target tables by name, and returns one row of the five scorecard
+    columns: a name that no other check has, and no more failed than total records.
     ``typed_src_mara`` is the material extract with its weights as numbers, which a cast would not
     give. The default adds the one key that the standard checks leave out, that of the plant data.
     """
-    return rollups.at_all_levels(score_with_sql(Inputs(spark, data_dir), sql_checks))
+    inputs = Inputs(spark, data_dir)
+    standard, added = together(
+        spark, lambda: score_inputs(inputs).collect(), lambda: run_sql_checks(inputs, sql_checks)
+    )
+    checks = literal_frame(spark, standard + added, SCORECARD_SCHEMA)
+    return rollups.at_all_levels(checks.coalesce(1))

@@ -24,7 +24,7 @@ def reload_extract(
 
     The four tables are written unchanged to a folder named after the format, which can be the input
     of any job. Rows with a null in their key cannot be traced and are left out. The result counts
-    the rows and keys that were written.
+    the rows and keys that were written, and those ``keyless_rows``.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(inputs, "reload_extract", output_dir) / file_format
@@ -38,6 +38,8 @@ def reload_extract(
         counts = collapse(written.select(*target.key), "key_rows").selectExpr(
             "nvl(sum(key_rows), 0) AS row_count", "count(*) AS key_count"
         )
+        keyless = inputs[source].where(~all_present(target.key)).count()
+        counts = counts.withColumn("keyless_rows", F.lit(keyless).cast("long"))
         return labelled(counts, table_name=target.label)
 
     return union_all(concurrently(spark, cut, TARGETS))

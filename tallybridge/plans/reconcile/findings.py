@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybridge.model import KNA1, MAKT, MARA, SOURCE_OF, SRC_MARA
 from tallybridge.operators.frames import labelled, union_all
@@ -11,6 +12,7 @@ from tallybridge.operators.tally import tally
 from tallybridge.plans.shared import weights_differ
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.outputs import output_folder, publish
+from tallybridge.sources.scratch import materialize
 
 COUNTED_TABLES = (MARA, MAKT, KNA1)
 
@@ -30,6 +32,23 @@ def weight_mismatches(source: DataFrame, target: DataFrame) -> DataFrame:
     return pairs.listed(weights_differ("source_weight", "target_weight"))
 
 
+def defect_lists(source: DataFrame, target: DataFrame) -> dict[str, DataFrame]:
+    """The ``missing`` materials and the weight ``mismatches``, from a single join."""
+    pairs = RowPairs(
+        source.selectExpr("matnr", "mtart", "ntgew AS source_weight"),
+        target.selectExpr("matnr", "ntgew AS target_weight", "true AS arrived"),
+        ["matnr"],
+        keep_unpaired=True,
+    )
+    is_missing = F.isnull("arrived")
+    defects = pairs.listed(is_missing | weights_differ("source_weight", "target_weight"))
+    defects = materialize(defects)
+    return {
+        "missing": defects.where(is_missing).select("matnr", "mtart"),
+        "mismatches": defects.where(~is_missing).select("matnr", "source_weight", "target_weight"),
+    }
+
+
 def count_rows(inputs: Inputs) -> DataFrame:
     """Source and target row counts of materials, descriptions and customers."""
     return union_all(

@@ -19,17 +19,16 @@ from tallybridge.session import concurrently
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
 
-DEFAULT_CUTOFF = datetime(2025, 3, 16, tzinfo=UTC)
 FEED_OF = {SRC_MARA: SRC_MARA_CHANGES, MARA: MARA_CHANGES}
 
 
-def at_cutoff(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def at_cutoff(spark: SparkSession, data_dir: str, cutoff: datetime | None = None) -> DataFrame:
     """List missing materials and weight mismatches as both systems stood at one cut-off time.
 
     Each side is brought forward by its changes up to and including the cut-off, whenever they
-    were received.
+    were received. The cut-off is now, unless one is given.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, cutoff = Inputs(spark, data_dir), cutoff or datetime.now(UTC)
 
     def state(table: Table) -> DataFrame:
         changes = inputs[FEED_OF[table]].where(F.col("changed_at") <= cutoff)

@@ -13,6 +13,7 @@ from tallybridge.plans.sql import (
     is_number,
     key_list,
     keyed,
+    latest,
     number,
     plain,
     rate,
@@ -268,7 +269,8 @@ FROM days LEFT JOIN states USING (change_day) GROUP BY change_day"""
 
 RELOAD_COUNTS = union(
     f"""
-    SELECT '{table.upper()}' AS table_name, {total("s")} AS row_count, count(*) AS key_count
+    SELECT '{table.upper()}' AS table_name, {total("s")} AS row_count, count(*) AS key_count,
+           (SELECT count(*) FROM src_{table} WHERE NOT ({keyed(table)})) AS keyless_rows
     FROM {_key_rows(table)} WHERE t IS NULL"""
     for table in KEYS
 )
@@ -288,3 +290,26 @@ SELECT matnr[:-3] AS key_range, {total("s")} AS source_rows, {total("t")} AS tar
 FROM (SELECT * EXCLUDE (side), count(*) FILTER (side = 0) AS s, count(*) FILTER (side = 1) AS t
       FROM (SELECT 0 AS side, * FROM {TYPED_SOURCE} UNION ALL SELECT 1, * FROM mara) GROUP BY ALL)
 GROUP BY key_range"""
+
+DRIFT_CAUSES = f"""
+WITH source_now AS {brought_forward("src_mara")},
+     target_now AS {brought_forward("mara")},
+     findings AS (
+         SELECT matnr, 'missing' AS finding FROM source_now ANTI JOIN target_now USING (matnr)
+         UNION SELECT matnr, 'extra' FROM target_now ANTI JOIN source_now USING (matnr)
+         UNION SELECT matnr, 'mismatch' {_mismatches("source_now", "target_now")})
+SELECT f.matnr, finding,
+       CASE WHEN s.change_id IS NULL AND t.change_id IS NULL THEN 'initial_load'
+            WHEN t.change_id IS NULL THEN 'not_delivered'
+            WHEN t.src_change_id IS NULL THEN 'hand_edit'
+            WHEN NOT EXISTS (FROM src_mara_changes c WHERE {USABLE} AND c.matnr = f.matnr
+                             AND c.change_id = t.src_change_id) THEN 'no_source_change'
+            WHEN t.src_change_id = s.change_id THEN 'altered'
+            WHEN EXISTS (FROM mara_changes c WHERE {USABLE} AND c.matnr = f.matnr
+                         AND c.src_change_id = s.change_id) THEN 'overwritten'
+            ELSE 'not_delivered' END AS cause,
+       s.change_id AS source_change_id, t.change_id AS target_change_id
+FROM findings f
+LEFT JOIN {latest("src_mara_changes")} s ON s.matnr = f.matnr
+LEFT JOIN {latest("mara_changes")} t ON t.matnr = f.matnr
+WHERE f.matnr IS NOT NULL"""

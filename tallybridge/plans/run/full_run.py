@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -12,19 +11,20 @@ from pyspark.sql import functions as F
 from tallybridge.functions.rates import band, pass_rate, zero_is_ok
 from tallybridge.model import MARA, MASTER_TABLES, SRC_MARA
 from tallybridge.operators import rollups
-from tallybridge.operators.checks import Check
-from tallybridge.operators.frames import labelled, union_all
+from tallybridge.operators.checks import COUNT_COLUMNS, SCORECARD_SCHEMA, Check
+from tallybridge.operators.frames import labelled, literal_frame, sums, union_all
 from tallybridge.plans.quality.scorecard import SCORECARD_VIEW
-from tallybridge.plans.quality.sql_checks import score_with_sql
-from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES
-from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
-from tallybridge.plans.run.report import Report, time_stamp
-from tallybridge.session import together
+from tallybridge.plans.quality.sql_checks import run_sql_checks
+from tallybridge.plans.quality.standard import PRESENT_IN_TARGET, WEIGHT_MATCHES, score_inputs
+from tallybridge.plans.reconcile.findings import count_rows, defect_lists
+from tallybridge.plans.run.lasting import publish_in_catalog
+from tallybridge.plans.run.report import Report, set_status
+from tallybridge.session import concurrently, together
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.outputs import output_folder, publish, publish_tables
 
-STATUS_FILE = "status.json"
+SUMMARY_FILE = "summary.txt"
 
 
 class Run:
@@ -59,31 +59,36 @@ class Run:
             raise ValueError(f"No stage {stop_after!r}; the stages are {list(self.stages)}.")
         self._refuse_if_unfit()
         for name, stage in self.stages.items():
-            self._set_status(f"at stage {name}")
+            set_status(self.folder, f"at stage {name}", self.run_time)
             stage()
             if name == stop_after:
                 return
-        self._set_status("complete")
+        set_status(self.folder, "complete", self.run_time)
 
     def _refuse_if_unfit(self) -> None:
-        """Raise for an absent table or an invalid check while earlier outputs are still whole."""
+        """Raise for an absent table or column, or a bad check, while earlier outputs are whole."""
         if absent := [table.name for table in MASTER_TABLES if table not in self.inputs]:
             raise FileNotFoundError(f"{self.inputs.location} lacks the tables {absent}.")
-        if self.sql_checks:
-            score_with_sql(self.inputs, self.sql_checks)
+        concurrently(self.folder.spark, lambda table: self.inputs[table], MASTER_TABLES)
+        self._added_checks = self.sql_checks and run_sql_checks(self.inputs, self.sql_checks)
 
     def _rebuild_tables(self) -> None:
         self._tables = publish_tables(self.inputs, MASTER_TABLES, self.folder / "tables")
         self.published |= {table.name: self._tables[table] for table in MASTER_TABLES}
 
     def _reconcile_and_score(self) -> None:
-        source, target = self._tables[SRC_MARA], self._tables[MARA]
+        spark = self.folder.spark
+
+        def score() -> None:
+            added = literal_frame(spark, self._added_checks, SCORECARD_SCHEMA)
+            self._publish("checks", score_inputs(self._tables).union(added))
+
+        def list_defects() -> None:
+            lists = defect_lists(self._tables[SRC_MARA], self._tables[MARA])
+            concurrently(spark, lambda item: self._publish(*item), lists.items())
+
         together(
-            self.folder.spark,
-            lambda: self._publish("checks", score_with_sql(self._tables, self.sql_checks)),
-            lambda: self._publish("missing", missing_materials(source, target)),
-            lambda: self._publish("mismatches", weight_mismatches(source, target)),
-            lambda: self._publish("rowcounts", count_rows(self._tables)),
+            spark, score, list_defects, lambda: self._publish("rowcounts", count_rows(self._tables))
         )
         self.published["checks"].createOrReplaceTempView(SCORECARD_VIEW)
 
@@ -97,14 +102,36 @@ class Run:
             lambda: report.write("missing", self.published["missing"]),
             lambda: report.write("mismatches", self.published["mismatches"]),
             lambda: report.write("rowcounts", self.published["rowcounts"]),
+            self._write_summary,
         )
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         self.published[name] = publish(rows, self.folder, name)
 
-    def _set_status(self, status: str) -> None:
-        record = {"status": status, "run_time": time_stamp(self.run_time)}
-        self.folder.write_text(STATUS_FILE, json.dumps(record))
+    def _write_summary(self) -> None:
+        lines = (
+            f"{label:<24}{'-' if rate is None else f'{rate}%':>7}  {failed} of {total} failed\n"
+            for label, total, failed, rate in summary(self.published["checks"]).collect()
+        )
+        self.folder.write_text(SUMMARY_FILE, "".join(lines))
+
+
+def summary(checks: DataFrame) -> DataFrame:
+    """Counts and pass rate overall, of each dimension from the worst on, and of both findings."""
+    name = F.col("check_name")
+    finding = F.when(name == PRESENT_IN_TARGET.name, "Missing in target")
+    finding = finding.when(name == WEIGHT_MATCHES.name, "Value mismatches")
+    labels = F.array(F.lit("Overall quality"), "dimension", finding)
+    return (
+        checks.coalesce(1)
+        .select(F.posexplode(labels).alias("part", "label"), *COUNT_COLUMNS)
+        .dropna(subset="label")
+        .groupBy("part", "label")
+        .agg(*sums(*COUNT_COLUMNS))
+        .withColumn("pass_rate_pct", pass_rate())
+        .orderBy("part", "pass_rate_pct", "label")
+        .drop("part")
+    )
 
 
 def headline_figures(checks: DataFrame) -> DataFrame:
@@ -137,15 +164,19 @@ def full_run(
     output_dir: str | None = None,
     run_time: datetime | None = None,
     sql_checks: Sequence[str] = (),
+    catalog_schema: str | None = None,
 ) -> DataFrame:
     """Rebuild the tables, reconcile, score, publish the report and return its headline figures.
 
     ``sql_checks`` are further checks written as SQL; they count in every score and in the report.
+    With ``catalog_schema``, the scorecard stays there as the view DQ_SCORECARD after the run.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(inputs, "full_run", output_dir)
     run = Run(inputs, folder, run_time, sql_checks)
     run.execute()
+    if catalog_schema:
+        publish_in_catalog(run.published["checks"], folder, catalog_schema)
     return headline_figures(run.published["checks"])
 
 

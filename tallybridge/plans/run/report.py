@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.model import MARA, SRC_MARA
+from tallybridge.model import MARA, MARC, SRC_MARA
 from tallybridge.operators import rollups
 from tallybridge.operators.checks import SCORECARD_COLUMNS
 from tallybridge.operators.frames import literal_frame, union_all
 from tallybridge.plans.quality.standard import score_inputs
-from tallybridge.plans.reconcile.findings import count_rows, missing_materials, weight_mismatches
+from tallybridge.plans.reconcile.findings import count_rows, defect_lists
 from tallybridge.session import concurrently, together
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.outputs import output_folder
 from tallybridge.sources.scratch import materialize
 
-DEFAULT_RUN_TIME = datetime(2025, 5, 1, 6, 30, tzinfo=UTC)
+STATUS_FILE = "status.json"
 
 # Each section with the member that names its entries; None where it holds a single value.
 ENTRY_NAMES = {
@@ -38,6 +39,11 @@ def time_stamp(moment: datetime) -> str:
     return f"{moment.astimezone(UTC):%Y-%m-%d %H:%M} UTC"
 
 
+def set_status(output: Folder, status: str, run_time: datetime) -> None:
+    """Tell readers whether all outputs belong to one finished run: only if it is ``complete``."""
+    output.write_text(STATUS_FILE, json.dumps({"status": status, "run_time": time_stamp(run_time)}))
+
+
 class Report:
     """The folder ``report`` of a job's output.
 
@@ -83,21 +89,28 @@ def report_document(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Publish the whole report as JSON: run time, scores, checks, row counts and both defect lists.
 
-    The result is read back from the report, one row per entry. The run time is a parameter, so
-    that the same input always gives the same report.
+    The result is read back from the report, one row per entry. The run time is now, unless one is
+    given so that the same input gives the same report.
     """
-    inputs = Inputs(spark, data_dir)
-    report = Report(output_folder(inputs, "report_document", output_dir))
-    source, target = inputs[SRC_MARA], inputs[MARA]
+    inputs, run_time = Inputs(spark, data_dir), run_time or datetime.now(UTC)
+    folder = output_folder(inputs, "report_document", output_dir)
+    # Asking for the tables refuses unfit ones, while the earlier report is still whole.
+    source, target, *_ = (inputs[table] for table in (SRC_MARA, MARA, MARC))
+    report, row_counts = Report(folder), count_rows(inputs)
+
+    def write_defects() -> None:
+        concurrently(spark, lambda item: report.write(*item), defect_lists(source, target).items())
+
+    set_status(folder, "at stage report", run_time)
     together(
         spark,
         lambda: report.write_scores(materialize(score_inputs(inputs)), run_time),
-        lambda: report.write("missing", missing_materials(source, target)),
-        lambda: report.write("mismatches", weight_mismatches(source, target)),
-        lambda: report.write("rowcounts", count_rows(inputs)),
+        write_defects,
+        lambda: report.write("rowcounts", row_counts),
     )
+    set_status(folder, "complete", run_time)
     return report.read()

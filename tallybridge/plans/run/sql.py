@@ -1,5 +1,6 @@
 """The results of the whole job, stated in DuckDB SQL."""
 
+from tallybridge.plans.merge.sql import REPAIRED_TARGET
 from tallybridge.plans.quality.sql import DIMENSION_ROLLUP, OVERALL_SCORE, SCORECARD
 from tallybridge.plans.reconcile.sql import MISSING_MATERIALS, ROW_COUNTS, WEIGHT_MISMATCHES
 from tallybridge.plans.sql import TEXT_COLUMNS, band, union
@@ -28,3 +29,9 @@ PUBLISHED_ROW_COUNTS = union(
     f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({rows})"
     for name, rows in _DATASETS.items()
 )
+
+SCORES_AROUND_REPAIR = f"""
+WITH repaired AS ({REPAIRED_TARGET})
+SELECT 'loaded' AS run_name, * FROM ({SCORECARD})
+UNION ALL
+SELECT 'repaired', * FROM (WITH mara AS (FROM repaired) FROM ({SCORECARD}))"""

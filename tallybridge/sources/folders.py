@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
-from threading import Lock
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallybridge.session import is_single_machine
 
-_choosing_root = Lock()
-
 
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
@@ -32,13 +30,14 @@ class Folder:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same to every application."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toString()
+
     def holds(self, other: Folder) -> bool:
         """Whether ``other`` is this folder or lies below it."""
-        own, others = (
-            file_system.makeQualified(path).toString()
-            for file_system, path in (self.hadoop(), other.hadoop())
-        )
-        return f"{others}/".startswith(f"{own}/")
+        return f"{other.qualified_path()}/".startswith(f"{self.qualified_path()}/")
 
     def create(self) -> None:
         file_system, path = self.hadoop()
@@ -72,14 +71,12 @@ def literal_glob(path: str) -> str:
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's own place in the folder that the cluster names in spark.checkpoint.dir.
 
-    Only a session on a single machine may leave that unset, and then gets a temporary folder.
+    Only a session on a single machine, whose tasks all see the same disk, may leave that unset. It
+    then works in that machine's temporary folder; no setting of the session is changed for it.
     """
     context = spark.sparkContext
-    with _choosing_root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not root:
-            if not is_single_machine(spark):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
-            root = context.getCheckpointDir()
-    return Folder(spark, root) / "tallybridge" / context.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and not is_single_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach.")
+    root = root or Path(tempfile.gettempdir()).as_uri()
+    return Folder(spark, root) / f"tallybridge-{context.applicationId}"

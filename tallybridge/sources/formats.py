@@ -16,6 +16,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Nulls are spelled out, so that every line has all columns, and times keep their microseconds.
+_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def reader_options(file_format: str) -> dict[str, str]:
@@ -40,10 +42,12 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     return spark.read.load(path, _known(file_format), schema, **reader_options(file_format))
 
 
-def write_files(frame: DataFrame, path: str, file_format: str, mode: str = "overwrite") -> None:
+def write_files(
+    frame: DataFrame, path: str, file_format: str, mode: str = "overwrite", **options: str
+) -> None:
     """Write a table as a folder of files; by default it replaces the earlier one."""
-    options = _CSV if file_format == "csv" else {}
-    frame.write.save(path, _known(file_format), mode, **options)
+    lossless = {"csv": _CSV, "json": _JSON}.get(file_format, {})
+    frame.write.save(path, _known(file_format), mode, **lossless | options)
 
 
 def _known(file_format: str) -> str:

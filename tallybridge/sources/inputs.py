@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.numbers import leading_number
 from tallybridge.model import SOURCE_OF, Table
+from tallybridge.sources.deliveries import Delivery, json_columns, json_objects
 from tallybridge.sources.folders import Folder, literal_glob
-from tallybridge.sources.formats import FORMATS, read_files, reader_options
+from tallybridge.sources.formats import FORMATS, reader_options
 
 CATALOG_PREFIX = "catalog:"
 TABLE_PLACEHOLDER = "{table}"
@@ -20,6 +24,8 @@ class Inputs:
     * A path to Parquet files with ``{table}`` for the name, such as ``out/{table}/zone=clean``.
     * ``catalog:<database>`` for the tables of Spark's catalog, whatever stores them. Without a
       database, names are looked up as SQL would, so temporary views can feed in any DataFrame.
+
+    Columns are matched by name, and a file that lacks one is refused as soon as it is asked for.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -32,16 +38,17 @@ class Inputs:
         """The table as it is stored."""
         if table not in self._frames:
             if self._in_catalog:
-                rows = self.spark.table(self._catalog_name(table))
+                parts = [self.spark.table(self._catalog_name(table))]
             else:
-                rows = read_files(self.spark, *self._files_of(table), table.schema)
-            self._frames[table] = _as_declared(rows, table)
+                parts = [delivery.read(self.spark, table) for delivery in self._deliveries(table)]
+            declared = (_as_declared(rows, table) for rows in parts)
+            self._frames[table] = reduce(lambda a, b: a.union(b), declared)
         return self._frames[table]
 
     def __contains__(self, table: Table) -> bool:
         if self._in_catalog:
             return self.spark.catalog.tableExists(self._catalog_name(table))
-        return table in self._frames or self._find(table) is not None
+        return table in self._frames or bool(self._find(table))
 
     def typed(self, table: Table) -> DataFrame:
         """The table with a text weight, if it has one, read as its leading number."""
@@ -60,11 +67,14 @@ class Inputs:
         reader = self.spark.readStream.options(**options)
         if self._in_catalog:
             return _as_declared(reader.table(self._catalog_name(table)), table)
-        path, file_format = self._files_of(table)
-        parent, name = literal_glob(path).rsplit("/", 1)
+        (delivery,) = self._deliveries(table)
+        file_format, schema = delivery.file_format, self[table].schema
+        parent, name = literal_glob(delivery.location).rsplit("/", 1)
         # A file stream takes a plain path for a folder; a glob may also match a single file.
         glob = f"{parent}/{{{name}}}"
-        rows = reader.load(glob, file_format, table.schema, **reader_options(file_format))
+        if file_format == "json":
+            return json_objects(reader.text(glob)).select(json_columns(table))
+        rows = reader.load(glob, file_format, schema, **reader_options(file_format))
         return _as_declared(rows, table)
 
     def lie_in(self, folder: Folder) -> bool:
@@ -76,22 +86,35 @@ class Inputs:
     def _catalog_name(self, table: Table) -> str:
         return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}".lstrip(".")
 
-    def _find(self, table: Table) -> tuple[str, str] | None:
+    def _find(self, table: Table) -> Sequence[Delivery]:
         if TABLE_PLACEHOLDER in self.location:
             paths = {"parquet": self.location.replace(TABLE_PLACEHOLDER, table.name)}
         else:
             paths = {ending: f"{self.location}/{table.name}.{ending}" for ending in FORMATS}
         places = ((Folder(self.spark, path), file_format) for file_format, path in paths.items())
-        return next(((place.path, form) for place, form in places if place.exists()), None)
+        return next(([Delivery(place.path, form)] for place, form in places if place.exists()), [])
 
-    def _files_of(self, table: Table) -> tuple[str, str]:
-        """The path and the format of a table's files."""
-        found = self._find(table)
-        if found is None:
+    def _deliveries(self, table: Table) -> Sequence[Delivery]:
+        if not (found := self._find(table)):
             raise FileNotFoundError(f"No files of the table {table.name} at {self.location}.")
         return found
 
 
+class DeliveredInputs(Inputs):
+    """Tables that each consist of the deliveries listed under their name, wherever those lie."""
+
+    def __init__(self, spark: SparkSession, deliveries: Mapping[str, Sequence[Delivery]]) -> None:
+        self._listed = {name.lower(): listed for name, listed in deliveries.items()}
+        self._paths = [part.location for listed in deliveries.values() for part in listed]
+        super().__init__(spark, f"[{', '.join(self._paths)}]")
+
+    def lie_in(self, folder: Folder) -> bool:
+        return any(folder.holds(Folder(self.spark, path)) for path in self._paths)
+
+    def _find(self, table: Table) -> Sequence[Delivery]:
+        return self._listed.get(table.name, [])
+
+
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Just the declared columns in their types; storage can add others, such as partitions."""
     return rows if rows.schema == table.schema else rows.select(table.columns).to(table.schema)

@@ -42,7 +42,10 @@ def _claim(inputs: Inputs, job: str, output_dir: str) -> Folder:
 
 
 def publish(frame: DataFrame, folder: Folder, name: str) -> DataFrame:
-    """Write the dataset ``name`` in ``folder`` and return what was written."""
+    """Write the dataset ``name`` in ``folder`` and return what was written.
+
+    The result reads the published files, so it is valid until the dataset is published again.
+    """
     path = (folder / name).path
     frame.write.mode("overwrite").parquet(path)
     return folder.spark.read.schema(frame.schema).parquet(path)

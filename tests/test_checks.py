@@ -5,13 +5,25 @@ from dataclasses import dataclass
 
 import pytest
 
-from tallybridge.model import DQ_RULES, MARC
+from tallybridge.model import DQ_RULES, MAKT, MARC
 from tallybridge.operators.checks import Check, count_failures
 from tallybridge.operators.frames import literal_frame
 from tallybridge.operators.rules import ExistsIn, Matches, RowRule, TrimmedLength, Unique
 from tallybridge.plans.quality import rule_table, scorecard
+from tallybridge.plans.quality.sql import RULE_RESULTS
 from tallybridge.plans.quality.sql_checks import InvalidCheck, scorecard_with_sql_checks
-from tests.support import assert_same_rows, executed_plan, query, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    query,
+    write_tables,
+)
+
+CHECK_OF_ROWS = """
+    SELECT 'Own' dimension, '{}' check_name, 'MARA' table_name, {} total_records, {} failed_records
+    FROM range({})"""
 
 
 @dataclass(frozen=True)
@@ -85,6 +97,11 @@ def test_sql_check_can_restate_the_weight_check(spark, sample_dir):
         "SELECT 'a' dimension, 'b' check_name, 'c' table_name, 1 total_records, '0' failed_records",
         "SELECT * FROM nowhere",
         "DROP VIEW DQ_SCORECARD",
+        CHECK_OF_ROWS.format("many rows", 1, 0, 1000),
+        CHECK_OF_ROWS.format("no row", 1, 0, 0),
+        CHECK_OF_ROWS.format("no count", 1, "INT(NULL)", 1),
+        CHECK_OF_ROWS.format("too many failures", 1, 2, 1),
+        CHECK_OF_ROWS.format("MARA.NTGEW matches source", 1, 0, 1),
     ],
 )
 def test_sql_check_that_is_no_scorecard_row_is_refused(spark, empty_dir, check):
@@ -98,7 +115,19 @@ def test_rules_table_without_any_valid_rule(spark, tmp_path):
     assert_same_rows(result, [(7, "Own", "typo", "MARA", None, None, False)])
 
 
-def test_oversized_rules_table_is_refused_and_not_cut_short(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(rule_table, "MAX_RULES", 5)
-    with pytest.raises(ValueError, match="More than 5 rules"):
-        rule_table.run_rule_table(spark, awkward_dir)
+def test_rules_table_larger_than_a_batch_has_one_row_per_rule(spark, sample_dir):
+    result = rule_table.run_rule_table(spark, sample_dir, rules_per_batch=10)
+    assert_matches_sql(result, sample_dir, RULE_RESULTS)
+
+
+def test_rule_on_an_absent_table_is_invalid_and_the_others_run(spark, tmp_path):
+    rules = [
+        (1, "Own", "here", "MAKT", "not_blank", ["MAKTX"], None, None, None),
+        (2, "Own", "no table", "SRC_MAKT", "not_blank", ["MAKTX"], None, None, None),
+        (3, "Own", "no parent", "MAKT", "exists_in", ["MATNR"], None, None, "MARA"),
+    ]
+    add_file(tmp_path, DQ_RULES, rules)
+    add_file(tmp_path, MAKT, [("1", "E", " "), ("2", "E", "Bolt")])
+    result = rule_table.run_rule_table(spark, tmp_path)
+    expected = [(1, 1, True), (2, None, False), (3, None, False)]
+    assert_same_rows(result.select("rule_id", "failed_records", "is_valid"), expected)

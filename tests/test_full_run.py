@@ -85,8 +85,11 @@ def test_worked_example(spark, example_dir, tmp_path):
     assert_is_example(tmp_path)
 
 
-def test_added_check_reaches_the_report(spark, example_dir, tmp_path):
-    figures = full_run.full_run(spark, example_dir, tmp_path, sql_checks=[PLANT_KEY_CHECK])
+def test_added_check_reaches_the_report_and_the_catalog(spark, example_dir, tmp_path):
+    figures = full_run.full_run(
+        spark, example_dir, tmp_path, sql_checks=[PLANT_KEY_CHECK], catalog_schema="reporting"
+    )
+    assert spark.newSession().sql("SELECT count(*) FROM reporting.DQ_SCORECARD").first() == (16,)
     assert ("Checks run", 16, "ok") in figures.collect()
     assert section(tmp_path, "overall") == [{"overall": 95.9}]
 
@@ -95,10 +98,11 @@ def test_run_after_a_crash_leaves_nothing_of_the_broken_run(
     spark, awkward_dir, example_dir, tmp_path, monkeypatch
 ):
     def failing(source, target):
-        return source.selectExpr("IF(matnr = '7', raise_error('made to fail'), matnr) AS matnr")
+        rows = source.selectExpr("IF(matnr = '7', raise_error('made to fail'), matnr) AS matnr")
+        return {"missing": rows}
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made to fail"):
-        patched.setattr(full_run, "missing_materials", failing)
+        patched.setattr(full_run, "defect_lists", failing)
         full_run.full_run(spark, awkward_dir, tmp_path)
     assert status(tmp_path) == "at stage examine"
 
@@ -119,14 +123,14 @@ def test_report_entries_are_the_results_as_strict_json(on_every_input):
 
     def verify(spark, data_dir):
         found = defaultdict(Counter)
-        for row in report.report_document(spark, data_dir).collect():
+        for row in report.report_document(spark, data_dir, run_time=RUN_TIME).collect():
             entry = json.loads(row.entry, parse_constant=pytest.fail)
             content = frozenset(entry.items()) if isinstance(entry, dict) else entry
             found[row.section][row.entry_name, content] += 1
 
         (overall,) = query(data_dir, quality_sql.OVERALL_SCORE)["overall_quality_pct"].to_pylist()
         assert found.pop("overall") == {(None, overall): 1}
-        assert found.pop("generated_at") == {(None, "2025-05-01 06:30 UTC"): 1}
+        assert found.pop("generated_at") == {(None, "2029-12-31 23:30 UTC"): 1}
         assert found.keys() <= statements.keys()
         for name, statement in statements.items():
             rows = query(data_dir, statement).to_pylist()

@@ -7,9 +7,9 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from tallybridge.model import DQ_RULES, MAKT, MARA, MATERIAL_TYPES, SRC_MARA
+from tallybridge.model import DQ_RULES, MAKT, MARA, MARC, MATERIAL_TYPES, SRC_MARA
 from tallybridge.plans import sql
-from tallybridge.plans.learning import customers, materials, suggestions
+from tallybridge.plans.learning import customers, materials, suggestions, training
 from tallybridge.plans.quality.sql import RULE_RESULTS
 from tests.support import assert_same_rows, query, rows_of, write_tables
 
@@ -178,3 +178,16 @@ def test_suggestions_run_as_rules_with_the_same_counts(spark, awkward_rows, awkw
 
 def test_empty_tables_suggest_nothing(spark, empty_dir):
     assert suggestions.suggest_checks(spark, empty_dir).isEmpty()
+
+
+def test_long_code_list_is_proposed_whole(spark, tmp_path):
+    plants = [f"{n:04d}" for n in range(51)]
+    rows = [(str(number), plant, "PD", "E") for number in range(4) for plant in plants]
+    proposed = suggestions.suggest_checks(spark, write_tables(tmp_path, {MARC: rows}))
+    assert plants in [row.allowed_values for row in proposed.collect()]
+
+
+def test_risk_model_is_never_cut_off_before_its_tolerance(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(training, "RUNAWAY_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="does not converge"):
+        materials.migration_risk(spark, sample_dir)

@@ -1,5 +1,7 @@
 """Every job with an exactly fixed result returns what its SQL statement returns."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tallybridge.plans.estimates import samples
@@ -27,6 +29,7 @@ from tallybridge.plans.quality import sql as quality_sql
 from tallybridge.plans.reconcile import (
     audit,
     causes,
+    drift,
     findings,
     history,
     keys,
@@ -35,7 +38,7 @@ from tallybridge.plans.reconcile import (
     weights,
 )
 from tallybridge.plans.reconcile import sql as reconcile_sql
-from tallybridge.plans.run import full_run
+from tallybridge.plans.run import full_run, lasting
 from tallybridge.plans.run import sql as run_sql
 from tallybridge.streaming import delivery, feeds, loads
 from tallybridge.streaming import sql as streaming_sql
@@ -72,6 +75,8 @@ STATEMENTS = {
     totals.row_surplus: reconcile_sql.ROW_SURPLUS,
     causes.by_creation_month: reconcile_sql.BY_CREATION_MONTH,
     causes.defect_slices: reconcile_sql.DEFECT_SLICES,
+    lasting.lasting_scorecard: run_sql.SCORES_AROUND_REPAIR,
+    drift.drift_causes: reconcile_sql.DRIFT_CAUSES,
     history.at_cutoff: reconcile_sql.FINDINGS_AT_CUTOFF,
     history.daily_backlog: reconcile_sql.DAILY_BACKLOG,
     renumbering.renumbered_customers: matching_sql.RENUMBERED_CUSTOMERS,
@@ -113,12 +118,14 @@ STATEMENTS = {
     feeds.upsert_staging: streaming_sql.CURRENT_STAGING,
     feeds.open_differences: streaming_sql.OPEN_DIFFERENCES,
 }
+ARGUMENTS = {history.at_cutoff: {"cutoff": datetime(2025, 3, 16, tzinfo=UTC)}}
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_agrees_with_its_sql(on_every_input, job):
     def verify(spark, data_dir):
-        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+        result = job(spark, data_dir, **ARGUMENTS.get(job, {}))
+        assert_matches_sql(result, data_dir, STATEMENTS[job])
 
     on_every_input(verify)
 

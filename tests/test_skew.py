@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybridge.operators import joins, skew
-from tallybridge.operators.pairing import ColumnPairs, RowPairs
+from tallybridge.operators.pairing import ColumnPairs, RowPairs, rows_without_partner
 from tallybridge.operators.repeats import mark_repeats
 from tallybridge.operators.tally import collapse, expand
 from tests.support import assert_same_rows, executed_plan, largest_share, rows_of
@@ -69,6 +69,32 @@ def test_strategy_follows_the_checked_size(spark, wide, monkeypatch):
     assert "SortMergeJoin" in plan(wide)
 
 
+def test_no_broadcast_exceeds_the_limit_beside_a_much_larger_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    joined = joins.lookup_join(session.range(10**5), session.range(1000), ["id"], "semi")
+    assert "BroadcastHashJoin" not in executed_plan(joined)
+
+
+def test_large_anti_join_shuffles_each_side_once(wide, either_strategy):
+    rows, other = (wide.range(0, 900, step).selectExpr("STRING(id) AS key") for step in (1, 2))
+    assert executed_plan(rows_without_partner(rows, other, ["key"])).count("Exchange") == 2
+
+
+def test_key_that_multiplies_is_spread_although_one_side_is_broadcast(spark):
+    a, b = (spark.range(0, 4000, 1, 1).selectExpr("id DIV 4000 key", f"id AS {n}") for n in "ab")
+    pairs = RowPairs(a, b, ["key"]).counted().groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in pairs.collect()]
+    assert "BroadcastHashJoin" in executed_plan(pairs)
+    assert sum(sizes) == 4000**2 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_left_join_keeps_each_unpaired_row_once_beside_a_hot_key(wide):
+    rows, other = lookup(wide), skewed(wide).selectExpr("key", "id % 2 AS id")
+    pairs = RowPairs(rows, other, ["key"], keep_unpaired=True).listed(F.lit(True))
+    assert_same_rows(pairs, rows.join(other, "key", "left"))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(ValueError, match="same types"):
         joins.lookup_join(spark.range(3), spark.range(3).selectExpr("INT(id) AS id"), ["id"])

@@ -62,10 +62,9 @@ def test_damaged_copy_is_counted_row_by_row(spark, awkward_dir):
     assert dict(rows_of(differing)) == {"whole": 0, "doubled": texts.count(), "emptied": 2 * nulls}
 
 
-def test_csv_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+def test_csv_with_its_columns_in_another_order_is_read_by_name(spark, tmp_path):
     (tmp_path / "makt.csv").write_text("SPRAS,MATNR,MAKTX\nE,1,text\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        Inputs(spark, tmp_path)[MAKT].collect()
+    assert Inputs(spark, tmp_path)[MAKT].collect() == [("1", "E", "text")]
 
 
 def test_tables_can_come_from_the_catalog(spark):
