@@ -4,6 +4,10 @@ Cut a text into k + 1 pieces, and k edits leave at least one piece intact, near
 (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Texts are therefore compared only within a block
 that shares such a piece. A common piece, say a legal form, makes a crowded block; its texts lose
 that piece and are cut again, until every block is cheap to compare. No candidate is left out.
+
+A crowd whose texts differ in no more characters than there are edits, as numbered branches do, is
+*spent*: it cannot be cut, because its texts may all be near each other. ``nearest_pairs`` lets two
+of them stand in for the rest. ``near_pairs`` forms all their pairs, but shuffles and stores none.
 """
 
 from __future__ import annotations
@@ -38,56 +42,128 @@ def near_pairs(
 
     Both sides have the same columns, no null in ``scope`` or ``text``, and one row per scope and
     text; they are read more than once. The result has the two rows as the structs ``left`` and
-    ``right``, and their ``distance``. Without ``right``, different rows of ``left`` are paired,
-    each two once.
+    ``right``, and their ``distance``. Without ``right``, different rows of ``left`` are paired.
+
+    Each pair comes once, straight from a join, so an aggregate that follows need not shuffle it.
     """
     is_self_join = right is None
-    texts = union_all(
+    cells = _settled_cells(_texts(left, right, scope, text), max_edits, is_self_join)
+    rows = cells.groupBy("is_left", "row").agg(F.collect_set("block").alias("blocks"))
+    cells = materialize(rows).withColumn("block", F.explode("blocks"))
+    probes = cells.where("is_left").selectExpr("block", "row AS left", "blocks AS left_blocks")
+    pieces = cells.where("NOT is_left").selectExpr("block", "row AS right", "blocks")
+    met = balanced_join(probes, pieces, ["block"])
+    met = met.where("block = array_min(array_intersect(left_blocks, blocks))")
+    if is_self_join:
+        longer = f"length(left.{text}) > length(right.{text})"
+        met = met.where(f"{longer} OR left.{text} > right.{text}")
+    return _verified(met, scope, text, max_edits)
+
+
+def nearest_pairs(
+    left: DataFrame,
+    right: DataFrame | None,
+    scope: Sequence[str],
+    text: str,
+    max_edits: int,
+    order: str,
+) -> DataFrame:
+    """Enough of ``near_pairs`` for most purposes, at a cost that stays linear in any crowd.
+
+    For each left row they include, of its nearest right rows, the first and the last by the column
+    ``order``. Without ``right`` they connect the same rows as all pairs would. Pairs can repeat.
+    """
+    texts = _texts(left, right, scope, text)
+    cells = _settled_cells(texts, max_edits, right is None, stand_ins_by=order)
+    probes = cells.where("is_left").selectExpr("block", "row AS left")
+    pieces = cells.where("NOT is_left").selectExpr("block", "row AS right")
+    met = balanced_join(probes, pieces, ["block"])
+    if right is None:
+        met = met.where(f"left.{text} != right.{text}")
+    return _verified(met, scope, text, max_edits)
+
+
+def _texts(left: DataFrame, right: DataFrame | None, scope: Sequence[str], text: str) -> DataFrame:
+    return union_all(
         side.select(
             F.lit(is_left).alias("is_left"),
             F.struct(*left.columns).alias("row"),
             F.xxhash64(F.lit(0), *scope).alias("block"),
             F.col(text).alias("rest"),
         )
-        for is_left, side in ((True, left), (False, left if is_self_join else right))
+        for is_left, side in ((True, left), (False, left if right is None else right))
     )
-    cells = _sparse_blocks(texts, max_edits, is_self_join)
-    probes = cells.where("is_left").selectExpr("block", "row AS left")
-    pieces = cells.where("NOT is_left").selectExpr("block", "row AS right")
 
-    wanted = [f"left.{name} = right.{name}" for name in scope]
-    if is_self_join:
-        longer = f"length(left.{text}) - length(right.{text})"
-        wanted.append(f"({longer} > 0 OR left.{text} > right.{text})")
-    return (
-        balanced_join(probes, pieces, ["block"])
-        .withColumn("distance", F.levenshtein(f"left.{text}", f"right.{text}", max_edits))
-        .where(" AND ".join([*wanted, "distance >= 0"]))
-        .drop("block")
-        .distinct()
-    )
+
+def _verified(met: DataFrame, scope: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    distance = F.levenshtein(f"left.{text}", f"right.{text}", max_edits).alias("distance")
+    wanted = [*(f"left.{name} = right.{name}" for name in scope), "distance >= 0"]
+    return met.select("left", "right", distance).where(" AND ".join(wanted))
 
 
-def _sparse_blocks(texts: DataFrame, max_edits: int, is_self_join: bool) -> DataFrame:
-    """The texts of every block that can hold a pair, with crowded blocks cut until none is left."""
+def _settled_cells(
+    texts: DataFrame, max_edits: int, is_self_join: bool, stand_ins_by: str | None = None
+) -> DataFrame:
+    """The texts of every block that can hold a pair, with crowded blocks cut as far as they go."""
     # In a self-join every text meets itself, so a block with one pair has nothing to offer.
     idle_pairs = 1 if is_self_join else 0
-    is_crowded = f"width > 0 AND DOUBLE(m) * n > {COMPARISONS_PER_TEXT} * (m + n) AS is_crowded"
     figures = ("count_if(is_left) AS m", "count_if(NOT is_left) AS n", "min(width) AS width")
-    settled = []
-    while True:
-        cells = _cut(texts, max_edits, is_self_join)
+    state = f"""CASE WHEN DOUBLE(m) * n <= {COMPARISONS_PER_TEXT} * (m + n) THEN 'sparse'
+                     WHEN width > 0 THEN 'crowded' ELSE 'spent' END AS state"""
+    settled, unsettled = [], [_cut(texts, max_edits, is_self_join)]
+    while unsettled:
+        cells, unsettled = union_all(unsettled), []
         blocks = materialize(
             cells.groupBy("block")
             .agg(*map(F.expr, figures))
             .where(f"DOUBLE(m) * n > {idle_pairs}")
-            .selectExpr("block", is_crowded)
+            .selectExpr("block", state)
         )
         cells = materialize(lookup_join(cells.drop("width"), blocks, ["block"], "inner"))
-        settled.append(cells.where("NOT is_crowded"))
-        if blocks.where("is_crowded").isEmpty():
-            return union_all(settled)
-        texts = cells.where("is_crowded").drop("is_crowded").distinct()
+        sparse, crowded, spent = (
+            cells.where(F.col("state") == name).select(texts.columns)
+            for name in ("sparse", "crowded", "spent")
+        )
+        (states,) = blocks.agg(F.collect_set("state")).first()
+        settled.append(sparse.drop("rest"))
+        if "crowded" in states:
+            unsettled.append(_cut(crowded.distinct(), max_edits, is_self_join))
+        if "spent" in states and stand_ins_by is None:
+            settled.append(spent.drop("rest"))
+        elif "spent" in states:
+            settled.append(materialize(_with_stand_ins(spent.drop("rest"), stand_ins_by)))
+            unsettled.append(_cut_character(spent.distinct(), max_edits))
+    return union_all(settled)
+
+
+def _with_stand_ins(spent: DataFrame, order: str) -> DataFrame:
+    """Keep two right texts of each block.
+
+    Its right texts differ only in their short rests. A left text that matches no character of its
+    partner's rest is therefore at least as near to all the others.
+    """
+    ranked = F.struct(f"row.{order}", "row")
+    ends = F.array(F.min(ranked)["row"], F.max(ranked)["row"]).alias("ends")
+    stand_ins = spent.where("NOT is_left").groupBy("is_left", "block").agg(ends)
+    stand_ins = stand_ins.select("is_left", F.explode("ends").alias("row"), "block")
+    return spent.where("is_left").union(stand_ins)
+
+
+def _cut_character(spent: DataFrame, max_edits: int) -> DataFrame:
+    """Move one character of each ``rest`` into its block, for the pairs that do match one."""
+    partner_places = f"IF(is_left, sequence(0, {max_edits - 1}), array(own))"
+    return (
+        spent.where("rest != ''")
+        .selectExpr("*", "explode(sequence(0, length(rest) - 1)) AS own")
+        .selectExpr("*", f"explode({partner_places}) AS place")
+        .selectExpr(
+            "is_left",
+            "row",
+            "xxhash64(block, place, substring(rest, own + 1, 1)) AS block",
+            "concat(left(rest, own), substring(rest, own + 2)) AS rest",
+            "0 AS width",
+        )
+    )
 
 
 def _cut(texts: DataFrame, max_edits: int, is_self_join: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from tallybridge.functions.hashes import row_hash
 from tallybridge.functions.text import folded
 from tallybridge.model import DECLARED_LENGTHS, KNA1, SRC_KNA1
 from tallybridge.operators.joins import lookup_join
-from tallybridge.operators.similarity import near_pairs
+from tallybridge.operators.similarity import nearest_pairs
 from tallybridge.operators.tally import pick_per_key
 from tallybridge.plans.learning.training import TRAIN, role
 from tallybridge.plans.reconcile.keys import key_counts
@@ -25,18 +25,18 @@ from tallybridge.sources.scratch import materialize
 
 TO_LINK = "to_link"
 CONVINCING = 0.5
-MAX_EDITS = 3
 
 # The sets of fields in which two records can agree exactly.
 AGREEMENTS = (("as_written",), ("stored_name", "city"), ("name",))
 _SOLE_CUSTOMER = "IF(min(kunnr) = max(kunnr), min(kunnr), NULL) AS target"
 
 
-def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_customers(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
     """Learn how customer records change in the load, and link the missing ones to target records.
 
     A candidate's ``score`` is the share of right answers among the training candidates with the
     same clues. The best candidate is linked if it stands alone and is more likely than not.
+    A name counts as mistyped if it is at most ``max_edits`` edits from one in the same city.
     """
     inputs = Inputs(spark, data_dir)
     roles = (
@@ -47,7 +47,9 @@ def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = materialize(_comparable(lookup_join(inputs[SRC_KNA1], roles, ["kunnr"], "inner")))
     targets = _comparable(inputs[KNA1].dropna(subset="kunnr"))
     exact, mistyped = together(
-        spark, lambda: _exact_clues(sources, targets), lambda: _mistyped_clues(sources, targets)
+        spark,
+        lambda: _exact_clues(sources, targets),
+        lambda: _mistyped_clues(sources, targets, max_edits),
     )
     candidates = materialize(
         exact.unionByName(mistyped)
@@ -79,7 +81,6 @@ def _comparable(customers: DataFrame) -> DataFrame:
         "name": folded("name1"),
         "stored_name": folded(F.substring("name1", 1, DECLARED_LENGTHS["name1"])),
         "city": folded("ort01"),
-        "country": folded("land1"),
     }
     return customers.withColumns(fields).drop(*KNA1.attributes)
 
@@ -100,7 +101,7 @@ def _exact_clues(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return lookup_join(source_prints, singled_out, ["print"], "inner").drop("print")
 
 
-def _mistyped_clues(sources: DataFrame, targets: DataFrame) -> DataFrame:
+def _mistyped_clues(sources: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     """For sources whose name no target in their city has, the ``target`` with the nearest name.
 
     Each number of edits is a ``clue`` of its own, numbered after the agreements.
@@ -113,7 +114,7 @@ def _mistyped_clues(sources: DataFrame, targets: DataFrame) -> DataFrame:
     unplaced = materialize(lookup_join(spelled, known.select(spelling), spelling, "anti"))
     sought = unplaced.selectExpr(*spelling, "STRING(NULL) AS target").distinct()
     nearest = (
-        near_pairs(sought, known, ["city"], "name", MAX_EDITS)
+        nearest_pairs(sought, known, ["city"], "name", max_edits, order="target")
         .groupBy("left.city", "left.name")
         .agg(
             _sole_best("right.target", F.col("distance")),

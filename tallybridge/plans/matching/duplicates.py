@@ -11,7 +11,7 @@ from tallybridge.functions.text import folded
 from tallybridge.model import KNA1, MAKT
 from tallybridge.operators.components import clusters
 from tallybridge.operators.joins import lookup_join, measured
-from tallybridge.operators.similarity import near_pairs
+from tallybridge.operators.similarity import nearest_pairs
 from tallybridge.operators.tally import pick_per_key
 from tallybridge.sources.inputs import Inputs
 from tallybridge.sources.scratch import materialize
@@ -53,7 +53,7 @@ def cluster_customers(customers: DataFrame) -> DataFrame:
     rows = customers.select("kunnr", *(folded(name).alias(name) for name in alike)).dropna()
     names = materialize(_groups(rows, "kunnr", alike))
     spellings = names.drop("is_shared")
-    slips = near_pairs(spellings, None, place, "name1", max_edits=1)
+    slips = nearest_pairs(spellings, None, place, "name1", max_edits=1, order="head")
     links = _links_to_heads(rows, names, "kunnr", alike).unionByName(
         slips.selectExpr("left.head AS a", "right.head AS b")
     )

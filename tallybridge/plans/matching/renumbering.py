@@ -55,24 +55,40 @@ def _one_sided_spellings(inputs: Inputs) -> DataFrame:
 
 
 def _with_peers(spellings: DataFrame) -> DataFrame:
-    """Add ``peers``, a 128-bit fingerprint of the customer's set of spellings."""
+    """Add ``peers``, a 128-bit fingerprint of the customer's spellings, and if it ``has_several``."""
     peers = "struct(bit_xor(xxhash64(0, spelling)), bit_xor(xxhash64(1, spelling))) AS peers"
-    return lookup_join(spellings, spellings.groupBy("kunnr").agg(F.expr(peers)), ["kunnr"], "inner")
+    customers = spellings.groupBy("kunnr").agg(F.expr(peers), F.expr("count(*) > 1 AS has_several"))
+    return lookup_join(spellings, customers, ["kunnr"], "inner")
 
 
 def _offers(missing: DataFrame, extra: DataFrame, max_edits: int) -> DataFrame:
-    """Per missing ``spelling``, each group of extra peers that is near it, and its ``distance``.
+    """Per missing ``spelling``, the groups of extra customers near it, and their ``distance``.
 
-    A group is known by its ``first_kunnr`` and comes with its number of ``customers``.
+    A group is known by its ``first_kunnr`` and comes with its number of ``customers``. Only a
+    customer with several spellings can be offered twice. So all others are pooled in one group as
+    they are found, and a crowd of similar names leaves one row per spelling instead of per pair.
     """
-    names = (side.select("spelling.*").dropna().distinct() for side in (missing, extra))
-    groups = extra.groupBy("peers", F.col("spelling").alias("right")).agg(
-        F.min("kunnr").alias("first_kunnr"), F.count("*").alias("customers")
+    figures = ("min(kunnr) first_kunnr", "count(*) customers", "max(has_several) has_several")
+    names = (
+        materialize(side.groupBy("spelling.city", "spelling.name").agg(*map(F.expr, figures)))
+        for side in (missing, extra)
     )
+    apart = "IF(left.has_several OR right.has_several, struct(right.city, right.name), NULL)"
+    found = materialize(
+        near_pairs(*(side.dropna() for side in names), ["city"], "name", max_edits)
+        .groupBy(F.expr("struct(left.city, left.name) AS spelling"), F.expr(f"{apart} AS near"))
+        .agg(
+            F.expr("min(struct(distance, right.first_kunnr)) AS nearest"),
+            F.expr("sum(right.customers) AS customers"),
+        )
+    )
+    peers = extra.groupBy("peers", F.col("spelling").alias("near")).agg(*map(F.expr, figures))
+    unpooled = found.where("near IS NOT NULL").select("spelling", "near", "nearest.distance")
     return (
-        balanced_join(near_pairs(*names, ["city"], "name", max_edits), groups, ["right"])
-        .groupBy(F.col("left").alias("spelling"), "first_kunnr", "customers")
+        balanced_join(unpooled, peers, ["near"])
+        .groupBy("spelling", "first_kunnr", "customers")
         .agg(F.min("distance").alias("distance"))
+        .unionByName(found.where("near IS NULL").select("spelling", "customers", "nearest.*"))
     )
 
 

@@ -64,6 +64,22 @@ def test_near_pairs_miss_nothing_when_blocks_are_cut_again(
     assert_same_rows(listed, expected)
 
 
+def test_nearest_pairs_hold_the_first_and_last_of_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COMPARISONS_PER_TEXT", 2)
+    rng = random.Random(7)
+    left, right = (
+        sorted({"".join(rng.choices("abcdefgh", k=rng.randint(1, 4))) for _ in range(80)})
+        for _ in range(2)
+    )
+    frames = (literal_frame(spark, zip(side), "name string") for side in (left, right))
+    pairs = similarity.nearest_pairs(*frames, [], "name", 2, order="name")
+    found = set(pairs.select("left.name", "right.name", "distance").collect())
+    for name in left:
+        least = min(edit_distance(name, other) for other in right)
+        nearest = [other for other in right if edit_distance(name, other) == least]
+        assert least > 2 or {(name, nearest[0], least), (name, nearest[-1], least)} <= found
+
+
 @pytest.mark.parametrize("share", [0.0, 0.6, 0.99, 1.0])
 def test_runs_continue_across_ranges(shuffling, share):
     rng = random.Random(2)

@@ -1,13 +1,35 @@
 """Jobs on made-up groups whose members would make billions of pairs, with known answers."""
 
+import pytest
+
 from tallybridge import model
+from tallybridge.operators.frames import literal_frame
+from tallybridge.operators.similarity import nearest_pairs
+from tallybridge.plans.learning.customers import link_customers
 from tallybridge.plans.matching import duplicates, renumbering
 from tallybridge.plans.quality import scorecard
 from tallybridge.plans.reconcile import findings, weights
+from tallybridge.sources.scratch import materialize
 from tests.support import assert_same_rows, write_tables
 
 CROWD = 60_000
 NUMBERS = [f"{n:06d}" for n in range(CROWD)]
+BRANCHES = 2000
+
+
+def branch(number: int, variant: int) -> str:
+    """A name that is two edits from that of every other branch, and one from its own variants."""
+    return f"{chr(0x4E00 + number)}{chr(0x6000 + variant * BRANCHES + number)}店"
+
+
+@pytest.fixture(scope="module")
+def branches_dir(tmp_path_factory) -> str:
+    """Every branch is mistyped in the target, and every other one is also renumbered."""
+    numbers = range(BRANCHES)
+    source = [(f"old{n}", branch(n, 0), "CN", "Wuxi") for n in numbers]
+    target = [(f"{'new' if n % 2 else 'old'}{n}", branch(n, 1), "CN", "Wuxi") for n in numbers]
+    tables = {model.SRC_KNA1: source, model.KNA1: target}
+    return write_tables(tmp_path_factory.mktemp("branches"), tables)
 
 
 def material(weight: str | float) -> tuple:
@@ -38,6 +60,35 @@ def test_customers_that_share_two_similar_placeholders_are_one_cluster(spark, tm
     assert_same_rows(found, [(n, NUMBERS[0], CROWD) for n in NUMBERS])
 
 
+def test_nearest_of_thousands_of_near_names_take_a_few_pairs_each(spark):
+    names = ([(branch(n, variant),) for n in range(BRANCHES)] for variant in (0, 1))
+    sides = (literal_frame(spark, rows, "name string") for rows in names)
+    assert nearest_pairs(*sides, [], "name", 3, order="name").count() < 20 * BRANCHES
+
+
+def test_each_of_thousands_of_near_names_is_linked_to_its_own(spark, branches_dir):
+    links = link_customers(spark, branches_dir).where("role = 'to_link'")
+    expected = [(f"old{n}", f"new{n}") for n in range(1, BRANCHES, 2)]
+    assert_same_rows(links.select("source_kunnr", "target_kunnr"), expected)
+
+
+def test_thousands_of_near_candidates_are_counted_and_not_stored(spark, branches_dir, monkeypatch):
+    def stored_if_linear(frame):
+        table = materialize(frame)
+        assert table.count() <= BRANCHES
+        return table
+
+    monkeypatch.setattr(renumbering, "materialize", stored_if_linear)
+    expected = [(f"old{n}", f"new{n}", 1, BRANCHES // 2) for n in range(1, BRANCHES, 2)]
+    assert_same_rows(renumbering.renumbered_customers(spark, branches_dir), expected)
+
+
+def test_thousands_of_names_one_edit_apart_are_one_cluster(spark, tmp_path):
+    rows = [(n, f"{chr(0x4E00 + int(n))}店", "CN", "Wuxi") for n in NUMBERS[:20_000]]
+    found = duplicates.customer_clusters(spark, write_tables(tmp_path, {model.KNA1: rows}))
+    assert_same_rows(found, [(n, NUMBERS[0], 20_000) for n in NUMBERS[:20_000]])
+
+
 def test_material_with_many_different_weights_on_both_sides(spark, tmp_path):
     kilograms = range(1000, 1000 + CROWD)
     tables = {
