@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.model import MARA, MARA_CHANGES
-from tallybridge.operators.changes import CHANGE_ORDER, DELETE, is_usable
+from tallybridge.operators.changes import CHANGE_ORDER, DELETE, is_usable, unusable_changes
 from tallybridge.operators.frames import union_all
 from tallybridge.operators.joins import lookup_join
 from tallybridge.operators.ordering import with_successor
 from tallybridge.sources.inputs import Inputs
-from tallybridge.sources.outputs import output_folder, publish
+from tallybridge.sources.outputs import publish, state_folder
+from tallybridge.sources.scratch import materialize
+from tallybridge.sources.stored_table import StoredTable
 
 
 def material_versions(
@@ -22,20 +24,30 @@ def material_versions(
     A version holds from ``valid_from`` up to, but not including, ``valid_to``; null leaves that end
     open. The table's own rows hold until their material's first change, and a delete only ends the
     version before it. So the versions that hold at a moment are the table as it stood then.
+
+    The stored history keeps every change, deletes included, so feeds can be merged in any order and
+    any number of times. Only the materials that a feed touches are worked out again. Unusable
+    changes are quarantined.
     """
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(inputs, "material_versions", output_dir)
-    feed = inputs[MARA_CHANGES].where(is_usable("matnr"))
+    folder = state_folder(inputs, "material_versions", output_dir)
+    feed = inputs[MARA_CHANGES].where(is_usable("matnr")).select(*MARA.columns, "op", *CHANGE_ORDER)
+    no_changes = feed.limit(0).withColumn("valid_to", F.col("changed_at"))
+    table = StoredTable(folder / "versions", union_all([inputs[MARA], no_changes], True))
+    originals, known = (table.read().where(test) for test in ("op IS NULL", "op IS NOT NULL"))
 
-    first_changes = feed.groupBy("matnr").agg(F.min("changed_at").alias("valid_to"))
-    originals = lookup_join(inputs[MARA], first_changes, ["matnr"])
-    changes = feed.select(*MARA.columns, "op", *CHANGE_ORDER).distinct()
-    # A change that another follows at the same moment never held.
-    changed = (
-        with_successor(changes, ["matnr"], CHANGE_ORDER)
-        .where(f"op != '{DELETE}' AND NOT changed_at <=> successor.changed_at")
-        .selectExpr(
-            *MARA.columns, "change_id", "changed_at AS valid_from", "successor.changed_at valid_to"
-        )
+    touched = materialize(feed.groupBy("matnr").agg(F.min("changed_at").alias("first_change")))
+    ended = lookup_join(originals, touched, ["matnr"]).withColumn(
+        "valid_to", F.least("valid_to", "first_change")
+    )
+    changes = lookup_join(known, touched, ["matnr"], "semi").select(feed.columns).union(feed)
+    renewed = with_successor(changes.distinct(), ["matnr"], CHANGE_ORDER).selectExpr(
+        *feed.columns, "successor.changed_at AS valid_to"
     )
-    return publish(union_all([changed, originals], fill_missing=True), folder, "versions")
+    untouched = lookup_join(known, touched, ["matnr"], "anti")
+    history = table.replace(union_all([ended.drop("first_change"), renewed, untouched]))
+    publish(unusable_changes(inputs[MARA_CHANGES], "matnr"), folder, "quarantine")
+
+    # A change that another follows at the same moment never held.
+    held = history.where(f"op IS NULL OR op != '{DELETE}' AND NOT changed_at <=> valid_to")
+    return held.selectExpr(*MARA.columns, "change_id", "changed_at AS valid_from", "valid_to")

@@ -15,7 +15,7 @@ from tallybridge.operators.frames import sums, union_all
 from tallybridge.operators.tally import collapse
 from tallybridge.plans.quality.standard import row_checks_on
 from tallybridge.plans.shared import SIDES
-from tallybridge.sources.extract_lines import LOADED, parse_lines, without_headers
+from tallybridge.sources.extract_lines import HEADER_LINE, LOADED, parse_lines
 from tallybridge.sources.inputs import Inputs
 
 # A change that is received more than this long after it happened is late.
@@ -26,9 +26,10 @@ def extract_file_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each delivered extract file, so that a bad one is sent back instead of merged.
 
     The records that load are put to their table's completeness and validity checks, and count once
-    per check. Lines that do not load are counted as broken. A repeated line counts once.
+    per check. A line that does not load is broken, and fails all those checks, or one if its table
+    is unknown. A repeated line counts once. A file with only a header has no rate, which is bad.
     """
-    lines = parse_lines(without_headers(Inputs(spark, data_dir)[EXTRACT_LINES]).distinct())
+    lines = parse_lines(Inputs(spark, data_dir)[EXTRACT_LINES].distinct())
     # No two tables check a column of the same name, so one row can name all checked fields.
     checked = {
         check.rule.column: F.get("fields", table.columns.index(check.rule.column))
@@ -36,19 +37,22 @@ def extract_file_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         for check in row_checks_on(table.name)
     }
     checked["ntgew"] = leading_number(checked["ntgew"])
-    loaded_as = F.when(F.col("status") == LOADED, F.col("table_name"))
-    checks = [(loaded_as == table.label, row_checks_on(table.name)) for table in TARGETS]
+    is_record = F.col("line_no") != HEADER_LINE
+    is_loaded = is_record & (F.col("status") == LOADED)
+    checks = [(F.col("table_name") == table.label, row_checks_on(table.name)) for table in TARGETS]
+    taken = F.coalesce(*(F.when(test, len(own)) for test, own in checks), F.lit(1))
+    failed = F.coalesce(*(F.when(test, failed_count(own)) for test, own in checks))
     amounts = {
-        "total_records": F.coalesce(*(F.when(test, len(own)) for test, own in checks)),
-        "failed_records": F.coalesce(*(F.when(test, failed_count(own)) for test, own in checks)),
+        "total_records": F.when(is_record, taken),
+        "failed_records": F.when(is_loaded, failed).when(is_record, taken),
     }
     return (
         lines.withColumns(checked)
         .withColumns(amounts)
         .groupBy("file_name", "table_name")
         .agg(
-            F.count(loaded_as).alias("loaded_lines"),
-            F.count_if(loaded_as.isNull()).alias("broken_lines"),
+            F.count_if(is_loaded).alias("loaded_lines"),
+            F.count_if(is_record & ~is_loaded).alias("broken_lines"),
             *sums(*amounts),
         )
         .withColumn("pass_rate_pct", pass_rate())

@@ -347,12 +347,17 @@ def _judged_lines(table: str) -> str:
           WHERE status = 'loaded' AND table_name = '{table.upper()}')"""
 
 
+_CHECKS_PER_LINE = "CASE table_name WHEN 'MARA' THEN 4 WHEN 'KNA1' THEN 2 ELSE 1 END"
+
 EXTRACT_FILE_SCORES = f"""
 SELECT file_name, table_name, count(checks) AS loaded_lines,
-       count(*) - count(checks) AS broken_lines,
-       {total("checks")} AS total_records, {total("failed")} AS failed_records,
+       count(line_no) - count(checks) AS broken_lines,
+       {total("checks")} + broken_lines * {_CHECKS_PER_LINE} AS total_records,
+       {total("failed")} + broken_lines * {_CHECKS_PER_LINE} AS failed_records,
        {rate()} AS pass_rate_pct, {band("pass_rate_pct")} AS band
-FROM {PARSED_LINES} LEFT JOIN ({union(map(_judged_lines, KEYS))}) USING (file_name, line_no)
+FROM (SELECT DISTINCT file_name, table_name FROM extract_lines)
+LEFT JOIN {PARSED_LINES} USING (file_name, table_name)
+LEFT JOIN ({union(map(_judged_lines, KEYS))}) USING (file_name, line_no)
 GROUP BY file_name, table_name"""
 
 FEED_HEALTH = union(

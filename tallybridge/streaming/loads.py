@@ -37,7 +37,8 @@ def ingest_extracts(
     """Load extract lines into staging as they arrive, once each, with a load log per file.
 
     Loaded records are appended to four staging tables and rejected lines to the quarantine. A line
-    that comes again, however late, is only counted as skipped.
+    that comes again, however late, is only counted as skipped. For that the stream remembers each
+    line's file name and number, but not its text.
     """
     inputs = Inputs(spark, data_dir)
     folder = state_folder(inputs, "ingest_extracts", output_dir)
@@ -60,7 +61,8 @@ def ingest_extracts(
 
     # Every delivery passes as a row without a line; those beyond the new lines are the repeats.
     deliveries = lines.select(of_file)
-    pace.run(union_all([first_arrivals(lines), deliveries], fill_missing=True), folder, store)
+    new_lines = lines.dropDuplicates(list(EXTRACT_LINES.key))
+    pace.run(union_all([new_lines, deliveries], fill_missing=True), folder, store)
     return load_log.read()
 
 

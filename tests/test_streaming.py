@@ -67,6 +67,9 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_rows, tmp_path
 
     if job is loads.ingest_extracts:
         assert_lines_are_staged_once(spark, data_dir, output)
+        state = spark.read.format("statestore").load(str(output / "checkpoint"))
+        assert state.select("key.*").columns == ["file_name", "line_no"]
+        assert "line:" not in state.schema.simpleString()
     if job is feeds.upsert_staging:
         unusable = query(data_dir, f"SELECT DISTINCT * FROM src_mara_changes WHERE NOT ({USABLE})")
         quarantine = spark.read.parquet(str(output / "quarantine"))

@@ -61,8 +61,9 @@ def test_dedupe_sets_aside_exactly_what_it_drops(spark, awkward_dir, awkward_row
     [
         (merges.changes_into_target, model.MARA_CHANGES, merge_sql.TARGET_AFTER_CHANGES),
         (merges.extract_into_staging, model.EXTRACT_LINES, merge_sql.STAGING_AFTER_EXTRACTS),
+        (versions.material_versions, model.MARA_CHANGES, merge_sql.MATERIAL_VERSIONS),
     ],
-    ids=["changes", "extracts"],
+    ids=["changes", "extracts", "versions"],
 )
 def test_merging_in_parts_out_of_order_and_twice_equals_one_merge(
     spark, awkward_dir, awkward_rows, tmp_path, job, delivered, statement
