@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.counting import summed_table
+from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
 SHORTEST_GRAM, LONGEST_GRAM = 4, 7
@@ -44,41 +46,40 @@ class Classifier:
 
 
 def gram_slots(text: str | None) -> np.ndarray:
-    """The hashes of all n-grams of the lower-cased words, which are padded with spaces."""
+    """The hashes of all n-grams of each lower-cased word, with a space on both its sides."""
     points = arrays.spaced_code_points(text or "", np.strings.isalnum)
-    hashes, slots = points * _MULTIPLIER, []
-    for length in range(2, LONGEST_GRAM + 1):
+    hashes = (points[:-1] * _MULTIPLIER ^ points[1:]) * _MULTIPLIER
+    in_word, is_one_word, slots = points != ord(" "), np.ones(len(hashes), bool), []
+    for length in range(3, LONGEST_GRAM + 1):
         hashes = (hashes[:-1] ^ points[length - 1 :]) * _MULTIPLIER
+        is_one_word = is_one_word[:-1] & in_word[length - 2 : -1]
         if length >= SHORTEST_GRAM:
-            slots.append(hashes >> 32 - HASH_BITS)
-    return np.concatenate(slots)
+            slots.append(hashes.compress(is_one_word))
+    return np.concatenate(slots) >> 32 - HASH_BITS
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_features: int = 2000,
+    significance: float = 0.001,
+    min_ratio: float = 2.0,
     penalty: float = 1.0,
 ) -> Classifier:
     """Learn from the documents for whose ``doc_id`` the ``labels`` have a non-null ``toxic``.
 
     At most ``max_examples`` labelled ids are used, chosen by a hash, so they can be broadcast and
-    no text is shuffled. The regression gets the ``max_features`` n-grams that depend most surely on
-    the class, and ``penalty`` times half the squared weights is added to its summed loss.
+    no text is shuffled. The regression gets every n-gram that is ``min_ratio`` times as likely in
+    one class as in the other, if chance would explain that less often than ``significance``. It
+    adds ``penalty`` times half the squared weights to its summed loss.
 
     An id with conflicting labels is toxic, repeated documents all count, and null text is empty.
     Without examples of both classes every text gets the smoothed share of toxic ones, and is taken
     for clean if there are none at all.
     """
-    sample = materialize(
-        labels.select(corpus.doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    known = labels.select(corpus.doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic"))
+    known = known.dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    sample = materialize(as_summary(known).orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = materialize(
         docs.select(corpus.doc_id(), corpus.text()).join(F.broadcast(sample), "doc_id")
     )
@@ -88,7 +89,8 @@ def train(
         return Classifier(np.zeros(0, np.int64), np.zeros(0), bias)
 
     counts = summed_table(examples, 2 << HASH_BITS, _count_presence).reshape(2, -1)
-    slots, ratios = _telling_grams(counts, np.array([[total - toxic], [toxic]]), max_features)
+    sizes = np.array([[total - toxic], [toxic]])
+    slots, ratios = _telling_grams(counts, sizes, significance, min_ratio)
     scaled = materialize(_scaled_features(examples, slots, ratios))
     fitted = LogisticRegression(
         regParam=penalty / total, standardization=False, maxIter=RUNAWAY_ITERATIONS, tol=1e-5
@@ -134,17 +136,20 @@ def _count_presence(batch: pa.RecordBatch, table: np.ndarray) -> None:
         by_label[label][arrays.distinct(gram_slots(text.as_py()))] += 1
 
 
-def _telling_grams(counts: np.ndarray, sizes: np.ndarray, limit: int) -> tuple:
-    """The slots with the highest likelihood-ratio statistic, and their log-count ratios."""
-    seen = np.flatnonzero(counts.any(axis=0))
-    counts, shares = counts[:, seen], sizes / sizes.sum()
-    evidence = sum(
+def _telling_grams(
+    counts: np.ndarray, sizes: np.ndarray, significance: float, min_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that depend on the class by a likelihood-ratio test, and their log-count ratios."""
+    shares = sizes / sizes.sum()
+    clean, toxic = (counts + SMOOTHING * shares) / sizes
+    ratios = np.log(toxic / clean)
+    slots = np.flatnonzero(np.abs(ratios) >= math.log(min_ratio))
+    statistic = 2 * sum(
         (cell * np.log(np.maximum(cell, 1) / (np.maximum(cell.sum(axis=0), 1) * shares))).sum(0)
-        for cell in (counts, sizes - counts)
+        for cell in (counts[:, slots], sizes - counts[:, slots])
     )
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    clean, toxic = (counts[:, best] + SMOOTHING * shares) / sizes
-    return seen[best], np.log(toxic / clean)
+    slots = slots[statistic > NormalDist().inv_cdf(significance / 2) ** 2]
+    return slots, ratios[slots]
 
 
 def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
