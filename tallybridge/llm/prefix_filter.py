@@ -63,7 +63,7 @@ class _Sets:
         self.is_probed = np.zeros(self.universe, bool)
 
     def partners(self, probe: int, limit: int) -> np.ndarray:
-        """The sets before ``limit`` that are similar to ``probe``, as far as this tile owns them."""
+        """The sets before ``limit`` that are similar to ``probe``, if this tile owns the pair."""
         own = self.tokens[self.offsets[probe] : self.offsets[probe + 1]]
         entry, place = self._first_meetings(own[: self.prefixes[probe]], limit)
         other = self.set_of[entry]
@@ -81,7 +81,7 @@ class _Sets:
         return other[left]
 
     def _first_meetings(self, prefix: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each set that shares a prefix token, the first one's entry and place in ``prefix``."""
+        """Per set that shares a prefix token, the first one's entry and place in ``prefix``."""
         starts = np.searchsorted(self.by_token, prefix * self.count)
         lengths = np.searchsorted(self.by_token, prefix * self.count + limit) - starts
         met = self.postings[arrays.ranges(starts, lengths)]

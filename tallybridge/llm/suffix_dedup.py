@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -69,11 +69,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be from 16 to 4096, and max_fan_out at least 2.")
     rows = docs.select(corpus.doc_id(), corpus.key_id(), corpus.row_hash(), corpus.text_or_empty())
     pieces = _repeated_pieces(rows.drop("doc_id"), min_bytes, suffixes_per_node, max_fan_out)
-    spans = corpus.settle(
-        pieces.groupBy(ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("pieces"))
-        .select(*ROW_KEY, _joined(F.col("pieces")).alias("spans"))
-    )
+    spans = corpus.settle(_maximal_runs(pieces))
     return (
         rows.join(spans, ROW_KEY, "left")
         .select(
@@ -192,12 +188,20 @@ class _MergeSort:
         )
 
     def _spans(self, records: np.ndarray, back: np.ndarray, forth: np.ndarray) -> pa.Table:
+        """The records' spans. Those of consecutive windows go as one, however long the repeat."""
+        order = np.lexsort((records["position"] - back, records["key_id"], records["row_hash"]))
+        ids, hashes, at = (records[name][order] for name in (*ROW_KEY, "position"))
+        starts, ends = at - back[order], at + forth[order]
+        goes_on = np.zeros(len(order), bool)
+        goes_on[1:] = (ids[1:] == ids[:-1]) & (hashes[1:] == hashes[:-1])
+        goes_on[1:] &= starts[1:] <= ends[:-1] - self.sampler.window + 1
+        firsts = np.flatnonzero(~goes_on)
         return _messages(
-            node=(records["row_hash"] + records["position"]) % self.fan_out**self.levels,
-            key_id=records["key_id"].copy(),
-            row_hash=records["row_hash"].copy(),
-            start=records["position"] - back,
-            end=records["position"] + forth,
+            node=(hashes + starts)[firsts] % self.fan_out**self.levels,
+            key_id=ids[firsts],
+            row_hash=hashes[firsts],
+            start=starts[firsts],
+            end=np.maximum.reduceat(ends, firsts),
         )
 
 
@@ -206,17 +210,19 @@ def _messages(**columns) -> pa.Table:
     return pa.table({name: columns.get(name, absent) for name in _MESSAGE.names}).cast(_MESSAGE)
 
 
-def _joined(pieces: Column) -> Column:
-    """The maximal runs of sorted pieces. None lies inside another, so neighbours decide."""
-    starts = F.filter(
-        pieces, lambda piece, at: (at == 0) | (piece["start"] > F.get(pieces, at - 1)["end"])
-    )
-    ends = F.filter(
-        pieces,
-        lambda piece, at: F.coalesce(F.get(pieces, at + 1)["start"] > piece["end"], F.lit(True)),
-    )
-    return F.zip_with(
-        starts, ends, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
+def _maximal_runs(pieces: DataFrame) -> DataFrame:
+    """Per document, its ``spans``: the pieces joined wherever they touch or overlap."""
+    in_order = Window.partitionBy(ROW_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.select(*ROW_KEY, "start", "end")
+        .distinct()
+        .withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("follows_gap").over(in_order))
+        .groupBy(*ROW_KEY, "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy(ROW_KEY)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
 

@@ -62,7 +62,7 @@ def segment(trie: Trie, data: np.ndarray, offsets: np.ndarray) -> arrays.Ragged:
     starts, lengths = offsets[:-1], np.diff(offsets)
     ids = np.full(len(data), NO_ID, np.int32)
     for word in np.flatnonzero(lengths > LANE_BYTES):
-        found = np.fromiter(stream(trie, data[starts[word] : offsets[word + 1]].tobytes()), np.int32)
+        found = list(stream(trie, data[starts[word] : offsets[word + 1]].tobytes()))
         ids[starts[word] : starts[word] + len(found)] = found
     short = np.flatnonzero(lengths <= LANE_BYTES)
     short = short[np.argsort(-lengths[short].astype(np.int8), kind="stable")]

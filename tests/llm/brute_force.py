@@ -53,9 +53,9 @@ def similarity_graph(texts: list, size: int = 5, percent: int = 80) -> list[tupl
 
 
 def announced_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (
-        ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 12),
+        ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     )

@@ -113,7 +113,9 @@ def test_repeats_of_every_length_near_the_window_are_exact(spark, per_node):
     rng = random.Random(2)
     parts = ["a", "b", "é", "one common phrase"]
     rows = [(n, "".join(rng.choices(parts, [6, 6, 2, 1], k=rng.randrange(60)))) for n in range(250)]
-    assert_same_removals(documents(spark, rows), rows, 30, suffixes_per_node=per_node, max_fan_out=3)
+    rows += rows[:20]
+    docs = documents(spark, rows)
+    assert_same_removals(docs, rows, 30, suffixes_per_node=per_node, max_fan_out=3)
 
 
 @settings(deadline=None, database=None)

@@ -15,7 +15,7 @@ from tallybridge.llm.unigram import unigram_scores
 from tallybridge.operators.frames import literal_frame
 from tests.llm import brute_force
 from tests.llm.made_up import documents, ids_and_texts, odd_rows, prose
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -26,7 +26,9 @@ def fold(doc_id: int, folds: int) -> int:
 
 def ranked_grams(texts: list[str], size: int) -> list[str]:
     padded = [f" {word} " for text in texts for word in regex.findall(r"\p{L}+", text.lower())]
-    counts = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
@@ -43,7 +45,7 @@ def test_language_scores_of_odd_rows_are_out_of_place_distances(odd_docs):
 
     def expected(text):
         own = ranked_grams([text or ""], 400)
-        moves = [abs(profile.index(g) - rank) if g in profile else 100 for rank, g in enumerate(own)]
+        moves = [abs(profile.index(g) - at) if g in profile else 100 for at, g in enumerate(own)]
         return ("xx", 1 - fmean(min(move, 100) for move in moves) / 100) if own else ("und", 0.0)
 
     found = language_id.identify(odd_docs, language_id.learn_profiles(odd_docs, size=100))
@@ -118,7 +120,7 @@ def test_new_text_like_the_corpus_costs_fewer_bits_than_scrambled_text(spark, mi
 
 
 def test_held_out_toxic_documents_are_caught(spark, large_dir):
-    labels = dict(rows_of(query(large_dir, f"SELECT doc_id, toxic FROM '{large_dir}/labels.parquet'")))
+    labels = dict(rows_of(queries.read_table(spark, large_dir, "labels").select("doc_id", "toxic")))
     found = queries.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
