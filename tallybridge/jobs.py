@@ -20,7 +20,16 @@ from tallybridge.plans.quality import (
     sql_checks,
 )
 from tallybridge.plans.quality import history as quality_history
-from tallybridge.plans.reconcile import audit, causes, drift, findings, keys, totals, values, weights
+from tallybridge.plans.reconcile import (
+    audit,
+    causes,
+    drift,
+    findings,
+    keys,
+    totals,
+    values,
+    weights,
+)
 from tallybridge.plans.reconcile import history as change_history
 from tallybridge.plans.run import delivered, full_run, lasting, report
 from tallybridge.streaming import delivery, feeds, loads

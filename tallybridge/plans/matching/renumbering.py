@@ -55,7 +55,7 @@ def _one_sided_spellings(inputs: Inputs) -> DataFrame:
 
 
 def _with_peers(spellings: DataFrame) -> DataFrame:
-    """Add ``peers``, a 128-bit fingerprint of the customer's spellings, and if it ``has_several``."""
+    """Add ``peers``, a 128-bit fingerprint of the customer's spellings, and ``has_several``."""
     peers = "struct(bit_xor(xxhash64(0, spelling)), bit_xor(xxhash64(1, spelling))) AS peers"
     customers = spellings.groupBy("kunnr").agg(F.expr(peers), F.expr("count(*) > 1 AS has_several"))
     return lookup_join(spellings, customers, ["kunnr"], "inner")

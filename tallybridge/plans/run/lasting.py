@@ -45,7 +45,7 @@ def lasting_scorecard(
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(inputs, "lasting_scorecard", output_dir)
-    tables = {table.name: inputs[table] for table in (SRC_MARA, *TARGETS)}
+    tables = {table.name: inputs.typed(table) for table in (SRC_MARA, *TARGETS)}
 
     def run(name: str, materials: DataFrame) -> list[tuple]:
         checks = score(STANDARD_CHECKS, tables | {MARA.name: materials})

@@ -107,7 +107,7 @@ def test_every_cause_of_drift(spark, tmp_path):
     ]
     tables = {
         model.SRC_MARA: [material(name, "1 kg") for name in [*changed, "twice", None]],
-        model.MARA: [*(material(name, 1.0) for name in [*changed, "twice"]), material("twice", 9.0)],
+        model.MARA: [material(name, 1.0) for name in [*changed, "twice"]] + [material("twice", 9)],
         model.SRC_MARA_CHANGES: made,
         model.MARA_CHANGES: applied * 2,
     }

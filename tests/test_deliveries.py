@@ -31,7 +31,8 @@ def write_file(path, record: dict) -> None:
 
 
 @pytest.mark.parametrize(
-    ("file_format", "footers"), [("parquet", 16), ("parquet", 0), ("orc", 0), ("json", 0), ("csv", 0)]
+    ("file_format", "footers"),
+    [("parquet", 16), ("parquet", 0), ("orc", 0), ("json", 0), ("csv", 0)],
 )
 def test_one_file_without_a_column_is_refused(spark, tmp_path, monkeypatch, file_format, footers):
     monkeypatch.setattr(deliveries, "FOOTERS_READ_DIRECTLY", footers)

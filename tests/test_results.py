@@ -1,6 +1,7 @@
 """Every job with an exactly fixed result returns what its SQL statement returns."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 import pytest
 
@@ -118,13 +119,20 @@ STATEMENTS = {
     feeds.upsert_staging: streaming_sql.CURRENT_STAGING,
     feeds.open_differences: streaming_sql.OPEN_DIFFERENCES,
 }
-ARGUMENTS = {history.at_cutoff: {"cutoff": datetime(2025, 3, 16, tzinfo=UTC)}}
+
+
+def arguments_of(job) -> dict:
+    """The cut-off that the SQL assumes, and a schema of its own for each run that publishes."""
+    return {
+        history.at_cutoff: {"cutoff": datetime(2025, 3, 16, tzinfo=UTC)},
+        lasting.lasting_scorecard: {"catalog_schema": f"run_{uuid4().hex}"},
+    }.get(job, {})
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_agrees_with_its_sql(on_every_input, job):
     def verify(spark, data_dir):
-        result = job(spark, data_dir, **ARGUMENTS.get(job, {}))
+        result = job(spark, data_dir, **arguments_of(job))
         assert_matches_sql(result, data_dir, STATEMENTS[job])
 
     on_every_input(verify)
