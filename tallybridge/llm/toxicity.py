@@ -25,7 +25,7 @@ from tallybridge.llm.counting import summed_table
 from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
-SHORTEST_GRAM, LONGEST_GRAM = 4, 7
+SHORTEST_GRAM, LONGEST_GRAM = 5, 12
 HASH_BITS = 21
 # Texts of each class that every n-gram is taken to occur in, together.
 SMOOTHING = 1.0
