@@ -30,7 +30,7 @@ HASH_BITS = 21
 # Texts of each class that every n-gram is taken to occur in, together.
 SMOOTHING = 1.0
 # The fit ends on its tolerance. If it takes this many iterations, something is wrong.
-RUNAWAY_ITERATIONS = 2000
+TOLERANCE, RUNAWAY_ITERATIONS = 1e-5, 2000
 EXAMPLES_PER_TASK = 25_000
 
 _MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
@@ -64,18 +64,19 @@ def train(
     max_examples: int = 100_000,
     significance: float = 0.001,
     min_ratio: float = 2.0,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> Classifier:
     """Learn from the documents for whose ``doc_id`` the ``labels`` have a non-null ``toxic``.
 
     At most ``max_examples`` labelled ids are used, chosen by a hash, so they can be broadcast and
     no text is shuffled. The regression gets every n-gram that is ``min_ratio`` times as likely in
     one class as in the other, if chance would explain that less often than ``significance``. It
-    adds ``penalty`` times half the squared weights to its summed loss.
+    weighs the toxic examples together as much as the clean ones, and adds ``penalty`` times half
+    the squared weights to its summed loss.
 
     An id with conflicting labels is toxic, repeated documents all count, and null text is empty.
-    Without examples of both classes every text gets the smoothed share of toxic ones, and is taken
-    for clean if there are none at all.
+    If a class has no examples, or no n-gram tells them apart, every text gets the smoothed share of
+    toxic ones. Without any examples that counts as clean.
     """
     known = labels.select(corpus.doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic"))
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -84,24 +85,33 @@ def train(
         docs.select(corpus.doc_id(), corpus.text()).join(F.broadcast(sample), "doc_id")
     )
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = math.log((toxic + 0.5) / (total - toxic + 1))
+    uninformed = Classifier(np.zeros(0, np.int64), np.zeros(0), prior)
     if toxic in (0, total):
-        bias = math.log((toxic + 0.5) / (total - toxic + 1))
-        return Classifier(np.zeros(0, np.int64), np.zeros(0), bias)
+        return uninformed
 
     counts = summed_table(examples, 2 << HASH_BITS, _count_presence).reshape(2, -1)
     sizes = np.array([[total - toxic], [toxic]])
     slots, ratios = _telling_grams(counts, sizes, significance, min_ratio)
-    scaled = materialize(_scaled_features(examples, slots, ratios))
+    if not len(slots):
+        return uninformed
+
+    weight = F.when(F.col("label") == 1, (total - toxic) / toxic).otherwise(1.0)
+    scaled = materialize(_scaled_features(examples, slots, ratios).withColumn("weight", weight))
     fitted = LogisticRegression(
-        regParam=penalty / total, standardization=False, maxIter=RUNAWAY_ITERATIONS, tol=1e-5
+        weightCol="weight",
+        regParam=penalty / (2 * (total - toxic)),
+        standardization=False,
+        maxIter=RUNAWAY_ITERATIONS,
+        tol=TOLERANCE,
     ).fit(scaled.coalesce(math.ceil(total / EXAMPLES_PER_TASK)))
     if fitted.summary.totalIterations >= RUNAWAY_ITERATIONS:
         raise RuntimeError("The toxicity classifier does not converge; raise its penalty.")
-    return Classifier(slots, fitted.coefficients.toArray()[:-1] * ratios, fitted.intercept)
+    return Classifier(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """Per row ``doc_id`` and ``score``, the probability that its text is toxic.
+    """Per row ``doc_id`` and ``score``, the probability that its text is toxic, from even odds.
 
     A text without n-grams, such as null or empty text, is scored by the bias alone.
     """
@@ -153,13 +163,13 @@ def _telling_grams(
 
 
 def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """The examples as sparse vectors, with one spare feature since Spark refuses to fit on none."""
+    """Each example's label, and as a sparse vector the ratios of the n-grams that it has."""
 
     def vectors(batches):
         features = _Features(slots)
         for batch in arrays.small_batches(batches, 2**20):
             present = (features.of(text.as_py()).astype(np.int32) for text in batch["text"])
-            sparse = [(0, len(slots) + 1, indices, ratios[indices]) for indices in present]
+            sparse = [(0, len(slots), indices, ratios[indices]) for indices in present]
             sparse = pa.array(sparse, to_arrow_type(VectorUDT()))
             yield pa.record_batch({"label": batch["label"], "features": sparse})
 
