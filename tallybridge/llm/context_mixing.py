@@ -153,8 +153,9 @@ def _grams(texts: pa.Array, order: int) -> arrays.Ragged:
     places = np.repeat(offsets, order + 1)
     stream = np.insert(arrays.lower_ascii(data), places, markers)
     is_predicted = np.insert(np.ones(len(data), bool), places, markers == END)
-    grams = arrays.eight_byte_words(stream)[1 : len(stream) - order] << 8 * (7 - order)
-    return grams[is_predicted[order + 1 :]], offsets + np.arange(len(offsets))
+    grams = arrays.eight_byte_words(stream)[1 : len(stream) - order][is_predicted[order + 1 :]]
+    grams <<= 8 * (7 - order)
+    return grams, offsets + np.arange(len(offsets))
 
 
 def _slots(grams: np.ndarray, orders: tuple[int, ...], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,7 +234,7 @@ def _code_lengths(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     """The bits and the bytes of each text."""
     grams, offsets = _grams(texts, model.orders[-1])
     # Arrow hashes best by the lowest bytes, which short grams leave zero.
-    grams = pa.array(grams.byteswap()).dictionary_encode()
+    grams = pa.array(grams.byteswap(inplace=True)).dictionary_encode()
     distinct, which = grams.dictionary.to_numpy().byteswap(), grams.indices.to_numpy()
     # The last row pads a text's last step. It has even odds, so it costs one bit per bit.
     inputs = np.zeros((3, len(distinct) + 1, 8), np.float32)
