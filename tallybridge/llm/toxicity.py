@@ -2,7 +2,11 @@
 
 A feature is the presence of a hashed n-gram, multiplied by its log-count ratio: how much likelier
 it is in a toxic text than in a clean one. The regression's penalty then costs little for n-grams
-that naive Bayes already finds telling, and much for all others (Wang and Manning, 2012).
+that naive Bayes already finds telling, and much for all others (Wang and Manning, 2012). One more
+feature pools all of a text's ratios, so that a rare insult profits from what common ones teach.
+
+An example is scaled by the ratios that the other examples give. Its own rare words would otherwise
+look like proof of its class, and the regression would expect such proof of new texts too.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ SMOOTHING = 1.0
 TOLERANCE, RUNAWAY_ITERATIONS = 1e-5, 2000
 EXAMPLES_PER_TASK = 25_000
 
+_BATCH_BYTES, _PARTS_OF_TABLE = 2**20, 32
 _MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
 
 
@@ -64,7 +69,7 @@ def train(
     max_examples: int = 100_000,
     significance: float = 0.001,
     min_ratio: float = 2.0,
-    penalty: float = 10.0,
+    penalty: float = 30.0,
 ) -> Classifier:
     """Learn from the documents for whose ``doc_id`` the ``labels`` have a non-null ``toxic``.
 
@@ -93,21 +98,23 @@ def train(
     counts = summed_table(examples, 2 << HASH_BITS, _count_presence).reshape(2, -1)
     sizes = np.array([[total - toxic], [toxic]])
     slots, ratios = _telling_grams(counts, sizes, significance, min_ratio)
-    if not len(slots):
+    ratios, without_own = ratios[0], ratios[1:]
+    if not ratios.any():
         return uninformed
 
     weight = F.when(F.col("label") == 1, (total - toxic) / toxic).otherwise(1.0)
-    scaled = materialize(_scaled_features(examples, slots, ratios).withColumn("weight", weight))
+    scaled = materialize(_scaled_features(examples, slots, without_own))
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=penalty / (2 * (total - toxic)),
         standardization=False,
         maxIter=RUNAWAY_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(scaled.coalesce(math.ceil(total / EXAMPLES_PER_TASK)))
+    ).fit(scaled.withColumn("weight", weight).coalesce(math.ceil(total / EXAMPLES_PER_TASK)))
     if fitted.summary.totalIterations >= RUNAWAY_ITERATIONS:
         raise RuntimeError("The toxicity classifier does not converge; raise its penalty.")
-    return Classifier(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    own, pooled = np.split(fitted.coefficients.toArray(), [-1])
+    return Classifier(slots, ratios * (own + pooled * np.abs(ratios)), fitted.intercept)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -149,27 +156,42 @@ def _count_presence(batch: pa.RecordBatch, table: np.ndarray) -> None:
 def _telling_grams(
     counts: np.ndarray, sizes: np.ndarray, significance: float, min_ratio: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that depend on the class by a likelihood-ratio test, and their log-count ratios."""
-    shares = sizes / sizes.sum()
-    clean, toxic = (counts + SMOOTHING * shares) / sizes
-    ratios = np.log(toxic / clean)
-    slots = np.flatnonzero(np.abs(ratios) >= math.log(min_ratio))
-    statistic = 2 * sum(
-        (cell * np.log(np.maximum(cell, 1) / (np.maximum(cell.sum(axis=0), 1) * shares))).sum(0)
-        for cell in (counts[:, slots], sizes - counts[:, slots])
-    )
-    slots = slots[statistic > NormalDist().inv_cdf(significance / 2) ** 2]
-    return slots, ratios[slots]
+    """The slots that depend on the class by a likelihood-ratio test, and their log-count ratios.
+
+    The ratios have three rows: by all examples, and without one clean or one toxic example that has
+    the n-gram. They are 0 where the test fails.
+    """
+    shares, critical = sizes / sizes.sum(), NormalDist().inv_cdf(significance / 2) ** 2
+
+    def ratios_of(counts: np.ndarray) -> np.ndarray:
+        clean, toxic = (counts + SMOOTHING * shares) / sizes
+        ratios = np.log(toxic / clean)
+        statistic = 2 * sum(
+            (cell * np.log(np.maximum(cell, 1) / (np.maximum(cell.sum(0), 1) * shares))).sum(0)
+            for cell in (counts, sizes - counts)
+        )
+        return ratios * ((statistic > critical) & (np.abs(ratios) >= math.log(min_ratio)))
+
+    slots, ratios = [], []
+    left_out = np.array([[0, 0], [1, 0], [0, 1]])[:, :, None]
+    for part in np.array_split(np.flatnonzero(counts.sum(axis=0) > 1), _PARTS_OF_TABLE):
+        found = np.stack([ratios_of(np.maximum(counts[:, part] - own, 0)) for own in left_out])
+        slots.append(part[found.any(axis=0)])
+        ratios.append(found[:, found.any(axis=0)])
+    return np.concatenate(slots), np.hstack(ratios)
 
 
 def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's label, and as a sparse vector the ratios of the n-grams that it has."""
+    """Each example as a sparse vector of its label's ``ratios``, and last their signed squares."""
 
     def vectors(batches):
         features = _Features(slots)
-        for batch in arrays.small_batches(batches, 2**20):
-            present = (features.of(text.as_py()).astype(np.int32) for text in batch["text"])
-            sparse = [(0, len(slots), indices, ratios[indices]) for indices in present]
+        for batch in arrays.small_batches(batches, _BATCH_BYTES):
+            sparse = []
+            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+                present = features.of(text)
+                own, indices = ratios[label][present], np.append(present, len(slots))
+                sparse.append((0, len(slots) + 1, indices, np.append(own, own @ np.abs(own))))
             sparse = pa.array(sparse, to_arrow_type(VectorUDT()))
             yield pa.record_batch({"label": batch["label"], "features": sparse})
 
