@@ -156,3 +156,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+JOBS = (
+    document_shards,
+    repeated_passages,
+    exact_copies,
+    near_copies,
+    secret_spans,
+    token_ids,
+    languages,
+    benchmark_overlap,
+    language_model_scores,
+    toxicity_scores,
+)

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tallybridge.llm import __main__ as command_line
 from tallybridge.llm import queries
 from tallybridge.operators.frames import literal_frame
 from tallybridge.session import concurrently
@@ -62,18 +63,12 @@ def test_pipeline_leaves_the_clean_documents(spark, tmp_path):
 
 def test_every_job_returns_no_rows_for_empty_tables(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, [], [])
-    jobs = [
-        corpus_pipeline.run,
-        queries.document_shards,
-        queries.repeated_passages,
-        queries.exact_copies,
-        queries.near_copies,
-        queries.secret_spans,
-        queries.token_ids,
-        queries.languages,
-        queries.benchmark_overlap,
-        queries.language_model_scores,
-        queries.toxicity_scores,
-    ]
+    jobs = [corpus_pipeline.run, *queries.JOBS]
     results = concurrently(spark, lambda job: job(spark.newSession(), data_dir).collect(), jobs)
     assert results == [[]] * len(jobs)
+
+
+def test_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir, output = write_corpus(spark, tmp_path, [(1, "Kalo")], []), str(tmp_path / "ids")
+    command_line.run(spark, command_line.parse(["token_ids", data_dir, output]))
+    assert spark.read.parquet(output).select("doc_id", "round_trips").collect() == [(1, True)]
