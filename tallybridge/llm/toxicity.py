@@ -17,14 +17,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from tallybridge.llm import arrays, corpus, tasks
+from tallybridge.llm import arrays, corpus, logistic, tasks
 from tallybridge.llm.counting import summed_table
 from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
@@ -33,9 +29,10 @@ SHORTEST_GRAM, LONGEST_GRAM = 5, 12
 HASH_BITS = 21
 # Texts of each class that every n-gram is taken to occur in, together.
 SMOOTHING = 1.0
-# The fit ends on its tolerance. If it takes this many iterations, something is wrong.
-TOLERANCE, RUNAWAY_ITERATIONS = 1e-5, 2000
-EXAMPLES_PER_TASK = 25_000
+# Tasks fit the regression on shares of so many examples, and their weights are averaged.
+EXAMPLES_PER_TASK = 10_000
+# Keeps the bias finite in a share that has only one class.
+BIAS_PENALTY = 0.01
 
 _BATCH_BYTES, _PARTS_OF_TABLE = 2**20, 32
 _MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
@@ -102,19 +99,11 @@ def train(
     if not ratios.any():
         return uninformed
 
-    weight = F.when(F.col("label") == 1, (total - toxic) / toxic).otherwise(1.0)
-    scaled = materialize(_scaled_features(examples, slots, without_own))
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / (2 * (total - toxic)),
-        standardization=False,
-        maxIter=RUNAWAY_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(scaled.withColumn("weight", weight).coalesce(math.ceil(total / EXAMPLES_PER_TASK)))
-    if fitted.summary.totalIterations >= RUNAWAY_ITERATIONS:
-        raise RuntimeError("The toxicity classifier does not converge; raise its penalty.")
-    own, pooled = np.split(fitted.coefficients.toArray(), [-1])
-    return Classifier(slots, ratios * (own + pooled * np.abs(ratios)), fitted.intercept)
+    importance = np.array([1, (total - toxic) / toxic])
+    shares = math.ceil(total / EXAMPLES_PER_TASK)
+    fitted = _fit_in_shares(examples, shares, slots, without_own, importance, penalty)
+    own, (pooled, bias) = np.split(fitted, [-2])
+    return Classifier(slots, ratios * (own + pooled * np.abs(ratios)), bias)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -181,19 +170,43 @@ def _telling_grams(
     return np.concatenate(slots), np.hstack(ratios)
 
 
-def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example as a sparse vector of its label's ``ratios``, and last their signed squares."""
+def _fit_in_shares(
+    examples: DataFrame,
+    shares: int,
+    slots: np.ndarray,
+    ratios: np.ndarray,
+    importance: np.ndarray,
+    penalty: float,
+) -> np.ndarray:
+    """The mean weights of the n-grams, of their pooled signed squares, and of a constant.
 
-    def vectors(batches):
+    ``ratios`` and ``importance`` are given per label.
+    """
+
+    def find_features(batches):
         features = _Features(slots)
         for batch in arrays.small_batches(batches, _BATCH_BYTES):
-            sparse = []
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                present = features.of(text)
-                own, indices = ratios[label][present], np.append(present, len(slots))
-                sparse.append((0, len(slots) + 1, indices, np.append(own, own @ np.abs(own))))
-            sparse = pa.array(sparse, to_arrow_type(VectorUDT()))
-            yield pa.record_batch({"label": batch["label"], "features": sparse})
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return tasks.map_batches(examples, vectors, schema)
+            found = [features.of(text.as_py()).astype(np.int32).tobytes() for text in batch["text"]]
+            yield batch.drop_columns("text").append_column("present", pa.array(found, pa.binary()))
+
+    def fit(share: pa.Table) -> pa.Table:
+        share = share.sort_by("doc_id")
+        present, offsets = arrays.from_column(share["present"], np.int32)
+        labels, each = share["label"].to_numpy(), np.arange(share.num_rows)
+        rows = np.repeat(each, np.diff(offsets))
+        values = ratios[labels[rows], present]
+        pooled = arrays.row_sums(values * np.abs(values), offsets, np.float64)
+        features = logistic.SparseMatrix(
+            np.concatenate([rows, each, each]),
+            np.append(present, np.repeat([len(slots), len(slots) + 1], len(each))),
+            np.concatenate([values, pooled, np.ones(len(each))]),
+            (len(each), len(slots) + 2),
+        )
+        penalties = np.append(np.full(len(slots) + 1, penalty / shares), BIAS_PENALTY)
+        return pa.table({"fitted": [logistic.fit(features, labels, importance[labels], penalties)]})
+
+    found = tasks.map_batches(examples, find_features, "doc_id long, label int, present binary")
+    found = found.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(shares)))
+    by_share = found.repartitionById(shares, "share").groupBy("share")
+    fitted = tasks.map_groups(by_share, fit, "fitted array<double>").toArrow()["fitted"]
+    return np.stack(fitted.to_numpy()).mean(axis=0)

@@ -128,7 +128,8 @@ def test_held_out_toxic_documents_are_caught(spark, large_dir):
     assert outcomes[1, 0] < 0.1 * outcomes[1, 1] and outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
-def test_toxicity_with_odd_rows_and_odd_labels(spark, odd_docs):
+def test_toxicity_with_odd_rows_and_odd_labels(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_TASK", 25)
     # The insult is made up for the test.
     rude = [(n, f"{prose(n, 20)} Snarfblat! {prose(-n, 20)}") for n in range(100, 115)]
     labels = [*((n, 0) for n in range(37)), *((n, 1) for n in range(100, 110))]
