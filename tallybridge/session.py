@@ -50,9 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def as_summary(aggregate: DataFrame) -> DataFrame:
-    """Finish a small aggregate in fewer tasks than the session has for shuffling whole tables."""
-    return aggregate.coalesce(math.ceil(shuffle_partitions(aggregate.sparkSession) / SUMMARY_RATIO))
+def as_summary(frame: DataFrame) -> DataFrame:
+    """Finish a small result in fewer tasks, and files, than the session has for whole tables."""
+    return frame.coalesce(math.ceil(shuffle_partitions(frame.sparkSession) / SUMMARY_RATIO))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
