@@ -84,7 +84,7 @@ def near_duplicates(
     forests = corpus.settle(tasks.map_groups(tiles, link, "set_id long, root long, links long"))
 
     described = open_rows.select("doc_id", "row_hash", "size", "digest")
-    linked = lookup_join(described, _components(sets, forests), ["digest"]).selectExpr(
+    linked = as_summary(lookup_join(described, _components(sets, forests), ["digest"])).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "first.doc_id AS component_id",
@@ -152,11 +152,8 @@ def _tiles(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     postings = sets.select("set_id", "size", F.posexplode("prefix").alias("place", "token"))
     lists = postings.groupBy("token").agg(F.min("set_id").alias("cell"), F.count("*").alias("sets"))
     cells = materialize(as_summary(lists).where("sets > 1").drop("sets"))
-    members = corpus.settle(
-        lookup_join(postings, cells, ["token"], "inner")
-        .groupBy("cell", "set_id", "size")
-        .agg(F.collect_list("place").alias("owned"))
-    )
+    by_member = lookup_join(postings, cells, ["token"], "inner").groupBy("cell", "set_id", "size")
+    members = corpus.settle(as_summary(by_member.agg(F.collect_list("place").alias("owned"))))
     load = F.greatest(F.count("*") / sets_per_slice, F.sum("size") / SHINGLES_PER_SLICE)
     slices = F.least(F.ceil(load), F.count("*")).alias("slices")
     crowded = materialize(as_summary(members.groupBy("cell").agg(slices)).where("slices > 1"))

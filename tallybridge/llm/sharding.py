@@ -105,7 +105,7 @@ def assign_shards(
         rows = materialize(
             rows.join(moves, "shard", "left").withColumn("shard", moved).select(rows.columns)
         )
-    return _with_slots(rows, shards)
+    return as_summary(_with_slots(rows, shards))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
@@ -156,7 +156,7 @@ def _positioned(rows: DataFrame, lows: list, highs: list, group_limit: float) ->
         coordinate = F.coalesce(F.floor(share * (2**COORDINATE_BITS - 1)) + 1, F.lit(0))
         positions.append(coordinate * 2**TIE_BITS + F.pmod(tie, F.lit(2**TIE_BITS)))
     return materialize(
-        lookup_join(rows, groups, ["text_hash"]).select(
+        as_summary(lookup_join(rows, groups, ["text_hash"])).select(
             *("doc_id", "row_hash", "size", "text_crc32"),
             F.array(*positions).alias("position"),
             F.lit(0).alias("shard"),
