@@ -6,7 +6,6 @@ distinct word of a batch therefore has to be searched only once.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallybridge.llm import arrays, corpus, tasks
+from tallybridge.llm.merges import Merges
 from tallybridge.llm.viterbi import NO_ID, Trie, segment
 
 # A byte that is not a piece scores this much less than the worst piece.
@@ -39,9 +39,9 @@ class Vocabulary:
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model file where the application starts; executors do not need it.
 
-    A unigram model's scores are log probabilities and are used as they are. A BPE model has only
-    the ranks of its merges, which are given probabilities by Zipf's law. Its texts then get the
-    most probable pieces, which need not be those that replaying the merges would give.
+    A unigram model's scores are log probabilities and are used as they are. A BPE model's are
+    whole numbers, the ranks of its merges. They decide which piece may follow which, so that texts
+    get the very ids that merging would give.
     """
     model = SentencePieceProcessor(model_file=path)
     # Without byte fallback, the first byte of a character stands for the unknown piece.
@@ -63,15 +63,18 @@ def load_vocabulary(path: str) -> Vocabulary:
         raise ValueError(f"{path} has pieces that reach across words, which is not supported.")
 
     scores = {piece: model.get_score(number) for piece, number in ordinary.items()}
+    merges = None
     if all(score.is_integer() for score in scores.values()):
-        ranked, total = sorted(scores, key=scores.get, reverse=True), math.log(len(scores) + 1)
-        scores = {piece: -math.log(rank * total) for rank, piece in enumerate(ranked, start=1)}
+        ranked = {piece.decode(): (ordinary[piece], -int(score)) for piece, score in scores.items()}
+        merges = Merges(ranked, model.get_piece_size())
+        ordinary = {piece: id_ for piece, id_ in ordinary.items() if id_ in merges.reachable}
+        scores = dict.fromkeys(ordinary, 0)
     fallback = min(scores.values()) - FALLBACK_PENALTY
     pieces = {
         piece: (number, round(scores.get(piece, fallback) / SCORE_UNIT))
         for piece, number in (ids | ordinary).items()
     }
-    return Vocabulary(Trie(pieces), surfaces, model.unk_id())
+    return Vocabulary(Trie(pieces, merges), surfaces, model.unk_id())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -79,7 +82,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A space is put in front of the text, which is not normalised otherwise. A character without a
     piece becomes its bytes, so with byte fallback decoding restores every text exactly;
-    ``round_trips`` reports that it did. Empty text has no ids, and null text null.
+    ``round_trips`` reports that it did. That includes U+2581, which models use to write a space and
+    the SentencePiece library would turn into one. Empty text has no ids, and null text null.
     """
 
     def encode_batches(batches):

@@ -4,9 +4,12 @@ The search reads one byte at a time. Its window holds only the boundaries at whi
 be under way, which lie within the longest piece's length, and the best path to each. Whenever all
 those paths run through one boundary, the pieces up to it are committed.
 
+In a unigram model any piece may follow any other. In a BPE model ``merges`` allows just one path to
+each boundary, so there too the best path is all that has to be kept of the past.
+
 Many short words are searched side by side, as lanes of arrays. A long stretch has no company to
 share that overhead, and is searched alone. Both ways give the same ids: of equally good paths, that
-with the shorter last piece wins.
+with the longer last piece wins.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallybridge.llm import arrays
+from tallybridge.llm.merges import Merges
 
 # A lane keeps a path as one bit for each boundary, so this is the most bytes that it can read.
 LANE_BYTES = 62
@@ -29,10 +33,13 @@ _NO_PIECE = (NO_ID, -(2**60))
 
 
 class Trie:
-    """Pieces by their bytes, each with an id and a whole score. Every single byte must be one."""
+    """Pieces by their bytes, each with an id and a whole score. Every single byte must be one.
+
+    With ``merges``, a piece of several bytes may follow only the pieces that those allow.
+    """
 
-    def __init__(self, pieces: dict[bytes, tuple[int, int]]) -> None:
-        self.pieces = pieces
+    def __init__(self, pieces: dict[bytes, tuple[int, int]], merges: Merges | None = None) -> None:
+        self.pieces, self.merges = pieces, merges
         self.prefixes = {piece[:end] for piece in pieces for end in range(len(piece))}
         nodes = {spelled: node for node, spelled in enumerate(sorted(self.prefixes | set(pieces)))}
         self.ids, self.scores = np.array([pieces.get(s, _NO_PIECE) for s in nodes]).T.copy()
@@ -93,8 +100,10 @@ def stream(trie: Trie, data: bytes) -> Iterator[int]:
         best, still_open, closed = None, [], []
         for boundary in window:
             begun = data[boundary.position : end]
-            if piece := trie.pieces.get(begun):
-                if best is None or boundary.score + piece[1] >= best[0]:
+            piece = trie.pieces.get(begun)
+            if piece and (best is None or boundary.score + piece[1] > best[0]):
+                is_free = trie.merges is None or boundary is newest
+                if is_free or trie.merges.may_follow(boundary.piece_id, piece[0]):
                     best = boundary.score + piece[1], piece[0], boundary
             goes_on = end < len(data) and begun in trie.prefixes
             (still_open if goes_on else closed).append(boundary)
@@ -123,21 +132,24 @@ def _stream_lanes(
     for at in range(lengths[0]):
         reading, going_on = np.searchsorted(-lengths, [-at, -at - 1])
         read = data[starts[:reading] + at]
-        window.append((np.arange(reading), np.zeros(reading, np.int64), score, path))
+        window.append((at, np.arange(reading), np.zeros(reading, np.int64), score, path))
         score, path = np.full(reading, _NO_PIECE[1] // 2), np.zeros(reading, np.int64)
         on_all_paths, still_open = np.full(reading, -1), []
-        for lanes, nodes, scores, paths in window:
+        for position, lanes, nodes, scores, paths in window:
             found, nodes = trie.follow(nodes, read[lanes])
             lanes = lanes[found]
             total = scores[lanes] + trie.scores[nodes]
-            better = np.flatnonzero(total >= score[lanes])
+            better = np.flatnonzero(total > score[lanes])
+            if trie.merges and 0 < position < at:
+                before = trie.ids[last_piece[position - 1][lanes[better]]]
+                better = better[trie.merges.each_may_follow(before, trie.ids[nodes[better]])]
             won = lanes[better]
             score[won], path[won], last_piece[at][won] = total[better], paths[won], nodes[better]
             open_ = np.flatnonzero(trie.has_children[nodes] & (lanes < going_on))
             if len(open_):
                 lanes = lanes[open_]
                 on_all_paths[lanes] &= paths[lanes]
-                still_open.append((lanes, nodes[open_], scores, paths))
+                still_open.append((position, lanes, nodes[open_], scores, paths))
         window = still_open
         path |= 1 << at
 

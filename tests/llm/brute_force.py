@@ -111,9 +111,21 @@ def best_pieces(pieces: dict[bytes, tuple[int, int]], data: bytes) -> list[int]:
             for start in range(max(0, end - longest), end)
             if data[start:end] in pieces
         )
-        best.append(max(options))
+        best.append(max(options, key=lambda option: option[0]))
     ids, end = [], len(data)
     while end:
         _, end, last = best[end]
         ids.append(last)
     return ids[::-1]
+
+
+def merged_pieces(ranks: dict[str, float], text: str) -> list[str]:
+    """Merge the best-ranked neighbours, leftmost first, until none can be merged."""
+    symbols = list(text)
+    while True:
+        pairs = enumerate(map("".join, zip(symbols, symbols[1:])))
+        options = [(ranks[pair], at, pair) for at, pair in pairs if pair in ranks]
+        if not options:
+            return symbols
+        _, at, pair = min(options)
+        symbols[at : at + 2] = [pair]

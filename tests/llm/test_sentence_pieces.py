@@ -1,6 +1,7 @@
 """Encoding finds the best path while it reads, and decoding restores every text."""
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tallybridge.llm import arrays, queries, sentence_pieces, viterbi
+from tallybridge.llm.merges import Merges
 from tallybridge.operators.frames import literal_frame
 from tests.llm import brute_force
 from tests.llm.made_up import ids_and_texts, odd_rows
@@ -42,6 +44,23 @@ def test_committing_early_gives_the_best_path_of_the_whole_lattice(scores, words
         assert ids[start:end].tolist() == best == list(viterbi.stream(trie, word))
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 8), min_size=8),
+    st.lists(st.lists(STRINGS, min_size=1, max_size=30).map(b"".join), min_size=1, max_size=5),
+)
+def test_the_only_allowed_path_is_that_of_merging_even_with_tied_ranks(ranks, words):
+    ranks = {"a": 0, "b": 0} | ranks
+    numbers = {piece: number for number, piece in enumerate(ranks)}
+    merges = Merges({piece: (numbers[piece], rank) for piece, rank in ranks.items()}, len(ranks))
+    pieces = {piece.encode(): (n, 0) for piece, n in numbers.items() if n in merges.reachable}
+    trie = viterbi.Trie(pieces, merges)
+    ids, offsets = viterbi.segment(trie, *arrays.from_column(pa.array(words)))
+    for word, start, end in zip(words, offsets, offsets[1:]):
+        merged = [numbers[piece] for piece in brute_force.merged_pieces(ranks, word.decode())]
+        assert ids[start:end].tolist() == merged == list(viterbi.stream(trie, word))
+
+
 def test_ids_are_committed_long_before_the_text_ends(vocabulary):
     class Watched(bytes):
         furthest = 0
@@ -55,10 +74,16 @@ def test_ids_are_committed_long_before_the_text_ends(vocabulary):
     assert text.furthest < 20
 
 
-def test_odd_rows_get_their_best_ids_and_come_back(odd_docs, vocabulary):
+def test_odd_rows_get_the_models_own_ids_and_come_back(odd_docs, vocabulary, model_path):
+    model = SentencePieceProcessor(model_file=model_path)
+
     def best(text):
-        data = f" {text}".encode() if text else b""
-        return None if text is None else brute_force.best_pieces(vocabulary.trie.pieces, data)
+        """The library's ids, with a character that has no piece standing in for U+2581."""
+        if text is None:
+            return None
+        pieces = " ".join(model.encode(text.replace("\u2581", "\uefff"), out_type=str))
+        pieces = pieces.replace("<0xEE> <0xBF> <0xBF>", "<0xE2> <0x96> <0x81>")
+        return model.piece_to_id(pieces.split(" ")) if text else []
 
     rows = list(zip(*ids_and_texts(odd_rows())))
     encoded = sentence_pieces.encode(odd_docs, vocabulary)
@@ -74,8 +99,21 @@ def test_ids_that_spell_no_text_are_decoded_as_documented(spark, vocabulary):
     assert_same_rows(sentence_pieces.decode(encoded, vocabulary), expected)
 
 
-def test_sentencepiece_itself_decodes_the_sample(spark, sample_dir, sample_rows, model_path):
+def test_sentencepiece_itself_agrees_on_the_sample(spark, sample_dir, sample_rows, model_path):
     model, (_, texts) = SentencePieceProcessor(model_file=model_path), ids_and_texts(sample_rows)
     encoded = queries.token_ids(spark, sample_dir).toArrow().sort_by("doc_id").to_pydict()
     assert model.decode(encoded["ids"]) == texts and all(encoded["round_trips"])
-    assert sum(encoded["n_tokens"]) < 1.05 * sum(map(len, model.encode(texts)))
+    assert encoded["ids"] == model.encode(texts)
+    assert encoded["n_tokens"] == [len(ids) for ids in encoded["ids"]]
+
+
+def test_sentencepiece_itself_agrees_on_jumbles_of_all_its_pieces(spark, vocabulary, model_path):
+    model, rng = SentencePieceProcessor(model_file=model_path), random.Random(1)
+    pieces = [vocabulary.surfaces[id_].decode() for id_ in sorted(vocabulary.trie.merges.reachable)]
+    pieces += [" " * rng.randint(1, 40) for _ in range(2000)] + ["\n", "\U0001fae0"] * 500
+    rng.shuffle(pieces)
+    texts = ["".join(pieces[at : at + 50]) for at in range(0, len(pieces), 50)]
+    texts += [text.replace(" ", "") for text in texts]
+    docs = literal_frame(spark, enumerate(texts), "doc_id long, text string")
+    encoded = sentence_pieces.encode(docs, vocabulary).toArrow().sort_by("doc_id")
+    assert encoded["ids"].to_pylist() == model.encode(texts)
