@@ -2,12 +2,13 @@
 
 1. Shingles are counted over the corpus, and each document orders its own from the rarest up. A
    document whose prefix holds only shingles that nothing else has can have no partner, which
-   settles most of a corpus. Documents with equal sets go on as one.
+   settles most of a corpus. Linked documents that differ only in such shingles go on as one set.
 2. Sets are joined on the shingles of their prefixes. The sets that list a shingle meet in the cell
    of the first of them, so near copies meet in one cell instead of one per shingle.
-3. A crowded cell is cut into tiles of bounded size. ``prefix_filter`` verifies each pair in just
-   one tile, and reports counts and a spanning forest, so that pairs are never listed.
-4. The forests of all tiles are contracted into components.
+3. In a crowded cell, ``cliques`` verifies at once all pairs of the sets that lie near its centre.
+4. The other pairs are cut into tiles of bounded size. ``prefix_filter`` verifies each in just one
+   tile, and reports counts and a spanning forest, so that pairs are never listed.
+5. The cliques and the forests of all tiles are contracted into components.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays, corpus, tasks
+from tallybridge.llm.cliques import clique_links, find_cliques
 from tallybridge.llm.counting import with_corpus_counts
-from tallybridge.llm.prefix_filter import link_tile, prefix_lengths
+from tallybridge.llm.prefix_filter import link_tile, needed_overlap, prefix_lengths
 from tallybridge.operators.components import representatives
-from tallybridge.operators.frames import union_all
+from tallybridge.operators.frames import sums, union_all
 from tallybridge.operators.joins import lookup_join
 from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
@@ -79,9 +81,7 @@ def near_duplicates(
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    tiles = _tiles(sets, sets_per_slice).groupBy("cell", "low", "high")
-    link = partial(link_tile, percent=min_percent)
-    forests = corpus.settle(tasks.map_groups(tiles, link, "set_id long, root long, links long"))
+    forests = _forests(sets, min_percent, sets_per_slice)
 
     described = open_rows.select("doc_id", "row_hash", "size", "digest")
     linked = as_summary(lookup_join(described, _components(sets, forests), ["digest"])).selectExpr(
@@ -133,7 +133,11 @@ def _rarest_first(
         classes = np.minimum(3 * np.log2(frequency), 127).astype(np.int64)
         ordered = (classes << HASH_BITS | (own >> (64 - HASH_BITS)).view(np.int64))[frequency > 1]
         ordered.sort()
-        digests[row] = hashlib.sha256(own).digest()[:16]
+        # Sets of one size that list the same tokens have the same partners. They count as copies
+        # if those tokens are enough to link them with each other.
+        are_copies = len(ordered) >= needed_overlap(2 * len(own), percent)
+        identity = np.append(ordered, len(own)) if are_copies else own
+        digests[row] = hashlib.sha256(identity).digest()[:16]
         prefixes[row], tokens[row] = ordered[: lengths[row]], ordered.tobytes()
     return pa.table(
         {
@@ -147,24 +151,69 @@ def _rarest_first(
     )
 
 
-def _tiles(sets: DataFrame, sets_per_slice: int) -> DataFrame:
-    """Each set once for every tile that it is in, with the prefix places ``owned`` by that cell."""
+def _forests(sets: DataFrame, percent: int, sets_per_slice: int) -> DataFrame:
+    """Per tile or clique and linked ``set_id`` in it, a ``root`` and the number of ``links``."""
+    members = _cell_members(sets)
+    slices = _slice_count(F.count("*"), F.sum("size"), sets_per_slice).alias("slices")
+    crowded = materialize(as_summary(members.groupBy("cell").agg(slices)).where("slices > 1"))
+    cliques = find_cliques(sets, lookup_join(members, crowded, ["cell"], "inner"), percent)
+
+    members = lookup_join(members, cliques.drop("copies"), ["set_id"])
+    tiles = _tiles(members, sets, sets_per_slice).groupBy("cell", "low", "high")
+    link = partial(link_tile, percent=percent)
+    compared = tasks.map_groups(tiles, link, "set_id long, root long, links long")
+    return corpus.settle(compared.union(clique_links(cliques)))
+
+
+def _cell_members(sets: DataFrame) -> DataFrame:
+    """The sets that meet in each ``cell``, with the places of their prefix that it has ``owned``."""
     postings = sets.select("set_id", "size", F.posexplode("prefix").alias("place", "token"))
     lists = postings.groupBy("token").agg(F.min("set_id").alias("cell"), F.count("*").alias("sets"))
     cells = materialize(as_summary(lists).where("sets > 1").drop("sets"))
     by_member = lookup_join(postings, cells, ["token"], "inner").groupBy("cell", "set_id", "size")
-    members = corpus.settle(as_summary(by_member.agg(F.collect_list("place").alias("owned"))))
-    load = F.greatest(F.count("*") / sets_per_slice, F.sum("size") / SHINGLES_PER_SLICE)
-    slices = F.least(F.ceil(load), F.count("*")).alias("slices")
-    crowded = materialize(as_summary(members.groupBy("cell").agg(slices)).where("slices > 1"))
+    return corpus.settle(as_summary(by_member.agg(F.collect_list("place").alias("owned"))))
+
+
+def _slice_count(sets: Column, shingles: Column, sets_per_slice: int) -> Column:
+    return F.least(F.ceil(F.greatest(sets / sets_per_slice, shingles / SHINGLES_PER_SLICE)), sets)
+
+
+def _layouts(members: DataFrame, sets_per_slice: int) -> DataFrame:
+    """Per cell that is not one plain tile, its largest clique, the ``core``, and how it is cut.
+
+    The core has so many ``inner`` slices, and all other sets so many ``outer`` ones.
+    """
+    parts = members.groupBy("cell", "clique").agg(
+        F.count("*").alias("sets"), F.sum("size").alias("shingles")
+    )
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "shingles", "clique")))
+    cells = as_summary(parts).groupBy("cell").agg(largest.alias("main"), *sums("sets", "shingles"))
+    inner = [F.coalesce(f"main.{figure}", F.lit(0)) for figure in ("sets", "shingles")]
+    outer = F.col("sets") - inner[0], F.col("shingles") - inner[1]
+    layouts = as_summary(cells).select(
+        "cell",
+        F.col("main.clique").alias("core"),
+        _slice_count(*inner, sets_per_slice).alias("inner"),
+        _slice_count(*outer, sets_per_slice).alias("outer"),
+    )
+    return materialize(layouts.where((F.col("inner") > 0) | (F.col("outer") > 1)))
+
+
+def _tiles(members: DataFrame, sets: DataFrame, sets_per_slice: int) -> DataFrame:
+    """Each member once for every tile that it is in. Two slices of the core form no tile."""
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("clique") == F.col("core")
+    lot = F.xxhash64("set_id")
+    own = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    opposites = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     return (
-        lookup_join(members, crowded, ["cell"])
-        .fillna({"slices": 1})
+        lookup_join(members, _layouts(members, sets_per_slice), ["cell"])
+        .fillna({"inner": 0, "outer": 1})
+        .where(outer > 0)
         .join(sets.select("set_id", "copies", "tokens"), "set_id")
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
-        .withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("slice", own)
+        .withColumn("opposite", F.explode(opposites))
         .withColumns({"low": F.least("slice", "opposite"), "high": F.greatest("slice", "opposite")})
-        .drop("slices", "opposite")
+        .drop("core", "inner", "outer", "opposite")
     )
 
 

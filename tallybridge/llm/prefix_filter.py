@@ -15,17 +15,25 @@ from tallybridge.llm import arrays
 # The suffix filter halves the sets this many times.
 SUFFIX_DEPTH = 3
 
+_NO_CLIQUE = -1
+
 
 def prefix_lengths(sizes: np.ndarray, listed: np.ndarray, percent: int) -> np.ndarray:
     """How many of the ``listed`` tokens belong to the prefix; the unique ones came before them."""
     return np.where(sizes > 0, np.maximum(listed - (percent * sizes + 99) // 100 + 1, 0), 0)
 
 
+def needed_overlap(summed_sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The tokens that two sets must share to be linked."""
+    return -(-percent * summed_sizes // (100 + percent))
+
+
 def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Per linked ``set_id``: a ``root`` that the tile connects it to, and its ``links`` there.
 
     A tile pairs the sets of one ``slice`` with each other, or those of its ``low`` slice with those
-    of its ``high`` one. A link counts once for each of the partner's ``copies``.
+    of its ``high`` one. A link counts once for each of the partner's ``copies``. Links within a
+    ``clique`` are known already, and are left out.
     """
     tile = tile.sort_by([("slice", "ascending"), ("set_id", "ascending")])
     sets, copies = _Sets(tile, percent), tile["copies"].to_numpy()
@@ -51,6 +59,7 @@ class _Sets:
     def __init__(self, tile: pa.Table, percent: int) -> None:
         self.percent, self.count = percent, tile.num_rows
         self.sizes, self.owned = tile["size"].to_numpy(), tile["owned"].combine_chunks()
+        self.cliques = tile["clique"].fill_null(_NO_CLIQUE).to_numpy()
         tokens, self.offsets = arrays.from_column(tile["tokens"], np.int64)
         distinct, self.tokens = np.unique(tokens, return_inverse=True)
         self.universe, listed = len(distinct), np.diff(self.offsets)
@@ -68,13 +77,14 @@ class _Sets:
         entry, place = self._first_meetings(own[: self.prefixes[probe]], limit)
         other = self.set_of[entry]
         size, sizes = self.sizes[probe], self.sizes[other]
-        needed = -(-self.percent * (size + sizes) // (100 + self.percent))
+        needed = needed_overlap(size + sizes, self.percent)
 
         is_owned = np.zeros(self.prefixes[probe], bool)
         is_owned[self.owned[probe].values.to_numpy()] = True
+        is_open = (self.cliques[other] != self.cliques[probe]) | (self.cliques[probe] == _NO_CLIQUE)
         lengths_fit = 100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)
         positions_fit = np.minimum(len(own) - place, self.offsets[other + 1] - entry) >= needed
-        left = np.flatnonzero(is_owned[place] & lengths_fit & positions_fit)
+        left = np.flatnonzero(is_owned[place] & is_open & lengths_fit & positions_fit)
         if len(left):
             left = left[self._suffix_bounds(own, entry[left], place[left]) >= needed[left]]
             left = left[self._overlaps(own, entry[left]) >= needed[left]]

@@ -93,6 +93,40 @@ def test_crowd_around_the_threshold_loses_no_link_in_tiles(shuffling):
     assert_same_components(documents(shuffling, rows), rows, 3, 70, sets_per_slice=40)
 
 
+def edited_copies(seed: int, words: int, edits: list[int]) -> list[str]:
+    """Copies of one text, each with so many words replaced by one of a few others."""
+    rng, copies = random.Random(seed), []
+    for count in edits:
+        copy = prose(seed, words).split()
+        for place in rng.sample(range(words), count):
+            copy[place] = rng.choice("abc")
+        copies.append(" ".join(copy))
+    return copies
+
+
+def test_cliques_and_the_sets_around_them_count_each_link_once(shuffling):
+    texts = edited_copies(1, 150, [0, 1, 1, 1, 1, 2, 2, 3, 5] * 25)
+    texts += edited_copies(2, 100, [1, 1, 1, 2] * 20)
+    # Forms that differ in a serial number only, just long enough to be linked and just too short.
+    texts += [f"{prose(words, words)} no{n}" for words in (11, 12) for n in range(5)]
+    rows = list(enumerate([*texts, prose(11, 11)]))
+    assert_same_components(documents(shuffling, rows), rows, sets_per_slice=30)
+
+
+def test_tight_crowd_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    make_tiles, tiled, size = jaccard_join._tiles, [], 3000
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    docs = documents(spark, enumerate(edited_copies(3, 200, [2] * size)))
+    found = jaccard_join.near_duplicates(docs, sets_per_slice=30)
+    assert_same_rows(found.select("component_id", "n_links"), [(0, size - 1)] * size)
+    assert tiled[0] < size
+
+
 def test_repeated_passages_of_the_sample(spark, sample_dir, sample_rows):
     ids, texts = ids_and_texts(sample_rows)
     expected = [
