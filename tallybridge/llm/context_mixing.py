@@ -2,8 +2,8 @@
 
 Every byte is predicted bit by bit:
 
-1. Several predictors count the zeros and ones that followed a hashed context: the bits so far and
-   the last one, two, three or four bytes.
+1. Several predictors count the zeros and ones that followed a context: the bits so far and the last
+   one, two, three or four bytes. The counts are exact, and kept by ``context_counts``.
 2. A mixer adds up their log odds. Its weights are gated: chosen by the bit's place and by how often
    the two longest contexts were seen.
 3. An adaptive probability map refines the mixer's answer by what came of such answers before.
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays, corpus, tasks
-from tallybridge.llm.counting import summed_table
+from tallybridge.llm.context_counts import Counts, count_contexts, with_context_counts
+from tallybridge.llm.counting import BLOCK_BYTES
 from tallybridge.session import as_summary
 
 # Bytes that UTF-8 never uses: the context in front of a text, and the symbol that ends it.
@@ -53,24 +54,23 @@ _GRAMS_AT_ONCE, _TEXTS_AT_ONCE = 2048, 48
 
 
 @dataclass(frozen=True)
-class Model:
-    """The ``counts`` of zeros and ones per slot, and per gate its ``weights`` and refined knots."""
+class Mixer:
+    """Per gate, the ``weights`` of the predictors of these ``orders``, and the refined knots."""
 
     orders: tuple[int, ...]
-    counts: np.ndarray
     weights: np.ndarray
     refinement: np.ndarray
 
-    def predictions(self, grams: np.ndarray, is_counted: bool = False) -> tuple:
+    def predictions(self, counts: Counts, grams: np.ndarray, is_counted: bool = False) -> tuple:
         """Per gram and bit: each predictor's log odds of a one, the gate, and the bit itself.
 
         A gram that ``is_counted`` is taken out of the counts once, so that it looks like new text.
         """
-        slots, bits = _slots(grams, self.orders, len(self.counts))
-        counts = self.counts.take(slots, axis=0)
-        zeros, ones = counts[..., 0], counts[..., 1]
+        zeros, ones = counts.of_bits(grams, self.orders)
+        bits = (grams >> 56).astype(np.intp)[:, None] >> 7 - _PLACES & 1
         if is_counted:
             zeros, ones = zeros - (1 - bits), ones - bits
+        zeros, ones, bits = (whole.astype(np.float32) for whole in (zeros, ones, bits))
         log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
         seen = np.log(zeros[-2:] + ones[-2:] + 1)
         second, first = np.minimum(np.ceil(seen), CONFIDENCE_LEVELS - 1).astype(np.intp)
@@ -80,9 +80,9 @@ class Model:
         total = sum(weights.take(gates) * odds for weights, odds in zip(self.weights.T, log_odds))
         return np.clip(total, -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
-    def final_inputs(self, grams: np.ndarray) -> np.ndarray:
+    def final_inputs(self, counts: Counts, grams: np.ndarray) -> np.ndarray:
         """Per gram and bit, the log odds of the true bit: mixed, refined, and by least context."""
-        log_odds, gates, bits = self.predictions(grams)
+        log_odds, gates, bits = self.predictions(counts, grams)
         mixed = self.mixed(log_odds, gates)
         knot, share = _between_knots(mixed, gates)
         lower, upper = self.refinement.take(knot), self.refinement.take(knot + 1)
@@ -90,8 +90,16 @@ class Model:
         return inputs * (2 * bits - 1)
 
 
-def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: int = 22) -> Model:
-    """Learn from all of ``docs``, with contexts of so many bytes and ``2**table_bits`` slots.
+@dataclass(frozen=True)
+class Model:
+    """The ``mixer``, and a scratch table of ``counts`` that lasts as long as the application."""
+
+    mixer: Mixer
+    counts: DataFrame
+
+
+def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4)) -> Model:
+    """Learn from all of ``docs``, with contexts of so many bytes. Every context is kept apart.
 
     Learners read disjoint shares of the grams side by side. Their weights are averaged by how sure
     each is of them. Null text is empty, repeated rows all count, and without any text every bit is
@@ -102,19 +110,25 @@ def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: i
     count = partial(_count_grams, orders[-1])
     grams = tasks.map_batches(docs.select(corpus.text()), count, "gram long, count long")
     grams = corpus.settle(grams.groupBy("gram").agg(F.sum("count").alias("count")))
-    counts = summed_table(grams, 2 << table_bits, partial(_count_bits, orders))
-    model = Model(
+    counts = count_contexts(grams, orders)
+    mixer = Mixer(
         orders,
-        counts.reshape(-1, 2).astype(np.float32),
         np.full((GATES, len(orders)), 1 / len(orders), np.float32),
         np.tile(_KNOTS, (GATES, 1)).astype(np.float32),
     )
     learners = math.ceil(grams.count() / GRAMS_PER_LEARNER)
     if not learners:
-        return model
+        return Model(mixer, counts)
 
-    shares = grams.groupBy(F.pmod(F.xxhash64("gram"), F.lit(learners)))
-    lessons = tasks.map_groups(shares, partial(_learn_online, model), "entry long, value double")
+    lessons = with_context_counts(
+        grams.withColumn("block", F.pmod(F.xxhash64("gram"), F.lit(learners))),
+        learners,
+        counts,
+        orders,
+        lambda share: (share["gram"].to_numpy().view(np.uint64),),
+        partial(_learn_online, mixer),
+        "entry long, value double",
+    )
     lessons = as_summary(lessons.groupBy("entry").agg(F.sum("value").alias("value")))
     size = len(orders)
     lessons = lessons.toArrow().sort_by("entry")["value"].to_numpy().reshape(GATES, -1)
@@ -123,7 +137,7 @@ def train(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 4), table_bits: i
     prior = PRIOR_WEIGHT / (1 + np.exp(-_KNOTS))
     refinement = np.log((ones + prior) / (np.maximum(seen - ones, 0) + PRIOR_WEIGHT - prior))
     refinement = np.clip(refinement, -MAX_LOG_ODDS, MAX_LOG_ODDS).astype(np.float32)
-    return replace(model, weights=weights.astype(np.float32), refinement=refinement)
+    return Model(Mixer(orders, weights.astype(np.float32), refinement), counts)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -132,18 +146,24 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     The text is its UTF-8 bytes with A-Z lower-cased, and one more that ends it. Null text is empty,
     and costs the bits of that end. Equal texts get equal scores.
     """
+    mixer = model.mixer
 
-    def score_batches(batches):
-        for batch in arrays.small_batches(batches, _BATCH_BYTES):
-            bits, lengths = _code_lengths(model, batch["text"])
-            yield pa.record_batch(
-                [batch["doc_id"], bits, bits / lengths, batch["row_hash"]],
-                names=["doc_id", "bits", "bits_per_byte", "row_hash"],
-            )
+    def read(block: pa.Table) -> tuple:
+        return _distinct_grams(block["text"], mixer.orders[-1])
 
+    def finish(block: pa.Table, counts: Counts, *grams: np.ndarray) -> pa.Table:
+        bits, lengths = _code_lengths(mixer, counts, *grams)
+        return pa.table(
+            [block["doc_id"], bits, bits / lengths, block["row_hash"]],
+            names=["doc_id", "bits", "bits_per_byte", "row_hash"],
+        )
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(corpus.total_bytes(docs) / BLOCK_BYTES))
     rows = docs.select(corpus.doc_id(), corpus.row_hash(), corpus.text())
+    rows = rows.withColumn("block", F.pmod("row_hash", F.lit(blocks)))
     schema = "doc_id long, bits double, bits_per_byte double, row_hash long"
-    return tasks.map_batches(rows, score_batches, schema)
+    return with_context_counts(rows, blocks, model.counts, mixer.orders, read, finish, schema)
 
 
 def _grams(texts: pa.Array, order: int) -> arrays.Ragged:
@@ -158,13 +178,12 @@ def _grams(texts: pa.Array, order: int) -> arrays.Ragged:
     return grams, offsets + np.arange(len(offsets))
 
 
-def _slots(grams: np.ndarray, orders: tuple[int, ...], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot per order, gram and bit, and the bits. The slots of one context lie together."""
-    marked = (grams >> 56).astype(np.intp)[:, None] + 256
-    contexts = [arrays.mix((grams << 8 >> 8 >> 56 - 8 * order) * 8 + order) for order in orders]
-    firsts = (np.stack(contexts) % (size - 256)).astype(np.intp)
-    bits = (marked >> 7 - _PLACES & 1).astype(np.float32)
-    return firsts[:, :, None] + (marked >> 8 - _PLACES), bits
+def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, which of them each byte has, and the offsets of the texts."""
+    grams, offsets = _grams(texts, order)
+    # Arrow hashes best by the lowest bytes, which short grams leave zero.
+    grams = pa.array(grams.byteswap(inplace=True)).dictionary_encode()
+    return grams.dictionary.to_numpy().byteswap(), grams.indices.to_numpy(), offsets
 
 
 def _between_knots(mixed: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,29 +207,22 @@ def _count_grams(order: int, batches):
     yield pa.record_batch({"gram": grams, "count": counts})
 
 
-def _count_bits(orders: tuple[int, ...], batch: pa.RecordBatch, table: np.ndarray) -> None:
-    slots, bits = _slots(batch["gram"].to_numpy().view(np.uint64), orders, len(table) // 2)
-    counts = np.broadcast_to(batch["count"].to_numpy()[:, None], slots.shape)
-    np.add.at(table, (2 * slots + bits.astype(np.intp)).ravel(), counts.ravel())
-
-
-def _learn_online(model: Model, share: pa.Table) -> pa.Table:
+def _learn_online(mixer: Mixer, share: pa.Table, known: Counts, grams: np.ndarray) -> pa.Table:
     """Read grams in scrambled order, correcting the mixer by online Newton steps.
 
     Returns, per gate, sums that can be added to those of other learners: the certainty of the
     weights, the weights multiplied by it, and the ones and all bits seen at each knot.
     """
-    grams = share["gram"].to_numpy().view(np.uint64)
     order = np.argsort(arrays.mix(grams))
-    size = len(model.orders)
-    model = replace(model, weights=model.weights.astype(np.float64))
+    size = len(mixer.orders)
+    mixer = replace(mixer, weights=mixer.weights.astype(np.float64))
     certainty = np.tile(PRIOR_WEIGHT * np.eye(size), (GATES, 1, 1))
     ones, seen = np.zeros((2, GATES * len(_KNOTS)))
     counts = share["count"].to_numpy()
     for step in np.split(order, range(GRAMS_PER_STEP, len(order), GRAMS_PER_STEP)):
-        log_odds, gates, bits = model.predictions(grams[step], is_counted=True)
+        log_odds, gates, bits = mixer.predictions(known, grams[step], is_counted=True)
         log_odds, gates, bits = log_odds.reshape(size, -1), gates.ravel(), bits.ravel()
-        mixed, times = model.mixed(log_odds, gates), np.repeat(counts[step], 8)
+        mixed, times = mixer.mixed(log_odds, gates), np.repeat(counts[step], 8)
         knot, part = _between_knots(mixed, gates)
         for entry, weight in ((knot, times * (1 - part)), (knot + 1, times * part)):
             ones += np.bincount(entry, weight * bits, len(ones))
@@ -223,24 +235,24 @@ def _learn_online(model: Model, share: pa.Table) -> pa.Table:
         for row, column in np.ndindex(size, size):
             certainty[:, row, column] += np.bincount(gates, curved[row] * log_odds[column], GATES)
         slope = np.stack([np.bincount(gates, times * error * odds, GATES) for odds in log_odds], 1)
-        model.weights[:] += np.linalg.solve(certainty, slope[..., None])[..., 0]
+        mixer.weights[:] += np.linalg.solve(certainty, slope[..., None])[..., 0]
 
-    sums = certainty, certainty @ model.weights[..., None], ones, seen
+    sums = certainty, certainty @ mixer.weights[..., None], ones, seen
     values = np.hstack([part.reshape(GATES, -1) for part in sums]).ravel()
     return pa.table({"entry": np.arange(len(values)), "value": values})
 
 
-def _code_lengths(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _code_lengths(
+    mixer: Mixer, counts: Counts, distinct: np.ndarray, which: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The bits and the bytes of each text."""
-    grams, offsets = _grams(texts, model.orders[-1])
-    # Arrow hashes best by the lowest bytes, which short grams leave zero.
-    grams = pa.array(grams.byteswap(inplace=True)).dictionary_encode()
-    distinct, which = grams.dictionary.to_numpy().byteswap(), grams.indices.to_numpy()
     # The last row pads a text's last step. It has even odds, so it costs one bit per bit.
     inputs = np.zeros((3, len(distinct) + 1, 8), np.float32)
+    # Grams whose contexts end alike share most of their lookups.
+    by_context = np.argsort(distinct << 8)
     for first in range(0, len(distinct), _GRAMS_AT_ONCE):
-        part = distinct[first : first + _GRAMS_AT_ONCE]
-        inputs[:, first : first + len(part)] = model.final_inputs(part)
+        part = by_context[first : first + _GRAMS_AT_ONCE]
+        inputs[:, part] = mixer.final_inputs(counts, distinct[part])
 
     lengths = np.diff(offsets)
     padding = -lengths % BYTES_PER_STEP

@@ -1,6 +1,7 @@
 """The language, language-model and toxicity scores, on held-out documents and on odd rows."""
 
 import math
+import random
 from collections import Counter
 from statistics import fmean
 from zlib import crc32
@@ -10,7 +11,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tallybridge.llm import context_mixing, language_id, queries, toxicity
+from tallybridge.llm import context_counts, context_mixing, language_id, queries, toxicity
 from tallybridge.llm.unigram import unigram_scores
 from tallybridge.operators.frames import literal_frame
 from tests.llm import brute_force
@@ -82,39 +83,85 @@ def test_unigram_scores_of_odd_rows(odd_docs):
 
 
 @pytest.fixture(scope="module")
-def mixer(odd_docs):
-    return context_mixing.train(odd_docs, table_bits=18)
+def model(odd_docs):
+    return context_mixing.train(odd_docs)
 
 
-def test_context_mixing_gives_a_distribution_over_the_next_byte(mixer):
+def grams_of(text: str | None) -> np.ndarray:
+    data = b"\xfe" * 4 + brute_force.lowered(text).encode() + b"\xff"
+    grams = [int.from_bytes(data[at : at + 5], "little") << 24 for at in range(len(data) - 4)]
+    return np.array(grams, np.uint64)
+
+
+def all_counts(model: context_mixing.Model) -> context_counts.Counts:
+    rows = sorted((key % 2**64, symbol, n) for key, symbol, n in model.counts.collect())
+    contexts, symbols, counts = zip(*rows)
+    contexts, sizes = np.unique(np.array(contexts, np.uint64), return_counts=True)
+    return context_counts.Counts(contexts, sizes, np.array(symbols), np.array(counts))
+
+
+def test_every_context_is_scored_by_its_own_counts_alone(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(context_mixing, "GRAMS_PER_LEARNER", 8000)
+    # Gibberish that is made up for the test, because it has many contexts.
+    rng = random.Random(1)
+    known, new = ("".join(map(chr, rng.choices(range(33, 127), k=k))) for k in (20_000, 60))
+
+    def bit_contexts(text):
+        for gram in map(int, grams_of(text)):
+            data, bits = gram.to_bytes(8, "little"), f"{gram >> 56:08b}"
+            for at, bit in enumerate(bits):
+                yield [(data[7 - order : 7], bits[:at]) for order in (1, 2, 3, 4)], int(bit)
+
+    seen = Counter((key, bit) for keys, bit in bit_contexts(known) for key in keys)
+
+    def cost(keys, bit):
+        prior = context_mixing.PRIOR_COUNT
+        odds = fmean(math.log((seen[k, bit] + prior) / (seen[k, 1 - bit] + prior)) for k in keys)
+        return math.log2(1 + math.exp(-odds))
+
+    # An untrained mixer averages the predictors, and texts of one step leave no time to adapt.
+    model = context_mixing.Model(
+        context_mixing.train(documents(spark, [])).mixer,
+        context_mixing.train(documents(spark, [(1, known)])).counts,
+    )
+    texts = list(enumerate([known[500:560], new]))
+    found = rows_of(context_mixing.score(documents(spark, texts), model).select("doc_id", "bits"))
+    expected = [(own, sum(cost(*bit) for bit in bit_contexts(text))) for own, text in texts]
+    assert found == [(own, pytest.approx(bits, rel=1e-5)) for own, bits in expected]
+
+
+def test_context_mixing_gives_a_distribution_over_the_next_byte(model):
     context = int.from_bytes(b"kalo", "little") << 24
-    log_odds = mixer.final_inputs(np.arange(256, dtype=np.uint64) << 56 | context)
+    grams = np.arange(256, dtype=np.uint64) << 56 | context
+    log_odds = model.mixer.final_inputs(all_counts(model), grams)
     chances = (1 / (1 + np.exp(-log_odds))).prod(axis=2)
     assert chances.sum(axis=1) == pytest.approx([1, 1, 1], abs=1e-4)
     assert chances[1].argmax() == ord(" ")
 
 
-def test_context_mixing_of_odd_rows_equals_reading_each_text_alone(odd_docs, mixer):
+def test_context_mixing_of_odd_rows_equals_reading_each_text_alone(odd_docs, model):
+    counts = all_counts(model)
+
     def bits(text):
-        data = b"\xfe" * 4 + brute_force.lowered(text).encode() + b"\xff"
-        grams = [int.from_bytes(data[at : at + 5], "little") << 24 for at in range(len(data) - 4)]
+        grams = grams_of(text)
         weights, total = np.array([0.5, 0.5, 0]), 0
         for at in range(0, len(grams), context_mixing.BYTES_PER_STEP):
             step = np.array(grams[at : at + context_mixing.BYTES_PER_STEP], np.uint64)
-            inputs = mixer.final_inputs(step).reshape(3, -1)
+            inputs = model.mixer.final_inputs(counts, step).reshape(3, -1)
             chances = 1 / (1 + np.exp(-weights @ inputs))
             total -= np.log2(chances).sum()
             weights += context_mixing.ADAPTATION_RATE * inputs @ (1 - chances)
         return total
 
-    found = rows_of(context_mixing.score(odd_docs, mixer).select("doc_id", "bits"))
+    found = rows_of(context_mixing.score(odd_docs, model).select("doc_id", "bits"))
     expected = rows_of([(own, bits(text)) for own, text, *_ in odd_rows()])
     assert found == [(own, pytest.approx(cost, rel=2e-3, abs=0.01)) for own, cost in expected]
 
 
-def test_new_text_like_the_corpus_costs_fewer_bits_than_scrambled_text(spark, mixer):
+def test_new_text_like_the_corpus_costs_fewer_bits_than_scrambled_text(spark, model):
     text = prose(999, 400)
-    scores = context_mixing.score(documents(spark, [(1, text), (2, text[::-1])]), mixer)
+    scores = context_mixing.score(documents(spark, [(1, text), (2, text[::-1])]), model)
     (_, natural), (_, scrambled) = rows_of(scores.select("doc_id", "bits_per_byte"))
     assert natural < 2 and scrambled > 2 * natural
 
