@@ -42,9 +42,21 @@ class Profiles:
 
     def nearest(self, text: str, document_size: int) -> tuple[str, float]:
         """The language at the least distance, and by how much that is below the greatest one."""
+        return self._compare(text, document_size)[:2]
+
+    def nearest_with_error(self, text: str, document_size: int) -> tuple[str, float, float]:
+        """``nearest``, and the standard error of the score, which is a mean over n-grams."""
+        language, score, closeness, grams = self._compare(text, document_size)
+        if not grams:
+            return language, score, 0.0
+        variance = np.square(closeness / self.size).sum() / grams - score**2
+        return language, score, (max(variance, 0) / grams) ** 0.5
+
+    def _compare(self, text: str, document_size: int) -> tuple[str, float, np.ndarray, int]:
+        """``nearest``, how close the n-grams are that the language has, and the number of all."""
         grams, counts = gram_counts(text)
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, np.zeros(0), 0
         profile = grams[np.argsort(-counts, kind="stable")[:document_size]]
         first = np.searchsorted(self.grams, profile)
         listings = np.searchsorted(self.grams, profile, "right") - first
@@ -52,7 +64,9 @@ class Profiles:
         displacement = np.abs(self.rank[entries] - np.repeat(np.arange(len(profile)), listings))
         closeness = np.maximum(self.size - displacement, 0)
         saved = np.bincount(self.language[entries], closeness, len(self.languages))
-        return self.languages[saved.argmax()], saved.max() / (self.size * len(profile))
+        best = saved.argmax()
+        score = saved[best] / (self.size * len(profile))
+        return self.languages[best], score, closeness[self.language[entries] == best], len(profile)
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -131,12 +145,40 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     )
 
 
-def drop_unrecognised(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
+def drop_unrecognised(
+    docs: DataFrame,
+    profiles: Profiles,
+    min_score: float = 0.25,
+    share_of_usual: float = 0.6,
+    document_size: int = 400,
+) -> DataFrame:
     """The rows that read like one of the languages, with all their columns unchanged.
 
+    A language's usual score is the median of the rows that have it as ``lang`` and are nearest to
+    it. A text must score above ``min_score``, and above ``share_of_usual`` of what is usual for its
+    nearest language. It may miss the latter by two standard errors, which keeps clean short texts.
+
     Texts without letters go, null ones too, and so do those in another script. If no language was
     learned nothing can be judged, and all texts with a letter stay.
     """
     if not profiles.languages:
         return docs.where(corpus.text().rlike(r"\p{L}"))
-    return docs.where(prediction(profiles)["score"] > min_score)
+
+    @F.arrow_udf("nearest string, score double, error double")
+    def compared(texts: pa.Array) -> pa.Array:
+        tasks.reuse_memory()
+        found = [profiles.nearest_with_error(text.as_py() or "", document_size) for text in texts]
+        fields = {"nearest": pa.string(), "score": pa.float64(), "error": pa.float64()}
+        return pa.array(found, pa.struct(fields))
+
+    label = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+    scores = docs.select(corpus.doc_id(), corpus.row_hash(), label, compared(corpus.text()))
+    scores = scores.toDF("doc_id", "row_hash", "lang", "best")
+    scores = corpus.settle(scores.select("doc_id", "row_hash", "lang", "best.*"))
+    # Rounding bounds the distinct values that an exact median has to hold.
+    median = F.median(F.round("score", 3)).alias("usual")
+    usual = scores.where("lang = nearest").groupBy("nearest").agg(median)
+    required = F.col("usual") * share_of_usual - 2 * F.col("error")
+    is_low = F.col("score") <= F.greatest(required, F.lit(min_score))
+    dropped = scores.join(F.broadcast(usual), "nearest", "left").where(is_low)
+    return corpus.without(docs, corpus.settle(dropped.select("doc_id", "row_hash")))

@@ -1,5 +1,9 @@
 """What each stage of the pipeline removes, and all jobs on empty tables."""
 
+import base64
+import random
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
@@ -18,6 +22,20 @@ DROPPED = {
     "jaccard_join": [25, 26, 27, 32, 35, 2**63 - 1, ARTICLE_WITHOUT_ID],
     "decontamination": [28, 29, (None, prose(9, 30))],
 }
+# The Italian, the Finnish and the gibberish are made up for the test.
+UNKNOWN = {
+    "italian sentence": (
+        "La mattina presto il mercato della piazza si riempie di gente che cerca frutta fresca."
+    ),
+    "italian paragraph": (
+        "La mattina presto il mercato della piazza si riempie di gente che cerca frutta fresca, "
+        "formaggi e pane appena sfornato. Gli anziani chiacchierano vicino alla fontana mentre i "
+        "ragazzi corrono verso la scuola, e nessuno sembra accorgersi della pioggia."
+    ),
+    "finnish": "Aamulla varhain tori täyttyy ihmisistä, jotka etsivät tuoreita hedelmiä ja juustoa.",
+    "base64": base64.b64encode(random.Random(1).randbytes(600)).decode(),
+    "random letters": "".join(random.Random(1).choices(ascii_lowercase + "    ", k=3000)),
+}
 
 
 def write_corpus(spark, folder, rows, items) -> str:
@@ -42,6 +60,28 @@ def test_stage_drops_just_its_own_cases_from_odd_rows(spark, odd_docs, tmp_path,
     assert_same_rows(kept, documents(spark, staying))
 
 
+@pytest.fixture(scope="module")
+def known_rows(sample_rows) -> list[tuple]:
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows]
+    return known + [(own, " ".join(text.split()[:3]), lang) for own, text, lang in known[:100]]
+
+
+@pytest.fixture(scope="module")
+def recognised(spark, known_rows):
+    unknown = [(-1, text, lang) for text in UNKNOWN.values() for lang in ("es", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known_rows + unknown), "")
+    return kept.select("doc_id", "text", "lang").collect()
+
+
+def test_texts_in_known_languages_stay_even_if_short(recognised, known_rows):
+    assert_same_rows([tuple(row) for row in recognised if row.doc_id >= 0], known_rows)
+
+
+@pytest.mark.parametrize("name", UNKNOWN)
+def test_unknown_languages_and_gibberish_go(recognised, name):
+    assert not [row for row in recognised if row.text == UNKNOWN[name]]
+
+
 def test_last_stage_encodes_every_odd_row(spark, odd_docs):
     encoded = corpus_pipeline.encode_pieces(spark, odd_docs, "")
     expected = [(own, bool(text), True) for own, text, *_ in odd_rows()]
