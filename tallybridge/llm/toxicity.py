@@ -5,6 +5,9 @@ it is in a toxic text than in a clean one. The regression's penalty then costs l
 that naive Bayes already finds telling, and much for all others (Wang and Manning, 2012). One more
 feature pools all of a text's ratios, so that a rare insult profits from what common ones teach.
 
+N-grams of characters lie within a word. Short words, runs of words, and words with their
+punctuation are features as well, so that masked spellings and phrases can be learned.
+
 An example is scaled by the ratios that the other examples give. Its own rare words would otherwise
 look like proof of its class, and the regression would expect such proof of new texts too.
 """
@@ -26,7 +29,10 @@ from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
 SHORTEST_GRAM, LONGEST_GRAM = 5, 12
+LONGEST_PHRASE = 3
 HASH_BITS = 21
+# The many phrases have the upper half to themselves, so they do not blur the n-grams of rare words.
+SLOTS = 2 << HASH_BITS
 # Texts of each class that every n-gram is taken to occur in, together.
 SMOOTHING = 1.0
 # Tasks fit the regression on shares of so many examples, and their weights are averaged.
@@ -48,7 +54,11 @@ class Classifier:
 
 
 def gram_slots(text: str | None) -> np.ndarray:
-    """The hashes of all n-grams of each lower-cased word, with a space on both its sides."""
+    """The hashes of all n-grams of each lower-cased word, with a space on both its sides.
+
+    They are followed by those of the words too short for an n-gram, of all runs of up to
+    ``LONGEST_PHRASE`` words, and of all that stands between white space, punctuation included.
+    """
     points = arrays.spaced_code_points(text or "", np.strings.isalnum)
     hashes = (points[:-1] * _MULTIPLIER ^ points[1:]) * _MULTIPLIER
     in_word, is_one_word, slots = points != ord(" "), np.ones(len(hashes), bool), []
@@ -57,7 +67,26 @@ def gram_slots(text: str | None) -> np.ndarray:
         is_one_word = is_one_word[:-1] & in_word[length - 2 : -1]
         if length >= SHORTEST_GRAM:
             slots.append(hashes.compress(is_one_word))
-    return np.concatenate(slots) >> 32 - HASH_BITS
+    within_words = np.concatenate(slots) >> 32 - HASH_BITS
+    return np.concatenate([within_words, _phrase_slots(text or "", points)])
+
+
+def _phrase_slots(text: str, points: np.ndarray) -> np.ndarray:
+    words, lengths = _word_hashes(points)
+    spelled, _ = _word_hashes(arrays.spaced_code_points(text, lambda c: ~np.strings.isspace(c)))
+    hashes, runs = [words[lengths + 2 < SHORTEST_GRAM], spelled], words
+    for length in range(2, LONGEST_PHRASE + 1):
+        runs = arrays.mix(runs[:-1]) + words[length - 1 :]
+        hashes.append(runs)
+    return (np.concatenate(hashes) >> 64 - HASH_BITS).astype(np.uint32) + SLOTS // 2
+
+
+def _word_hashes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the length of each word between the single spaces of ``points``."""
+    spaces = np.flatnonzero(points == ord(" "))
+    widths = np.diff(spaces)
+    placed = arrays.ranges(0, widths).view(np.uint64) << 32 | points[:-1]
+    return np.add.reduceat(arrays.mix(placed), spaces[:-1]), widths - 1
 
 
 def train(
@@ -92,7 +121,7 @@ def train(
     if toxic in (0, total):
         return uninformed
 
-    counts = summed_table(examples, 2 << HASH_BITS, _count_presence).reshape(2, -1)
+    counts = summed_table(examples, 2 * SLOTS, _count_presence).reshape(2, -1)
     sizes = np.array([[total - toxic], [toxic]])
     slots, ratios = _telling_grams(counts, sizes, significance, min_ratio)
     ratios, without_own = ratios[0], ratios[1:]
@@ -128,7 +157,7 @@ class _Features:
 
     def __init__(self, slots: np.ndarray) -> None:
         self._slots = slots
-        self._is_used = np.zeros(2**HASH_BITS, bool)
+        self._is_used = np.zeros(SLOTS, bool)
         self._is_used[slots] = True
 
     def of(self, text: str | None) -> np.ndarray:

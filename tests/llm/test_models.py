@@ -188,6 +188,17 @@ def test_toxicity_with_odd_rows_and_odd_labels(spark, odd_docs, monkeypatch):
     assert [own for own, score in scores if score >= 0.5] == list(range(100, 115))
 
 
+def test_toxicity_learns_masked_words_short_words_and_phrases(spark):
+    # The insults, and the harmless texts with the same words, are made up for the test.
+    rude = ["z*rk", "s.n.a.r.f", "qx", "a$$", "go eat sand"]
+    harmless = ["rk z", "f r a n s", "a", "go eat now eat sand", "sand eat go"]
+    rows = [(n, f"kalo mine {(rude + harmless)[n % 10]} sura") for n in range(420)]
+    labels = literal_frame(spark, [(n, int(n % 10 < 5)) for n in range(400)], LABELS)
+    classifier = toxicity.train(documents(spark, rows), labels)
+    scores = rows_of(toxicity.score(documents(spark, rows[400:]), classifier))
+    assert all((score > 0.5) == (own % 10 < 5) for own, score in scores) and len(scores) == 20
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 3), ([(1, 1)], 0.6)])
 def test_toxicity_without_both_classes_is_the_same_for_all(spark, odd_docs, labels, score):
     classifier = toxicity.train(odd_docs, literal_frame(spark, labels, LABELS))
