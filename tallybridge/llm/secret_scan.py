@@ -35,7 +35,7 @@ LEVEL_WIDTH, LAST_LEVEL = 0.1, 80
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.01, min_token_length: int = 20
+    docs: DataFrame, false_discovery_rate: float = 0.01, min_token_length: int = MIN_ASSIGNED_LENGTH
 ) -> DataFrame:
     """Per row ``doc_id`` and its ``spans``, structs of ``kind``, ``start`` and ``end``.
 
