@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tallybridge.llm import arrays, corpus, tasks
 from tallybridge.llm.prefix_filter import needed_overlap
 from tallybridge.operators.joins import lookup_join
-from tallybridge.session import as_summary
 
 
 def find_cliques(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
@@ -31,13 +30,13 @@ def find_cliques(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
     A set is tried in its largest crowd, on whose centre one slice votes.
     """
     largest = F.max(F.struct("slices", F.col("cell").alias("clique"))).alias("home")
-    homes = as_summary(crowds.groupBy("set_id").agg(largest)).select("set_id", "home.*")
+    homes = crowds.groupBy("set_id").agg(largest).select("set_id", "home.*")
     homes = corpus.settle(homes)
     sets = lookup_join(sets.select("set_id", "copies", "size", "tokens"), homes, ["set_id"], "inner")
 
     voters = sets.where(F.pmod(F.xxhash64("set_id"), "slices") == 0).groupBy("clique")
     centres = tasks.map_groups(voters, _majority, "clique long, centre binary")
-    sets = lookup_join(sets, corpus.settle(as_summary(centres)), ["clique"], "inner", sampled=homes)
+    sets = lookup_join(sets, corpus.settle(centres), ["clique"], "inner", sampled=homes)
     admit = partial(_close_to_centre, percent)
     return corpus.settle(tasks.map_batches(sets, admit, "set_id long, copies long, clique long"))
 
@@ -45,7 +44,7 @@ def find_cliques(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
 def clique_links(cliques: DataFrame) -> DataFrame:
     """Per ``set_id``, one ``root`` for its whole clique and its ``links`` to the other sets' rows."""
     figures = F.min("set_id").alias("root"), F.sum("copies").alias("total")
-    totals = as_summary(cliques.groupBy("clique").agg(*figures))
+    totals = cliques.groupBy("clique").agg(*figures)
     links = (F.col("total") - F.col("copies")).alias("links")
     return lookup_join(cliques, totals, ["clique"], "inner").select("set_id", "root", links)
 

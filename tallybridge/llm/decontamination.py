@@ -192,7 +192,7 @@ def _intersect(
     posted = postings.withColumn("zone", F.floor(F.col("position") / width))
     found = F.size(F.collect_set("offset"))
     in_place = F.size(F.collect_set(F.when(F.col("position") == expected, F.col("offset"))))
-    return as_summary(
+    return (
         sought.join(posted, [*ROW_KEY, "term", "zone"])
         .where(F.abs(F.col("position") - expected) <= slack)
         .groupBy(*ROW_KEY, "phrase", "length", "start")

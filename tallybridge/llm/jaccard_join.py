@@ -28,7 +28,6 @@ from tallybridge.llm.prefix_filter import link_tile, needed_overlap, prefix_leng
 from tallybridge.operators.components import representatives
 from tallybridge.operators.frames import sums, union_all
 from tallybridge.operators.joins import lookup_join
-from tallybridge.session import as_summary
 from tallybridge.sources.scratch import materialize
 
 # A slice of a crowded cell has about so many shingles, and at most about so many sets.
@@ -155,7 +154,7 @@ def _forests(sets: DataFrame, percent: int, sets_per_slice: int) -> DataFrame:
     """Per tile or clique and linked ``set_id`` in it, a ``root`` and the number of ``links``."""
     members = _cell_members(sets)
     slices = _slice_count(F.count("*"), F.sum("size"), sets_per_slice).alias("slices")
-    crowded = materialize(as_summary(members.groupBy("cell").agg(slices)).where("slices > 1"))
+    crowded = materialize(members.groupBy("cell").agg(slices).where("slices > 1"))
     cliques = find_cliques(sets, lookup_join(members, crowded, ["cell"], "inner"), percent)
 
     members = lookup_join(members, cliques.drop("copies"), ["set_id"])
@@ -169,9 +168,9 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     """The sets that meet in each ``cell``, with the places of their prefix that it has ``owned``."""
     postings = sets.select("set_id", "size", F.posexplode("prefix").alias("place", "token"))
     lists = postings.groupBy("token").agg(F.min("set_id").alias("cell"), F.count("*").alias("sets"))
-    cells = materialize(as_summary(lists).where("sets > 1").drop("sets"))
+    cells = materialize(lists.where("sets > 1").drop("sets"))
     by_member = lookup_join(postings, cells, ["token"], "inner").groupBy("cell", "set_id", "size")
-    return corpus.settle(as_summary(by_member.agg(F.collect_list("place").alias("owned"))))
+    return corpus.settle(by_member.agg(F.collect_list("place").alias("owned")))
 
 
 def _slice_count(sets: Column, shingles: Column, sets_per_slice: int) -> Column:
@@ -187,10 +186,10 @@ def _layouts(members: DataFrame, sets_per_slice: int) -> DataFrame:
         F.count("*").alias("sets"), F.sum("size").alias("shingles")
     )
     largest = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "shingles", "clique")))
-    cells = as_summary(parts).groupBy("cell").agg(largest.alias("main"), *sums("sets", "shingles"))
+    cells = parts.groupBy("cell").agg(largest.alias("main"), *sums("sets", "shingles"))
     inner = [F.coalesce(f"main.{figure}", F.lit(0)) for figure in ("sets", "shingles")]
     outer = F.col("sets") - inner[0], F.col("shingles") - inner[1]
-    layouts = as_summary(cells).select(
+    layouts = cells.select(
         "cell",
         F.col("main.clique").alias("core"),
         _slice_count(*inner, sets_per_slice).alias("inner"),
@@ -232,6 +231,6 @@ def _components(sets: DataFrame, forests: DataFrame) -> DataFrame:
         "sum(links) AS n_links",
     )
     members = union_all(facts, fill_missing=True).groupBy("set_id").agg(*map(F.expr, figures))
-    members = materialize(as_summary(members))
-    firsts = as_summary(members.groupBy("component").agg(F.min("first").alias("first")))
+    members = materialize(members)
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
     return lookup_join(members.drop("first"), firsts, ["component"])

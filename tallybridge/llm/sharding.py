@@ -146,7 +146,7 @@ def _measured(docs: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:
 def _positioned(rows: DataFrame, lows: list, highs: list, group_limit: float) -> DataFrame:
     """The rows in the root, with their ``position`` along each axis. A light group is one point."""
     figures = ("count(*) AS n", "sum(size) AS bytes", "min(point) AS shared")
-    groups = as_summary(rows.groupBy("text_hash").agg(*map(F.expr, figures)))
+    groups = rows.groupBy("text_hash").agg(*map(F.expr, figures))
     groups = materialize(groups.where(f"n > 1 AND bytes <= {group_limit}").drop("n", "bytes"))
     point = F.coalesce("shared", "point")
     tie = F.when(F.col("shared").isNull(), F.col("row_hash")).otherwise(F.col("text_hash"))

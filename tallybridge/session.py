@@ -53,8 +53,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def as_summary(frame: DataFrame) -> DataFrame:
     """Finish a small result in fewer tasks, and files, than the session has for whole tables.
 
-    This is for aggregates. After a shuffled join, a task would hold the hash tables of all the
-    partitions that it takes over.
+    This is for aggregates with a known bound on their rows. After a shuffled join, a task would
+    hold the hash tables of all the partitions that it takes over.
     """
     return frame.coalesce(math.ceil(shuffle_partitions(frame.sparkSession) / SUMMARY_RATIO))
 
