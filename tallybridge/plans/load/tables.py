@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybridge.model import DECLARED_LENGTHS, MASTER_TABLES, SOURCES, TARGETS, Table
 from tallybridge.operators.columns import per_column
 from tallybridge.operators.frames import all_present, labelled, union_all
+from tallybridge.operators.grouping import summarise_by_key
 from tallybridge.operators.repeats import mark_repeats
 from tallybridge.operators.tally import collapse
 from tallybridge.plans.shared import uniform_key
@@ -76,15 +77,23 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     One distinct row means plain copies. Keys with a null are left out, as a database would do.
     """
     inputs = Inputs(spark, data_dir)
-    return union_all(
-        collapse(inputs[table].where(all_present(table.key)), "copies")
-        .groupBy(*table.key)
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
-        .select(*uniform_key(table), "row_count", "distinct_rows")
-        .transform(labelled, table_name=table.label)
-        for table in TARGETS
-    )
+
+    def violations(table: Table) -> DataFrame:
+        def count_rows(rows: DataFrame) -> DataFrame:
+            return (
+                collapse(rows, "copies")
+                .groupBy(*table.key)
+                .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+            )
+
+        return (
+            summarise_by_key(inputs[table].where(all_present(table.key)), table.key, count_rows)
+            .where("row_count > 1")
+            .select(*uniform_key(table), "row_count", "distinct_rows")
+            .transform(labelled, table_name=table.label)
+        )
+
+    return union_all(concurrently(spark, violations, TARGETS))
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallybridge.model import EXTRACT_LINES, MARA_CHANGES, SRC_MARA_CHANGES, TAR
 from tallybridge.operators.changes import is_usable
 from tallybridge.operators.checks import failed_count
 from tallybridge.operators.frames import sums, union_all
+from tallybridge.operators.grouping import summarise_by_key
 from tallybridge.operators.tally import collapse
 from tallybridge.plans.quality.standard import row_checks_on
 from tallybridge.plans.shared import SIDES
@@ -86,4 +87,5 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(delay < 0) AS early_changes",
         "max(delay) AS longest_delay_seconds",
     )
-    return collapse(deliveries, "copies").groupBy("side", "change_day").agg(*map(F.expr, figures))
+    changes = summarise_by_key(deliveries, ["change_id"], lambda rows: collapse(rows, "copies"))
+    return changes.groupBy("side", "change_day").agg(*map(F.expr, figures))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybridge.model import MARA_CHANGES, SOURCE_OF, SRC_MARA_CHANGES, TARGETS, Table
 from tallybridge.operators.changes import CHANGE_ORDER
 from tallybridge.operators.frames import all_present, labelled, union_all
+from tallybridge.operators.grouping import summarise_by_key
 from tallybridge.operators.joins import lookup_join, measured
 from tallybridge.operators.pairing import rows_without_partner
 from tallybridge.operators.tally import collapse
@@ -35,9 +36,9 @@ def reload_extract(
         path = (folder / f"{source.name}.{file_format}").path
         write_files(rows_without_partner(keyed, inputs[target], target.key), path, file_format)
         written = read_files(spark, path, file_format, source.schema)
-        counts = collapse(written.select(*target.key), "key_rows").selectExpr(
-            "nvl(sum(key_rows), 0) AS row_count", "count(*) AS key_count"
-        )
+        counts = summarise_by_key(
+            written.select(*target.key), target.key, lambda rows: collapse(rows, "key_rows")
+        ).selectExpr("nvl(sum(key_rows), 0) AS row_count", "count(*) AS key_count")
         keyless = inputs[source].where(~all_present(target.key)).count()
         counts = counts.withColumn("keyless_rows", F.lit(keyless).cast("long"))
         return labelled(counts, table_name=target.label)

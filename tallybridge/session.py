@@ -69,6 +69,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(frame: DataFrame) -> int | None:
+    """The stored size of all the tables that ``frame`` reads; None if Spark does not know one."""
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    return size if size < frame.sparkSession._jconf.defaultSizeInBytes() else None
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
