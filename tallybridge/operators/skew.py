@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.operators.frames import quoted
-from tallybridge.operators.tally import tally
 from tallybridge.session import as_summary, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -84,7 +83,9 @@ class KeySample:
         )
         key = f"IF(greatest(m, n) > {RARE_DRAWS}, array(hash_0, hash_1), NULL) AS key"
         sums = ("sum(m) AS m", "sum(n) AS n", "sum(DOUBLE(m) * n) AS pairs")
-        draws = as_summary(tally(["hash_0", "hash_1"], m=m, n=n))
+        both = m.selectExpr("*", "true AS is_left").union(n.selectExpr("*", "false AS is_left"))
+        counts = ("count_if(is_left) AS m", "count_if(NOT is_left) AS n")
+        draws = as_summary(both.groupBy("hash_0", "hash_1").agg(*map(F.expr, counts)))
         groups = as_summary(draws.groupBy(F.expr(key)).agg(*map(F.expr, sums)))
         return groups.orderBy(F.expr("key IS NOT NULL"), F.expr("-m - n"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.frames import quoted, union_all
+from tallybridge.operators.grouping import summarise_by_key
 from tallybridge.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 50_000
@@ -24,8 +25,8 @@ def tally(keys: Sequence[str], /, **sides: DataFrame) -> DataFrame:
         frame.selectExpr(*map(quoted, keys), f"{position} AS _side")
         for position, frame in enumerate(sides.values())
     )
-    counts = (f"count_if(_side = {position}) AS {name}" for position, name in enumerate(sides))
-    return stacked.groupBy(*keys).agg(*map(F.expr, counts))
+    counts = [F.expr(f"count_if(_side = {n}) AS {name}") for n, name in enumerate(sides)]
+    return summarise_by_key(stacked, keys, lambda rows: rows.groupBy(*keys).agg(*counts))
 
 
 def collapse(frame: DataFrame, count: str) -> DataFrame:
