@@ -113,11 +113,17 @@ def materials_without_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the target materials that have no usable description or no plant."""
     inputs = Inputs(spark, data_dir)
     descriptions = inputs[MAKT].where(~is_blank("maktx"))
-    counts = tally(
-        ["matnr"],
-        material_rows=inputs[MARA].where("matnr IS NOT NULL"),
-        description_count=descriptions.select(*MAKT.key).dropna().distinct(),
-        plant_count=inputs[MARC].select(*MARC.key).dropna().distinct(),
+    materials = inputs[MARA].where("matnr IS NOT NULL")
+    per_child = tally(
+        ["matnr", "child"],
+        material_rows=materials.selectExpr("matnr", "STRING(NULL) AS child"),
+        description_rows=descriptions.selectExpr("matnr", "spras AS child").dropna(),
+        plant_rows=inputs[MARC].selectExpr("matnr", "werks AS child").dropna(),
+    )
+    counts = per_child.groupBy("matnr").agg(
+        F.expr("sum(material_rows) AS material_rows"),
+        F.expr("count_if(description_rows > 0) AS description_count"),
+        F.expr("count_if(plant_rows > 0) AS plant_count"),
     )
     return counts.where("material_rows > 0 AND 0 IN (description_count, plant_count)").selectExpr(
         "matnr",
