@@ -44,13 +44,13 @@ class Profiles:
         """The language at the least distance, and by how much that is below the greatest one."""
         return self._compare(text, document_size)[:2]
 
-    def nearest_with_error(self, text: str, document_size: int) -> tuple[str, float, float]:
-        """``nearest``, and the standard error of the score, which is a mean over n-grams."""
+    def nearest_with_spread(self, text: str, document_size: int) -> tuple[str, float, float, int]:
+        """``nearest``, whose score is a mean over n-grams; their standard deviation and number."""
         language, score, closeness, grams = self._compare(text, document_size)
         if not grams:
-            return language, score, 0.0
+            return language, score, 0.0, 0
         variance = np.square(closeness / self.size).sum() / grams - score**2
-        return language, score, (max(variance, 0) / grams) ** 0.5
+        return language, score, max(variance, 0) ** 0.5, grams
 
     def _compare(self, text: str, document_size: int) -> tuple[str, float, np.ndarray, int]:
         """``nearest``, how close the n-grams are that the language has, and the number of all."""
@@ -157,6 +157,8 @@ def drop_unrecognised(
     A language's usual score is the median of the rows that have it as ``lang`` and are nearest to
     it. A text must score above ``min_score``, and above ``share_of_usual`` of what is usual for its
     nearest language. It may miss the latter by two standard errors, which keeps clean short texts.
+    The error follows from the language's usual spread, so that foreign words do not widen their own
+    margin. A text with digits goes by its own spread, since numbers and keys fit no language.
 
     Texts without letters go, null ones too, and so do those in another script. If no language was
     learned nothing can be judged, and all texts with a letter stay.
@@ -164,21 +166,23 @@ def drop_unrecognised(
     if not profiles.languages:
         return docs.where(corpus.text().rlike(r"\p{L}"))
 
-    @F.arrow_udf("nearest string, score double, error double")
+    @F.arrow_udf("nearest string, score double, spread double, grams long")
     def compared(texts: pa.Array) -> pa.Array:
         tasks.reuse_memory()
-        found = [profiles.nearest_with_error(text.as_py() or "", document_size) for text in texts]
-        fields = {"nearest": pa.string(), "score": pa.float64(), "error": pa.float64()}
-        return pa.array(found, pa.struct(fields))
+        found = [profiles.nearest_with_spread(text.as_py() or "", document_size) for text in texts]
+        fields = {"nearest": pa.string(), "score": pa.float64(), "spread": pa.float64()}
+        return pa.array(found, pa.struct({**fields, "grams": pa.int64()}))
 
     label = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-    scores = docs.select(corpus.doc_id(), corpus.row_hash(), label, compared(corpus.text()))
-    scores = scores.toDF("doc_id", "row_hash", "lang", "best")
-    scores = corpus.settle(scores.select("doc_id", "row_hash", "lang", "best.*"))
+    facts = (corpus.doc_id(), corpus.row_hash(), label, corpus.text().rlike("[0-9]"))
+    names = ("doc_id", "row_hash", "lang", "has_digits")
+    scores = docs.select(*facts, compared(corpus.text())).toDF(*names, "best")
+    scores = corpus.settle(scores.select(*names, "best.*"))
     # Rounding bounds the distinct values that an exact median has to hold.
-    median = F.median(F.round("score", 3)).alias("usual")
-    usual = scores.where("lang = nearest").groupBy("nearest").agg(median)
-    required = F.col("usual") * share_of_usual - 2 * F.col("error")
+    medians = (F.median(F.round(name, 3)).alias(f"usual_{name}") for name in ("score", "spread"))
+    usual = scores.where("lang = nearest").groupBy("nearest").agg(*medians)
+    error = F.expr("IF(has_digits, spread, usual_spread) / sqrt(greatest(grams, 1))")
+    required = F.col("usual_score") * share_of_usual - 2 * error
     is_low = F.col("score") <= F.greatest(required, F.lit(min_score))
     dropped = scores.join(F.broadcast(usual), "nearest", "left").where(is_low)
     return corpus.without(docs, corpus.settle(dropped.select("doc_id", "row_hash")))
